@@ -1,0 +1 @@
+SELECT * EXCLUDE (batch_start) FROM (${build_features})
