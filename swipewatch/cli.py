@@ -12,7 +12,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import plans, streaming
 from swipewatch.session import build_session
@@ -22,15 +22,20 @@ Job = Callable[..., DataFrame]
 _ARGUMENT_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
+def _is_job(function: Callable) -> bool:
+    """A job is a public function of a session and a folder, other than one that only reads."""
+    first_types = [parameter.annotation for parameter in inspect.signature(function).parameters.values()][:2]
+    return first_types == [SparkSession, str] and not function.__name__.startswith(("_", "read_"))
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the job modules that take a session, other than their readers."""
+    """Every batch and streaming job by name."""
     jobs = {}
     for package in (plans, streaming):
         for module_info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(module_info.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_own = function.__module__ == module.__name__ and not name.startswith(("_", "read_"))
-                if is_own and next(iter(inspect.signature(function).parameters), None) == "spark":
+                if function.__module__ == module.__name__ and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 

@@ -10,20 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from swipewatch.functions import ColumnOrName, as_column
 from swipewatch.operators import union_all
-from swipewatch.operators.skew import (
-    MAX_SLICES,
-    SAMPLES_PER_SLICE,
-    attach,
-    broadcast_unless_empty,
-    sample_for_slicing,
-)
+from swipewatch.operators.skew import SAMPLES_PER_SLICE, sample_for_slicing
 
 SLICE = "_slice"
 
 _START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Measure(ABC):
@@ -136,33 +132,36 @@ class OrderedGroups:
     ):
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
-        self._position = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(self._order)))
-        # Without keys there is one group. A literal id would turn the join to its cuts into a nested loop.
-        self._group_id = F.xxhash64(*keys) if keys else F.xxhash64(*self._order) % 1
-        sample = sample_for_slicing(
-            rows, row_id or [*keys, *order], self._group_id.alias("_group"), self._position.alias("_cut")
-        )
-        place = F.row_number().over(Window.partitionBy("_group").orderBy("_cut"))
-        cuts = sample.withColumn("_place", place).where(F.col("_place") % SAMPLES_PER_SLICE == 0)
-        self._cuts = broadcast_unless_empty(cuts.groupBy("_group").agg(F.sort_array(F.collect_set("_cut")).alias("_cuts")))
+        group = F.xxhash64(F.lit(0), *keys).alias("group")
+        self._position = F.struct(group, *(column.alias(f"by_{place}") for place, column in enumerate(self._order)))
+        sample = sample_for_slicing(rows, row_id or [*keys, *order], self._position.alias("cut"))
+        place = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
+        cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
+        self._cut_count, as_json = cuts.agg(F.count("*"), F.to_json(F.collect_list("cut"), _EXACT_TIMES)).first()
+        # Spark folds this into one constant, which is far cheaper to plan than thousands of literals.
+        self._cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["cut"].dataType), _EXACT_TIMES))
 
     @property
     def is_sliced(self) -> bool:
         """Whether any group is large enough to be cut."""
-        return self._cuts is not None
+        return self._cut_count > 0
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order. It is null in groups that are not cut."""
-        if self._cuts is None:
+        if not self.is_sliced:
             return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        rows = attach(rows.withColumn("_group", self._group_id), self._cuts, ["_group"])
-        rows = rows.withColumns({"_position": self._position, SLICE: F.when(F.isnotnull("_cuts"), 0)})
-        # A binary search for the number of cuts below the row, one bit at a time.
-        for bit in reversed(range(MAX_SLICES.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.get("_cuts", further - 1) < F.col("_position")
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_group", "_cuts", "_position")
+        position = F.col("_position")
+
+        def search(cuts_below: Column, step: Column) -> Column:
+            return F.when(F.get(self._cuts, cuts_below + step - 1) < position, cuts_below + step).otherwise(cuts_below)
+
+        def if_group_is_cut(cuts_below: Column) -> Column:
+            neighbours = (F.get(self._cuts, place)["group"] for place in (cuts_below - 1, cuts_below))
+            return F.when(position["group"].isin(*neighbours), cuts_below)
+
+        halving_steps = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
+        found = F.aggregate(halving_steps, F.lit(0), search, if_group_is_cut)
+        return rows.withColumn("_position", self._position).withColumn(SLICE, found).drop("_position")
 
     def measure(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add one column per measure. ``within`` divides the groups further, in the same order.

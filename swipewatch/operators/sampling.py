@@ -22,9 +22,9 @@ def split_name(row_id: str = "transaction_id", train_share: float = TRAIN_SHARE,
     return F.when(Draws(seed, row_id).uniform("split") < train_share, TRAIN).otherwise(VALID)
 
 
-def exact_fraction(rows: DataFrame, keys: Sequence[str], row_id: str, fraction: Fraction, seed: int = 0) -> DataFrame:
+def exact_fraction(rows: DataFrame, keys: Sequence[str], row_id: str, fraction: Fraction, draws: Draws) -> DataFrame:
     """Exactly ``floor(n * fraction)`` of each group's n rows, at random and without replacement."""
-    shuffled = [Draws(seed, *keys, row_id).bits("pick"), row_id]
+    shuffled = [draws.bits("pick"), row_id]
     ranked = measure_in_order(rows, keys, shuffled, _place=row_number(), _size=group_size())
     picked = F.col("_place") * fraction.denominator <= F.col("_size") * fraction.numerator
     return ranked.where(picked).drop("_place", "_size")

@@ -15,7 +15,7 @@ from swipewatch.functions import ColumnOrName
 SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 8
-MAX_SLICES = 16_384
+MAX_SLICES = 8_192
 
 # A stream cannot be sampled ahead, so each of its keys is spread over this many tasks.
 STREAM_SALTS = 8
@@ -40,12 +40,6 @@ def sample_for_slicing(rows: DataFrame, row_id: Sequence[ColumnOrName], *columns
     return picked.orderBy("_luck").limit(SAMPLES_PER_SLICE * MAX_SLICES).drop("_luck")
 
 
-def broadcast_unless_empty(summary: DataFrame) -> DataFrame | None:
-    """Evaluate a summary of ``sample_for_slicing``, which bounds its size, and mark it for broadcast."""
-    table = summary.toArrow()
-    return F.broadcast(summary.sparkSession.createDataFrame(table, summary.schema)) if table.num_rows else None
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows and that Spark chooses its joins by."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -79,18 +73,20 @@ def join_lookup(
     if facts.isStreaming:
         return salted_join(facts, lookup, keys, row_id, F.lit(STREAM_SALTS), how)
     sampled = sample_for_slicing(facts, [row_id], *keys).groupBy(*keys)
-    hot = broadcast_unless_empty(sampled.agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")).where("_salts > 1"))
-    if hot is None:
+    counted = sampled.agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")).where("_salts > 1")
+    hot_keys = counted.toArrow()
+    if not hot_keys.num_rows:
         return facts.join(lookup, keys, how)
-    salts = F.coalesce("_salts", F.lit(1))
-    return salted_join(attach(facts, hot, keys), attach(lookup, hot, keys), keys, row_id, salts, how).drop("_salts")
+    hot = facts.sparkSession.createDataFrame(hot_keys, counted.schema)
+    salted = (_with_salts(side, hot, keys) for side in (facts, lookup))
+    return salted_join(*salted, keys, row_id, F.coalesce("_salts", F.lit(1)), how).drop("_salts")
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a summary with one row per key. Null keys match, since they can be hot like any other."""
-    renamed = {key: f"_summary_{key}" for key in keys}
+def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Look up the at most ``MAX_SLICES`` hot keys. Null keys match, since they can be hot like any other."""
+    renamed = {key: f"_hot_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
+    return rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left").drop(*renamed.values())
 
 
 def salted_join(

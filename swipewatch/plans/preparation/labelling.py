@@ -60,7 +60,8 @@ def customer_pools(purchases: DataFrame, reports: DataFrame, rules: FraudRules =
 def pick_from_pools(pools: DataFrame, rules: FraudRules = DEFAULT_RULES, pool_by: Sequence[str] = ()) -> DataFrame:
     """The purchases that the thieves made: an exact share of each start date's pool, all customers together."""
     keys = ["window_start", *pool_by]
-    return exact_fraction(pools.select(*keys, "purchase_id"), keys, "purchase_id", rules.picked_share, rules.seed)
+    draws = Draws(rules.seed, "window_start", "purchase_id")
+    return exact_fraction(pools.select(*keys, "purchase_id"), keys, "purchase_id", rules.picked_share, draws)
 
 
 def with_escalation(purchases: DataFrame, picks: DataFrame, rules: FraudRules = DEFAULT_RULES) -> DataFrame:

@@ -1,7 +1,7 @@
 SELECT request_id,
-       CASE WHEN bool_or(verdict NOT IN ('ok', 'range')) THEN 'invalid'
-            WHEN bool_and(verdict = 'ok') THEN 'ok'
-            ELSE 'unscorable' END AS outcome,
+       CASE WHEN any_value(response) IS NULL OR bool_or(fault <> 'range') THEN 'invalid'
+            WHEN count(record_no) = 0 OR count(fault) > 0 THEN 'unscorable'
+            ELSE 'ok' END AS outcome,
        CASE WHEN outcome = 'ok' THEN any_value(response) END AS response
-FROM (${encode_responses}) LEFT JOIN (${validate_records}) USING (request_id)
+FROM (${encode_responses}) LEFT JOIN (${record_fields}) USING (request_id)
 GROUP BY request_id

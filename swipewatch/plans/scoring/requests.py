@@ -36,16 +36,18 @@ def is_accepted() -> Column:
     return F.col("verdict") == OK
 
 
-def _fault(place: int, key: str) -> Column:
+def _has_its_type(place: int, key: str) -> Column:
     value = F.col("values")[place]
+    return is_finite(value) & (value == F.rint(value)) if key in LAST_CODE else is_finite(value)
+
 
+def _fault(place: int, key: str) -> Column:
     def fault(verdict: str) -> Column:
         return F.struct(F.lit(verdict).alias("verdict"), F.lit(key).alias("bad_field"))
 
-    checks = F.when(value.isNull(), fault(MISSING)).when(~is_finite(value), fault(WRONG_TYPE))
-    if key in LAST_CODE:
-        checks = checks.when(value != F.rint(value), fault(WRONG_TYPE)).when(~value.between(0, LAST_CODE[key]), fault(OUT_OF_RANGE))
-    return checks
+    value = F.col("values")[place]
+    checks = F.when(value.isNull(), fault(MISSING)).when(~_has_its_type(place, key), fault(WRONG_TYPE))
+    return checks.when(~value.between(0, LAST_CODE[key]), fault(OUT_OF_RANGE)) if key in LAST_CODE else checks
 
 
 def split_into_records(requests: DataFrame) -> DataFrame:
@@ -62,7 +64,8 @@ def split_into_records(requests: DataFrame) -> DataFrame:
 def check_records(requests: DataFrame) -> DataFrame:
     """The rows of ``split_into_records`` with a ``verdict``, the first ``bad_field`` and the ten typed inputs.
 
-    The inputs are null unless the record is accepted. The row of an empty list has no verdict.
+    The inputs are null unless the record is accepted. ``is_well_typed`` says that nothing is wrong with any
+    field but perhaps its range. The row of an empty list has no verdict.
     """
     records = split_into_records(requests)
     kept = records.drop("values").columns
@@ -76,7 +79,8 @@ def check_records(requests: DataFrame) -> DataFrame:
         F.when(F.isnull("fault"), F.col("values")[place]).cast("int" if name in LAST_CODE else "double").alias(name)
         for place, name in enumerate(INPUTS)
     )
-    return faulted.select(*kept, verdict.alias("verdict"), "fault.bad_field", *inputs)
+    is_well_typed = F.least(*(_has_its_type(*field) for field in enumerate(RECORD_KEYS))).alias("is_well_typed")
+    return faulted.select(*kept, verdict.alias("verdict"), "fault.bad_field", *inputs, is_well_typed)
 
 
 def read_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -99,7 +103,7 @@ def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
     requests = scored.groupBy("request_id", "endpoint").agg(
         F.array_join(F.sort_array(F.collect_list(numbered))["text"], ",").alias("answers"),
         F.min("record_no").alias("first_record"),
-        F.min_by(problem, F.when(~F.col("verdict").isin(OK, OUT_OF_RANGE), F.col("record_no"))).alias("type_problem"),
+        F.min_by(problem, F.when(~F.col("is_well_typed"), F.col("record_no"))).alias("type_problem"),
         F.min_by(problem, F.when(F.col("verdict") == OUT_OF_RANGE, F.col("record_no"))).alias("range_problem"),
     )
     value = F.when(F.col("endpoint") == SINGLE_ENDPOINT, F.col("answers")).otherwise(F.format_string("[%s]", "answers"))
@@ -143,7 +147,7 @@ def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None
     """Give every record a verdict, and store it in the table ``accepted`` or ``rejected``."""
     folder = work_folder(spark, output_dir)
     accepted, rejected = StoredTable(spark, f"{folder}/accepted"), StoredTable(spark, f"{folder}/rejected")
-    with cached(read_records(spark, data_dir)) as records:
+    with cached(read_records(spark, data_dir).drop("is_well_typed")) as records:
         accepted.replace(records.where(is_accepted()))
         rejected.replace(records.where(~is_accepted()).drop(*INPUTS))
     return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)

@@ -9,15 +9,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.labels import confusion_counts, hard_pr_area, is_alert, is_fraud, prediction
+from swipewatch.functions.labels import confusion_counts, hard_pr_area, is_alert, is_fraud, is_labelled, prediction
 from swipewatch.ml.fitting import fit_model, fraud_forest, with_probability
 from swipewatch.ml.inputs import is_usable, read_usable, why_unscorable
 from swipewatch.ml.registry import Registry
-from swipewatch.operators.sampling import TRAIN, VALID, split_name
+from swipewatch.operators.sampling import SPLIT_SEED, TRAIN, TRAIN_SHARE, VALID, split_name
 from swipewatch.plans.features.table import parquet_scan, read_feature_table
 from swipewatch.sources.storage import materialize, work_folder
 from swipewatch.sources.stored_table import CsvExport
-from swipewatch.sources.tables import FOREST_NODES, literal_table
+from swipewatch.sources.tables import FOREST_NODES, TRANSACTIONS, literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -84,6 +84,12 @@ def export_validation_pairs(scored: DataFrame, path: str, *partition_by: str) ->
     return export
 
 
+def train_valid_split(spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Assign each labelled transaction to ``train`` or ``valid`` by its id alone, so that reruns agree."""
+    labelled = TRANSACTIONS.read(spark, data_dir, "tx_fraud").where(is_labelled())
+    return labelled.withColumn("split_name", split_name(train_share=train_share, seed=seed))
+
+
 def train_model(
     spark: SparkSession,
     feature_table: str,

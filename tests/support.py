@@ -13,12 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch.operators.skew import SLICE_ROWS_SETTING
-from swipewatch.operators.spatial import BOX_POINTS_SETTING
 from swipewatch.plain_sql import statement
 from swipewatch.sources.tables import INPUT_TABLES, Table
 
 # With these, a few thousand rows take the paths meant for billions: no broadcast, salted joins, sliced groups.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "16", BOX_POINTS_SETTING: "3"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "16"}
 
 
 @contextmanager
@@ -62,6 +61,25 @@ def query(data_dir: Path | str, sql: str, **results: DataFrame) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def first_row(data_dir: Path | str, sql: str, **results: DataFrame) -> tuple:
+    """The only row of ``query``."""
+    (row,) = tuples(query(data_dir, sql, **results))
+    return row
+
+
+def copy_tables(source_dir: Path | str, target_dir: Path | str, *tables: Table) -> str:
+    """Deliver whole tables of one data folder to another, and return that."""
+    for table in tables:
+        deliver(target_dir, table, load(source_dir, table))
+    return str(target_dir)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows of a result, sorted."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -71,7 +89,7 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding differences hardly affect the order."""
     exact = [(value is not None, value) if not isinstance(value, float) else (True, 0) for value in row]
-    return exact, [math.inf if math.isnan(value) else float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
 
 
 def _alike(one: object, other: object) -> bool:
