@@ -5,6 +5,7 @@ groups into consecutive slices at sampled positions, sums up each slice, and han
 row that stands for the rest of its group. An ordinary window over each slice then gives the exact result.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from swipewatch.functions import ColumnOrName, as_column
+from swipewatch.functions.numbers import holds
 from swipewatch.operators import union_all
 from swipewatch.operators.skew import SAMPLES_PER_SLICE, sample_for_slicing
 
@@ -132,36 +134,29 @@ class OrderedGroups:
     ):
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
-        group = F.xxhash64(F.lit(0), *keys).alias("group")
-        self._position = F.struct(group, *(column.alias(f"by_{place}") for place, column in enumerate(self._order)))
+        group = F.xxhash64(F.lit(0), *keys)
+        self._position = F.struct(group.alias("group"), *(column.alias(f"by_{place}") for place, column in enumerate(self._order)))
         sample = sample_for_slicing(rows, row_id or [*keys, *order], self._position.alias("cut"))
         place = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
         cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
-        self._cut_count, as_json = cuts.agg(F.count("*"), F.to_json(F.collect_list("cut"), _EXACT_TIMES)).first()
-        # Spark folds this into one constant, which is far cheaper to plan than thousands of literals.
-        self._cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["cut"].dataType), _EXACT_TIMES))
-
-    @property
-    def is_sliced(self) -> bool:
-        """Whether any group is large enough to be cut."""
-        return self._cut_count > 0
+        (as_json,) = cuts.agg(F.to_json(F.sort_array(F.collect_set("cut")), _EXACT_TIMES)).first()
+        self._cuts = json.loads(as_json)
+        self._cuts_type = ArrayType(sample.schema["cut"].dataType)
+        self.is_sliced = bool(self._cuts)
+        self.in_sliced_group = group.isin(sorted({cut["group"] for cut in self._cuts}))
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, which rises along the order. It is null in groups that are not cut."""
-        if not self.is_sliced:
-            return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        position = F.col("_position")
-
-        def search(cuts_below: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, cuts_below + step - 1) < position, cuts_below + step).otherwise(cuts_below)
+        """Add the column ``SLICE``, which rises along the order and is constant in a group that is not cut.
 
-        def if_group_is_cut(cuts_below: Column) -> Column:
-            neighbours = (F.get(self._cuts, place)["group"] for place in (cuts_below - 1, cuts_below))
-            return F.when(position["group"].isin(*neighbours), cuts_below)
-
-        halving_steps = F.lit([1 << bit for bit in reversed(range(self._cut_count.bit_length()))])
-        found = F.aggregate(halving_steps, F.lit(0), search, if_group_is_cut)
-        return rows.withColumn("_position", self._position).withColumn(SLICE, found).drop("_position")
+        It counts the cuts below the row by binary search, with one constant array per level of the search.
+        Spark folds the JSON into that constant, which is far cheaper to plan than thousands of literals.
+        """
+        rows = rows.withColumns({"_position": self._position, SLICE: F.lit(0)})
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = json.dumps(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            pivot = F.get(F.from_json(F.lit(pivots), self._cuts_type, _EXACT_TIMES), SLICE)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + holds(pivot < F.col("_position")).cast("int"))
+        return rows.drop("_position")
 
     def measure(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
         """Add one column per measure. ``within`` divides the groups further, in the same order.
@@ -174,7 +169,7 @@ class OrderedGroups:
         valued = valued.withColumn("_is_row", F.lit(True))
         if self.is_sliced:
             summaries = (
-                valued.where(F.isnotnull(SLICE))
+                valued.where(self.in_sliced_group)
                 .groupBy(*keys, SLICE)
                 .agg(*(measure.of_slice(F.col(inputs[name]), self._position).alias(name) for name, measure in measures.items()))
             )
