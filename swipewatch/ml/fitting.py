@@ -21,7 +21,7 @@ _MAX_PARTITION_ROWS = 2_000_000
 def fraud_forest(**settings) -> RandomForestClassifier:
     """The production forest: 10 Gini trees of depth 15 over 32 bins, seed 42. ``settings`` override these."""
     defaults = {"numTrees": 10, "maxDepth": 15, "maxBins": 32, "impurity": "gini", "seed": 42}
-    return RandomForestClassifier(**(defaults | settings))
+    return RandomForestClassifier(cacheNodeIds=True, **(defaults | settings))
 
 
 @dataclass(frozen=True)

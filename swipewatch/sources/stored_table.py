@@ -53,10 +53,10 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*(f"{self._path}/{folder}" for value in sorted(wanted) for folder in folders[value]))
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless it exists."""
         if not self.exists():
-            self._commit(schema, {})
+            self._commit(StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
 
     def replace(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Make ``rows`` the whole table."""

@@ -3,20 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.dates import BATCH_DAYS, batch_start
+from swipewatch.functions.dates import batch_start
 from swipewatch.functions.numbers import finite, finite_sum, holds
 from swipewatch.operators.sessions import events_in_sessions
 from swipewatch.operators.skew import join_lookup
 from swipewatch.sources.storage import cached, work_folder
 from swipewatch.sources.stored_table import StoredTable
-from swipewatch.sources.tables import CUSTOMERS, TRANSACTIONS, literal_table
-from swipewatch.streaming.feeds import arrivals, for_each_micro_batch, keep_up_to_date
+from swipewatch.sources.tables import CUSTOMERS, TRANSACTIONS
+from swipewatch.streaming.feeds import arrivals, deliveries, for_each_micro_batch, keep_up_to_date, staged
+from swipewatch.streaming.history import FeedHistory, weeks_between
 
 # A card may be used this often in a day, or this many times its usual rate if that is more.
 MIN_DAILY_LIMIT = 4
 RATE_MULTIPLE = 3
 
 _PAYMENT_COLUMNS = ("tx_datetime", "customer_id", "terminal_id", "tx_amount")
+_BURST_SCHEMA = (
+    "customer_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, transactions bigint, terminals bigint, "
+    "amount_sum double, batch_start date"
+)
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +66,7 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
         limited = join_lookup(windows, limits, "customer_id", F.xxhash64("customer_id", "window_start"))
         alerts.upsert(limited.where(~holds(F.col("transactions") <= F.col("limit"))).drop("limit"), ["customer_id", "window_start"])
 
-    for_each_micro_batch(busy_windows, folder, "velocity_alerts", raise_alerts, mode="update")
+    for_each_micro_batch(busy_windows, folder, "velocity_alerts", staged(spark, folder, raise_alerts), mode="update")
     return alerts.read().drop("batch_start")
 
 
@@ -75,8 +80,9 @@ class BurstTracker:
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int, min_payments: int):
         self._gap_seconds = gap_seconds
         self._min_payments = min_payments
-        self._payments = StoredTable(spark, f"{folder}/payments", partition_by="batch_start")
+        self._payments = FeedHistory(spark, f"{folder}/burst_payments", "transaction_id", "tx_datetime")
         self.bursts = StoredTable(spark, f"{folder}/bursts", partition_by="batch_start")
+        self.bursts.create(_BURST_SCHEMA)
 
     def find_bursts(self, payments: DataFrame) -> DataFrame:
         """The sessions of the given payments that are long enough, with the batch in which each begins."""
@@ -90,9 +96,9 @@ class BurstTracker:
         )
         return bursts.drop("session_no").withColumn("batch_start", batch_start("first_at"))
 
-    def add(self, payments: DataFrame, epoch: int) -> None:
-        """Take in one micro-batch of new payments. Doing so again changes nothing."""
-        self._payments.append(payments.withColumn("batch_start", batch_start()), epoch)
+    def add(self, delivered: DataFrame, epoch: int) -> None:
+        """Take in one micro-batch of payments. Doing so again changes nothing."""
+        payments = self._payments.admit(delivered, epoch)
         if epoch == 0:
             self.bursts.replace(self.find_bursts(payments))
             return
@@ -128,8 +134,7 @@ class BurstTracker:
             .groupBy("customer_id")
             .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         )
-        each_week = F.sequence(batch_start("since"), batch_start("until"), F.make_dt_interval(F.lit(BATCH_DAYS)))
-        weeks = self._payments.partitions_of(stretches.select(F.explode(each_week).alias("batch_start")))
+        weeks = weeks_between(stretches, "since", "until")
         nearby = join_lookup(self._payments.read(weeks), stretches, "customer_id", "transaction_id", "inner")
         return nearby.where(F.col("tx_datetime").between(F.col("since"), F.col("until"))).drop("since", "until")
 
@@ -139,8 +144,6 @@ def stream_card_bursts(
 ) -> DataFrame:
     """Keep a row in ``bursts`` for each run of rapid payments on one card, as when a stolen card is tested."""
     folder = work_folder(spark, output_dir)
-    payments = arrivals(spark, TRANSACTIONS, data_dir, *_PAYMENT_COLUMNS)
     tracker = BurstTracker(spark, folder, gap_seconds, min_payments)
-    for_each_micro_batch(payments, folder, "bursts", tracker.add)
-    no_bursts = not tracker.bursts.exists()
-    return (tracker.find_bursts(literal_table(spark, [], TRANSACTIONS.schema)) if no_bursts else tracker.bursts.read()).drop("batch_start")
+    for_each_micro_batch(deliveries(spark, TRANSACTIONS, data_dir, *_PAYMENT_COLUMNS), folder, "bursts", tracker.add)
+    return tracker.bursts.read().drop("batch_start")

@@ -14,6 +14,8 @@ from swipewatch.sources.storage import Files, read_like
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import Table
 
+MicroBatchJob = Callable[[DataFrame, int], None]
+
 # Set the first to an interval such as "1 minute" to keep a job running instead of returning once it has caught up.
 TRIGGER_SETTING = "spark.swipewatch.trigger"
 TRIGGER_BYTES_SETTING = "spark.swipewatch.maxBytesPerTrigger"
@@ -47,29 +49,33 @@ def append_to_table(stream: DataFrame, folder: str, name: str, *partition_by: st
     return read_like(stream, path)
 
 
-def for_each_micro_batch(
-    stream: DataFrame, folder: str, name: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Call ``apply(rows, epoch)`` for each micro-batch. After a failure, the last one may be applied again.
+def for_each_micro_batch(stream: DataFrame, folder: str, name: str, apply: MicroBatchJob, mode: str = "append") -> None:
+    """Call ``apply(rows, epoch)`` for each micro-batch. After a failure, the last one may be applied again."""
+    _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(apply), folder, name)
+
+
+def staged(spark: SparkSession, folder: str, apply: MicroBatchJob) -> MicroBatchJob:
+    """For a stateful stream: hand ``apply`` the micro-batch as a temporary table.
 
-    The rows are staged as a table first, so ``apply`` can read them many times, and with adaptive execution,
-    which Spark turns off inside a stateful stream.
+    The state is then updated exactly once however often the rows are read, and they are read with
+    adaptive execution, which Spark turns off inside such a stream.
     """
-    spark = stream.sparkSession
 
     def stage_and_apply(rows: DataFrame, epoch: int) -> None:
         with Files(spark).staging(folder) as stage:
             rows.write.parquet(f"{stage}/rows")
-            apply(read_like(stream, f"{stage}/rows"), epoch)
+            apply(spark.read.schema(rows.schema).parquet(f"{stage}/rows"), epoch)
 
-    _run(spark, stream.writeStream.outputMode(mode).foreachBatch(stage_and_apply), folder, name)
+    return stage_and_apply
 
 
 def keep_up_to_date(aggregates: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
     """Keep one row per key of a streaming aggregation in the table ``name`` in ``folder``, and return that table."""
-    table = StoredTable(aggregates.sparkSession, f"{folder}/{name}")
+    spark = aggregates.sparkSession
+    table = StoredTable(spark, f"{folder}/{name}")
     table.create(aggregates.schema)
-    for_each_micro_batch(aggregates, folder, name, lambda rows, _: table.upsert(rows, key), mode="update")
+    upsert = staged(spark, folder, lambda rows, _: table.upsert(rows, key))
+    for_each_micro_batch(aggregates, folder, name, upsert, mode="update")
     return table.read()
 
 

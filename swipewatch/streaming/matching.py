@@ -8,14 +8,16 @@ from swipewatch.functions.entities import CUSTOMER, TERMINAL, named_entities
 from swipewatch.functions.labels import confusion_counts, is_alert, is_labelled
 from swipewatch.functions.numbers import holds
 from swipewatch.operators import union_all
-from swipewatch.operators.skew import STREAM_SALTS, salted_join
+from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.evaluation.runs import is_proper_score
 from swipewatch.plans.preparation.compromises import REPORT_COLUMNS, WINDOW_DAYS, covers, window_days
 from swipewatch.sources.storage import work_folder
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import REPORTS, RUN_SCORES, TRANSACTIONS
-from swipewatch.streaming.feeds import append_to_table, arrivals, deliveries, for_each_micro_batch
+from swipewatch.streaming.feeds import arrivals, deliveries, for_each_micro_batch, staged
+from swipewatch.streaming.history import FeedHistory, arrived_in, weeks_between
 
+_MATCH_SCHEMA = "transaction_id bigint, report_id bigint, matched_on string, known_at timestamp_ntz, retroactive boolean"
 _RUN_DAY = ("run_id", "score_date")
 
 
@@ -23,40 +25,62 @@ def _per_entity(rows: DataFrame) -> DataFrame:
     return rows.select("*", named_entities()).where(F.isnotnull("entity_id"))
 
 
-def _week(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / 7)
+def _period(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / window_days())
 
 
 def match_reports(payments: DataFrame, reports: DataFrame) -> DataFrame:
     """Each payment with each report that covers its terminal, its customer or both, once.
 
-    The join is on entity, week and a salt, which spreads a hot terminal over tasks and lets a row meet only
-    partners that are close in time. Matches are few, so copies are removed after the join rather than before.
+    The join is on entity and period of one window's length, so a row meets only partners that are close in time.
     """
     start = F.col("start_date")
-    claims = _per_entity(reports).withColumnsRenamed({f"{kind}_id": f"reported_{kind}_id" for kind in WINDOW_DAYS})
-    claims = claims.withColumn("week", F.explode(F.sequence(_week(start), _week(F.date_add(start, window_days() - 1)))))
-    uses = _per_entity(payments).withColumn("week", _week(date_of()))
-    pairs = salted_join(uses, claims, ["entity_kind", "entity_id", "week"], "transaction_id", F.lit(STREAM_SALTS), "inner")
+    claims = (
+        _per_entity(reports.select("report_id", *REPORT_COLUMNS))
+        .withColumnsRenamed({f"{kind}_id": f"reported_{kind}_id" for kind in WINDOW_DAYS})
+        .withColumn("period", F.explode(F.sequence(_period(start), _period(F.date_add(start, window_days() - 1)))))
+    )
+    uses = _per_entity(payments).withColumn("period", _period(date_of()))
+    pairs = join_lookup(uses, claims, ["entity_kind", "entity_id", "period"], "transaction_id", "inner")
     on_terminal, on_customer = (
-        (F.col(f"{kind}_id") == F.col(f"reported_{kind}_id")) & covers(start, WINDOW_DAYS[kind], date_of())
+        holds(F.col(f"{kind}_id") == F.col(f"reported_{kind}_id")) & covers(start, WINDOW_DAYS[kind], date_of())
         for kind in (TERMINAL, CUSTOMER)
     )
-    matches = pairs.where(on_terminal | on_customer).select(
+    # A pair that matches on both is found twice, and kept where it was found by its terminal.
+    is_match = F.when(F.col("entity_kind") == TERMINAL, on_terminal).otherwise(on_customer & ~on_terminal)
+    return pairs.where(is_match).select(
         "transaction_id",
         "report_id",
-        F.when(on_terminal & on_customer, "both").when(on_terminal, TERMINAL).otherwise(CUSTOMER).alias("matched_on"),
+        F.when(on_terminal & on_customer, "both").otherwise(F.col("entity_kind")).alias("matched_on"),
         F.greatest("received_at", "reported_at").alias("known_at"),
         (F.col("reported_at") > F.col("received_at")).alias("retroactive"),
     )
-    return matches.dropDuplicates(["transaction_id", "report_id"])
 
 
 def stream_compromise_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each match of a transaction and a compromise report once to ``matches``, as soon as both have arrived."""
-    payments = deliveries(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "received_at")
-    reports = arrivals(spark, REPORTS, data_dir, *REPORT_COLUMNS)
-    return append_to_table(match_reports(payments, reports), work_folder(spark, output_dir), "matches")
+    """Write each match of a transaction and a compromise report once to ``matches``, as soon as both have arrived.
+
+    New reports meet all the transactions of the weeks that they cover, and new transactions the earlier reports.
+    """
+    folder = work_folder(spark, output_dir)
+    payment_feed = deliveries(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "received_at")
+    report_feed = deliveries(spark, REPORTS, data_dir, *REPORT_COLUMNS).where(F.isnotnull("start_date"))
+    payments = FeedHistory(spark, f"{folder}/match_payments", "transaction_id", "tx_datetime")
+    reports = FeedHistory(spark, f"{folder}/match_reports", "report_id", "start_date")
+    matches = StoredTable(spark, f"{folder}/matches")
+    matches.create(_MATCH_SCHEMA)
+    longest = max(WINDOW_DAYS.values()) - 1
+
+    def match_new_rows(rows: DataFrame, epoch: int) -> None:
+        new_payments = payments.admit(rows.where(F.isnull("report_id")).select(*payment_feed.columns), epoch)
+        new_reports = reports.admit(rows.where(F.isnotnull("report_id")).select(*report_feed.columns), epoch)
+        covered = payments.read(weeks_between(new_reports, "start_date", F.date_add("start_date", longest)))
+        covering = reports.read(weeks_between(new_payments, F.date_sub(date_of(), longest), date_of()))
+        found = match_reports(covered, new_reports), match_reports(new_payments, covering.where(~arrived_in(epoch)))
+        matches.append(union_all(found), epoch)
+
+    for_each_micro_batch(union_all([payment_feed, report_feed]), folder, "matches", match_new_rows)
+    return matches.read()
 
 
 def _count_events(events: DataFrame) -> DataFrame:
@@ -72,7 +96,10 @@ def _count_events(events: DataFrame) -> DataFrame:
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each run's daily alert and error counts in ``monitor``. A score is ``pending`` until its label arrives."""
+    """Keep each run's daily alert and error counts in ``monitor``. A score is ``pending`` until its label arrives.
+
+    A score does not tell which week its transaction lies in, so the two meet by id in Spark's join state.
+    """
     folder = work_folder(spark, output_dir)
     scores = arrivals(spark, RUN_SCORES, data_dir, "fraud_score", "scored_at")
     scores = scores.withColumn("score_date", date_of("scored_at")).drop("scored_at")
@@ -87,5 +114,5 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
             totals = (F.sum(name).alias(name) for name in counts.columns if name not in _RUN_DAY)
             monitor.replace(counts.groupBy(*_RUN_DAY).agg(*totals), epoch)
 
-    for_each_micro_batch(events, folder, "monitor", add_counts)
+    for_each_micro_batch(events, folder, "monitor", staged(spark, folder, add_counts))
     return monitor.read()

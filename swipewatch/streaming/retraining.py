@@ -5,16 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.dates import batch_start
 from swipewatch.ml.inputs import is_usable, with_inputs
 from swipewatch.ml.registry import Registry
 from swipewatch.plans.features.table import FEATURE_COLUMNS
 from swipewatch.plans.training.runs import MODEL_NAME, run_summaries, train_forest
 from swipewatch.session import side_by_side
-from swipewatch.sources.storage import cached, work_folder
-from swipewatch.sources.stored_table import StoredTable
+from swipewatch.sources.storage import work_folder
 from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
-from swipewatch.streaming.feeds import arrivals, for_each_micro_batch
+from swipewatch.streaming.feeds import deliveries, for_each_micro_batch
+from swipewatch.streaming.history import FeedHistory
 
 # A run's id is "week_<batch start>_<micro-batch>", so ids sort by batch and then by time.
 _RUN_PREFIX = "week_"
@@ -30,15 +29,14 @@ class Retrainer:
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, terminals: DataFrame):
         self._spark = spark
         self._profiles = customers, terminals
-        self._features = StoredTable(spark, f"{folder}/weekly_features", partition_by="batch_start")
+        self._features = FeedHistory(spark, f"{folder}/weekly_features", "transaction_id", "tx_datetime")
         self._registry = Registry(spark, folder)
 
     def add(self, transactions: DataFrame, epoch: int) -> None:
         """Take in one micro-batch. A replay does only what the first attempt left undone."""
-        inputs = with_inputs(transactions, *self._profiles)
-        with cached(inputs.select("transaction_id", batch_start().alias("batch_start"), *FEATURE_COLUMNS)) as features:
-            self._features.append(features, epoch)
-            batches = self._features.partitions_of(features.where(is_usable()))
+        features = with_inputs(transactions, *self._profiles).select("transaction_id", "tx_datetime", *FEATURE_COLUMNS)
+        gained = self._features.admit(features, epoch).where(is_usable())
+        batches = [batch for (batch,) in gained.select("batch_start").distinct().collect()]
 
         def refit(batch: date) -> None:
             run_id = f"{_RUN_PREFIX}{batch}_{epoch:012d}"
@@ -73,6 +71,6 @@ def incremental_retrain(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = work_folder(spark, output_dir)
     retrainer = Retrainer(spark, folder, CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir))
-    transactions = arrivals(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
+    transactions = deliveries(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
     for_each_micro_batch(transactions, folder, "retraining", retrainer.add)
     return retrainer.summary()
