@@ -35,6 +35,11 @@ def finite_sum(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(counted), F.lit(0.0))
 
 
+def deviation_if_varying(value: ColumnOrName) -> Column:
+    """Aggregate: the sample standard deviation; null for a constant, whose computed deviation is rounding noise."""
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value))
+
+
 def holds(condition: Column) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))

@@ -64,17 +64,21 @@ def training_set(
         yield TrainingSet(encoding, vectors)
 
 
-def fit_model(rows: DataFrame, row_count: int, classifier: Estimator, **layout) -> PipelineModel:
-    """Fit one classifier on ``row_count`` rows; ``layout`` is passed to ``training_set``."""
+def fit_model(rows: DataFrame, row_count: int, classifier: Estimator, **layout) -> PipelineModel | None:
+    """Fit one classifier on ``row_count`` rows, if there are any; ``layout`` is passed to ``training_set``."""
+    if not row_count:
+        return None
     with training_set(rows, row_count, **layout) as training:
         return training.fit(classifier)
 
 
-def with_class_probabilities(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
-    """Add the model's probability of each class, as an array."""
+def with_class_probabilities(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
+    """Add the model's probability of each class, as an array. Without a model, no row can be scored."""
+    if model is None:
+        return rows.where(F.lit(False)).withColumn(name, F.lit(None).cast("array<double>"))
     return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability")).alias(name))
 
 
-def with_probability(rows: DataFrame, model: PipelineModel, name: str = "probability") -> DataFrame:
+def with_probability(rows: DataFrame, model: PipelineModel | None, name: str = "probability") -> DataFrame:
     """Add the model's probability of fraud."""
     return with_class_probabilities(rows, model, name).withColumn(name, F.col(name)[1])

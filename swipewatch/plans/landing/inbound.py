@@ -1,7 +1,7 @@
 """Loading landed CSV batches.
 
 ``data_dir`` is either a landing folder or a data folder whose ``csv_lines`` table holds the files' lines.
-With ``batch_name``, a job reads that batch only.
+With ``batch_name``, a job reads that batch only. Unsound lines go to ``quarantine/<table>`` in ``output_dir``.
 """
 
 from collections.abc import Sequence
@@ -26,6 +26,8 @@ from swipewatch.sources.storage import add_batches, cached, work_folder
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import PROFILE_NUMBERS, TERMINAL_POSITION
 
+LANDED_FEATURES = "landed_features"
+
 _MASTER_FIELDS = (*PROFILE_NUMBERS, "available_terminals")
 
 
@@ -33,6 +35,11 @@ def _lines(spark: SparkSession, data_dir: str, batch_name: str | None) -> DataFr
     return read_lines(spark, data_dir, None if batch_name is None else [batch_name])
 
 
+def _quarantine(folder: str, table: str, *parsed: DataFrame) -> DataFrame:
+    """Runs before the table itself is written, so after a failure it may find its own earlier output."""
+    return add_batches(unsound_lines(*parsed), f"{folder}/quarantine/{table}", "batch_name", keep_existing=True)
+
+
 def complete_batches(lines: DataFrame) -> list[str]:
     """The names of the batches that have lines of all three files."""
     files = lines.where(F.col("file_name").isin([table.file_name for table in BATCH_FILES]))
@@ -49,18 +56,18 @@ def join_batch_files(transactions: DataFrame, customers: DataFrame, terminals: D
 
 
 def store_landed_features(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each batch's feature table under ``features`` and its unsound lines under ``quarantine``."""
+    """Write each batch's feature table and quarantine its unsound lines."""
     with ExitStack() as stack:
         parsed = [stack.enter_context(cached(table.parse(lines))) for table in BATCH_FILES]
-        add_batches(unsound_lines(*parsed), f"{folder}/quarantine", "batch_name", keep_existing=True)
+        _quarantine(folder, LANDED_FEATURES, *parsed)
         features = join_batch_files(*(rows.where(is_sound()) for rows in parsed))
-        return add_batches(features, f"{folder}/features", "batch_name")
+        return add_batches(features, f"{folder}/{LANDED_FEATURES}", "batch_name")
 
 
 def process_landed_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
-    """Turn each batch that has all three files into its feature table, which is never overwritten."""
+    """Turn each batch that has all three files into a table under ``landed_features``, never overwritten."""
     lines = read_lines(spark, data_dir, complete_batches(_lines(spark, data_dir, batch_name)))
     return store_landed_features(lines, work_folder(spark, output_dir))
 
@@ -68,12 +75,12 @@ def process_landed_batches(
 def scan_landed_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
-    """Give each landed transaction line a verdict, and store it under ``transactions`` or ``quarantine``."""
+    """Give each landed transaction line a verdict, and store the sound ones under ``landed_transactions``."""
     folder = work_folder(spark, output_dir)
     columns = ("line_id", "batch_name", "verdict", *TRANSACTIONS_CSV.columns)
     with cached(TRANSACTIONS_CSV.parse(_lines(spark, data_dir, batch_name))) as parsed:
-        unsound = add_batches(unsound_lines(parsed), f"{folder}/quarantine", "batch_name", keep_existing=True)
-        sound = add_batches(parsed.where(is_sound()).select(*columns), f"{folder}/transactions", "batch_name")
+        unsound = _quarantine(folder, "landed_transactions", parsed)
+        sound = add_batches(parsed.where(is_sound()).select(*columns), f"{folder}/landed_transactions", "batch_name")
     return union_all([sound, unsound]).select(*columns)
 
 
@@ -97,11 +104,11 @@ def merge_customer_rows(parts: Sequence[DataFrame]) -> DataFrame:
 def merge_landed_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
-    """Merge the batches' customer files into the table ``master``. The batch with the latest date wins."""
+    """Merge the batches' customer files into the table ``customer_master``. The batch with the latest date wins."""
     folder = work_folder(spark, output_dir)
-    master = StoredTable(spark, f"{folder}/master")
+    master = StoredTable(spark, f"{folder}/customer_master")
     with cached(CUSTOMERS_CSV.parse(_lines(spark, data_dir, batch_name))) as parsed:
-        add_batches(unsound_lines(parsed), f"{folder}/quarantine", "batch_name", keep_existing=True)
+        _quarantine(folder, "customer_master", parsed)
         delivered = (
             parsed.select("customer_id", first_day_of("batch_name").alias("last_batch"), "line_id", *_MASTER_FIELDS)
             .dropna(subset=["customer_id", "last_batch"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import batch_start
 from swipewatch.functions.labels import is_fraud, is_genuine
-from swipewatch.functions.numbers import finite
+from swipewatch.functions.numbers import deviation_if_varying, finite
 from swipewatch.ml.inputs import INPUTS, NUMERIC_INPUTS, input_values, read_inputs, read_usable
 from swipewatch.operators import union_all
 from swipewatch.operators.ordering import GroupSum, RunningSum, measure_in_order
@@ -46,13 +46,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every pair among the numeric inputs and the label; null for a constant one."""
 
     def pair(one: str, other: str) -> Column:
-        correlation = F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other))
-        return F.struct(F.lit(one).alias("name_a"), F.lit(other).alias("name_b"), F.count("*").alias("row_count"), correlation.alias("correlation"))
+        correlation = F.try_divide(F.covar_samp(one, other), deviation_if_varying(one) * deviation_if_varying(other))
+        names = F.lit(one).alias("name_a"), F.lit(other).alias("name_b")
+        return F.struct(*names, F.count("*").alias("row_count"), correlation.alias("correlation"))
 
     pairs = (pair(*names) for names in combinations(sorted([*NUMERIC_INPUTS, "tx_fraud"]), 2))
     correlations = read_usable(spark, data_dir).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-    overshoots = F.abs("correlation") > 1
-    return correlations.withColumn("correlation", F.when(overshoots, F.signum("correlation")).otherwise(F.col("correlation")))
+    # Rounding can take a perfect correlation just beyond 1.
+    return correlations.withColumn("correlation", F.col("correlation") / F.greatest(F.abs("correlation"), F.lit(1.0)))
 
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 32) -> DataFrame:

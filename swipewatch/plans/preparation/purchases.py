@@ -53,7 +53,7 @@ def finalize(
 def finalize_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH, seed: int = 0
 ) -> DataFrame:
-    """Turn raw purchases into numbered transactions, stored under ``transactions`` with one folder per batch."""
+    """Turn raw purchases into numbered transactions, stored under ``finalized`` with one folder per batch."""
     tables = (table.read(spark, data_dir) for table in (PURCHASES, CUSTOMERS, TERMINALS))
     transactions = finalize(*tables, radius, seed).select(
         "purchase_id",
@@ -66,7 +66,7 @@ def finalize_purchases(
         "rounded_amount",
         "tx_amount",
     )
-    return add_batches(transactions, f"{work_folder(spark, output_dir)}/transactions", "start_date")
+    return add_batches(transactions, f"{work_folder(spark, output_dir)}/finalized", "start_date")
 
 
 def filter_valid_transactions(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import date_of
 from swipewatch.functions.labels import is_genuine
-from swipewatch.functions.numbers import all_finite, distance, finite
+from swipewatch.functions.numbers import all_finite, deviation_if_varying, distance, finite
 from swipewatch.operators.quantiles import medians
 from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.preparation.reach import sites
@@ -44,7 +44,7 @@ def estimate_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standardize(customers: DataFrame) -> DataFrame:
     moments = customers.agg(
-        *(F.struct(F.avg(source), F.stddev_samp(source)).alias(name) for name, source in _STANDARDIZED.items())
+        *(F.struct(F.avg(source), deviation_if_varying(source)).alias(name) for name, source in _STANDARDIZED.items())
     ).first()
     scores = []
     for name, source in _STANDARDIZED.items():

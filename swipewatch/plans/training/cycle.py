@@ -2,9 +2,9 @@
 
 Under the output folder, which is also the model registry:
 
-    cursor/                   the first day of the next batch to run
-    labelled/                 the finalized, labelled transactions, one folder per batch
-    batches/<start date>/     the batch's landed CSV tables, feature table and quarantine
+    cycle/cursor/             the last finished batch and the first day of the next
+    cycle/labelled/           the finalized, labelled transactions, one folder per batch
+    cycle/<start date>/       the batch's landed CSV tables, feature table and quarantine
     validation_predictions/   the CSV export of the newest model
 
 Every step's output appears whole or not at all, and a step whose output exists is not repeated. A cycle
@@ -21,7 +21,7 @@ from swipewatch.functions.dates import BATCH_DAYS
 from swipewatch.functions.numbers import finite
 from swipewatch.ml.registry import Registry
 from swipewatch.plans.features.table import read_feature_table
-from swipewatch.plans.landing.inbound import store_landed_features
+from swipewatch.plans.landing.inbound import LANDED_FEATURES, store_landed_features
 from swipewatch.plans.preparation.labelling import apply_rules
 from swipewatch.plans.preparation.purchases import finalize
 from swipewatch.plans.preparation.reach import REACH, with_terminal_lists
@@ -30,6 +30,7 @@ from swipewatch.plans.training.runs import (
     export_validation_pairs,
     run_summaries,
     score_splits,
+    split_features,
     train_forest,
 )
 from swipewatch.session import side_by_side
@@ -56,7 +57,7 @@ class WeeklyCycle:
         self._folder = folder
         self._files = Files(spark)
         self._registry = Registry(spark, folder)
-        self._cursor = Pointer(spark, f"{folder}/cursor")
+        self._cursor = Pointer(spark, f"{folder}/cycle/cursor")
 
     def run(
         self,
@@ -79,7 +80,7 @@ class WeeklyCycle:
         finalized = materialize(finalize(purchases, customers, terminals, radius))
         labelled = apply_rules(finalized, reports, pool_by=["start_date"]).withColumn("tx_amount", finite("tx_amount"))
         labelled = labelled.select("start_date", *TRANSACTIONS_CSV.columns)
-        labelled = add_batches(labelled, f"{self._folder}/labelled", "start_date", keep_existing=True)
+        labelled = add_batches(labelled, f"{self._folder}/cycle/labelled", "start_date", keep_existing=True)
         listed = materialize(with_terminal_lists(customers, terminals, radius))
 
         def prepare(start: date) -> _TrainedBatch:
@@ -105,23 +106,25 @@ class WeeklyCycle:
         )
 
     def _land(self, start: date, transactions: DataFrame, customers: DataFrame, terminals: DataFrame) -> str:
-        landing_dir = f"{self._folder}/batches/{start}/landing"
+        landing_dir = f"{self._folder}/cycle/{start}/landing"
         if not self._files.names(landing_dir):
             land_batches(transactions, customers, terminals, landing_dir, F.col("start_date"))
         (name,) = self._files.names(landing_dir)
         return name
 
     def _train(self, start: date, name: str) -> _TrainedBatch:
-        folder = f"{self._folder}/batches/{start}"
-        if not self._files.names(f"{folder}/features"):
+        folder = f"{self._folder}/cycle/{start}"
+        if not self._files.names(f"{folder}/{LANDED_FEATURES}"):
             store_landed_features(read_lines(self._spark, f"{folder}/landing", [name]), folder)
-        features = read_feature_table(self._spark, f"{folder}/features")
+        features = read_feature_table(self._spark, f"{folder}/{LANDED_FEATURES}")
         run_id, run_name = f"{_RUN_PREFIX}{start}", f"{MODEL_NAME} {name}"
         if not self._registry.has_run(run_id):
             run = train_forest(features, self._registry, run_id, run_name)
             return _TrainedBatch(start, run_id, run_name, run.scored if run.model else None)
-        scored = score_splits(features, self._registry.load_model(run_id)) if self._registry.has_model(run_id) else None
-        return _TrainedBatch(start, run_id, run_name, scored)
+        if not self._registry.has_model(run_id):
+            return _TrainedBatch(start, run_id, run_name, None)
+        split, _ = split_features(features)
+        return _TrainedBatch(start, run_id, run_name, score_splits(split, self._registry.load_model(run_id)))
 
     def _finish(self, batch: _TrainedBatch) -> None:
         if batch.scored is not None:

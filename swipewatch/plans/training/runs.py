@@ -31,7 +31,7 @@ ROW_COUNTS = ("feature_rows", "feature_frauds", "unusable_rows", "usable_frauds"
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A finished run. Without training rows it has no model, and its probabilities and areas are null."""
+    """A finished run. Without usable rows it has no model, and its areas are null."""
 
     model: PipelineModel | None
     scored: DataFrame
@@ -43,11 +43,24 @@ def new_run_id(model_name: str) -> str:
     return f"{model_name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def score_splits(features: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The label, split, probability and prediction of each usable row."""
-    usable = features.where(is_usable()).withColumn("split_name", split_name())
-    scored = with_probability(usable, model) if model else usable.withColumn("probability", F.lit(None).cast("double"))
-    return scored.select("transaction_id", "tx_fraud", "split_name", "probability", prediction())
+def split_features(features: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The usable rows with their ``split_name``, and the ``ROW_COUNTS``.
+
+    If there are so few rows that none falls on the training side, all of them are trained on.
+    """
+    usable, in_train = is_usable(), split_name() == TRAIN
+    counted = (F.lit(True), is_fraud(), ~usable, usable & is_fraud(), usable & in_train, usable & ~in_train)
+    counts = dict(zip(ROW_COUNTS, features.agg(*map(F.count_if, counted)).first(), strict=True))
+    side = split_name()
+    if not counts["train_rows"]:
+        side = F.lit(TRAIN)
+        counts.update(train_rows=counts["valid_rows"], valid_rows=0)
+    return features.where(usable).withColumn("split_name", side), counts
+
+
+def score_splits(split: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """The label, side, probability and prediction of each row of a split."""
+    return with_probability(split, model).select("transaction_id", "tx_fraud", "split_name", "probability", prediction())
 
 
 def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name: str, **forest_settings) -> TrainingRun:
@@ -55,13 +68,9 @@ def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name:
 
     The metrics are the area under the precision-recall curve of each side, and the ``ROW_COUNTS``.
     """
-    usable, in_train = is_usable(), split_name() == TRAIN
-    counted = (F.lit(True), is_fraud(), ~usable, usable & is_fraud(), usable & in_train, usable & ~in_train)
-    counts = dict(zip(ROW_COUNTS, features.agg(*map(F.count_if, counted)).first(), strict=True))
-    model = None
-    if counts["train_rows"]:
-        model = fit_model(features.where(usable & in_train), counts["train_rows"], fraud_forest(**forest_settings))
-    scored = materialize(score_splits(features, model))
+    split, counts = split_features(features)
+    model = fit_model(split.where(F.col("split_name") == TRAIN), counts["train_rows"], fraud_forest(**forest_settings))
+    scored = materialize(score_splits(split, model))
     areas = dict(scored.groupBy("split_name").agg(*confusion_counts(is_alert())).select("split_name", hard_pr_area()).collect())
     metrics = {TRAIN_AREA: areas.get(TRAIN), VALID_AREA: areas.get(VALID), **counts}
     registry.save_run(run_id, run_name, model, metrics)
@@ -130,7 +139,7 @@ def _train_and_publish(features: DataFrame, source: str, folder: str, model_name
 
 def _fit_on_all(usable: DataFrame, registry: Registry, model_name: str) -> tuple[str, PipelineModel | None]:
     run_id, rows = new_run_id(model_name), usable.count()
-    model = fit_model(usable, rows, fraud_forest()) if rows else None
+    model = fit_model(usable, rows, fraud_forest())
     registry.save_run(run_id, model_name, model, {"train_rows": rows})
     return run_id, model
 

@@ -79,5 +79,5 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         model = fit_model(usable.where(F.col("batch_start") == start), sizes[start], fraud_forest())
         return materialize(report(with_probability(usable.where(F.col("batch_start") == start + week), model)))
 
-    no_rows = report(usable.limit(0).withColumn("probability", F.lit(0.0)))
+    no_rows = report(with_probability(usable, None))
     return union_all([no_rows, *side_by_side(spark, score_next_week, [start for start in sizes if start + week in sizes])])

@@ -42,7 +42,7 @@ def test_one_batch_is_processed_alone_and_only_once(spark, landing_dir, output_d
 def test_unsound_lines_are_quarantined_with_their_text(spark, awkward_dir, output_dir):
     scan_landed_transactions(spark, awkward_dir, output_dir)
     unsound = f"FROM ({statement('checked_lines')}) WHERE file_name = 'transactions.csv' AND verdict <> 'ok'"
-    quarantined = spark.read.parquet(f"{output_dir}/quarantine").select("line_id", "line_text", "verdict")
+    quarantined = spark.read.parquet(f"{output_dir}/quarantine/landed_transactions").select("line_id", "line_text", "verdict")
     assert_same_rows(quarantined, query(awkward_dir, f"SELECT line_id, line_text, verdict {unsound}"))
 
 

@@ -8,10 +8,10 @@ import pytest
 
 from swipewatch.plain_sql import statement
 from swipewatch.plans.investigation.anomalies import anomaly_scores
-from swipewatch.plans.monitoring.distributions import feature_quantile_bins
+from swipewatch.plans.monitoring.distributions import feature_correlations, feature_quantile_bins
 from swipewatch.plans.monitoring.volumes import distinct_cards_per_terminal
-from swipewatch.sources.tables import TRANSACTIONS
-from tests.support import deliver, first_row, load, query, tuples
+from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
+from tests.support import NO_COALESCING, assert_matches_sql, copy_tables, deliver, first_row, load, query, settings, tuples
 
 EXACT_CARDS = f"""
     WITH tx AS ({statement("distinct_transactions")})
@@ -43,6 +43,13 @@ def test_bin_edges_are_values_close_to_their_quantiles(spark, request, folder):
         assert (at_or_below >= (own.edge_no / 32 - 0.001) * len(values) - 1).all()
 
 
+def test_a_constant_input_has_no_correlation(spark, tiny_dir, data_dir):
+    deliver(data_dir, CUSTOMERS, [{**row, "mean_amount": 0.1} for row in load(tiny_dir, CUSTOMERS).to_pylist()])
+    copy_tables(tiny_dir, data_dir, TRANSACTIONS, TERMINALS)
+    with settings(spark, NO_COALESCING):
+        assert_matches_sql(feature_correlations(spark, data_dir), data_dir, "feature_correlations")
+
+
 def test_a_new_batch_extends_the_sketches_without_the_older_transactions(spark, awkward_dir, tmp_path, output_dir):
     transactions, is_new = load(awkward_dir, TRANSACTIONS), pc.field("tx_datetime") >= datetime(2025, 4, 6)
     deliver(tmp_path / "older", TRANSACTIONS, transactions.filter(~is_new))

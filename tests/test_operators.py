@@ -16,9 +16,7 @@ from swipewatch.operators.isotonic import with_isotonic_fit
 from swipewatch.operators.skew import SLICE_ROWS_SETTING, join_lookup
 from swipewatch.operators.trailing import with_trailing_totals
 from swipewatch.sources.tables import literal_table
-from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings, tuples
-
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import AS_IF_LARGE, NO_COALESCING, assert_same_rows, final_plan, settings, tuples
 
 
 @pytest.fixture

@@ -34,7 +34,7 @@ def test_finalized_purchases_are_numbered_and_stored_by_batch(spark, awkward_dir
     assert_matches_sql(finalized.drop("tx_amount"), awkward_dir, "numbered_purchases")
     repaired = purchases.repair_amounts(spark, awkward_dir).join(finalized, "purchase_id", "left_semi")
     assert_same_rows(*(rows.select("purchase_id", "tx_amount") for rows in (finalized, repaired)))
-    assert len(list(Path(output_dir, "transactions").glob("start_date=*"))) == 3
+    assert len(list(Path(output_dir, "finalized").glob("start_date=*"))) == 3
 
 
 def test_only_negative_amounts_are_redrawn(spark, awkward_dir):

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from swipewatch.plans.scoring.transactions import score_transactions
 from swipewatch.plans.training import runs
 from swipewatch.plans.training.cycle import weekly_cycle
 from swipewatch.sources.stored_table import CsvExport, Pointer
-from swipewatch.sources.tables import CUSTOMERS, PURCHASES, REPORTS, TERMINALS
-from tests.support import AS_IF_LARGE, assert_same_rows, first_row, query, settings, tuples
+from swipewatch.sources.tables import CUSTOMERS, PURCHASES, REPORTS, TERMINALS, TRANSACTIONS
+from tests.support import AS_IF_LARGE, assert_same_rows, copy_tables, deliver, first_row, load, query, settings, tuples
 
 
 def test_the_split_is_even_within_every_label_and_day(spark, sample_dir):
@@ -84,10 +85,17 @@ def test_the_same_rows_give_the_same_forest_under_another_plan(spark, tiny_dir):
         assert_same_rows(runs.fit_random_forest(spark, tiny_dir).drop("model_id"), nodes)
 
 
+def test_a_lone_row_on_the_validation_side_is_trained_on(spark, sample_dir, data_dir, trained):
+    lone = trained[1].where("split_name = 'valid' AND tx_fraud = 1").first().transaction_id
+    deliver(data_dir, TRANSACTIONS, load(sample_dir, TRANSACTIONS).filter(pc.field("transaction_id") == lone))
+    copy_tables(sample_dir, data_dir, CUSTOMERS, TERMINALS)
+    assert tuples(runs.train_and_evaluate(spark, data_dir)) == [(lone, 1, "train", 1.0, 1.0, 1.0)]
+
+
 def test_a_later_run_becomes_current_and_an_earlier_one_can_be_restored(spark, tiny_dir, output_dir):
     process_landed_batches(spark, tiny_dir, output_dir)
     for model_name, batch in (("a", "02_02_2025-08_02_2025"), ("b", "09_02_2025-15_02_2025")):
-        runs.train_model(spark, f"{output_dir}/features/batch_name={batch}", output_dir, model_name)
+        runs.train_model(spark, f"{output_dir}/landed_features/batch_name={batch}", output_dir, model_name)
     registry = Registry(spark, output_dir)
     first, second = registry.releases()
     assert registry.current_forest().model_id == second.model_id
