@@ -64,7 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save-as", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
+        command.add_argument(
+            "--save-as", metavar="PATH", help="write the result as a new Parquet table instead of showing it"
+        )
     return parser
 
 

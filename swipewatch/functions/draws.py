@@ -54,7 +54,9 @@ def poisson_cumulative(rate: Column) -> Column:
 
     def extend(so_far: Column, count: Column) -> Column:
         term = so_far["term"] * rate / count
-        return F.struct(term.alias("term"), F.array_append(so_far["sums"], so_far["sums"][count - 1] + term).alias("sums"))
+        return F.struct(
+            term.alias("term"), F.array_append(so_far["sums"], so_far["sums"][count - 1] + term).alias("sums")
+        )
 
     start = F.struct(F.exp(-rate).alias("term"), F.array(F.exp(-rate)).alias("sums"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_POISSON_TERMS)), start, extend)["sums"]
@@ -65,7 +67,10 @@ def resampled_counts(counts: Column, resamples: int, seed: int) -> Column:
 
     @F.arrow_udf("array<array<bigint>>")
     def resample(observed: pa.Array) -> pa.Array:
-        drawn = (np.random.default_rng(seed).multinomial(sum(row), np.divide(row, sum(row)), resamples) for row in observed.to_pylist())
+        drawn = (
+            np.random.default_rng(seed).multinomial(sum(row), np.divide(row, sum(row)), resamples)
+            for row in observed.to_pylist()
+        )
         return pa.array([samples.tolist() for samples in drawn], pa.list_(pa.list_(pa.int64())))
 
     return resample(counts)

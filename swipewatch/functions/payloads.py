@@ -59,7 +59,9 @@ def _records(decoder: json.JSONDecoder, endpoint: str, payload: str | None) -> l
     records = [body] if endpoint == SINGLE_ENDPOINT else body.get(LIST_KEY)
     if not isinstance(records, list):
         return None
-    return [[_as_number(record.get(key)) for key in RECORD_KEYS] if isinstance(record, dict) else None for record in records]
+    return [
+        [_as_number(record.get(key)) for key in RECORD_KEYS] if isinstance(record, dict) else None for record in records
+    ]
 
 
 def decode_payload(endpoint: str = "endpoint", payload: str = "payload") -> Column:

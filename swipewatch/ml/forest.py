@@ -100,7 +100,9 @@ class Forest:
             leaves = _reach_leaves(shared.value, _encode(inputs))
             bounds = np.arange(0, leaves.size + 1, len(leaves))
             leaf_nodes = pa.ListArray.from_arrays(bounds, shared.value["node_no"][leaves.T.ravel()])
-            return pa.StructArray.from_arrays([leaf_nodes, _mean_share(shared.value, leaves)], ["leaf_nodes", "probability"])
+            return pa.StructArray.from_arrays(
+                [leaf_nodes, _mean_share(shared.value, leaves)], ["leaf_nodes", "probability"]
+            )
 
         return forest_verdict(*INPUTS)
 
@@ -143,7 +145,9 @@ def probability_by_model(forests: Sequence[Forest], model_id: Column, **replaced
         result = np.zeros(len(chosen))
         for place in np.unique(chosen[chosen > 0]):
             forest, rows = shared[place - 1].value, chosen == place
-            result[rows] = _mean_share(forest, _reach_leaves(forest, slots if rows.all() else slots.compress(rows, axis=1)))
+            result[rows] = _mean_share(
+                forest, _reach_leaves(forest, slots if rows.all() else slots.compress(rows, axis=1))
+            )
         return pa.array(result, mask=chosen == 0)
 
     place = F.array_position(F.lit([forest.model_id for forest in forests]).cast("array<bigint>"), model_id)

@@ -52,7 +52,9 @@ class Registry:
         """Whether a run has finished: its model and metrics appear together or not at all."""
         return self._files.exists(self._run_folder(run_id))
 
-    def save_run(self, run_id: str, run_name: str, model: PipelineModel | None, metrics: Mapping[str, float | None]) -> None:
+    def save_run(
+        self, run_id: str, run_name: str, model: PipelineModel | None, metrics: Mapping[str, float | None]
+    ) -> None:
         """Store a run's model, if it could fit one, and its metrics. An earlier run is never overwritten."""
         rows = [(run_id, run_name, name, None if value is None else float(value)) for name, value in metrics.items()]
         with self._files.staging(f"{self._folder}/runs") as stage:
@@ -89,7 +91,9 @@ class Registry:
             return model_id
         nodes = _saved_nodes(self._spark, f"{self._run_folder(run_id)}/model")
         nodes = nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*")
-        release = literal_table(self._spark, [(model_id, datetime.now(UTC).replace(tzinfo=None), run_name)], MODEL_RELEASES.schema)
+        release = literal_table(
+            self._spark, [(model_id, datetime.now(UTC).replace(tzinfo=None), run_name)], MODEL_RELEASES.schema
+        )
         for table, rows in ((FOREST_NODES, nodes), (MODEL_RELEASES, release)):
             rows.coalesce(1).write.mode("append").parquet(table.path(self._folder))
         return model_id
@@ -101,7 +105,9 @@ class Registry:
         rows = MODEL_RELEASES.read(self._spark, self._folder)
         if last is not None:
             rows = rows.orderBy(F.desc("published_at"), F.desc("model_id")).limit(last)
-        return sorted((Release(*row) for row in rows.collect()), key=lambda release: (release.published_at, release.model_id))
+        return sorted(
+            (Release(*row) for row in rows.collect()), key=lambda release: (release.published_at, release.model_id)
+        )
 
     def nodes(self, model_id: int) -> DataFrame:
         """The tree nodes of a published model."""
@@ -147,7 +153,9 @@ def _saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     return nodes.select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
-        F.when(known_slot, F.col("featureIndex")).otherwise(F.raise_error("a released forest can only use the 38 slots")).alias("split_slot"),
+        F.when(known_slot, F.col("featureIndex")).otherwise(
+            F.raise_error("a released forest can only use the 38 slots")
+        ).alias("split_slot"),
         F.when(is_one_hot, 0.5).otherwise(F.coalesce(bound, F.lit(0.0))).alias("split_threshold"),
         F.when(exchanged, F.col("rightChild")).otherwise(F.col("leftChild")).alias("left_node"),
         F.when(exchanged, F.col("leftChild")).otherwise(F.col("rightChild")).alias("right_node"),

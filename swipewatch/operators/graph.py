@@ -71,7 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(neighbourhoods.mapInArrow(_contract, f"node {node_type}, root {node_type}"))
     labels = links.groupBy("node").agg(F.min("root").alias("component"))
     conflicts = links.join(labels, "node").where(F.col("root") != F.col("component"))
-    conflicts = materialize(conflicts.select(F.col("root").alias("source"), F.col("component").alias("target")).distinct())
+    conflicts = materialize(
+        conflicts.select(F.col("root").alias("source"), F.col("component").alias("target")).distinct()
+    )
     if conflicts.isEmpty():
         return labels
     merged = connected_components(conflicts).toDF("component", "merged")

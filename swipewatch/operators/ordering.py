@@ -135,7 +135,9 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
         group = F.xxhash64(F.lit(0), *keys)
-        self._position = F.struct(group.alias("group"), *(column.alias(f"by_{place}") for place, column in enumerate(self._order)))
+        self._position = F.struct(
+            group.alias("group"), *(column.alias(f"by_{place}") for place, column in enumerate(self._order))
+        )
         sample = sample_for_slicing(rows, row_id or [*keys, *order], self._position.alias("cut"))
         place = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
         cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
@@ -171,7 +173,12 @@ class OrderedGroups:
             summaries = (
                 valued.where(self.in_sliced_group)
                 .groupBy(*keys, SLICE)
-                .agg(*(measure.of_slice(F.col(inputs[name]), self._position).alias(name) for name, measure in measures.items()))
+                .agg(
+                    *(
+                        measure.of_slice(F.col(inputs[name]), self._position).alias(name)
+                        for name, measure in measures.items()
+                    )
+                )
             )
             slices = Window.partitionBy(*keys).orderBy(SLICE)
             carried = [measure.carried(F.col(name), slices).alias(inputs[name]) for name, measure in measures.items()]
@@ -200,7 +207,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return last.select(*keys, "_last.*").select(*rows.columns)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1. Spark applies the limit before the shuffle too."""
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col(rank) <= count)

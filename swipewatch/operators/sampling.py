@@ -47,7 +47,9 @@ def draw_distinct(occasions: DataFrame, population: DataFrame, count: int, purpo
     places = F.aggregate(turns, F.array().cast("array<bigint>"), draw_another)
     drawn = sized.select(*occasions.columns, F.posexplode(places).alias("_turn", "_place"))
     numbered = number_from_zero(population, [], population.columns, "_place")
-    return drawn.join(numbered, "_place").select(*occasions.columns, (F.col("_turn") + 1).alias("draw_no"), *population.columns)
+    return drawn.join(numbered, "_place").select(
+        *occasions.columns, (F.col("_turn") + 1).alias("draw_no"), *population.columns
+    )
 
 
 def with_permuted(rows: DataFrame, columns: Sequence[str], row_id: str, name: str, seed: int = 0) -> DataFrame:

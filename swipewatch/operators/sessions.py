@@ -7,7 +7,9 @@ from swipewatch.functions.dates import MICROS_PER_SECOND, epoch_micros
 from swipewatch.operators.skew import join_lookup
 
 
-def events_in_sessions(events: DataFrame, key: str, time: str, row_id: str, gap_seconds: int, min_events: int) -> DataFrame:
+def events_in_sessions(
+    events: DataFrame, key: str, time: str, row_id: str, gap_seconds: int, min_events: int
+) -> DataFrame:
     """The events of sessions with at least ``min_events`` events, with a ``session_no`` within their key.
 
     A pause of more than ``gap_seconds`` ends a session. Events in one time slot of that length are always

@@ -127,7 +127,9 @@ class _Search:
         visits, members = spread(self.probes.located()), self.points.located()
         for axis, name in zip(("_column", "_row"), self.probes.position, strict=True):
             reach = 0.0 if math.isinf(self.radius) else self.radius
-            touched = F.sequence(grid_cell(F.col(name) - reach, self.radius), grid_cell(F.col(name) + reach, self.radius))
+            touched = F.sequence(
+                grid_cell(F.col(name) - reach, self.radius), grid_cell(F.col(name) + reach, self.radius)
+            )
             visits = visits.withColumn(axis, F.explode(touched))
         own_cell = (grid_cell(F.col(name), self.radius) for name in self.points.position)
         return (
@@ -180,14 +182,22 @@ class _Search:
 
     def _part_of_box(self) -> Column:
         """The ``_part`` of its box that a point falls in. Points that all share one position are dealt out by id."""
-        across, up = (F.floor(F.try_divide(at / 2 - low / 2, high / 2 - low / 2) * (_PARTS - 1e-9)) for at, low, high in _axes(self.points))
+        across, up = (
+            F.floor(F.try_divide(at / 2 - low / 2, high / 2 - low / 2) * (_PARTS - 1e-9))
+            for at, low, high in _axes(self.points)
+        )
         by_position = F.coalesce(across * _PARTS + up, across, up)
-        return F.coalesce(by_position, F.pmod(F.xxhash64("_box", self.points.id), F.lit(_PARTS**2))).cast("int").alias("_part")
+        return F.coalesce(
+            by_position, F.pmod(F.xxhash64("_box", self.points.id), F.lit(_PARTS**2))
+        ).cast("int").alias("_part")
 
 
 def _axes(side: Points) -> list[tuple[Column, Column, Column]]:
     """For x and for y: the side's coordinate and the bounds of the box."""
-    return [(F.col(name), F.col(f"_{axis}_low"), F.col(f"_{axis}_high")) for axis, name in zip("xy", side.position, strict=True)]
+    return [
+        (F.col(name), F.col(f"_{axis}_low"), F.col(f"_{axis}_high"))
+        for axis, name in zip("xy", side.position, strict=True)
+    ]
 
 
 def _descend(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ from swipewatch.sources.storage import materialize
 
 def count_by_score(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``row_count`` and ``frauds`` of each group at each distinct ``fraud_score``."""
-    counts = scores.groupBy(*keys, "fraud_score").agg(F.count("*").alias("row_count"), F.count_if(is_fraud()).alias("frauds"))
+    counts = scores.groupBy(*keys, "fraud_score").agg(
+        F.count("*").alias("row_count"), F.count_if(is_fraud()).alias("frauds")
+    )
     return materialize(counts)
 
 
@@ -27,7 +29,9 @@ def precision_recall_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's precision and recall with every distinct score as the threshold, and where F1 is highest."""
     counts = count_by_score(scores, keys)
     groups = _from_the_top(counts, keys)
-    curve = groups.measure(counts, alerts=RunningSum("row_count"), caught=RunningSum("frauds"), all_frauds=GroupSum("frauds"))
+    curve = groups.measure(
+        counts, alerts=RunningSum("row_count"), caught=RunningSum("frauds"), all_frauds=GroupSum("frauds")
+    )
     f1 = 2 * F.col("caught") / (F.col("alerts") + F.col("all_frauds"))
     marked = groups.measure(curve, best=GroupMax(F.struct(f1.alias("f1"), "fraud_score")))
     return marked.select(

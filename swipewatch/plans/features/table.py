@@ -15,7 +15,9 @@ from swipewatch.sources.tables import CUSTOMERS, PROFILE_NUMBERS, TERMINAL_POSIT
 FEATURE_COLUMNS = ("tx_amount", "tx_fraud", *PROFILE_NUMBERS, *TERMINAL_POSITION, "day_of_week", "hour")
 
 
-def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: date | None = None) -> DataFrame:
+def build_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: date | None = None
+) -> DataFrame:
     """Join transactions to their profiles, add calendar fields and store the result under ``features``.
 
     There is one folder per batch, which is never overwritten; ``batch``, a Sunday, adds only that week.
@@ -27,15 +29,13 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored feature table, or one batch folder of it, with a ``transaction_id`` to split it by."""
-    return with_row_id(spark.read.parquet(path)).select("transaction_id", *FEATURE_COLUMNS)
+    """A stored feature table, or one batch folder of it, with a ``transaction_id`` to split it by.
 
-
-def with_row_id(features: DataFrame) -> DataFrame:
-    """Landed feature tables keep no ids. A hash of the row stands in, which also keeps copies on one side of a split."""
-    if "transaction_id" in features.columns:
-        return features
-    return features.withColumn("transaction_id", F.xxhash64(*FEATURE_COLUMNS))
+    Landed feature tables keep no ids. A hash of the row stands in, which also keeps copies on one side of a split.
+    """
+    features = spark.read.parquet(path)
+    row_id = F.col("transaction_id") if "transaction_id" in features.columns else F.xxhash64(*FEATURE_COLUMNS)
+    return features.select(row_id.alias("transaction_id"), *FEATURE_COLUMNS)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

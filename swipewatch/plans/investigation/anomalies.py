@@ -43,7 +43,9 @@ def learn_surprise(binned: DataFrame, signals: list[str]) -> DataFrame:
     counts = binned.unpivot([], signals, "signal", "bin").dropna().groupBy("signal", "bin").count()
     signal = Window.partitionBy("signal")
     tail_share = F.sum("count").over(signal.orderBy(F.desc("bin"))) / F.sum("count").over(signal)
-    share = F.when(F.col("signal").isin(*_UNORDERED), F.col("count") / F.max("count").over(signal)).otherwise(tail_share)
+    share = F.when(
+        F.col("signal").isin(*_UNORDERED), F.col("count") / F.max("count").over(signal)
+    ).otherwise(tail_share)
     return counts.select("signal", "bin", F.log(1 / share).alias("surprise"))
 
 
@@ -59,7 +61,11 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         histogram = model.where(F.col("signal") == name).drop("signal").toDF(name, f"{name}_surprise")
         scored = scored.join(F.broadcast(histogram), name, "left")
     terms = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in bins}
-    largest = F.greatest(*(F.struct(term.alias("surprise"), F.lit(name).alias("signal")) for name, term in terms.items()))
-    scored = scored.select("transaction_id", sum(terms.values()).alias("anomaly_score"), largest["signal"].alias("top_signal"))
+    largest = F.greatest(
+        *(F.struct(term.alias("surprise"), F.lit(name).alias("signal")) for name, term in terms.items())
+    )
+    scored = scored.select(
+        "transaction_id", sum(terms.values()).alias("anomaly_score"), largest["signal"].alias("top_signal")
+    )
     ranked = measure_in_order(scored, [], [-F.col("anomaly_score"), "transaction_id"], anomaly_rank=row_number())
     return ranked.select("transaction_id", "anomaly_score", "anomaly_rank", "top_signal")

@@ -1,5 +1,6 @@
 WITH tx AS (
-    SELECT *, min(tx_datetime) FILTER (tx_fraud = 1 AND tx_fraud_scenario = 3) OVER (PARTITION BY customer_id) AS misused_at
+    SELECT *, min(tx_datetime) FILTER (tx_fraud = 1 AND tx_fraud_scenario = 3)
+              OVER (PARTITION BY customer_id) AS misused_at
     FROM card_transactions
 ), terminals AS (
     SELECT terminal_id,

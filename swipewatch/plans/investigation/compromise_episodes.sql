@@ -9,7 +9,8 @@ WITH claims AS (
     GROUP BY ALL
 ), episodes AS (
     SELECT entity_kind, entity_id, min(day) AS first_day, max(day) AS last_day, sum(starting)::BIGINT AS reports
-    FROM (SELECT *, day - (row_number() OVER (PARTITION BY entity_kind, entity_id ORDER BY day))::INT AS run FROM covered)
+    FROM (SELECT *, day - (row_number() OVER (PARTITION BY entity_kind, entity_id ORDER BY day))::INT AS run
+          FROM covered)
     GROUP BY entity_kind, entity_id, run
 ), uses AS (
     SELECT *, unnest(['terminal', 'customer']) AS kind, unnest([terminal_id, customer_id]) AS id

@@ -49,9 +49,15 @@ def detect_compromised_customers(
     """Without labels: cards with at least ``min_load`` amounts far above their profile within ``days`` days."""
     limit = finite("mean_amount") + deviations * finite("std_amount")
     limits = CUSTOMERS.read(spark, data_dir).where(F.col("std_amount") > 0).select("customer_id", limit.alias("limit"))
-    payments = TRANSACTIONS.delivered(spark, data_dir).select("transaction_id", "tx_datetime", "customer_id", "tx_amount")
-    unusual = join_lookup(payments, limits, "customer_id", "transaction_id", "inner").where(finite("tx_amount") > F.col("limit"))
-    loads = with_trailing_totals(unusual.drop("limit").distinct(), "customer_id", "tx_datetime", "transaction_id", {"load": F.lit(1)}, [days])
+    payments = TRANSACTIONS.delivered(spark, data_dir).select(
+        "transaction_id", "tx_datetime", "customer_id", "tx_amount"
+    )
+    unusual = join_lookup(payments, limits, "customer_id", "transaction_id", "inner").where(
+        finite("tx_amount") > F.col("limit")
+    )
+    loads = with_trailing_totals(
+        unusual.drop("limit").distinct(), "customer_id", "tx_datetime", "transaction_id", {"load": F.lit(1)}, [days]
+    )
     load = F.col(f"load_{days}d")
     customers = loads.groupBy("customer_id").agg(
         F.min(F.when(load >= min_load, F.col("tx_datetime"))).alias("flagged_at"),
@@ -70,10 +76,14 @@ def common_point_of_purchase(spark: SparkSession, data_dir: str, days: int = 14,
     """
     payments = TRANSACTIONS.delivered(spark, data_dir)
     is_misuse = is_fraud() & (F.col("tx_fraud_scenario") == COMPROMISED_CUSTOMER)
-    customers = materialize(payments.groupBy("customer_id").agg(F.min(F.when(is_misuse, F.col("tx_datetime"))).alias("misused_at")))
+    customers = materialize(
+        payments.groupBy("customer_id").agg(F.min(F.when(is_misuse, F.col("tx_datetime"))).alias("misused_at"))
+    )
     overall_share = customers.agg(F.try_divide(F.count("misused_at"), F.count("*"))).scalar()
 
-    uses = payments.select("transaction_id", "tx_datetime", "customer_id", "terminal_id").where(F.isnotnull("terminal_id"))
+    uses = payments.select("transaction_id", "tx_datetime", "customer_id", "terminal_id").where(
+        F.isnotnull("terminal_id")
+    )
     time, misused_at = F.col("tx_datetime"), F.col("misused_at")
     shortly_before = (time < misused_at) & (time >= misused_at - F.make_dt_interval(F.lit(days)))
     terminals = (
@@ -84,4 +94,6 @@ def common_point_of_purchase(spark: SparkSession, data_dir: str, days: int = 14,
         .agg(F.count_if("points_here").alias("victims"), F.count("*").alias("customers"))
     )
     share = F.col("victims") / F.col("customers")
-    return terminals.where(F.col("victims") >= min_victims).withColumns({"victim_share": share, "lift": F.try_divide(share, overall_share)})
+    return terminals.where(F.col("victims") >= min_victims).withColumns(
+        {"victim_share": share, "lift": F.try_divide(share, overall_share)}
+    )

@@ -16,5 +16,6 @@ WITH RECURSIVE links AS (
     FROM ringed
     GROUP BY ring_id
 )
-SELECT DISTINCT unnest(['customer', 'terminal']) AS entity_kind, unnest([customer_id, terminal_id]) AS entity_id, rings.*
+SELECT DISTINCT unnest(['customer', 'terminal']) AS entity_kind, unnest([customer_id, terminal_id]) AS entity_id,
+       rings.*
 FROM ringed JOIN rings ON rings.ring_id = ringed.ring_id

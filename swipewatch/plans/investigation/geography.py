@@ -12,7 +12,9 @@ from swipewatch.sources.storage import materialize
 from swipewatch.sources.tables import TERMINAL_POSITION, TERMINALS, TRANSACTIONS
 
 
-def _around(probes: DataFrame, others: DataFrame, radius: float, values: dict[str, Column], totals: Totals) -> DataFrame:
+def _around(
+    probes: DataFrame, others: DataFrame, radius: float, values: dict[str, Column], totals: Totals
+) -> DataFrame:
     """``totals_within`` between two sets of terminals, for ``values`` computed on the second."""
     names = ("_other_id", "_other_x", "_other_y")
     renamed = others.select("terminal_id", *TERMINAL_POSITION, *values.values()).toDF(*names, *values)
@@ -29,8 +31,12 @@ def fraud_hotspots(spark: SparkSession, data_dir: str, radius: float = REACH) ->
     """Each terminal's own fraud count, and the fraud rate of the terminals around it."""
     payments = TRANSACTIONS.read(spark, data_dir, "terminal_id", "tx_fraud").where(is_labelled())
     counts = payments.groupBy("terminal_id").agg(F.count("*").alias("labelled"), F.count_if(is_fraud()).alias("frauds"))
-    terminals = materialize(sites(TERMINALS.read(spark, data_dir)).located().join(counts, "terminal_id", "left").fillna(0))
-    summed = with_neighbour_sums(terminals, radius, neighbours=F.lit(1), near_labelled=F.col("labelled"), near_frauds=F.col("frauds"))
+    terminals = materialize(
+        sites(TERMINALS.read(spark, data_dir)).located().join(counts, "terminal_id", "left").fillna(0)
+    )
+    summed = with_neighbour_sums(
+        terminals, radius, neighbours=F.lit(1), near_labelled=F.col("labelled"), near_frauds=F.col("frauds")
+    )
     return summed.drop(*TERMINAL_POSITION).withColumn("near_fraud_rate", F.try_divide("near_frauds", "near_labelled"))
 
 
@@ -66,7 +72,9 @@ def terminal_clusters(spark: SparkSession, data_dir: str, radius: float = REACH,
     terminals = materialize(with_neighbour_sums(TERMINALS.read(spark, data_dir), radius, neighbours=F.lit(1)))
     is_core = F.col("neighbours") >= min_neighbours
     cores = materialize(_with_cluster_id(terminals.where(is_core), radius))
-    near_cores = _around(terminals.where(~is_core), cores, radius, {"cluster_id": F.col("cluster_id")}, {"cluster_id": F.min})
+    near_cores = _around(
+        terminals.where(~is_core), cores, radius, {"cluster_id": F.col("cluster_id")}, {"cluster_id": F.min}
+    )
     borders = near_cores.groupBy("terminal_id").agg(F.min("cluster_id").alias("cluster_id"))
     clustered = cores.unionByName(terminals.where(~is_core).join(borders, "terminal_id", "left"))
     point_kind = F.when(is_core, "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")

@@ -16,7 +16,9 @@ ALL = -1
 def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud rate and losses by weekday and hour, with all subtotals, in which -1 stands for all."""
     calendar = calendar_fields()
-    payments = TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "tx_amount", "tx_fraud").withColumns(calendar)
+    payments = TRANSACTIONS.read(
+        spark, data_dir, "tx_datetime", "customer_id", "tx_amount", "tx_fraud"
+    ).withColumns(calendar)
     return (
         payments.cube(*calendar)
         .agg(
@@ -38,7 +40,11 @@ def top_loss_terminals(spark: SparkSession, data_dir: str, count: int = 10) -> D
     losses = (
         payments.where(is_fraud() & F.isnotnull("terminal_id") & is_finite("tx_amount"))
         .groupBy(batch_start().alias("batch_start"), "terminal_id")
-        .agg(F.count("*").alias("frauds"), F.count_distinct("customer_id").alias("victims"), F.try_sum(cents).alias("loss_cents"))
+        .agg(
+            F.count("*").alias("frauds"),
+            F.count_distinct("customer_id").alias("victims"),
+            F.try_sum(cents).alias("loss_cents"),
+        )
     )
     top = first_per_key(losses, ["batch_start"], [F.desc("loss_cents"), "terminal_id"], count, "loss_rank")
     return top.select("batch_start", "loss_rank", "terminal_id", "frauds", "victims", "loss_cents")

@@ -28,7 +28,7 @@ def payment_edges(transactions: DataFrame) -> DataFrame:
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases: customers and terminals connected by fraudulent transactions. A ring is named by its smallest customer id."""
+    """Group the customers and terminals that frauds connect into cases, each named by its smallest customer id."""
     frauds = TRANSACTIONS.read(spark, data_dir, "customer_id", "terminal_id", "tx_fraud").where(is_fraud())
     edges = materialize(payment_edges(frauds))
     suffered = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("frauds"))
@@ -47,6 +47,8 @@ def fraud_risk_propagation(spark: SparkSession, data_dir: str, steps: int = 10,
     """Spread suspicion from the reported terminals and customers along payments, by personalized PageRank."""
     edges = payment_edges(TRANSACTIONS.read(spark, data_dir, "customer_id", "terminal_id"))
     reports = REPORTS.delivered(spark, data_dir)
-    seeds = union_all(reports.dropna(subset=f"{kind}_id").select(_node(kind).alias("node")) for kind in (CUSTOMER, TERMINAL))
+    seeds = union_all(
+        reports.dropna(subset=f"{kind}_id").select(_node(kind).alias("node")) for kind in (CUSTOMER, TERMINAL)
+    )
     ranks = personalized_pagerank(edges, seeds.distinct(), steps, damping)
     return ranks.select(*_entity(), "is_seed", F.col("rank").alias("risk"))

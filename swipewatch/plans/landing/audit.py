@@ -16,7 +16,9 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = read_lines(spark, data_dir)
     keyed = union_all(
-        table.parse(lines).select("batch_name", "file_name", "line_text", "verdict", F.col(table.columns[0]).alias("key"))
+        table.parse(lines).select(
+            "batch_name", "file_name", "line_text", "verdict", F.col(table.columns[0]).alias("key")
+        )
         for table in BATCH_FILES
     )
     keys = keyed.groupBy("batch_name", "file_name", "key").agg(
@@ -43,8 +45,12 @@ def unlisted_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     customer = ["batch_name", "customer_id"]
     with_list = CUSTOMERS_CSV.sound_rows(lines).dropna(subset=["customer_id", "available_terminals"])
-    listed = materialize(with_list.select(*customer, F.explode_outer("available_terminals").alias("terminal_id")).distinct())
+    listed = materialize(
+        with_list.select(*customer, F.explode_outer("available_terminals").alias("terminal_id")).distinct()
+    )
     sizes = listed.groupBy(*customer).agg(F.count("terminal_id").cast("int").alias("listed_terminals"))
     uses = TRANSACTIONS_CSV.sound_rows(lines).select("line_id", *customer, "terminal_id", "tx_amount")
-    unlisted = join_lookup(uses.dropna(subset=["customer_id", "terminal_id"]), listed, listed.columns, "line_id", "left_anti")
+    unlisted = join_lookup(
+        uses.dropna(subset=["customer_id", "terminal_id"]), listed, listed.columns, "line_id", "left_anti"
+    )
     return join_lookup(unlisted, sizes, customer, "line_id", "inner").select(*uses.columns, "listed_terminals")

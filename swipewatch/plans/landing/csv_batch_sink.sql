@@ -1,3 +1,4 @@
 SELECT batch_name, transaction_id, tx_datetime, customer_id, terminal_id, tx_amount, tx_time_seconds,
-       tx_time_days::BIGINT AS tx_time_days, tx_fraud::BIGINT AS tx_fraud, tx_fraud_scenario::BIGINT AS tx_fraud_scenario
+       tx_time_days::BIGINT AS tx_time_days, tx_fraud::BIGINT AS tx_fraud,
+       tx_fraud_scenario::BIGINT AS tx_fraud_scenario
 FROM (${distinct_transactions}) JOIN (${batch_span}) USING (batch_start)

@@ -49,8 +49,13 @@ def complete_batches(lines: DataFrame) -> list[str]:
 
 def join_batch_files(transactions: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:
     """Feature rows from sound lines, matched within their batch. A key that a file repeats multiplies rows."""
-    joined = transactions.select("line_id", "batch_name", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
-    for side, key, values in ((customers, "customer_id", PROFILE_NUMBERS), (terminals, "terminal_id", TERMINAL_POSITION)):
+    joined = transactions.select(
+        "line_id", "batch_name", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud"
+    )
+    for side, key, values in (
+        (customers, "customer_id", PROFILE_NUMBERS),
+        (terminals, "terminal_id", TERMINAL_POSITION),
+    ):
         joined = join_lookup(joined, side.select("batch_name", key, *values), ["batch_name", key], "line_id")
     return joined.withColumns(calendar_fields()).select("batch_name", *FEATURE_COLUMNS)
 

@@ -21,7 +21,9 @@ def _land_weeks(spark: SparkSession, data_dir: str, landing_dir: str, radius: fl
     return land_batches(transactions, customers, terminals, landing_dir, batch_start())
 
 
-def land_batch_files(spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH) -> DataFrame:
+def land_batch_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH
+) -> DataFrame:
     """Land each week as a named folder of three CSV tables, and describe the folders as they are read back.
 
     ``output_dir`` is the landing folder. The returned ``batch_name`` is what ``process_landed_batches`` takes.
@@ -43,7 +45,9 @@ def land_batch_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return batches.join(totals, "batch_name").select("batch_start", *totals.columns)
 
 
-def csv_batch_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH) -> DataFrame:
+def csv_batch_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH
+) -> DataFrame:
     """Land each week as ``land_batch_files`` does, and return the transactions as they are read back."""
     landing_dir = work_folder(spark, output_dir)
     return TRANSACTIONS_CSV.read_back(spark, landing_dir, _land_weeks(spark, data_dir, landing_dir, radius).values())
@@ -55,14 +59,20 @@ def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return add_batches(transactions, f"{work_folder(spark, output_dir)}/archive", "batch_start")
 
 
-def tumbling_batches(spark: SparkSession, data_dir: str, days: int = BATCH_DAYS, origin: date = BATCH_ORIGIN) -> DataFrame:
+def tumbling_batches(
+    spark: SparkSession, data_dir: str, days: int = BATCH_DAYS, origin: date = BATCH_ORIGIN
+) -> DataFrame:
     """Assign each transaction to one of the consecutive batches of ``days`` days counted from ``origin``."""
     start = batch_start(days=days, origin=origin)
     transactions = TRANSACTIONS.read(spark, data_dir, "tx_datetime")
-    return transactions.select("transaction_id", start.alias("batch_start"), F.date_add(start, days).alias("next_start"))
+    return transactions.select(
+        "transaction_id", start.alias("batch_start"), F.date_add(start, days).alias("next_start")
+    )
 
 
 def batch_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's first and last transaction time, and the name that they give it."""
     batches = TRANSACTIONS.delivered(spark, data_dir).groupBy(batch_start().alias("batch_start"))
-    return batches.agg(F.min("tx_datetime").alias("first_at"), F.max("tx_datetime").alias("last_at"), batch_name().alias("batch_name"))
+    return batches.agg(
+        F.min("tx_datetime").alias("first_at"), F.max("tx_datetime").alias("last_at"), batch_name().alias("batch_name")
+    )

@@ -38,7 +38,9 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     label_group = F.when(is_fraud(), "fraud").when(is_genuine(), "genuine").otherwise("unlabelled").alias("label_group")
-    groups = read_inputs(spark, data_dir, "tx_fraud").groupBy(label_group).agg(F.array(*map(summary, INPUTS)).alias("inputs"))
+    groups = read_inputs(spark, data_dir, "tx_fraud").groupBy(label_group).agg(
+        F.array(*map(summary, INPUTS)).alias("inputs")
+    )
     return groups.select("label_group", F.inline("inputs"))
 
 
@@ -81,24 +83,34 @@ def feature_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = quantile_edges(baseline_counts, ["input_name"], DRIFT_BINS)
 
     bin_no = sum((F.col("edges")[edge] < F.col("value")).cast("int") for edge in range(DRIFT_BINS - 1))
-    counts = values.join(F.broadcast(edges), "input_name").groupBy("batch_start", "input_name", bin_no.alias("bin_no")).count()
+    counts = values.join(F.broadcast(edges), "input_name").groupBy(
+        "batch_start", "input_name", bin_no.alias("bin_no")
+    ).count()
     # Half a value is added to every bin, so that an empty one has a logarithm.
     shares = (
-        (F.sum(F.when(F.col("bin_no") == number, F.col("count")).otherwise(0)) + 0.5) / (F.sum("count") + DRIFT_BINS / 2)
+        (F.sum(F.when(F.col("bin_no") == number, F.col("count")).otherwise(0)) + 0.5) / (
+            F.sum("count") + DRIFT_BINS / 2
+        )
         for number in range(DRIFT_BINS)
     )
-    histograms = counts.groupBy("batch_start", "input_name").agg(F.sum("count").alias("value_count"), F.array(*shares).alias("shares"))
-    compared = histograms.withColumn("baseline", F.first("shares").over(Window.partitionBy("input_name").orderBy("batch_start")))
+    histograms = counts.groupBy("batch_start", "input_name").agg(
+        F.sum("count").alias("value_count"), F.array(*shares).alias("shares")
+    )
+    compared = histograms.withColumn(
+        "baseline", F.first("shares").over(Window.partitionBy("input_name").orderBy("batch_start"))
+    )
     terms = F.zip_with("shares", "baseline", lambda share, expected: (share - expected) * F.log(share / expected))
     psi = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return compared.where(~is_baseline).select("batch_start", "input_name", "value_count", psi.alias("psi"))
 
 
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each input in the training data against the records sent for scoring, with the exact Kolmogorov-Smirnov distance."""
+    """Each input in training against the records sent for scoring, with the exact Kolmogorov-Smirnov distance."""
     sides = {"train": read_usable(spark, data_dir), "serving": read_records(spark, data_dir)}
     values = union_all(input_values(rows).withColumn("side", F.lit(side)) for side, rows in sides.items())
-    counts = materialize(values.groupBy("input_name", "value").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides)))
+    counts = materialize(
+        values.groupBy("input_name", "value").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
     cumulative = measure_in_order(
         counts,
         ["input_name"],

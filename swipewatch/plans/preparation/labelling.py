@@ -69,7 +69,9 @@ def with_escalation(purchases: DataFrame, picks: DataFrame, rules: FraudRules =
     """Add ``picked_on``, the start dates that picked the purchase, and multiply its amount once for each."""
     dates = picks.groupBy("purchase_id").agg(F.sort_array(F.collect_list("window_start")).alias("picked_on"))
     picked = purchases.join(dates, "purchase_id", "left").withColumn("picked_on", F.coalesce("picked_on", F.array()))
-    return picked.withColumn("tx_amount", F.aggregate("picked_on", finite("tx_amount"), lambda amount, _: amount * rules.escalation))
+    return picked.withColumn(
+        "tx_amount", F.aggregate("picked_on", finite("tx_amount"), lambda amount, _: amount * rules.escalation)
+    )
 
 
 def apply_rules(
@@ -84,9 +86,14 @@ def apply_rules(
     flagged = purchases.withColumn("is_large", is_large(limit=rules.amount_limit))
     for kind, days in ((TERMINAL, rules.terminal_days), (CUSTOMER, rules.customer_days)):
         flagged = with_open_windows(flagged, reports, kind, purchase_day(), "purchase_id", days)
-    base_scenario = F.when(in_window(TERMINAL), COMPROMISED_TERMINAL).when(F.col("is_large"), LARGE_AMOUNT).otherwise(GENUINE)
+    base_scenario = F.when(in_window(TERMINAL), COMPROMISED_TERMINAL).when(
+        F.col("is_large"), LARGE_AMOUNT
+    ).otherwise(GENUINE)
     flagged = flagged.select(
-        *purchases.columns, "is_large", base_scenario.alias("base_scenario"), F.size("customer_windows").alias("pool_count")
+        *purchases.columns,
+        "is_large",
+        base_scenario.alias("base_scenario"),
+        F.size("customer_windows").alias("pool_count"),
     )
     picks = pick_from_pools(customer_pools(purchases, reports, rules), rules, pool_by)
     scenario = F.when(F.size("picked_on") > 0, COMPROMISED_CUSTOMER).otherwise(F.col("base_scenario"))
@@ -105,7 +112,9 @@ def label_frauds(spark: SparkSession, data_dir: str, output_dir: str | None = No
     purchases, reports = _read(spark, data_dir, "second_of_day", "customer_id", "terminal_id", "tx_amount")
     labelled = apply_rules(purchases, reports, FraudRules(seed=seed))
     stored = add_batches(labelled, f"{work_folder(spark, output_dir)}/labelled", "start_date")
-    return stored.select("purchase_id", "base_scenario", "pool_count", "picked_on", "tx_fraud_scenario", "tx_fraud", "tx_amount")
+    return stored.select(
+        "purchase_id", "base_scenario", "pool_count", "picked_on", "tx_fraud_scenario", "tx_fraud", "tx_amount"
+    )
 
 
 def fraud_scenario_counts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -132,13 +141,17 @@ def label_compromised_terminals(spark: SparkSession, data_dir: str, days: int =
     """Label purchases by the compromised-terminal rule alone."""
     windows = with_open_windows(*_read(spark, data_dir, "terminal_id"), TERMINAL, purchase_day(), "purchase_id", days)
     fraud = in_window(TERMINAL).cast("int")
-    return windows.select("purchase_id", fraud.alias("tx_fraud"), (fraud * COMPROMISED_TERMINAL).alias("tx_fraud_scenario"))
+    return windows.select(
+        "purchase_id", fraud.alias("tx_fraud"), (fraud * COMPROMISED_TERMINAL).alias("tx_fraud_scenario")
+    )
 
 
 def compromised_customer_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each compromise start date, the purchases that its customers made in the following 14 days."""
     days_in = F.datediff(purchase_day(), "window_start").alias("days_in")
-    return customer_pools(*_read(spark, data_dir, "customer_id")).select("window_start", "purchase_id", "customer_id", days_in)
+    return customer_pools(*_read(spark, data_dir, "customer_id")).select(
+        "window_start", "purchase_id", "customer_id", days_in
+    )
 
 
 def exact_fraction_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -160,7 +173,9 @@ def relabel(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """
     covered, stored_scenario = F.col("is_covered"), F.col("tx_fraud_scenario")
     fraud = F.when(covered, 1).otherwise(F.col("tx_fraud"))
-    scenario = F.when(covered & ~stored_scenario.eqNullSafe(COMPROMISED_CUSTOMER), COMPROMISED_TERMINAL).otherwise(stored_scenario)
+    scenario = F.when(
+        covered & ~stored_scenario.eqNullSafe(COMPROMISED_CUSTOMER), COMPROMISED_TERMINAL
+    ).otherwise(stored_scenario)
     changed = ~(fraud.eqNullSafe(F.col("tx_fraud")) & scenario.eqNullSafe(stored_scenario))
     labels = {"tx_fraud": fraud, "tx_fraud_scenario": scenario, "changed": changed}
     return with_terminal_cover(transactions, reports).withColumns(labels).drop("is_covered")
@@ -179,7 +194,9 @@ def relabel_from_reports(spark: SparkSession, data_dir: str, output_dir: str | N
     reports = REPORTS.delivered(spark, data_dir)
     relabelled = relabel(stored.read(), reports)
     batches = stored.partitions_of(relabelled.where("changed"))
-    StoredTable(spark, f"{folder}/changed_batches").replace(literal_table(spark, list(zip(batches)), "batch_start date").coalesce(1))
+    StoredTable(spark, f"{folder}/changed_batches").replace(
+        literal_table(spark, list(zip(batches)), "batch_start date").coalesce(1)
+    )
     if batches:
         stored.replace_partitions(relabel(stored.read(batches), reports).drop("changed"))
     return relabelled.select("transaction_id", "batch_start", "tx_fraud", "tx_fraud_scenario", "changed")

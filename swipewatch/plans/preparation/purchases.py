@@ -35,10 +35,14 @@ def with_repaired_amount(purchases: DataFrame, draws: Draws) -> DataFrame:
     return purchases.withColumns({"rounded_amount": rounded, "tx_amount": F.coalesce(rounded, redrawn)})
 
 
-def valid_purchases(purchases: DataFrame, customers: DataFrame, terminals: DataFrame, radius: float = REACH) -> DataFrame:
-    """The purchases made within the day by a customer who can reach a terminal, with that customer's ``mean_amount``."""
+def valid_purchases(
+    purchases: DataFrame, customers: DataFrame, terminals: DataFrame, radius: float = REACH
+) -> DataFrame:
+    """The purchases made within the day by customers who can reach a terminal, with their ``mean_amount``."""
     payers = customers_in_reach(customers.select("customer_id", "mean_amount", *HOME), terminals, radius)
-    return join_lookup(purchases.where(is_within_day()), materialize(payers.drop(*HOME)), "customer_id", "purchase_id", "inner")
+    return join_lookup(
+        purchases.where(is_within_day()), materialize(payers.drop(*HOME)), "customer_id", "purchase_id", "inner"
+    )
 
 
 def finalize(
@@ -86,7 +90,9 @@ def repair_amounts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     """Each purchase's raw amount beside the repaired and rounded one."""
     purchases = PURCHASES.read(spark, data_dir, "customer_id", "tx_amount").withColumn("raw_amount", F.col("tx_amount"))
     means = CUSTOMERS.read(spark, data_dir, "customer_id", "mean_amount")
-    repaired = with_repaired_amount(join_lookup(purchases, means, "customer_id", "purchase_id"), Draws(seed, "purchase_id"))
+    repaired = with_repaired_amount(
+        join_lookup(purchases, means, "customer_id", "purchase_id"), Draws(seed, "purchase_id")
+    )
     return repaired.select("purchase_id", "raw_amount", "mean_amount", "rounded_amount", "tx_amount")
 
 

@@ -31,7 +31,9 @@ def with_terminal_lists(customers: DataFrame, terminals: DataFrame, radius: floa
     pairs = pairs_within(homes(customers.select("customer_id", *HOME)), sites(terminals), radius)
     lists = pairs.groupBy("customer_id").agg(F.sort_array(F.collect_list("terminal_id")).alias("available_terminals"))
     listed = F.coalesce("available_terminals", F.array())
-    return customers.join(lists, "customer_id", "left").withColumns({"available_terminals": listed, "nb_terminals": F.size(listed)})
+    return customers.join(lists, "customer_id", "left").withColumns(
+        {"available_terminals": listed, "nb_terminals": F.size(listed)}
+    )
 
 
 def radius_join(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:

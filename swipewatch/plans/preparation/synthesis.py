@@ -70,7 +70,9 @@ def draw_customers(keys: DataFrame, seed: int = CUSTOMER_SEED) -> DataFrame:
 def draw_terminals(keys: DataFrame, seed: int = TERMINAL_SEED) -> DataFrame:
     """A position for each ``terminal_id``."""
     draws = Draws(seed, "terminal_id")
-    return keys.select("terminal_id", *(draws.uniform(name, *COORDINATE_RANGE).alias(name) for name in TERMINAL_POSITION))
+    return keys.select(
+        "terminal_id", *(draws.uniform(name, *COORDINATE_RANGE).alias(name) for name in TERMINAL_POSITION)
+    )
 
 
 def _draw_attempts(customers: DataFrame, first_day: date, days: int, seed: int) -> DataFrame:
@@ -102,7 +104,9 @@ def draw_transactions(
     plausible = (F.least("mean_amount", "std_amount") >= 0) & (F.col("mean_nb_tx_per_day") > 0)
     payers = customers.select("customer_id", *PROFILE_NUMBERS).where(all_finite(PROFILE_NUMBERS) & plausible)
     pairs = pairs_within(homes(payers.select("customer_id", *HOME)), sites(terminals), radius)
-    choices = materialize(number_from_zero(pairs.select("customer_id", "terminal_id"), ["customer_id"], ["terminal_id"], "choice"))
+    choices = materialize(
+        number_from_zero(pairs.select("customer_id", "terminal_id"), ["customer_id"], ["terminal_id"], "choice")
+    )
     payers = payers.drop(*HOME).join(choices.groupBy("customer_id").agg(F.count("*").alias("choices")), "customer_id")
 
     draws = Draws(seed, "attempt")
@@ -115,7 +119,9 @@ def draw_transactions(
     )
     kept = with_timestamp(with_repaired_amount(attempts.where(is_within_day()), draws))
     columns = ("start_date", "tx_time_days", "tx_time_seconds", "tx_datetime", "customer_id", "tx_amount")
-    placed = join_lookup(materialize(kept.select(*columns, "choice", "attempt")), choices, ["customer_id", "choice"], "attempt", "inner")
+    placed = join_lookup(
+        materialize(kept.select(*columns, "choice", "attempt")), choices, ["customer_id", "choice"], "attempt", "inner"
+    )
     order = ["tx_datetime", "customer_id", "terminal_id", "tx_amount"]
     return number_from_zero(placed.select(*columns, "terminal_id"), [], order, "transaction_id")
 
@@ -123,9 +129,13 @@ def draw_transactions(
 def draw_schedule(purchases: DataFrame, customers: DataFrame, terminals: DataFrame, seed: int = 0) -> DataFrame:
     """The terminals and customers whose compromise starts on each day that the purchases span, but the last."""
     span = purchases.agg(F.min(purchase_day()).alias("first"), F.max(purchase_day()).alias("last"))
-    days = span.where(F.col("first") < F.col("last")).select(F.explode(F.sequence("first", F.date_sub("last", 1))).alias("draw_date"))
+    days = span.where(F.col("first") < F.col("last")).select(
+        F.explode(F.sequence("first", F.date_sub("last", 1))).alias("draw_date")
+    )
     return union_all(
-        draw_distinct(days, profiles.select(F.col(f"{kind}_id").alias("entity_id")), COMPROMISED_PER_DAY[kind], kind, seed)
+        draw_distinct(
+            days, profiles.select(F.col(f"{kind}_id").alias("entity_id")), COMPROMISED_PER_DAY[kind], kind, seed
+        )
         .select("draw_date", F.lit(kind).alias("entity_kind"), "draw_no", "entity_id")
         for kind, profiles in ((TERMINAL, terminals), (CUSTOMER, customers))
     )
@@ -133,7 +143,9 @@ def draw_schedule(purchases: DataFrame, customers: DataFrame, terminals: DataFra
 
 def schedule_as_reports(schedule: DataFrame) -> DataFrame:
     """A drawn schedule in the form of compromise reports, each known from its first day."""
-    named = (F.when(F.col("entity_kind") == kind, F.col("entity_id")).alias(f"{kind}_id") for kind in (TERMINAL, CUSTOMER))
+    named = (
+        F.when(F.col("entity_kind") == kind, F.col("entity_id")).alias(f"{kind}_id") for kind in (TERMINAL, CUSTOMER)
+    )
     return schedule.select(F.col("draw_date").alias("start_date"), *named, midnight("draw_date").alias("reported_at"))
 
 
@@ -185,15 +197,25 @@ def assign_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic profiles of customers and terminals in one table. Each depends on its id alone."""
     return union_all(
         profiles.toDF("entity_id", "x", "y", *profiles.columns[3:]).select(F.lit(kind).alias("entity_kind"), "*")
-        for kind, profiles in ((CUSTOMER, customer_profiles(spark, data_dir)), (TERMINAL, terminal_profiles(spark, data_dir)))
+        for kind, profiles in (
+            (CUSTOMER, customer_profiles(spark, data_dir)),
+            (TERMINAL, terminal_profiles(spark, data_dir)),
+        )
     )
 
 
 def expand_transactions(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, days: int = BATCH_DAYS, radius: float = REACH, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    days: int = BATCH_DAYS,
+    radius: float = REACH,
+    seed: int = 0,
 ) -> DataFrame:
     """Expand each given customer profile into synthetic transactions at the terminals within its reach."""
-    drawn = draw_transactions(CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir), first_day, days, radius, seed)
+    drawn = draw_transactions(
+        CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir), first_day, days, radius, seed
+    )
     return drawn.select("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount")
 
 
@@ -204,7 +226,12 @@ def daily_entity_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
 
 
 def synthesize_dataset(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, days: int = BATCH_DAYS, radius: float = REACH, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_DAY,
+    days: int = BATCH_DAYS,
+    radius: float = REACH,
+    seed: int = 0,
 ) -> DataFrame:
     """A labelled synthetic twin of the transaction table, which shares only its customer and terminal ids."""
     keys = _keys(spark, data_dir, "customer_id"), _keys(spark, data_dir, "terminal_id")

@@ -17,20 +17,27 @@ _STANDARDIZED = {"amount_z": "mean_amount", "rate_z": "mean_nb_tx_per_day"}
 
 
 def median_positions(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
-    """Each customer's home as the exact median, per axis, of where they paid. Trips and online payments hardly move it."""
+    """Each customer's home as the exact median, per axis, of where they paid, which trips hardly move."""
     uses = transactions.groupBy("customer_id", "terminal_id").count()
-    placed = join_lookup(uses, sites(terminals).located(), "terminal_id", F.xxhash64("customer_id", "terminal_id"), "inner")
+    placed = join_lookup(
+        uses, sites(terminals).located(), "terminal_id", F.xxhash64("customer_id", "terminal_id"), "inner"
+    )
     coordinates = placed.unpivot(["customer_id", "count"], list(TERMINAL_POSITION), "axis", "value")
     counts = coordinates.groupBy("customer_id", "axis", "value").agg(F.sum("count").alias("count"))
     by_axis = medians(counts, ["customer_id", "axis"]).groupBy("customer_id")
     return by_axis.agg(
-        *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(name) for axis, name in zip(TERMINAL_POSITION, HOME, strict=True))
+        *(
+            F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(name)
+            for axis, name in zip(TERMINAL_POSITION, HOME, strict=True)
+        )
     )
 
 
 def estimate_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's home and spending profile, as their genuine transactions show them."""
-    genuine = TRANSACTIONS.read(spark, data_dir, "customer_id", "terminal_id", "tx_amount", "tx_fraud").where(is_genuine())
+    genuine = TRANSACTIONS.read(
+        spark, data_dir, "customer_id", "terminal_id", "tx_amount", "tx_fraud"
+    ).where(is_genuine())
     observed_days = TRANSACTIONS.delivered(spark, data_dir).agg(F.datediff(F.max(date_of()), F.min(date_of())) + 1)
     spending = genuine.groupBy("customer_id").agg(
         F.count("*").alias("transactions"),
@@ -63,7 +70,9 @@ def segment_customers(spark: SparkSession, data_dir: str, segments: int = 5, see
         return points.withColumns({"segment_no": F.lit(0), "centre_distance": F.lit(0.0)})
     vectors = points.withColumn("features", array_to_vector(F.array(*_STANDARDIZED)))
     # Each seeding step finds at least one new centre with high probability, even beside extreme outliers.
-    model = KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-2, maxIter=100, predictionCol="cluster").fit(vectors)
+    model = KMeans(
+        k=segments, seed=seed, initSteps=segments, tol=1e-2, maxIter=100, predictionCol="cluster"
+    ).fit(vectors)
     clustered = model.transform(vectors)
     means = clustered.groupBy("cluster").agg(F.min("customer_id"), *map(F.avg, _STANDARDIZED)).collect()
     centres = literal_table(

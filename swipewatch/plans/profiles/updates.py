@@ -33,7 +33,9 @@ def upsert_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str
     """
     stored = StoredTable(spark, f"{work_folder(spark, output_dir)}/customers")
     delivery = PROFILE_UPDATES.delivered(spark, data_dir).select(*_STATE_COLUMNS)
-    states = stored.read().unionByName(delivery) if stored.exists() else profile_states(CUSTOMERS.read(spark, data_dir), delivery)
+    states = stored.read().unionByName(delivery) if stored.exists() else profile_states(
+        CUSTOMERS.read(spark, data_dir), delivery
+    )
     stored.replace(winning_states(states))
     return stored.read().where(~F.col("is_closed")).drop("is_closed")
 
@@ -52,7 +54,9 @@ def profile_versions(states: DataFrame) -> DataFrame:
     customers = OrderedGroups(timeline, ["customer_id"], ["is_end", "valid_from"])
     compared = customers.measure(timeline, before=Previous("numbers"))
     changes = compared.where(~holds(F.col("numbers") == F.col("before"))).drop("numbers")
-    ended = customers.measure(changes, began=Previous("valid_from"), version_no=RunningSum(F.isnotnull("before").cast("int")))
+    ended = customers.measure(
+        changes, began=Previous("valid_from"), version_no=RunningSum(F.isnotnull("before").cast("int"))
+    )
     return ended.where(F.isnotnull("before")).select(
         "customer_id",
         F.col("version_no").cast("int"),
@@ -76,7 +80,9 @@ def refresh_terminal_reach(spark: SparkSession, data_dir: str, radius: float = R
     Only customers who moved, joined or closed are searched for. Each of their two positions carries the
     other, so a terminal found from one is tested against the other in the same row.
     """
-    updates = PROFILE_UPDATES.delivered(spark, data_dir).select("customer_id", "update_id", "valid_from", "is_closed", *HOME)
+    updates = PROFILE_UPDATES.delivered(spark, data_dir).select(
+        "customer_id", "update_id", "valid_from", "is_closed", *HOME
+    )
     new = winning_states(updates).select("customer_id", F.when(~F.col("is_closed"), F.struct(*HOME)).alias("new"))
     old = CUSTOMERS.read(spark, data_dir).select("customer_id", F.struct(*HOME).alias("old"))
     moved = new.join(old, "customer_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))

@@ -21,7 +21,9 @@ def explain_alerts(spark: SparkSession, data_dir: str, registry_dir: str | None
     determined by its leaf, so the credits are worked out once per leaf, not once per transaction.
     """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    scored = read_inputs(spark, data_dir).where(is_scorable()).select("transaction_id", forest.verdict().alias("verdict"))
+    scored = read_inputs(spark, data_dir).where(is_scorable()).select(
+        "transaction_id", forest.verdict().alias("verdict")
+    )
     alerted_leaves = F.posexplode(F.when(is_alert("verdict.probability"), F.col("verdict.leaf_nodes")))
     leaves = scored.select("transaction_id", "verdict.probability", alerted_leaves.alias("tree_place", "node_no"))
     return (
@@ -42,28 +44,43 @@ def amount_partial_dependence(
     forest = Registry(spark, registry_dir or data_dir).current_forest()
     scorable = read_inputs(spark, data_dir).where(is_scorable())
     probes = (
-        F.struct(F.lit(amount).alias("probe_amount"), forest.probability(tx_amount=F.lit(float(amount))).alias("probability"))
+        F.struct(
+            F.lit(amount).alias("probe_amount"), forest.probability(tx_amount=F.lit(float(amount))).alias("probability")
+        )
         for amount in amounts
     )
     return (
         scorable.select(F.inline(F.array(*probes)))
         .groupBy("probe_amount")
-        .agg(F.count("*").alias("transactions"), F.avg("probability").alias("mean_probability"), F.count_if(is_alert()).alias("alerts"))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.avg("probability").alias("mean_probability"),
+            F.count_if(is_alert()).alias("alerts"),
+        )
     )
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, registry_dir: str | None = None, seed: int = 0) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """How much the model's Brier score grows when each input in turn is shuffled among the transactions."""
     forest = Registry(spark, registry_dir or data_dir).current_forest()
     rows = with_permuted(materialize(read_usable(spark, data_dir)), INPUTS, "transaction_id", "other", seed)
     trials = (
-        F.struct(F.lit(name).alias("input_name"), squared_error(forest.probability(**{name: F.col(f"other.{name}")})).alias("error"))
+        F.struct(
+            F.lit(name).alias("input_name"),
+            squared_error(forest.probability(**{name: F.col(f"other.{name}")})).alias("error"),
+        )
         for name in INPUTS
     )
     errors = rows.select(squared_error(forest.probability()).alias("base_error"), F.array(*trials).alias("trials"))
     return (
         errors.select("base_error", F.inline("trials"))
         .groupBy("input_name")
-        .agg(F.count("*").alias("row_count"), F.avg("base_error").alias("base_brier"), F.avg("error").alias("shuffled_brier"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("base_error").alias("base_brier"),
+            F.avg("error").alias("shuffled_brier"),
+        )
         .withColumn("importance", F.col("shuffled_brier") - F.col("base_brier"))
     )

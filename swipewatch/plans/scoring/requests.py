@@ -57,7 +57,9 @@ def split_into_records(requests: DataFrame) -> DataFrame:
     """
     kept = requests.drop("payload").columns
     decoded = requests.select(*kept, decode_payload().alias("records"))
-    records = decoded.withColumn("is_bad", F.isnull("records")).select(*kept, "is_bad", F.posexplode_outer("records").alias("place", "values"))
+    records = decoded.withColumn("is_bad", F.isnull("records")).select(
+        *kept, "is_bad", F.posexplode_outer("records").alias("place", "values")
+    )
     return records.select(*kept, F.when(F.col("is_bad"), -1).otherwise(F.col("place")).alias("record_no"), "values")
 
 
@@ -69,7 +71,9 @@ def check_records(requests: DataFrame) -> DataFrame:
     """
     records = split_into_records(requests)
     kept = records.drop("values").columns
-    faulted = records.withColumn("fault", F.when(F.isnotnull("values"), F.coalesce(*(_fault(*field) for field in enumerate(RECORD_KEYS)))))
+    faulted = records.withColumn(
+        "fault", F.when(F.isnotnull("values"), F.coalesce(*(_fault(*field) for field in enumerate(RECORD_KEYS))))
+    )
     verdict = (
         F.when(F.col("record_no") < 0, BAD_PAYLOAD)
         .when(F.isnotnull("values"), F.coalesce("fault.verdict", F.lit(OK)))
@@ -95,7 +99,9 @@ def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
     A single record's answer is 0 or 1, and a list's a list of floats. A rejected record's answer is null.
     """
     scored = records.withColumn("probability", forest.probability()).select("*", prediction())
-    answer = F.when(F.col("endpoint") == SINGLE_ENDPOINT, F.col("prediction").cast("int").cast("string")).otherwise(F.col("prediction").cast("string"))
+    answer = F.when(F.col("endpoint") == SINGLE_ENDPOINT, F.col("prediction").cast("int").cast("string")).otherwise(
+        F.col("prediction").cast("string")
+    )
     numbered = F.when(F.col("record_no") >= 0, F.struct("record_no", F.coalesce(answer, F.lit("null")).alias("text")))
     problem = F.when(F.col("verdict") == BAD_PAYLOAD, "the payload does not have the shape of its endpoint").otherwise(
         F.concat_ws(" ", F.format_string("record %d:", "record_no"), "verdict", "bad_field")
@@ -108,7 +114,13 @@ def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
     )
     value = F.when(F.col("endpoint") == SINGLE_ENDPOINT, F.col("answers")).otherwise(F.format_string("[%s]", "answers"))
     response = F.when(~F.col("first_record").eqNullSafe(-1), F.format_string(f'{{"{RESPONSE_KEY}":%s}}', value))
-    return requests.select("request_id", response.alias("response"), F.isnull("first_record").alias("is_empty"), "type_problem", "range_problem")
+    return requests.select(
+        "request_id",
+        response.alias("response"),
+        F.isnull("first_record").alias("is_empty"),
+        "type_problem",
+        "range_problem",
+    )
 
 
 def answer_scoring_requests(
@@ -123,7 +135,10 @@ def answer_scoring_requests(
     reason = F.coalesce("type_problem", "range_problem", F.when(F.col("is_empty"), "the list is empty"))
     outcome = F.when(F.isnotnull("type_problem"), "invalid").when(reason.isNotNull(), "unscorable").otherwise(OK)
     answers = answer_records(read_records(spark, data_dir, "endpoint"), forest).select(
-        "request_id", outcome.alias("outcome"), F.when(reason.isNull(), F.col("response")).alias("response"), reason.alias("reason")
+        "request_id",
+        outcome.alias("outcome"),
+        F.when(reason.isNull(), F.col("response")).alias("response"),
+        reason.alias("reason"),
     )
     stored = StoredTable(spark, f"{work_folder(spark, output_dir)}/answers")
     stored.replace(answers)

@@ -29,7 +29,9 @@ def score_transactions(
     with cached(read_inputs(spark, data_dir).select("transaction_id", *INPUTS)) as inputs:
         scored = inputs.where(is_scorable()).withColumns({"model_id": forest.id_column(), "verdict": forest.verdict()})
         predictions.replace(scored.select("transaction_id", "model_id", "verdict.*", prediction("verdict.probability")))
-        StoredTable(spark, f"{folder}/unscorable").replace(inputs.where(~is_scorable()).withColumn("reason", why_unscorable()))
+        StoredTable(spark, f"{folder}/unscorable").replace(
+            inputs.where(~is_scorable()).withColumn("reason", why_unscorable())
+        )
     return predictions.read()
 
 

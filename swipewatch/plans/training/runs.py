@@ -60,7 +60,9 @@ def split_features(features: DataFrame) -> tuple[DataFrame, dict[str, int]]:
 
 def score_splits(split: DataFrame, model: PipelineModel | None) -> DataFrame:
     """The label, side, probability and prediction of each row of a split."""
-    return with_probability(split, model).select("transaction_id", "tx_fraud", "split_name", "probability", prediction())
+    return with_probability(split, model).select(
+        "transaction_id", "tx_fraud", "split_name", "probability", prediction()
+    )
 
 
 def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name: str, **forest_settings) -> TrainingRun:
@@ -71,7 +73,9 @@ def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name:
     split, counts = split_features(features)
     model = fit_model(split.where(F.col("split_name") == TRAIN), counts["train_rows"], fraud_forest(**forest_settings))
     scored = materialize(score_splits(split, model))
-    areas = dict(scored.groupBy("split_name").agg(*confusion_counts(is_alert())).select("split_name", hard_pr_area()).collect())
+    areas = dict(
+        scored.groupBy("split_name").agg(*confusion_counts(is_alert())).select("split_name", hard_pr_area()).collect()
+    )
     metrics = {TRAIN_AREA: areas.get(TRAIN), VALID_AREA: areas.get(VALID), **counts}
     registry.save_run(run_id, run_name, model, metrics)
     logger.info("finished run %s (%s): %s", run_id, run_name, metrics)
@@ -80,7 +84,9 @@ def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name:
 
 def run_summaries(metrics: DataFrame) -> DataFrame:
     """The recorded metrics of ``train_forest`` with one row per run: its counts, ``train_area`` and ``valid_area``."""
-    wide = metrics.groupBy("run_id", "run_name").pivot("metric_name", [*ROW_COUNTS, TRAIN_AREA, VALID_AREA]).max("value")
+    wide = metrics.groupBy("run_id", "run_name").pivot(
+        "metric_name", [*ROW_COUNTS, TRAIN_AREA, VALID_AREA]
+    ).max("value")
     counts = {name: F.col(name).cast("bigint") for name in ROW_COUNTS}
     return wide.withColumns(counts).withColumnsRenamed({TRAIN_AREA: "train_area", VALID_AREA: "valid_area"})
 
@@ -93,7 +99,9 @@ def export_validation_pairs(scored: DataFrame, path: str, *partition_by: str) ->
     return export
 
 
-def train_valid_split(spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+def train_valid_split(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
     """Assign each labelled transaction to ``train`` or ``valid`` by its id alone, so that reruns agree."""
     labelled = TRANSACTIONS.read(spark, data_dir, "tx_fraud").where(is_labelled())
     return labelled.withColumn("split_name", split_name(train_share=train_share, seed=seed))
@@ -150,7 +158,9 @@ def fit_random_forest(
     """Fit the forest on all usable transactions, holding none out, publish it and return its tree nodes."""
     registry = Registry(spark, work_folder(spark, output_dir))
     run_id, model = _fit_on_all(materialize(read_usable(spark, data_dir)), registry, model_name)
-    return registry.nodes(registry.publish(run_id, model_name)) if model else literal_table(spark, [], FOREST_NODES.schema)
+    return registry.nodes(registry.publish(run_id, model_name)) if model else literal_table(
+        spark, [], FOREST_NODES.schema
+    )
 
 
 def model_save_load(

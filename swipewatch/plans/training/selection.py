@@ -43,7 +43,9 @@ def tune_forest(
             forests = [fraud_forest(maxDepth=depth, maxBins=bin_count) for depth, bin_count in settings]
             models = dict(zip(settings, side_by_side(spark, training.fit, forests), strict=True))
         scores = union_all(
-            with_probability(usable.where(~in_train), models[setting], "fraud_score").select(F.lit(number).alias("setting"), "tx_fraud", "fraud_score")
+            with_probability(usable.where(~in_train), models[setting], "fraud_score").select(
+                F.lit(number).alias("setting"), "tx_fraud", "fraud_score"
+            )
             for number, setting in enumerate(settings)
         )
         for row in rank_quality(materialize(scores), ["setting"]).collect():
@@ -55,7 +57,12 @@ def tune_forest(
     def record(setting: tuple[int, int]) -> tuple:
         depth, bin_count = setting
         metrics = {"max_depth": depth, "max_bins": bin_count, "valid_averagePrecision": precision[setting]}
-        registry.save_run(f"{search_id}-depth{depth}-bins{bin_count}", search_id, models.get(setting) if setting == best else None, metrics)
+        registry.save_run(
+            f"{search_id}-depth{depth}-bins{bin_count}",
+            search_id,
+            models.get(setting) if setting == best else None,
+            metrics,
+        )
         return depth, bin_count, usable_rows, usable_rows - train_rows, precision[setting], setting == best
 
     return literal_table(
@@ -80,4 +87,6 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(report(with_probability(usable.where(F.col("batch_start") == start + week), model)))
 
     no_rows = report(with_probability(usable, None))
-    return union_all([no_rows, *side_by_side(spark, score_next_week, [start for start in sizes if start + week in sizes])])
+    return union_all(
+        [no_rows, *side_by_side(spark, score_next_week, [start for start in sizes if start + week in sizes])]
+    )

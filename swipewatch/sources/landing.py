@@ -54,7 +54,10 @@ class CsvTable:
         texts = split.select(
             *LINE_COLUMNS,
             F.array_size("fields").eqNullSafe(F.array_size("names")).alias("fits_header"),
-            *(F.get("fields", F.array_position("names", header).cast("int") - 1).alias(f"{header}_text") for header in self.types),
+            *(
+                F.get("fields", F.array_position("names", header).cast("int") - 1).alias(f"{header}_text")
+                for header in self.types
+            ),
         )
         values = texts.withColumns(
             {header.lower(): FIELD_READERS[kind](F.col(f"{header}_text")) for header, kind in self.types.items()}
@@ -63,7 +66,9 @@ class CsvTable:
         verdict = F.when(~F.col("fits_header"), WRONG_FIELD_COUNT).when(unreadable, BAD_VALUE).otherwise(SOUND)
         # Filters cannot pass a generator. Pushed further down, they would repeat the parsing for every column.
         judged = values.withColumn("verdict", F.explode(F.array(verdict)))
-        return judged.select(*LINE_COLUMNS, "verdict", *(F.when(is_sound(), F.col(name)).alias(name) for name in self.columns))
+        return judged.select(
+            *LINE_COLUMNS, "verdict", *(F.when(is_sound(), F.col(name)).alias(name) for name in self.columns)
+        )
 
     def sound_rows(self, lines: DataFrame) -> DataFrame:
         """The typed columns of this file's sound lines, with ``line_id`` and ``batch_name``."""
@@ -144,7 +149,11 @@ def land_batches(
     names = dict(sorted(transactions.groupBy(batch).agg(batch_name()).collect()))
     files.refuse_existing(*(f"{landing_dir}/{name}" for name in names.values()))
     every_batch = F.explode(F.lit(list(names)).cast("array<date>"))
-    contents = ((TRANSACTIONS_CSV, transactions, batch), (CUSTOMERS_CSV, customers, every_batch), (TERMINALS_CSV, terminals, every_batch))
+    contents = (
+        (TRANSACTIONS_CSV, transactions, batch),
+        (CUSTOMERS_CSV, customers, every_batch),
+        (TERMINALS_CSV, terminals, every_batch),
+    )
 
     with files.staging(landing_dir) as stage:
 
@@ -178,7 +187,9 @@ def read_lines(spark: SparkSession, source_dir: str, batch_names: Sequence[str]
             path = f"{source_dir}/{name}/{table.file_name}"
             if files.exists(path) and (header := files.first_line(path)):
                 origin = {"batch_name": F.lit(name), "file_name": F.lit(table.file_name), "header_text": F.lit(header)}
-                parts.append(spark.read.text(path).where(F.col("value") != header).toDF("line_text").withColumns(origin))
+                parts.append(
+                    spark.read.text(path).where(F.col("value") != header).toDF("line_text").withColumns(origin)
+                )
     return union_all(parts).withColumn("line_id", F.monotonically_increasing_id())
 
 

@@ -58,13 +58,18 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
         .select("customer_id", F.col("window.start").alias("window_start"), "transactions", "amount_sum")
         .withColumn("batch_start", batch_start("window_start"))
     )
-    limits = CUSTOMERS.read(spark, data_dir).select("customer_id", (RATE_MULTIPLE * finite("mean_nb_tx_per_day")).alias("limit"))
+    limits = CUSTOMERS.read(spark, data_dir).select(
+        "customer_id", (RATE_MULTIPLE * finite("mean_nb_tx_per_day")).alias("limit")
+    )
     alerts = StoredTable(spark, f"{folder}/velocity_alerts", partition_by="batch_start")
     alerts.create(busy_windows.schema)
 
     def raise_alerts(windows: DataFrame, _: int) -> None:
         limited = join_lookup(windows, limits, "customer_id", F.xxhash64("customer_id", "window_start"))
-        alerts.upsert(limited.where(~holds(F.col("transactions") <= F.col("limit"))).drop("limit"), ["customer_id", "window_start"])
+        alerts.upsert(
+            limited.where(~holds(F.col("transactions") <= F.col("limit"))).drop("limit"),
+            ["customer_id", "window_start"],
+        )
 
     for_each_micro_batch(busy_windows, folder, "velocity_alerts", staged(spark, folder, raise_alerts), mode="update")
     return alerts.read().drop("batch_start")
@@ -86,7 +91,9 @@ class BurstTracker:
 
     def find_bursts(self, payments: DataFrame) -> DataFrame:
         """The sessions of the given payments that are long enough, with the batch in which each begins."""
-        members = events_in_sessions(payments, "customer_id", "tx_datetime", "transaction_id", self._gap_seconds, self._min_payments)
+        members = events_in_sessions(
+            payments, "customer_id", "tx_datetime", "transaction_id", self._gap_seconds, self._min_payments
+        )
         bursts = members.groupBy("customer_id", "session_no").agg(
             F.min("tx_datetime").alias("first_at"),
             F.max("tx_datetime").alias("last_at"),

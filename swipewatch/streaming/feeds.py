@@ -21,8 +21,9 @@ TRIGGER_SETTING = "spark.swipewatch.trigger"
 TRIGGER_BYTES_SETTING = "spark.swipewatch.maxBytesPerTrigger"
 DEFAULT_TRIGGER_BYTES = 64 << 30
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -45,7 +46,12 @@ def arrivals(spark: SparkSession, table: Table, data_dir: str, *columns: str) ->
 def append_to_table(stream: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Append a stream exactly once to the Parquet table ``name`` in ``folder``, and return that table."""
     path = f"{folder}/{name}"
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), folder, name)
+    _run(
+        stream.sparkSession,
+        stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by),
+        folder,
+        name,
+    )
     return read_like(stream, path)
 
 

@@ -34,7 +34,9 @@ class FeedHistory:
 
         A copy lies in the same week as its original, so only the weeks of the micro-batch are searched.
         """
-        rows = delivered.distinct().withColumns({"batch_start": batch_start(self._time), "epoch": F.lit(epoch).cast("bigint")})
+        rows = delivered.distinct().withColumns(
+            {"batch_start": batch_start(self._time), "epoch": F.lit(epoch).cast("bigint")}
+        )
         weeks = None
         if self._table.exists():
             weeks = weeks_between(delivered, self._time, self._time)

@@ -17,7 +17,9 @@ from swipewatch.sources.tables import REPORTS, RUN_SCORES, TRANSACTIONS
 from swipewatch.streaming.feeds import arrivals, deliveries, for_each_micro_batch, staged
 from swipewatch.streaming.history import FeedHistory, arrived_in, weeks_between
 
-_MATCH_SCHEMA = "transaction_id bigint, report_id bigint, matched_on string, known_at timestamp_ntz, retroactive boolean"
+_MATCH_SCHEMA = (
+    "transaction_id bigint, report_id bigint, matched_on string, known_at timestamp_ntz, retroactive boolean"
+)
 _RUN_DAY = ("run_id", "score_date")
 
 
@@ -103,7 +105,9 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = work_folder(spark, output_dir)
     scores = arrivals(spark, RUN_SCORES, data_dir, "fraud_score", "scored_at")
     scores = scores.withColumn("score_date", date_of("scored_at")).drop("scored_at")
-    labels = deliveries(spark, TRANSACTIONS, data_dir, "tx_fraud").where(is_labelled()).dropDuplicates(["transaction_id"])
+    labels = deliveries(spark, TRANSACTIONS, data_dir, "tx_fraud").where(is_labelled()).dropDuplicates(
+        ["transaction_id"]
+    )
     events = union_all([scores, scores.where(is_proper_score()).join(labels, "transaction_id")]).drop("transaction_id")
     monitor = StoredTable(spark, f"{folder}/monitor")
     monitor.create(_count_events(events).schema)

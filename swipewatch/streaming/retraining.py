@@ -71,6 +71,8 @@ def incremental_retrain(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     folder = work_folder(spark, output_dir)
     retrainer = Retrainer(spark, folder, CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir))
-    transactions = deliveries(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
+    transactions = deliveries(
+        spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud"
+    )
     for_each_micro_batch(transactions, folder, "retraining", retrainer.add)
     return retrainer.summary()

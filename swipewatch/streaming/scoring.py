@@ -40,6 +40,8 @@ def stream_fraud_alerts(
     payments = arrivals(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount")
     inputs = with_inputs(payments, CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir))
     reason = F.when(is_alert() & is_large(), "both").when(is_alert(), "model").when(is_large(), "amount")
-    scored = inputs.select("transaction_id", "customer_id", "tx_datetime", "tx_amount", forest.probability().alias("probability"))
+    scored = inputs.select(
+        "transaction_id", "customer_id", "tx_datetime", "tx_amount", forest.probability().alias("probability")
+    )
     alerts = scored.withColumn("reason", reason).where(F.isnotnull("reason"))
     return append_to_table(alerts, work_folder(spark, output_dir), "alerts")

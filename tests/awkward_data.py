@@ -78,7 +78,9 @@ class _Maker:
         return [self.sometimes(coordinate, NOT_FINITE, 0.03) for coordinate in position]
 
     def profile(self) -> dict:
-        spending = [self.sometimes(usual, [*NOT_FINITE, 0.0, -1.0]) for usual in (50.0, 20.0, self.random.uniform(0, 4))]
+        spending = [
+            self.sometimes(usual, [*NOT_FINITE, 0.0, -1.0]) for usual in (50.0, 20.0, self.random.uniform(0, 4))
+        ]
         return dict(zip(tables.PROFILE_NUMBERS, self.position() + spending, strict=True))
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
@@ -115,7 +117,9 @@ class _Maker:
             "purchase_id": number,
             "start_date": FIRST_DAY + timedelta(weeks=self.random.choice([0, 1, 3])),
             "tx_time_days": self.sometimes(self.random.randrange(7), [-1, 9]),
-            "second_of_day": self.sometimes(self.random.randrange(24) * 3600 + 1800, [None, -5, 0, 1, 86399, 86400], 0.2),
+            "second_of_day": self.sometimes(
+                self.random.randrange(24) * 3600 + 1800, [None, -5, 0, 1, 86399, 86400], 0.2
+            ),
             "customer_id": self.key(CUSTOMER_IDS),
             "terminal_id": self.terminal(),
             "tx_amount": self.amount(),
@@ -135,7 +139,9 @@ class _Maker:
     def report(self, number: int) -> dict:
         return {
             "report_id": number,
-            "start_date": self.sometimes(FIRST_DAY + timedelta(self.random.choice([-57, -28, 0, 1, 14, 29, 33])), [None]),
+            "start_date": self.sometimes(
+                FIRST_DAY + timedelta(self.random.choice([-57, -28, 0, 1, 14, 29, 33])), [None]
+            ),
             "terminal_id": self.sometimes(self.terminal(), [None], 0.4),
             "customer_id": self.sometimes(self.key(CUSTOMER_IDS), [None], 0.3),
             "reported_at": self.time(),
@@ -225,11 +231,17 @@ def write_awkward_data(folder: Path, seed: int = 0) -> None:
         tables.PURCHASES: make.with_copies([make.purchase(number) for number in range(-5, 600)]),
         tables.PROFILE_UPDATES: make.with_copies([make.update(number) for number in range(-5, 200)]),
         tables.REPORTS: make.with_copies([make.report(number) for number in range(30)]),
-        tables.RUN_SCORES: make.with_copies([make.score(run, number) for run in (1, 2, 9) for number in range(1200, 1550)]),
+        tables.RUN_SCORES: make.with_copies(
+            [make.score(run, number) for run in (1, 2, 9) for number in range(1200, 1550)]
+        ),
         tables.CSV_LINES: make.lines(),
         tables.REQUESTS: make.with_copies([make.request(number) for number in range(400)]),
-        tables.MODEL_RELEASES: [{"model_id": key, "published_at": at, "run_name": "test"} for key, at in published.items()],
-        tables.FOREST_NODES: [node for key in published for tree_no in (6, 0, 3, 5) for node in make.tree(key, tree_no)],
+        tables.MODEL_RELEASES: [
+            {"model_id": key, "published_at": at, "run_name": "test"} for key, at in published.items()
+        ],
+        tables.FOREST_NODES: [
+            node for key in published for tree_no in (6, 0, 3, 5) for node in make.tree(key, tree_no)
+        ],
     }
     for table, rows in contents.items():
         deliver(folder, table, rows)

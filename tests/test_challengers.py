@@ -25,14 +25,20 @@ def lift(scored, column="probability"):
 
 def relabelled_copy(source_dir, data_dir, label):
     rows = load(source_dir, TRANSACTIONS).to_pylist()
-    deliver(data_dir, TRANSACTIONS, [{**row, "tx_fraud": row["tx_fraud"] if row["tx_fraud"] is None else label(row)} for row in rows])
+    deliver(
+        data_dir,
+        TRANSACTIONS,
+        [{**row, "tx_fraud": row["tx_fraud"] if row["tx_fraud"] is None else label(row)} for row in rows],
+    )
     return copy_tables(source_dir, data_dir, CUSTOMERS, TERMINALS)
 
 
 def test_weighted_forest_balances_the_classes(spark, sample_dir):
     scored = challengers.train_weighted_forest(spark, sample_dir)
     weight = f"SELECT sum(1 - tx_fraud) / sum(tx_fraud) FROM {USABLE} WHERE NOT is_test"
-    expected = query(sample_dir, f"SELECT transaction_id, tx_fraud, ({weight}) AS fraud_weight FROM {USABLE} WHERE is_test")
+    expected = query(
+        sample_dir, f"SELECT transaction_id, tx_fraud, ({weight}) AS fraud_weight FROM {USABLE} WHERE is_test"
+    )
     assert_same_rows(scored.select(*expected.column_names), expected)
     assert lift(scored) >= 1.1
 
@@ -58,7 +64,9 @@ def test_history_features_look_back_only_and_help(spark, sample_dir):
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir"])
 def test_logistic_baseline_reaches_the_optimum_that_newtons_method_finds(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    rows = query(data_dir, f"SELECT *, {statement('slot_vector')} AS slots FROM {USABLE} ORDER BY transaction_id").to_pandas()
+    rows = query(
+        data_dir, f"SELECT *, {statement('slot_vector')} AS slots FROM {USABLE} ORDER BY transaction_id"
+    ).to_pandas()
     slots, train = np.stack(rows.slots), ~rows.is_test.to_numpy()
     spread = slots[train].std(axis=0, ddof=1)
     scaled = np.column_stack([np.ones(len(rows)), slots[:, spread > 0] / spread[spread > 0]])
@@ -90,7 +98,9 @@ def test_labels_of_the_last_week_never_affect_a_probability(spark, tiny_dir, dat
 def test_training_on_a_single_class(spark, awkward_dir, data_dir, label):
     relabelled_copy(awkward_dir, data_dir, lambda _: label)
     assert tuples(selection.walk_forward_backtest(spark, data_dir).select("probability").distinct()) == [(label,)]
-    assert tuples(challengers.train_weighted_forest(spark, data_dir).select("fraud_weight", "prediction").distinct()) == [(1, label)]
+    assert tuples(
+        challengers.train_weighted_forest(spark, data_dir).select("fraud_weight", "prediction").distinct()
+    ) == [(1, label)]
     assert tuples(challengers.boosted_trees_challenger(spark, data_dir).select("prediction").distinct()) == [(label,)]
     assert challengers.logistic_baseline(spark, data_dir).isEmpty()
 

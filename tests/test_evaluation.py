@@ -34,15 +34,20 @@ def test_an_export_replaces_the_last_one_entirely(spark, sample_dir, one_run_dir
     runs.prediction_export(spark, sample_dir, output_dir)
     assert_matches_sql(runs.prediction_export(spark, one_run_dir, output_dir), one_run_dir, "prediction_export")
     files = Path(CsvExport(spark, f"{output_dir}/run_predictions").folder()).glob("*/*.csv")
-    assert {(file.parent.name, file.read_text().splitlines()[0]) for file in files} == {("run_id=101", "TX_FRAUD,prediction")}
+    assert {(file.parent.name, file.read_text().splitlines()[0]) for file in files} == {
+        ("run_id=101", "TX_FRAUD,prediction")
+    }
 
 
 def test_current_model_area_on_each_side_of_the_split(spark, tiny_dir):
     expected = f"""
         SELECT split_name, {statement("confusion_counts")}, {statement("hard_pr_area")} AS area_under_pr
-        FROM split JOIN (SELECT *, prediction = 1 AS is_alert FROM ({statement("score_transactions")})) USING (transaction_id)
+        FROM split
+        JOIN (SELECT *, prediction = 1 AS is_alert FROM ({statement("score_transactions")})) USING (transaction_id)
         GROUP BY split_name"""
-    assert_same_rows(releases.area_under_pr(spark, tiny_dir), query(tiny_dir, expected, split=train_valid_split(spark, tiny_dir)))
+    assert_same_rows(
+        releases.area_under_pr(spark, tiny_dir), query(tiny_dir, expected, split=train_valid_split(spark, tiny_dir))
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -51,7 +56,9 @@ def test_calibration_equals_the_isotonic_regression_of_spark_ml(spark, awkward_d
     scores = runs.read_labelled_scores(spark, awkward_dir).where("split_name = 'valid'")
     assert calibrated.row_count.sum() == scores.count()
     for run_id, points in calibrated.groupby("run_id"):
-        model = IsotonicRegression(featuresCol="fraud_score", labelCol="tx_fraud").fit(scores.where(F.col("run_id") == run_id))
+        model = IsotonicRegression(featuresCol="fraud_score", labelCol="tx_fraud").fit(
+            scores.where(F.col("run_id") == run_id)
+        )
         assert list(points.calibrated) == pytest.approx([model.predict(score) for score in points.fraud_score])
 
 

@@ -29,7 +29,9 @@ def test_the_saved_encoder_makes_the_same_38_slots(spark, awkward_dir):
 
 
 def test_removing_copies_does_not_widen_the_scan(spark, tiny_dir):
-    assert "ReadSchema: struct<transaction_id:bigint,tx_datetime:timestamp_ntz>" in final_plan(calendar_features(spark, tiny_dir))
+    assert "ReadSchema: struct<transaction_id:bigint,tx_datetime:timestamp_ntz>" in final_plan(
+        calendar_features(spark, tiny_dir)
+    )
 
 
 def test_filters_pass_the_removal_of_copies(spark, tiny_dir):

@@ -72,9 +72,17 @@ def test_a_very_long_list_is_read_whole(evaluate):
 @pytest.mark.parametrize(
     ("kind", "readable", "unreadable"),
     [
-        ("bigint", {"3": 3, "3.0": 3, "-007": -7, str(2**63 - 1): 2**63 - 1}, ["3.00", "+3", " 3", "3\n", str(2**63), "٣"]),
+        (
+            "bigint",
+            {"3": 3, "3.0": 3, "-007": -7, str(2**63 - 1): 2**63 - 1},
+            ["3.00", "+3", " 3", "3\n", str(2**63), "٣"],
+        ),
         ("double", {"0": 0.0, "-1.5e2": -150.0}, ["NaN", "Infinity", "1e999", ".5", "5.", "05", "1d", "0x1"]),
-        ("timestamp_ntz", {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)}, ["2025-02-29 00:00:00", "2025-01-01 24:00:00"]),
+        (
+            "timestamp_ntz",
+            {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)},
+            ["2025-02-29 00:00:00", "2025-01-01 24:00:00"],
+        ),
         ("array<bigint>", {"[]": [], "[4, 17]": [4, 17]}, ["[4,17]", "[4, ]", "4", f"[{2**63}]"]),
     ],
 )
@@ -83,12 +91,16 @@ def test_fields_are_read_strictly(evaluate, kind, readable, unreadable):
     assert values == [*readable.values(), *[None] * len(unreadable)]
 
 
-@pytest.mark.parametrize("counts", [(3, 1, 2, 14), (0, 0, 5, 15), (0, 2, 5, 13), (0, 2, 0, 18), (5, 0, 0, 15), (5, 15, 0, 0)])
+@pytest.mark.parametrize(
+    "counts", [(3, 1, 2, 14), (0, 0, 5, 15), (0, 2, 5, 13), (0, 2, 0, 18), (5, 0, 0, 15), (5, 15, 0, 0)]
+)
 def test_closed_form_area_equals_that_of_the_evaluator(spark, counts):
     cells = [(1, 1.0), (0, 1.0), (1, 0.0), (0, 0.0)]
     outcomes = [cell for cell, count in zip(cells, counts, strict=True) for _ in range(count)]
     rows = literal_table(spark, outcomes, "tx_fraud int, probability double")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="tx_fraud", metricName="areaUnderPR")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="tx_fraud", metricName="areaUnderPR"
+    )
     (area,) = rows.agg(*confusion_counts(is_alert())).select(hard_pr_area()).first()
     assert area == pytest.approx(evaluator.evaluate(rows))
 

@@ -24,7 +24,9 @@ def landing_dir(sample_dir, tmp_path_factory):
     lines = sorted(load(sample_dir, CSV_LINES).to_pylist(), key=lambda line: (origin(line), line["line_id"]))
     for (batch, file_name, header), own in groupby(lines, origin):
         (folder / batch).mkdir(exist_ok=True)
-        (folder / batch / file_name).write_text("".join(f"{text}\n" for text in (header, *map(itemgetter("line_text"), own))))
+        (folder / batch / file_name).write_text(
+            "".join(f"{text}\n" for text in (header, *map(itemgetter("line_text"), own)))
+        )
     return str(folder)
 
 
@@ -42,7 +44,9 @@ def test_one_batch_is_processed_alone_and_only_once(spark, landing_dir, output_d
 def test_unsound_lines_are_quarantined_with_their_text(spark, awkward_dir, output_dir):
     scan_landed_transactions(spark, awkward_dir, output_dir)
     unsound = f"FROM ({statement('checked_lines')}) WHERE file_name = 'transactions.csv' AND verdict <> 'ok'"
-    quarantined = spark.read.parquet(f"{output_dir}/quarantine/landed_transactions").select("line_id", "line_text", "verdict")
+    quarantined = spark.read.parquet(f"{output_dir}/quarantine/landed_transactions").select(
+        "line_id", "line_text", "verdict"
+    )
     assert_same_rows(quarantined, query(awkward_dir, f"SELECT line_id, line_text, verdict {unsound}"))
 
 
@@ -57,7 +61,9 @@ def test_what_is_landed_can_be_processed_and_is_not_landed_twice(spark, tiny_dir
     customers = "".join(part.read_text() for part in Path(output_dir, name, "customers.csv").glob("*.csv"))
     assert customers.startswith("CUSTOMER_ID,x_customer_id,")
     assert '"[' in customers
-    assert tuples(process_landed_batches(spark, output_dir).drop("batch_name")) == tuples(prune_columns(spark, tiny_dir))
+    assert tuples(process_landed_batches(spark, output_dir).drop("batch_name")) == tuples(
+        prune_columns(spark, tiny_dir)
+    )
     with pytest.raises(FileExistsError):
         land_batch_files(spark, tiny_dir, output_dir)
 

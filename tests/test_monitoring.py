@@ -11,7 +11,17 @@ from swipewatch.plans.investigation.anomalies import anomaly_scores
 from swipewatch.plans.monitoring.distributions import feature_correlations, feature_quantile_bins
 from swipewatch.plans.monitoring.volumes import distinct_cards_per_terminal
 from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
-from tests.support import NO_COALESCING, assert_matches_sql, copy_tables, deliver, first_row, load, query, settings, tuples
+from tests.support import (
+    NO_COALESCING,
+    assert_matches_sql,
+    copy_tables,
+    deliver,
+    first_row,
+    load,
+    query,
+    settings,
+    tuples,
+)
 
 EXACT_CARDS = f"""
     WITH tx AS ({statement("distinct_transactions")})
@@ -55,12 +65,19 @@ def test_a_new_batch_extends_the_sketches_without_the_older_transactions(spark,
     deliver(tmp_path / "older", TRANSACTIONS, transactions.filter(~is_new))
     deliver(tmp_path / "newer", TRANSACTIONS, transactions.filter(is_new))
     distinct_cards_per_terminal(spark, str(tmp_path / "older"), output_dir)
-    assert_cards_are_close(distinct_cards_per_terminal(spark, str(tmp_path / "newer"), output_dir, date(2025, 4, 6)), awkward_dir)
+    assert_cards_are_close(
+        distinct_cards_per_terminal(spark, str(tmp_path / "newer"), output_dir, date(2025, 4, 6)), awkward_dir
+    )
 
 
 def test_a_terminal_with_very_many_cards_is_estimated_closely(spark, data_dir):
     rows = [
-        {"transaction_id": key, "tx_datetime": datetime(2025, 1, 1 + key // 5000), "customer_id": key % 70_000, "terminal_id": 1}
+        {
+            "transaction_id": key,
+            "tx_datetime": datetime(2025, 1, 1 + key // 5000),
+            "customer_id": key % 70_000,
+            "terminal_id": 1,
+        }
         for key in range(100_000)
     ]
     deliver(data_dir, TRANSACTIONS, rows)

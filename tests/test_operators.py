@@ -24,7 +24,12 @@ def skewed(spark):
     """3,000 rows, of which a third have key 0 and a third a null key."""
     chance = random.Random(0)
     rows = [
-        (number, chance.choice([0, None, chance.randrange(200)]), chance.choice([None, *range(20)]), chance.choice([None, None, 1, 5]))
+        (
+            number,
+            chance.choice([0, None, chance.randrange(200)]),
+            chance.choice([None, *range(20)]),
+            chance.choice([None, None, 1, 5]),
+        )
         for number in range(3000)
     ]
     return literal_table(spark, rows, "id bigint, key int, time int, value int")
@@ -43,7 +48,9 @@ def test_measures_equal_plain_windows_however_groups_are_sliced(spark, skewed, k
         "latest": (ordering.Latest("value"), F.last("value", ignorenulls=True).over(so_far)),
     }
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
-        measured = ordering.measure_in_order(skewed, keys, ["time", "id"], **{name: case[0] for name, case in cases.items()})
+        measured = ordering.measure_in_order(
+            skewed, keys, ["time", "id"], **{name: case[0] for name, case in cases.items()}
+        )
     assert_same_rows(measured, skewed.withColumns({name: case[1] for name, case in cases.items()}))
 
 
@@ -80,30 +87,42 @@ def test_a_small_lookup_table_is_joined_without_a_shuffle(spark, skewed):
 def test_trailing_totals_equal_brute_force(spark, times_of_day):
     chance = random.Random(1)
     rows = [
-        (number, chance.choice([0, 0, number % 40]), datetime(1969, 12, 27) + timedelta(chance.randrange(10), minutes=chance.randrange(times_of_day)))
+        (
+            number,
+            chance.choice([0, 0, number % 40]),
+            datetime(1969, 12, 27) + timedelta(chance.randrange(10), minutes=chance.randrange(times_of_day)),
+        )
         for number in range(500)
     ]
     events = literal_table(spark, rows, "id bigint, key int, time timestamp_ntz")
     totals = with_trailing_totals(events, "key", "time", "id", {"ids": F.col("id")}, [1, 3])
 
     def total(key, time, days):
-        return sum(other for other, its_key, its_time in rows if its_key == key and time - timedelta(days) < its_time <= time)
+        return sum(
+            other for other, its_key, its_time in rows if its_key == key and time - timedelta(days) < its_time <= time
+        )
 
     expected = [(number, total(key, time, 1), total(key, time, 3)) for number, key, time in rows]
     assert tuples(totals.select("id", "ids_1d", "ids_3d")) == expected
 
 
 def test_exact_fraction_rounds_down_and_ignores_partitioning(spark):
-    rows = literal_table(spark, [(size, size * 1000 + n) for size in (2, 3, 8, 300) for n in range(size)], "pool int, id bigint")
+    rows = literal_table(
+        spark, [(size, size * 1000 + n) for size in (2, 3, 8, 300) for n in range(size)], "pool int, id bigint"
+    )
     picked = tuples(sampling.exact_fraction(rows, ["pool"], "id", Fraction(1, 3), Draws(0, "id")))
     assert Counter(pool for pool, _ in picked) == {3: 1, 8: 2, 300: 100}
     with settings(spark, AS_IF_LARGE):
-        assert tuples(sampling.exact_fraction(rows.repartition(5), ["pool"], "id", Fraction(1, 3), Draws(0, "id"))) == picked
+        assert tuples(
+            sampling.exact_fraction(rows.repartition(5), ["pool"], "id", Fraction(1, 3), Draws(0, "id"))
+        ) == picked
 
 
 def test_distinct_draws_make_every_arrangement_equally_likely(spark):
     drawn = tuples(sampling.draw_distinct(spark.range(4800).toDF("day"), spark.range(10, 14), 3, "test"))
-    arrangements = Counter(tuple(entity for *_, entity in drawn[first : first + 3]) for first in range(0, len(drawn), 3))
+    arrangements = Counter(
+        tuple(entity for *_, entity in drawn[first : first + 3]) for first in range(0, len(drawn), 3)
+    )
     assert all(len(set(arrangement)) == 3 for arrangement in arrangements)
     assert len(arrangements) == 24
     assert all(140 < count < 260 for count in arrangements.values())
@@ -126,9 +145,13 @@ def test_components_of_long_paths_and_a_hub_that_span_many_tasks(spark):
     groups = [list(range(1000)), scrambled, list(range(2000, 3000)), [3000]]
     pairs = [pair for path in groups[:2] for pair in zip(path, path[1:], strict=False)]
     pairs += [(2500, spoke) for spoke in groups[2]] + [(3000, 3000)]
-    edges = literal_table(spark, [({"id": a}, {"id": b}) for a, b in pairs], "source struct<id: bigint>, target struct<id: bigint>")
+    edges = literal_table(
+        spark, [({"id": a}, {"id": b}) for a, b in pairs], "source struct<id: bigint>, target struct<id: bigint>"
+    )
     with settings(spark, NO_COALESCING):
-        found = connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list("node.id")).alias("ids"))
+        found = connected_components(edges).groupBy("component").agg(
+            F.sort_array(F.collect_list("node.id")).alias("ids")
+        )
         assert tuples(found.select("ids")) == [(sorted(group),) for group in groups]
 
 
@@ -142,7 +165,10 @@ def test_isotonic_fit_equals_the_max_min_formula(spark, slice_rows):
     with settings(spark, {SLICE_ROWS_SETTING: slice_rows}):
         fitted = with_isotonic_fit(points, ["run"], "score", "hits", "trials", "fit").orderBy("run", "score").collect()
     expected = [
-        max(min(sum(hits[low:high]) / sum(trials[low:high]) for high in range(place + 1, 61)) for low in range(place + 1))
+        max(
+            min(sum(hits[low:high]) / sum(trials[low:high]) for high in range(place + 1, 61))
+            for low in range(place + 1)
+        )
         for place in range(60)
     ]
     assert [row.fit for row in fitted] == pytest.approx([*expected, 0.25, 0.25])

@@ -46,8 +46,12 @@ def test_only_negative_amounts_are_redrawn(spark, awkward_dir):
 
 
 def test_redrawn_amounts_are_uniform(spark, larger_dir):
-    sql = "SELECT avg(share), var_pop(share) FROM (SELECT tx_amount / mean_amount / 2 AS share FROM r WHERE raw_amount < 0)"
-    assert first_row(larger_dir, sql, r=purchases.repair_amounts(spark, larger_dir)) == pytest.approx((1 / 2, 1 / 12), rel=0.08)
+    sql = """
+        SELECT avg(share), var_pop(share)
+        FROM (SELECT tx_amount / mean_amount / 2 AS share FROM r WHERE raw_amount < 0)"""
+    assert first_row(larger_dir, sql, r=purchases.repair_amounts(spark, larger_dir)) == pytest.approx(
+        (1 / 2, 1 / 12), rel=0.08
+    )
 
 
 def test_rules_apply_in_order_and_picks_compound(spark, data_dir):
@@ -63,7 +67,9 @@ def test_rules_apply_in_order_and_picks_compound(spark, data_dir):
         ((28, 0, 7, math.nan), (0, 0, None)),
     ]
     names = ("tx_time_days", "customer_id", "terminal_id", "tx_amount")
-    rows = [dict(zip(names, given, strict=True), purchase_id=key, start_date=DAY_0) for key, (given, _) in enumerate(cases)]
+    rows = [
+        dict(zip(names, given, strict=True), purchase_id=key, start_date=DAY_0) for key, (given, _) in enumerate(cases)
+    ]
     deliver(data_dir, PURCHASES, rows * 2)
     reports = [
         {"report_id": 1, "start_date": DAY_0, "terminal_id": 7, "customer_id": 1},

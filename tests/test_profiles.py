@@ -32,6 +32,10 @@ def test_segments_are_tight_and_numbered_by_their_first_customer(spark, request,
 
 
 def test_few_distinct_customers_give_few_segments(spark, data_dir):
-    deliver(data_dir, CUSTOMERS, [{"customer_id": key, "mean_amount": key % 2, "mean_nb_tx_per_day": 0.1} for key in range(6)])
+    deliver(
+        data_dir,
+        CUSTOMERS,
+        [{"customer_id": key, "mean_amount": key % 2, "mean_nb_tx_per_day": 0.1} for key in range(6)],
+    )
     segments = segment_customers(spark, data_dir).select("customer_id", "segment_no", "rate_z")
     assert tuples(segments) == [(key, key % 2, 0.0) for key in range(6)]

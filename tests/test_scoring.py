@@ -22,7 +22,14 @@ from tests.support import deliver, first_row, tuples
 
 def publish_amount_rule(data_dir, model_id, limit):
     """Publish a forest of one tree, which calls an amount above the limit fraud."""
-    leaf = {"model_id": model_id, "tree_no": 0, "split_slot": -1, "split_threshold": 0, "left_node": -1, "right_node": -1}
+    leaf = {
+        "model_id": model_id,
+        "tree_no": 0,
+        "split_slot": -1,
+        "split_threshold": 0,
+        "left_node": -1,
+        "right_node": -1,
+    }
     split = {"split_slot": 30, "split_threshold": limit, "left_node": 1, "right_node": 2}
     nodes = [
         {**leaf, **split, "node_no": 0, "genuine_count": 1, "fraud_count": 1},
@@ -30,7 +37,11 @@ def publish_amount_rule(data_dir, model_id, limit):
         {**leaf, "node_no": 2, "genuine_count": 0, "fraud_count": 1},
     ]
     deliver(data_dir, FOREST_NODES, nodes)
-    deliver(data_dir, MODEL_RELEASES, [{"model_id": model_id, "published_at": datetime(2025, 1, model_id), "run_name": "test"}])
+    deliver(
+        data_dir,
+        MODEL_RELEASES,
+        [{"model_id": model_id, "published_at": datetime(2025, 1, model_id), "run_name": "test"}],
+    )
 
 
 def record(amount, **changes):
@@ -53,14 +64,28 @@ def test_answers_and_reasons_for_refusal(spark, data_dir, output_dir):
         ("/predict", record("220.5", hour=23.0, day_of_week=0), "ok", '{"isfraud":1}', None),
         ("/predict_batch", {"transactions": [record(40), record(400)]}, "ok", '{"isfraud":[0.0,1.0]}', None),
         ("/predict_batch", {"transactions": []}, "unscorable", None, "the list is empty"),
-        ("/predict_batch", {"transactions": [record(1), record(1, hour=24)]}, "unscorable", None, "record 1: range hour"),
-        ("/predict_batch", {"transactions": [record(1, hour=24), record("x")]}, "invalid", None, "record 1: type TX_AMOUNT"),
+        (
+            "/predict_batch",
+            {"transactions": [record(1), record(1, hour=24)]},
+            "unscorable",
+            None,
+            "record 1: range hour",
+        ),
+        (
+            "/predict_batch",
+            {"transactions": [record(1, hour=24), record("x")]},
+            "invalid",
+            None,
+            "record 1: type TX_AMOUNT",
+        ),
         ("/predict", record(1, day_of_week=8, hour=0.5), "invalid", None, "record 0: range day_of_week"),
         ("/predict_batch", record(1), "invalid", None, no_shape),
     ]
     send(data_dir, [case[:2] for case in cases])
     answer_scoring_requests(spark, data_dir, output_dir)
-    assert tuples(StoredTable(spark, f"{output_dir}/answers").read()) == [(key, *case[2:]) for key, case in enumerate(cases)]
+    assert tuples(StoredTable(spark, f"{output_dir}/answers").read()) == [
+        (key, *case[2:]) for key, case in enumerate(cases)
+    ]
 
 
 def test_payloads_are_held_to_strict_json(spark, data_dir):
@@ -93,7 +118,9 @@ def test_a_long_list_is_answered_in_order(spark, data_dir):
 def test_unscorable_transactions_are_set_aside_with_the_reason(spark, awkward_dir, output_dir):
     score_transactions(spark, awkward_dir, output_dir)
     set_aside = StoredTable(spark, f"{output_dir}/unscorable").read().collect()
-    assert (len(set_aside),) == first_row(awkward_dir, f"SELECT count(*) FROM ({statement('model_inputs')}) WHERE NOT is_scorable")
+    assert (len(set_aside),) == first_row(
+        awkward_dir, f"SELECT count(*) FROM ({statement('model_inputs')}) WHERE NOT is_scorable"
+    )
     for row in set_aside:
         named = row[row.reason.split()[0]]
         assert named is None or not math.isfinite(named)
@@ -130,7 +157,9 @@ def test_only_the_input_that_the_model_uses_is_important(spark, sample_dir, data
     )
     amount = importance.pop("tx_amount")
     assert (amount.row_count, amount.base_brier) == (rows, pytest.approx(wrong))
-    assert amount.shuffled_brier == pytest.approx(alerts * (1 - frauds) + frauds * (1 - alerts), abs=0.5 / math.sqrt(rows))
+    assert amount.shuffled_brier == pytest.approx(
+        alerts * (1 - frauds) + frauds * (1 - alerts), abs=0.5 / math.sqrt(rows)
+    )
     assert amount.importance > 0
     assert [row.importance for row in importance.values()] == [0] * 9
 
@@ -140,7 +169,10 @@ def test_a_new_model_takes_effect_when_the_stream_restarts(spark, data_dir, outp
     send(data_dir, [("/predict", record(100)), ("/predict", "{")])
     stream_scoring(spark, data_dir, output_dir)
     publish_amount_rule(data_dir, 2, 50)
-    send(data_dir, [("/predict", record(100)), ("/predict", "{"), ("/predict_batch", {"transactions": [None, record(100)]})])
+    send(
+        data_dir,
+        [("/predict", record(100)), ("/predict", "{"), ("/predict_batch", {"transactions": [None, record(100)]})],
+    )
     scored = stream_scoring(spark, data_dir, output_dir).select("request_id", "record_no", "model_id", "prediction")
     assert tuples(scored) == [(0, 0, 1, 0.0), (2, 0, 2, None), (2, 1, 2, 1.0)]
     quarantined = spark.read.parquet(f"{output_dir}/records").where("accepted = 'false'")

@@ -22,7 +22,11 @@ def test_reach_excludes_the_radius_itself_and_crosses_cells(spark, data_dir):
 
 
 def test_extreme_coordinates_neither_fail_nor_match_wrongly(spark, data_dir):
-    place(data_dir, homes=[(1e308, -1e308), (-1e-300, 0)], terminals=[(1e308, -1e308), (9e307, -1e308), (4.999999999999999, 0)])
+    place(
+        data_dir,
+        homes=[(1e308, -1e308), (-1e-300, 0)],
+        terminals=[(1e308, -1e308), (9e307, -1e308), (4.999999999999999, 0)],
+    )
     assert tuples(radius_join(spark, data_dir).drop("distance")) == [(0, 0), (1, 2)]
     assert tuples(nearest_terminals(spark, data_dir, count=1).drop("distance")) == [(0, 1, 0), (1, 1, 2)]
 
@@ -37,7 +41,9 @@ def test_the_radius_must_be_positive(spark, tiny_dir):
         radius_join(spark, tiny_dir, radius=0)
 
 
-@pytest.mark.parametrize("job", [radius_join, nearest_terminals, filter_valid_transactions, fraud_hotspots, terminal_clusters])
+@pytest.mark.parametrize(
+    "job", [radius_join, nearest_terminals, filter_valid_transactions, fraud_hotspots, terminal_clusters]
+)
 def test_dividing_crowded_cells_does_not_change_results(spark, awkward_dir, job):
     with settings(spark, {BOX_POINTS_SETTING: "3"}):
         assert_matches_sql(job(spark, awkward_dir), awkward_dir, job.__name__)

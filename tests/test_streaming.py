@@ -64,7 +64,11 @@ def test_cuts_restarts_and_a_replay_do_not_change_the_result(spark, awkward_dir,
 def pay(data_dir, payments):
     """Deliver payments given as a card and seconds from the midnight between two batches."""
     rows = [
-        {"transaction_id": card * 10**6 + seconds, "customer_id": card, "tx_datetime": datetime(2025, 1, 5) + timedelta(seconds=seconds)}
+        {
+            "transaction_id": card * 10**6 + seconds,
+            "customer_id": card,
+            "tx_datetime": datetime(2025, 1, 5) + timedelta(seconds=seconds),
+        }
         for card, seconds in payments
     ]
     deliver(data_dir, tables.TRANSACTIONS, rows)
@@ -99,7 +103,8 @@ def test_late_rows_refit_their_batch_but_the_latest_batch_stays_published(spark,
     summary = incremental_retrain(spark, data_dir, output_dir)
 
     expected = f"""
-        SELECT batch_start, count(*) AS usable_rows, sum(tx_fraud)::BIGINT AS frauds, batch_start = '2025-01-26' AS is_current
+        SELECT batch_start, count(*) AS usable_rows, sum(tx_fraud)::BIGINT AS frauds,
+               batch_start = '2025-01-26' AS is_current
         FROM ({statement("model_inputs")}) WHERE is_usable GROUP BY batch_start"""
     assert_same_rows(summary.select("batch_start", "usable_rows", "frauds", "is_current"), query(data_dir, expected))
     assert all(0 <= row.train_area <= 1 and 0 <= row.valid_area <= 1 for row in summary.collect())

@@ -20,7 +20,9 @@ KEPT = 0.9692
 def test_profiles_are_uniform_and_depend_on_the_id_alone(spark, tiny_dir, larger_dir):
     profiles = synthesis.assign_profiles(spark, larger_dir)
     customers, terminals = (profiles.where(f"entity_kind = '{kind}'").toPandas() for kind in ("customer", "terminal"))
-    counts = first_row(larger_dir, "SELECT count(DISTINCT customer_id), count(DISTINCT terminal_id) FROM card_transactions")
+    counts = first_row(
+        larger_dir, "SELECT count(DISTINCT customer_id), count(DISTINCT terminal_id) FROM card_transactions"
+    )
     assert (len(customers), len(terminals)) == counts
     shares = [rows[axis] / 100 for rows in (customers, terminals) for axis in "xy"]
     for share in [*shares, (customers.mean_amount - 5) / 95, customers.mean_nb_tx_per_day / 4]:
@@ -46,7 +48,11 @@ def test_expanded_transactions_are_numbered_in_order_and_within_reach(spark, awk
 def test_expansion_follows_the_profiles_even_at_a_very_high_rate(spark, data_dir):
     profile = {"x_customer_id": 0, "y_customer_id": 0, "mean_amount": 80, "std_amount": 10}
     rates = [3000.5, *[2.5] * 1000]
-    deliver(data_dir, CUSTOMERS, [{"customer_id": key, "mean_nb_tx_per_day": rate, **profile} for key, rate in enumerate(rates)])
+    deliver(
+        data_dir,
+        CUSTOMERS,
+        [{"customer_id": key, "mean_nb_tx_per_day": rate, **profile} for key, rate in enumerate(rates)],
+    )
     deliver(data_dir, TERMINALS, [{"terminal_id": key, "x_terminal_id": key, "y_terminal_id": 0} for key in range(9)])
     rows = synthesis.expand_transactions(spark, data_dir).toPandas()
     per_customer = rows.groupby("customer_id").size()
@@ -55,7 +61,9 @@ def test_expansion_follows_the_profiles_even_at_a_very_high_rate(spark, data_dir
     assert per_customer[1:].var() == pytest.approx(7 * KEPT * 2.5, rel=0.15)
     assert (rows.tx_amount.mean(), rows.tx_amount.std()) == pytest.approx((80, 10), rel=0.02)
     assert rows.tx_datetime.dt.hour.mean() == pytest.approx(11.5, abs=0.1)
-    assert rows.terminal_id.value_counts(normalize=True).to_dict() == pytest.approx(dict.fromkeys(range(5), 0.2), abs=0.01)
+    assert rows.terminal_id.value_counts(normalize=True).to_dict() == pytest.approx(
+        dict.fromkeys(range(5), 0.2), abs=0.01
+    )
 
 
 def test_schedule_covers_every_day_but_the_last_and_ignores_the_other_days(spark, sample_dir, data_dir):

@@ -48,7 +48,9 @@ def test_a_run_records_its_areas_and_sets_unusable_rows_aside(spark, sample_dir,
     folder, scored = trained
     registry = Registry(spark, folder)
     metrics = dict(registry.metrics(registry.run_ids()).select("metric_name", "value").collect())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="tx_fraud", metricName="areaUnderPR")
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="prediction", labelCol="tx_fraud", metricName="areaUnderPR"
+    )
     for split in ("train", "valid"):
         side = scored.where(F.col("split_name") == split)
         assert metrics[f"{split}_areaUnderPR"] == side.first().area_under_pr == pytest.approx(evaluator.evaluate(side))
@@ -56,7 +58,9 @@ def test_a_run_records_its_areas_and_sets_unusable_rows_aside(spark, sample_dir,
     usable = query(sample_dir, f"SELECT transaction_id, tx_fraud FROM ({inputs}) WHERE is_usable")
     assert_same_rows(scored.select("transaction_id", "tx_fraud"), usable)
     (unusable,) = first_row(sample_dir, f"SELECT count(*) FROM ({inputs}) WHERE NOT is_usable")
-    assert metrics["unusable_rows"] == spark.read.parquet(f"{folder}/unusable").dropna(subset="reason").count() == unusable
+    assert metrics["unusable_rows"] == spark.read.parquet(f"{folder}/unusable").dropna(
+        subset="reason"
+    ).count() == unusable
 
 
 def test_a_run_exports_its_validation_pairs(spark, trained):
@@ -110,12 +114,13 @@ def test_a_cycle_that_fails_midway_resumes_without_skipping_or_repeating(spark,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Registry, "publish", lambda *_: 1 / 0)
         weekly_cycle(spark, awkward_dir, output_dir)
-    cursor = Pointer(spark, f"{output_dir}/cursor")
+    cursor = Pointer(spark, f"{output_dir}/cycle/cursor")
     assert cursor.get()["next_start"] == "2025-03-09"
 
     summary = weekly_cycle(spark, awkward_dir, output_dir)
     expected = f"""
-        SELECT start_date, strftime(min(tx_datetime), '%d_%m_%Y-') || strftime(max(tx_datetime), '%d_%m_%Y') AS batch_name,
+        SELECT start_date,
+               strftime(min(tx_datetime), '%d_%m_%Y-') || strftime(max(tx_datetime), '%d_%m_%Y') AS batch_name,
                start_date + 7 AS next_start, count(*) AS feature_rows
         FROM ({statement("numbered_purchases")}) GROUP BY start_date"""
     assert_same_rows(summary.select(*summary.columns[:4]), query(awkward_dir, expected))
