@@ -4,42 +4,18 @@ The options of a job are the parameters of its function.
 """
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from swipewatch import plans, streaming
+from swipewatch.jobs import find_jobs
 from swipewatch.session import build_session
 
-Job = Callable[..., DataFrame]
-
 _ARGUMENT_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def _is_job(function: Callable) -> bool:
-    """A job is a public function of a session and a folder, other than one that only reads."""
-    first_types = [parameter.annotation for parameter in inspect.signature(function).parameters.values()][:2]
-    return first_types == [SparkSession, str] and not function.__name__.startswith(("_", "read_"))
-
-
-def find_jobs() -> dict[str, Job]:
-    """Every batch and streaming job by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module_info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(module_info.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and _is_job(function):
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
-
-
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
     # Without an output folder, whatever a job stores would be gone when the command ends.

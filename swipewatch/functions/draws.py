@@ -43,23 +43,17 @@ class Draws:
         radius = F.sqrt(-2 * F.log(self.uniform(f"{purpose} radius")))
         return radius * F.cos(self.uniform(f"{purpose} angle", 0.0, 2 * math.pi)) * deviation + mean
 
-    def from_distribution(self, purpose: str, cumulative: ColumnOrName) -> Column:
-        """A whole number drawn from an array of cumulative probabilities, such as ``poisson_cumulative``."""
-        drawn = self.uniform(purpose)
-        return F.size(F.filter(cumulative, lambda probability: probability < drawn))
+    def poisson(self, purpose: str, rate: Column) -> Column:
+        """Poisson distributed, for a rate of at most ``MAX_POISSON_RATE``, by inverting the cumulative distribution."""
 
+        @F.arrow_udf("int")
+        def poisson_quantile(shares: pa.Array, rates: pa.Array) -> pa.Array:
+            rates = rates.to_numpy()
+            ratios = [np.exp(-rates), *(rates / count for count in range(1, _POISSON_TERMS))]
+            cumulative = np.cumprod(ratios, axis=0).cumsum(axis=0)
+            return pa.array((cumulative < shares.to_numpy()).sum(axis=0), pa.int32())
 
-def poisson_cumulative(rate: Column) -> Column:
-    """P(X <= 0), P(X <= 1), ... of a Poisson variable whose rate is at most ``MAX_POISSON_RATE``."""
-
-    def extend(so_far: Column, count: Column) -> Column:
-        term = so_far["term"] * rate / count
-        return F.struct(
-            term.alias("term"), F.array_append(so_far["sums"], so_far["sums"][count - 1] + term).alias("sums")
-        )
-
-    start = F.struct(F.exp(-rate).alias("term"), F.array(F.exp(-rate)).alias("sums"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_POISSON_TERMS)), start, extend)["sums"]
+        return poisson_quantile(self.uniform(purpose), rate)
 
 
 def resampled_counts(counts: Column, resamples: int, seed: int) -> Column:

@@ -60,7 +60,9 @@ def training_set(
     encoding = encoder(rows.sparkSession, extra_inputs)
     target = F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
     weights = [] if weight is None else [weight.alias("weight")]
-    with cached(encoding.transform(laid_out).select("features", target, *weights)) as vectors:
+    # Without their metadata, one-hot slots are split like any number, which also works on a single row.
+    features = F.col("features").alias("features", metadata={})
+    with cached(encoding.transform(laid_out).select(features, target, *weights)) as vectors:
         yield TrainingSet(encoding, vectors)
 
 

@@ -23,7 +23,7 @@ from swipewatch.ml.forest import Forest
 from swipewatch.ml.inputs import SLOTS
 from swipewatch.session import side_by_side
 from swipewatch.sources.storage import Files
-from swipewatch.sources.tables import FOREST_NODES, MODEL_RELEASES, literal_table
+from swipewatch.sources.tables import FOREST_NODES, MODEL_RELEASES, literal_table, read_folders
 
 METRICS_SCHEMA = "run_id string, run_name string, metric_name string, value double"
 
@@ -70,7 +70,7 @@ class Registry:
     def metrics(self, run_ids: Iterable[str]) -> DataFrame:
         """One row per run and metric."""
         paths = (f"{self._run_folder(run_id)}/metrics" for run_id in run_ids)
-        return self._spark.read.schema(METRICS_SCHEMA).parquet(*paths)
+        return read_folders(self._spark, METRICS_SCHEMA, paths)
 
     def has_model(self, run_id: str) -> bool:
         """Whether a run has finished with a model; one without training rows has none."""
@@ -134,31 +134,23 @@ class Registry:
 # The part of a saved Spark ML tree ensemble that describes its nodes.
 _SAVED_NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
 )
 
 
 def _saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """The trees of a saved pipeline as ``forest_nodes`` rows.
-
-    Spark ML splits a one-hot slot by category. Here that is a threshold of one half, with the children
-    exchanged where category 1 went left.
-    """
-    saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{model_path}/stages/*RandomForest*/data")
-    nodes = saved.select("treeID", "nodeData.*", "nodeData.split.*")
-    is_one_hot = F.col("numCategories") > 0
-    bound = F.get("leftCategoriesOrThreshold", 0)
-    exchanged = is_one_hot & (bound == 1)
-    known_slot = F.col("featureIndex") < len(SLOTS)
-    return nodes.select(
+    """The trees of a saved pipeline as ``forest_nodes`` rows."""
+    last_stage = Files(spark).names(f"{model_path}/stages")[-1]
+    saved = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{model_path}/stages/{last_stage}/data")
+    slot = F.col("featureIndex")
+    checked_slot = F.when(slot < len(SLOTS), slot).otherwise(F.raise_error("a released forest has no extra inputs"))
+    return saved.select("treeID", "nodeData.*", "nodeData.split.*").select(
         F.col("treeID").alias("tree_no"),
         F.col("id").alias("node_no"),
-        F.when(known_slot, F.col("featureIndex")).otherwise(
-            F.raise_error("a released forest can only use the 38 slots")
-        ).alias("split_slot"),
-        F.when(is_one_hot, 0.5).otherwise(F.coalesce(bound, F.lit(0.0))).alias("split_threshold"),
-        F.when(exchanged, F.col("rightChild")).otherwise(F.col("leftChild")).alias("left_node"),
-        F.when(exchanged, F.col("leftChild")).otherwise(F.col("rightChild")).alias("right_node"),
+        checked_slot.alias("split_slot"),
+        F.coalesce(F.get("leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("split_threshold"),
+        F.col("leftChild").alias("left_node"),
+        F.col("rightChild").alias("right_node"),
         F.round(F.col("impurityStats")[0]).cast("bigint").alias("genuine_count"),
         F.round(F.col("impurityStats")[1]).cast("bigint").alias("fraud_count"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import holds
-from swipewatch.operators.skew import join_lookup, slice_rows
+from swipewatch.operators.skew import fits_broadcast, join_lookup, slice_rows
 from swipewatch.session import ship_with_tasks
 from swipewatch.sources.storage import materialize
 
@@ -108,6 +108,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, steps: int, dampin
     for _ in range(steps):
         part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         sent = ranks.select(F.col("node").alias("source"), part.alias("part"), "rank")
+        sent = F.broadcast(sent) if fits_broadcast(nodes) else sent
         received = F.sum(F.col("rank") * F.col("share"))
         ranks = flows.join(sent, ["source", "part"]).groupBy("node", "parts", "is_seed").agg(received.alias("rank"))
         ranks = ranks.withColumn("rank", (1 - damping) * restart + damping * F.col("rank"))

@@ -134,7 +134,8 @@ class OrderedGroups:
     ):
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
-        group = F.xxhash64(F.lit(0), *keys)
+        # Without keys there is one group. Its id is no literal, or Spark would warn of windows that are in fact small.
+        self._group = group = F.xxhash64(*keys) if keys else F.xxhash64(*self._order).bitwiseAND(0)
         self._position = F.struct(
             group.alias("group"), *(column.alias(f"by_{place}") for place, column in enumerate(self._order))
         )
@@ -145,7 +146,7 @@ class OrderedGroups:
         self._cuts = json.loads(as_json)
         self._cuts_type = ArrayType(sample.schema["cut"].dataType)
         self.is_sliced = bool(self._cuts)
-        self.in_sliced_group = group.isin(sorted({cut["group"] for cut in self._cuts}))
+        self.in_sliced_group = group.isin(sorted({cut["group"] for cut in self._cuts})) if keys else F.lit(True)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order and is constant in a group that is not cut.
@@ -166,6 +167,8 @@ class OrderedGroups:
         The order must tell the rows of a group apart, or the measures must not depend on how ties fall.
         """
         keys = [*self._keys, *within]
+        if not keys:
+            return self.measure(rows.withColumn("_group", self._group), ["_group"], **measures).drop("_group")
         inputs = {name: f"_value_of_{name}" for name in measures}
         valued = self.with_slice(rows).withColumns({inputs[name]: measure.value for name, measure in measures.items()})
         valued = valued.withColumn("_is_row", F.lit(True))

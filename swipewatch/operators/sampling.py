@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import Draws
-from swipewatch.operators.ordering import group_size, measure_in_order, number_from_zero, row_number
+from swipewatch.operators.ordering import OrderedGroups, group_size, number_from_zero, row_number
 
 TRAIN = "train"
 VALID = "valid"
@@ -25,7 +25,7 @@ def split_name(row_id: str = "transaction_id", train_share: float = TRAIN_SHARE,
 def exact_fraction(rows: DataFrame, keys: Sequence[str], row_id: str, fraction: Fraction, draws: Draws) -> DataFrame:
     """Exactly ``floor(n * fraction)`` of each group's n rows, at random and without replacement."""
     shuffled = [draws.bits("pick"), row_id]
-    ranked = measure_in_order(rows, keys, shuffled, _place=row_number(), _size=group_size())
+    ranked = OrderedGroups(rows, keys, shuffled, [row_id]).measure(rows, _place=row_number(), _size=group_size())
     picked = F.col("_place") * fraction.denominator <= F.col("_size") * fraction.numerator
     return ranked.where(picked).drop("_place", "_size")
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from swipewatch.functions import ColumnOrName
 
 SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 8_192
 
@@ -24,8 +23,9 @@ _SPLITTABLE_BYTES = 8 << 20
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task should get."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    """About how many rows of one key a task should get. The default grows with the cluster, as its tables do."""
+    default = max(25_000, 100 * spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
 
 
 def sample_for_slicing(rows: DataFrame, row_id: Sequence[ColumnOrName], *columns: ColumnOrName) -> DataFrame:

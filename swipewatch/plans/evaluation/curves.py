@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import is_fraud
+from swipewatch.jobs import job
 from swipewatch.operators.isotonic import with_isotonic_fit
 from swipewatch.operators.ordering import GroupMax, GroupSum, OrderedGroups, RunningSum
 from swipewatch.operators.sampling import VALID
@@ -60,16 +61,19 @@ def rank_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+@job
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's precision and recall over all alert thresholds, with the best threshold marked."""
     return precision_recall_curve(read_labelled_scores(spark, data_dir), RUN_AND_SPLIT)
 
 
+@job
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC area, average precision and Brier score."""
     return rank_quality(read_labelled_scores(spark, data_dir), RUN_AND_SPLIT)
 
 
+@job
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monotone map from each run's validation scores to real fraud probabilities, by isotonic regression."""
     counts = count_by_score(read_labelled_scores(spark, data_dir).where(F.col("split_name") == VALID), ["run_id"])

@@ -12,12 +12,14 @@ from swipewatch.functions.labels import (
     is_labelled,
     squared_error,
 )
+from swipewatch.jobs import job
 from swipewatch.ml.forest import probability_by_model
 from swipewatch.ml.inputs import is_scorable, read_inputs, read_usable
 from swipewatch.ml.registry import Registry
 from swipewatch.operators.sampling import split_name
 
 
+@job
 def area_under_pr(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """The current model's precision-recall area on each side of the split: the mark for a retrained model to beat."""
     forest = Registry(spark, registry_dir or data_dir).current_forest()
@@ -25,6 +27,7 @@ def area_under_pr(spark: SparkSession, data_dir: str, registry_dir: str | None =
     return scored.groupBy("split_name").agg(*confusion_counts(is_alert())).select("*", hard_pr_area())
 
 
+@job
 def model_decay_by_batch(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Every released model on every batch, to see how models age and whether retraining pays."""
     registry = Registry(spark, registry_dir or data_dir)
@@ -40,6 +43,7 @@ def model_decay_by_batch(spark: SparkSession, data_dir: str, registry_dir: str |
     )
 
 
+@job
 def release_disagreements(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """The transactions on which the current model and the one before it predict differently, and which is right."""
     registry = Registry(spark, registry_dir or data_dir)

@@ -17,6 +17,7 @@ from swipewatch.functions.labels import (
     prediction,
 )
 from swipewatch.functions.numbers import finite_sum
+from swipewatch.jobs import job
 from swipewatch.operators.ordering import first_per_key
 from swipewatch.operators.sampling import VALID
 from swipewatch.plans.training.runs import AREA_SUFFIX, export_validation_pairs
@@ -39,6 +40,7 @@ def read_labelled_scores(spark: SparkSession, data_dir: str, labels: Column | No
     return scores.join(labelled.dropDuplicates(["transaction_id"]), "transaction_id")
 
 
+@job
 def run_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record each run's confusion counts and precision-recall area, per split, in the table ``run_metrics``.
 
@@ -53,6 +55,7 @@ def run_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.read()
 
 
+@job
 def prediction_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each run's validation labels and predictions as CSV in place of the last export, and read them back."""
     scored = read_labelled_scores(spark, data_dir).select(*RUN_AND_SPLIT, "tx_fraud", prediction("fraud_score"))
@@ -60,6 +63,7 @@ def prediction_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return export.read().select("run_id", F.col("TX_FRAUD").alias("tx_fraud"), "prediction")
 
 
+@job
 def recall_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of fraud each run catches, and how much money it misses. An unknown kind is scenario -1."""
     alert = is_alert("fraud_score")
@@ -77,6 +81,7 @@ def recall_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def card_precision_top_k(spark: SparkSession, data_dir: str, budgets: Sequence[int] = (10, 100)) -> DataFrame:
     """Per run and day: of the k most suspicious cards that investigators can check, how many were defrauded."""
     day = ["run_id", "tx_date"]
@@ -97,6 +102,7 @@ def card_precision_top_k(spark: SparkSession, data_dir: str, budgets: Sequence[i
     return checked.join(totals, day).withColumn("card_precision", F.col("cards_caught") / F.col("cards_checked"))
 
 
+@job
 def metric_confidence_intervals(
     spark: SparkSession, data_dir: str, confidence: float = 0.95, resamples: int = 10_000, seed: int = 0
 ) -> DataFrame:

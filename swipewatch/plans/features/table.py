@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import calendar_fields, in_batch
+from swipewatch.jobs import job
 from swipewatch.ml.inputs import LAST_CODE, is_scorable, read_inputs, slot_values
 from swipewatch.operators.skew import join_lookup
 from swipewatch.sources.storage import Files, add_batches, work_folder
@@ -15,6 +16,7 @@ from swipewatch.sources.tables import CUSTOMERS, PROFILE_NUMBERS, TERMINAL_POSIT
 FEATURE_COLUMNS = ("tx_amount", "tx_fraud", *PROFILE_NUMBERS, *TERMINAL_POSITION, "day_of_week", "hour")
 
 
+@job
 def build_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: date | None = None
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     return features.select(row_id.alias("transaction_id"), *FEATURE_COLUMNS)
 
 
+@job
 def parquet_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored feature table as training reads it; it is built first if ``output_dir`` has none."""
     folder = work_folder(spark, output_dir)
@@ -46,11 +49,13 @@ def parquet_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return build_features(spark, data_dir, folder).drop("batch_start")
 
 
+@job
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the ten inputs alone, with nothing that identifies a transaction."""
     return read_inputs(spark, data_dir, "tx_fraud").select(*FEATURE_COLUMNS)
 
 
+@job
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its customer's profile, which is null for an unknown customer."""
     transactions = TRANSACTIONS.read(spark, data_dir, "customer_id")
@@ -58,6 +63,7 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*transactions.columns, *PROFILE_NUMBERS)
 
 
+@job
 def join_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its terminal's position, which is null for a null or unknown terminal."""
     transactions = TRANSACTIONS.read(spark, data_dir, "terminal_id")
@@ -65,17 +71,20 @@ def join_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*transactions.columns, *TERMINAL_POSITION)
 
 
+@job
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's weekday, from Sunday 1 to Saturday 7, and hour."""
     return TRANSACTIONS.read(spark, data_dir, "tx_datetime").withColumns(calendar_fields()).drop("tx_datetime")
 
 
+@job
 def one_hot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's hour and weekday, one-hot; hour 23 and Saturday are all zeros."""
     encoded = (slot_values([name]).alias(f"{name}_encoded") for name in LAST_CODE)
     return calendar_features(spark, data_dir).select("transaction_id", *encoded)
 
 
+@job
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 38-slot model vector of every transaction whose inputs are all finite."""
     return read_inputs(spark, data_dir).where(is_scorable()).select("transaction_id", slot_values().alias("features"))

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import distance, finite
+from swipewatch.jobs import job
 from swipewatch.ml.inputs import read_inputs
-from swipewatch.operators.ordering import measure_in_order, row_number
+from swipewatch.operators.ordering import OrderedGroups, row_number
 from swipewatch.sources.storage import materialize
 from swipewatch.sources.tables import HOME, TERMINAL_POSITION
 
@@ -49,6 +50,7 @@ def learn_surprise(binned: DataFrame, signals: list[str]) -> DataFrame:
     return counts.select("signal", "bin", F.log(1 / share).alias("surprise"))
 
 
+@job
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's anomaly score, its rank from the most unusual, and the signal that adds most to it.
 
@@ -61,11 +63,9 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         histogram = model.where(F.col("signal") == name).drop("signal").toDF(name, f"{name}_surprise")
         scored = scored.join(F.broadcast(histogram), name, "left")
     terms = {name: F.coalesce(f"{name}_surprise", F.lit(0.0)) for name in bins}
-    largest = F.greatest(
-        *(F.struct(term.alias("surprise"), F.lit(name).alias("signal")) for name, term in terms.items())
-    )
-    scored = scored.select(
-        "transaction_id", sum(terms.values()).alias("anomaly_score"), largest["signal"].alias("top_signal")
-    )
-    ranked = measure_in_order(scored, [], [-F.col("anomaly_score"), "transaction_id"], anomaly_rank=row_number())
+    largest = F.greatest(*terms.values())
+    top_signal = F.coalesce(*(F.when(term == largest, name) for name, term in terms.items()))
+    scored = scored.select("transaction_id", sum(terms.values()).alias("anomaly_score"), top_signal.alias("top_signal"))
+    from_the_top = OrderedGroups(scored, [], [-F.col("anomaly_score"), "transaction_id"], ["transaction_id"])
+    ranked = from_the_top.measure(scored, anomaly_rank=row_number())
     return ranked.select("transaction_id", "anomaly_score", "anomaly_rank", "top_signal")

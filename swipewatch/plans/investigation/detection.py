@@ -7,6 +7,7 @@ from swipewatch.functions.dates import date_of
 from swipewatch.functions.entities import TERMINAL
 from swipewatch.functions.labels import COMPROMISED_CUSTOMER, is_fraud, is_genuine, is_labelled
 from swipewatch.functions.numbers import finite
+from swipewatch.jobs import job
 from swipewatch.operators.ordering import RunningSum, measure_in_order
 from swipewatch.operators.skew import join_lookup
 from swipewatch.operators.trailing import with_trailing_totals
@@ -15,6 +16,7 @@ from swipewatch.sources.storage import materialize
 from swipewatch.sources.tables import CUSTOMERS, REPORTS, TRANSACTIONS
 
 
+@job
 def detect_compromised_terminals(spark: SparkSession, data_dir: str, min_frauds: int = 5) -> DataFrame:
     """Unbroken runs of fraud at a terminal, and whether a report already covers their start.
 
@@ -43,6 +45,7 @@ def detect_compromised_terminals(spark: SparkSession, data_dir: str, min_frauds:
     return covered.select(*runs.columns, in_window(TERMINAL).alias("reported"))
 
 
+@job
 def detect_compromised_customers(
     spark: SparkSession, data_dir: str, deviations: float = 3.0, days: int = 14, min_load: int = 3
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def detect_compromised_customers(
     return customers.where(F.isnotnull("flagged_at"))
 
 
+@job
 def common_point_of_purchase(spark: SparkSession, data_dir: str, days: int = 14, min_victims: int = 2) -> DataFrame:
     """Terminals that several victims of card theft used in the ``days`` before their card was first misused.
 

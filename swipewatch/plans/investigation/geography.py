@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import is_fraud, is_labelled
+from swipewatch.jobs import job
 from swipewatch.operators.graph import connected_components
 from swipewatch.operators.skew import join_lookup
 from swipewatch.operators.spatial import Points, Totals, grid_cell, totals_within
@@ -27,6 +28,7 @@ def with_neighbour_sums(terminals: DataFrame, radius: float, **values: Column) -
     return found.groupBy(*terminals.columns).agg(*((F.sum(name) - own).alias(name) for name, own in values.items()))
 
 
+@job
 def fraud_hotspots(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:
     """Each terminal's own fraud count, and the fraud rate of the terminals around it."""
     payments = TRANSACTIONS.read(spark, data_dir, "terminal_id", "tx_fraud").where(is_labelled())
@@ -63,6 +65,7 @@ def _with_cluster_id(cores: DataFrame, radius: float) -> DataFrame:
     return join_lookup(members, names, "component", "terminal_id", "inner").drop("component")
 
 
+@job
 def terminal_clusters(spark: SparkSession, data_dir: str, radius: float = REACH, min_neighbours: int = 3) -> DataFrame:
     """Group terminals into dense shopping areas, as DBSCAN does.
 

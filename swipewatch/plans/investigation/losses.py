@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.dates import batch_start, calendar_fields
 from swipewatch.functions.labels import is_fraud, is_labelled
 from swipewatch.functions.numbers import finite_sum, is_finite
+from swipewatch.jobs import job
 from swipewatch.operators.ordering import first_per_key
 from swipewatch.sources.tables import TRANSACTIONS
 
@@ -13,6 +14,7 @@ from swipewatch.sources.tables import TRANSACTIONS
 ALL = -1
 
 
+@job
 def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud rate and losses by weekday and hour, with all subtotals, in which -1 stands for all."""
     calendar = calendar_fields()
@@ -33,6 +35,7 @@ def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_loss_terminals(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each batch's terminals with the largest fraud losses. Losses are whole cents, so their ranking is exact."""
     payments = TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud")

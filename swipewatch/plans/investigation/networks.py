@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.entities import CUSTOMER, TERMINAL
 from swipewatch.functions.labels import is_fraud
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.graph import connected_components, personalized_pagerank
 from swipewatch.operators.skew import join_lookup
@@ -27,6 +28,7 @@ def payment_edges(transactions: DataFrame) -> DataFrame:
     return uses.select(_node(CUSTOMER).alias("source"), _node(TERMINAL).alias("target"), F.col("count").alias("weight"))
 
 
+@job
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customers and terminals that frauds connect into cases, each named by its smallest customer id."""
     frauds = TRANSACTIONS.read(spark, data_dir, "customer_id", "terminal_id", "tx_fraud").where(is_fraud())
@@ -43,6 +45,7 @@ def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(members, rings, "component", "node", "inner").select(*_entity(), *rings.columns[1:])
 
 
+@job
 def fraud_risk_propagation(spark: SparkSession, data_dir: str, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """Spread suspicion from the reported terminals and customers along payments, by personalized PageRank."""
     edges = payment_edges(TRANSACTIONS.read(spark, data_dir, "customer_id", "terminal_id"))

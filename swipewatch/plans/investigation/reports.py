@@ -7,6 +7,7 @@ from swipewatch.functions.dates import date_of
 from swipewatch.functions.entities import CUSTOMER, TERMINAL, named_entities
 from swipewatch.functions.labels import confusion_counts, is_fraud, is_labelled, is_large
 from swipewatch.functions.numbers import finite_sum
+from swipewatch.jobs import job
 from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.preparation.compromises import window_days, with_open_windows, with_terminal_cover
 from swipewatch.sources.storage import materialize
@@ -36,6 +37,7 @@ def merge_windows(reports: DataFrame) -> DataFrame:
     )
 
 
+@job
 def compromise_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each terminal's and customer's overlapping compromise windows into episodes, and total their losses."""
     episodes = merge_windows(REPORTS.read(spark, data_dir, "start_date", "terminal_id", "customer_id"))
@@ -56,6 +58,7 @@ def compromise_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_days.join(losses, [*_ENTITY, "first_day"], "left").fillna(0)
 
 
+@job
 def exposed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that were used at a compromised terminal, for reissue, with the fraud they suffered afterwards."""
     payments = TRANSACTIONS.delivered(spark, data_dir).select("transaction_id", *_PAYMENT_COLUMNS)
@@ -81,6 +84,7 @@ def exposed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposed.join(later, "customer_id", "left").fillna(0)
 
 
+@job
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each fraud rule, and any of them, would have alerted with only the reports known at the time."""
     payments = TRANSACTIONS.read(spark, data_dir, *_PAYMENT_COLUMNS).where(is_labelled())

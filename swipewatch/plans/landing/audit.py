@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.skew import join_lookup
 from swipewatch.sources.landing import BATCH_FILES, CUSTOMERS_CSV, TRANSACTIONS_CSV, is_sound, read_lines
 from swipewatch.sources.storage import materialize
 
 
+@job
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch and expected file, landed or not: its lines, the unsound ones and the keys that recur.
 
@@ -40,6 +42,7 @@ def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.withColumn("batch_complete", F.min("line_count").over(Window.partitionBy("batch_name")) > 0)
 
 
+@job
 def unlisted_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed transactions at a terminal that is missing from the list their batch delivered for the customer."""
     lines = read_lines(spark, data_dir)

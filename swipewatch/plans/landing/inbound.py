@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import calendar_fields, first_day_of
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.features.table import FEATURE_COLUMNS
@@ -69,6 +70,7 @@ def store_landed_features(lines: DataFrame, folder: str) -> DataFrame:
         return add_batches(features, f"{folder}/{LANDED_FEATURES}", "batch_name")
 
 
+@job
 def process_landed_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
@@ -77,6 +79,7 @@ def process_landed_batches(
     return store_landed_features(lines, work_folder(spark, output_dir))
 
 
+@job
 def scan_landed_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
@@ -89,6 +92,7 @@ def scan_landed_transactions(
     return union_all([sound, unsound]).select(*columns)
 
 
+@job
 def csv_scan(spark: SparkSession, data_dir: str, batch_name: str | None = None) -> DataFrame:
     """The sound lines of all three files as typed rows; the columns of the other files are null."""
     lines = _lines(spark, data_dir, batch_name)
@@ -106,6 +110,7 @@ def merge_customer_rows(parts: Sequence[DataFrame]) -> DataFrame:
     return merged.select("customer_id", "winner.*", "batch_dates")
 
 
+@job
 def merge_landed_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:

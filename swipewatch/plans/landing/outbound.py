@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import BATCH_DAYS, BATCH_ORIGIN, batch_name, batch_start
 from swipewatch.functions.numbers import finite_sum
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.plans.preparation.reach import REACH, with_terminal_lists
 from swipewatch.sources.landing import BATCH_FILES, CUSTOMERS_CSV, TERMINALS_CSV, TRANSACTIONS_CSV, land_batches
@@ -21,6 +22,7 @@ def _land_weeks(spark: SparkSession, data_dir: str, landing_dir: str, radius: fl
     return land_batches(transactions, customers, terminals, landing_dir, batch_start())
 
 
+@job
 def land_batch_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH
 ) -> DataFrame:
@@ -45,6 +47,7 @@ def land_batch_files(
     return batches.join(totals, "batch_name").select("batch_start", *totals.columns)
 
 
+@job
 def csv_batch_sink(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH
 ) -> DataFrame:
@@ -53,12 +56,14 @@ def csv_batch_sink(
     return TRANSACTIONS_CSV.read_back(spark, landing_dir, _land_weeks(spark, data_dir, landing_dir, radius).values())
 
 
+@job
 def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive each transaction once under ``archive``, in a Parquet folder per batch that is never overwritten."""
     transactions = TRANSACTIONS.read(spark, data_dir).withColumn("batch_start", batch_start())
     return add_batches(transactions, f"{work_folder(spark, output_dir)}/archive", "batch_start")
 
 
+@job
 def tumbling_batches(
     spark: SparkSession, data_dir: str, days: int = BATCH_DAYS, origin: date = BATCH_ORIGIN
 ) -> DataFrame:
@@ -70,6 +75,7 @@ def tumbling_batches(
     )
 
 
+@job
 def batch_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's first and last transaction time, and the name that they give it."""
     batches = TRANSACTIONS.delivered(spark, data_dir).groupBy(batch_start().alias("batch_start"))

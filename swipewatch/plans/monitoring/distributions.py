@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import batch_start
 from swipewatch.functions.labels import is_fraud, is_genuine
-from swipewatch.functions.numbers import deviation_if_varying, finite
+from swipewatch.functions.numbers import finite
+from swipewatch.jobs import job
 from swipewatch.ml.inputs import INPUTS, NUMERIC_INPUTS, input_values, read_inputs, read_usable
 from swipewatch.operators import union_all
 from swipewatch.operators.ordering import GroupSum, RunningSum, measure_in_order
@@ -22,6 +23,7 @@ DRIFT_BINS = 10
 _QUANTILE_ACCURACY = 4_000
 
 
+@job
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, deviation and range of each input, for fraud, genuine and unlabelled transactions."""
 
@@ -44,20 +46,36 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("label_group", F.inline("inputs"))
 
 
+@job
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation of every pair among the numeric inputs and the label; null for a constant one."""
+    """The Pearson correlation of every pair among the numeric inputs and the label; null for a constant one.
+
+    Means are taken first and products of deviations second. That is as accurate as 36 ``corr`` aggregates,
+    whose buffers together are too wide for generated code, and several times faster.
+    """
+    names = sorted([*NUMERIC_INPUTS, "tx_fraud"])
+    rows = materialize(read_usable(spark, data_dir).select(*(F.col(name).cast("double") for name in names)))
+    # Kept within the range of the values, the mean of a constant is exact, and so its deviations are 0.
+    means = rows.agg(*(F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in names)).first()
+    deviation = {name: F.col(name) - mean for name, mean in zip(names, means, strict=True)}
+
+    def co_moment(one: str, other: str) -> Column:
+        return F.sum(deviation[one] * deviation[other])
 
     def pair(one: str, other: str) -> Column:
-        correlation = F.try_divide(F.covar_samp(one, other), deviation_if_varying(one) * deviation_if_varying(other))
-        names = F.lit(one).alias("name_a"), F.lit(other).alias("name_b")
-        return F.struct(*names, F.count("*").alias("row_count"), correlation.alias("correlation"))
+        scale = F.sqrt(co_moment(one, one)) * F.sqrt(co_moment(other, other))
+        return F.struct(
+            F.lit(one).alias("name_a"),
+            F.lit(other).alias("name_b"),
+            F.count("*").alias("row_count"),
+            F.try_divide(co_moment(one, other), F.greatest(scale, F.abs(co_moment(one, other)))).alias("correlation"),
+        )
 
-    pairs = (pair(*names) for names in combinations(sorted([*NUMERIC_INPUTS, "tx_fraud"]), 2))
-    correlations = read_usable(spark, data_dir).agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
-    # Rounding can take a perfect correlation just beyond 1.
-    return correlations.withColumn("correlation", F.col("correlation") / F.greatest(F.abs("correlation"), F.lit(1.0)))
+    pairs = F.array(*(pair(one, other) for one, other in combinations(names, 2)))
+    return rows.agg(pairs.alias("pairs")).select(F.inline("pairs"))
 
 
+@job
 def feature_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 32) -> DataFrame:
     """The approximate edges of each numeric input's equal-count bins, which limit where a forest can split."""
     shares = [edge_no / bins for edge_no in range(1, bins)]
@@ -74,6 +92,7 @@ def feature_quantile_bins(spark: SparkSession, data_dir: str, bins: int = 32) ->
     return edges.select("input_name", (F.col("place") + 1).alias("edge_no"), "value_count", "edge_value")
 
 
+@job
 def feature_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input's population stability index in every later batch, over the exact deciles of the first batch."""
     (first_batch,) = TRANSACTIONS.delivered(spark, data_dir).agg(F.min(batch_start())).first()
@@ -104,6 +123,7 @@ def feature_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where(~is_baseline).select("batch_start", "input_name", "value_count", psi.alias("psi"))
 
 
+@job
 def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each input in training against the records sent for scoring, with the exact Kolmogorov-Smirnov distance."""
     sides = {"train": read_usable(spark, data_dir), "serving": read_records(spark, data_dir)}

@@ -1,14 +1,16 @@
 """What each batch of the transaction feed holds, and how sound it is."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import batch_start, date_of, in_batch, midnight, missed_its_batch
-from swipewatch.functions.entities import named_entities
+from swipewatch.functions.entities import CUSTOMER, TERMINAL
 from swipewatch.functions.labels import is_labelled
 from swipewatch.functions.numbers import finite, holds
+from swipewatch.jobs import job
 from swipewatch.operators.skew import join_lookup
 from swipewatch.sources.storage import work_folder
 from swipewatch.sources.stored_table import StoredTable
@@ -18,6 +20,7 @@ from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
 SKETCH_BITS = 14
 
 
+@job
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's repeated, incomplete, unmatched, inconsistent and late transactions."""
     delivered = TRANSACTIONS.delivered(spark, data_dir)
@@ -47,21 +50,31 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The terminals and cards with at least ``min_share`` of a batch's transactions.
 
-    Each task counts its own rows before the shuffle, so exact counts cost little more than a sketch would.
+    Each task keeps a frequent-items sketch per batch, so the counts of the many light entities are never
+    shuffled. An estimate is never too low, and too high by less than a sixth of the threshold.
     """
-    transactions = TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "terminal_id")
-    entities = transactions.select(batch_start().alias("batch_start"), named_entities())
-    counts = entities.groupBy(*entities.columns).agg(F.count("*").alias("estimated_count"))
-    totals = counts.groupBy("batch_start", "entity_kind").agg(F.sum("estimated_count").alias("batch_transactions"))
-    # As one condition on both sides, this stays above the join, and the counts are computed only once.
-    is_heavy = F.when(F.isnotnull("entity_id"), F.col("estimated_count")) / F.col("batch_transactions") >= min_share
-    heavy = counts.join(F.broadcast(totals), ["batch_start", "entity_kind"]).where(is_heavy)
-    return heavy.select(*entities.columns, "batch_transactions", "estimated_count")
+    most_heavy = math.ceil(1.2 / min_share)
+
+    def frequent(kind: str) -> Column:
+        items = F.call_function("approx_top_k", F.col(f"{kind}_id"), F.lit(most_heavy), F.lit(16 * most_heavy))
+        return F.struct(F.lit(kind).alias("entity_kind"), items.alias("items"))
+
+    return (
+        TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "terminal_id")
+        .groupBy(batch_start().alias("batch_start"))
+        .agg(F.count("*").alias("batch_transactions"), F.array(frequent(CUSTOMER), frequent(TERMINAL)).alias("kinds"))
+        .select("batch_start", "batch_transactions", F.inline("kinds"))
+        .select("*", F.inline("items").alias("entity_id", "estimated_count"))
+        .where(F.isnotnull("entity_id") & (F.col("estimated_count") / F.col("batch_transactions") >= min_share))
+        .select("batch_start", "entity_kind", "entity_id", "batch_transactions", "estimated_count")
+    )
 
 
+@job
 def distinct_cards_per_terminal(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: date | None = None
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from swipewatch.functions.labels import (
     is_large,
 )
 from swipewatch.functions.numbers import finite
+from swipewatch.jobs import job
 from swipewatch.operators.sampling import exact_fraction
 from swipewatch.plans.preparation.compromises import (
     REPORT_COLUMNS,
@@ -107,6 +108,7 @@ def _read(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame,
     return purchases, REPORTS.delivered(spark, data_dir).select(*REPORT_COLUMNS)
 
 
+@job
 def label_frauds(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Label raw purchases by the three rules, and store them under ``labelled`` with one folder per batch."""
     purchases, reports = _read(spark, data_dir, "second_of_day", "customer_id", "terminal_id", "tx_amount")
@@ -117,6 +119,7 @@ def label_frauds(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+@job
 def fraud_scenario_counts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Per batch, the purchases that each rule is the first to flag. The stored scenario names the last instead."""
     labelled = apply_rules(*_read(spark, data_dir, "customer_id", "terminal_id", "tx_amount"), FraudRules(seed=seed))
@@ -130,6 +133,7 @@ def fraud_scenario_counts(spark: SparkSession, data_dir: str, seed: int = 0) ->
     )
 
 
+@job
 def label_amount_threshold(spark: SparkSession, data_dir: str, limit: float = AMOUNT_LIMIT) -> DataFrame:
     """Label purchases by the large-amount rule alone."""
     fraud = is_large(limit=limit).cast("int")
@@ -137,6 +141,7 @@ def label_amount_threshold(spark: SparkSession, data_dir: str, limit: float = AM
     return purchases.withColumns({"tx_fraud": fraud, "tx_fraud_scenario": fraud * LARGE_AMOUNT})
 
 
+@job
 def label_compromised_terminals(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS[TERMINAL]) -> DataFrame:
     """Label purchases by the compromised-terminal rule alone."""
     windows = with_open_windows(*_read(spark, data_dir, "terminal_id"), TERMINAL, purchase_day(), "purchase_id", days)
@@ -146,6 +151,7 @@ def label_compromised_terminals(spark: SparkSession, data_dir: str, days: int =
     )
 
 
+@job
 def compromised_customer_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each compromise start date, the purchases that its customers made in the following 14 days."""
     days_in = F.datediff(purchase_day(), "window_start").alias("days_in")
@@ -154,11 +160,13 @@ def compromised_customer_window(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
 def exact_fraction_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """For each compromise start date, the third of its customers' purchases that is picked as fraud."""
     return pick_from_pools(customer_pools(*_read(spark, data_dir, "customer_id")), FraudRules(seed=seed))
 
 
+@job
 def escalate_amounts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each purchase's amount before and after the compromised-customer rule, which multiplies it by 5 per pick."""
     purchases = PURCHASES.read(spark, data_dir, "tx_amount").withColumn("raw_amount", F.col("tx_amount"))
@@ -181,6 +189,7 @@ def relabel(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     return with_terminal_cover(transactions, reports).withColumns(labels).drop("is_covered")
 
 
+@job
 def relabel_from_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge terminal reports into the stored labels, and list the batches that need retraining.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.dates import SECONDS_PER_DAY, at_offset
 from swipewatch.functions.draws import Draws
 from swipewatch.functions.numbers import finite, round_to_cents
+from swipewatch.jobs import job
 from swipewatch.operators.ordering import number_from_zero
 from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.preparation.reach import REACH, customers_in_reach
@@ -54,6 +55,7 @@ def finalize(
     return number_from_zero(repaired, ["start_date"], ["tx_time_seconds", "purchase_id"], "transaction_id")
 
 
+@job
 def finalize_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH, seed: int = 0
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def finalize_purchases(
     return add_batches(transactions, f"{work_folder(spark, output_dir)}/finalized", "start_date")
 
 
+@job
 def filter_valid_transactions(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:
     """The raw purchases that finalizing keeps, unchanged."""
     purchases = PURCHASES.read(spark, data_dir)
@@ -80,12 +83,14 @@ def filter_valid_transactions(spark: SparkSession, data_dir: str, radius: float
     return kept.select(*purchases.columns)
 
 
+@job
 def offsets_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw purchase's seconds since the start of its batch, and its timestamp."""
     purchases = PURCHASES.read(spark, data_dir, "start_date", "tx_time_days", "second_of_day")
     return with_timestamp(purchases).select("purchase_id", "tx_time_seconds", "tx_datetime")
 
 
+@job
 def repair_amounts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each purchase's raw amount beside the repaired and rounded one."""
     purchases = PURCHASES.read(spark, data_dir, "customer_id", "tx_amount").withColumn("raw_amount", F.col("tx_amount"))
@@ -96,6 +101,7 @@ def repair_amounts(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     return repaired.select("purchase_id", "raw_amount", "mean_amount", "rounded_amount", "tx_amount")
 
 
+@job
 def chronological_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all transactions from 0 in time order, without gaps and without sorting them in one task."""
     transactions = TRANSACTIONS.read(spark, data_dir, "tx_datetime")

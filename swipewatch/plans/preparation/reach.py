@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.jobs import job
 from swipewatch.operators.spatial import Points, nearest, pairs_within, totals_within
 from swipewatch.sources.tables import CUSTOMERS, HOME, TERMINAL_POSITION, TERMINALS
 
@@ -36,6 +37,7 @@ def with_terminal_lists(customers: DataFrame, terminals: DataFrame, radius: floa
     )
 
 
+@job
 def radius_join(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:
     """Every customer and terminal that are strictly less than the radius apart, with their distance."""
     customers = CUSTOMERS.read(spark, data_dir, "customer_id", *HOME)
@@ -43,12 +45,14 @@ def radius_join(spark: SparkSession, data_dir: str, radius: float = REACH) -> Da
     return pairs.select("customer_id", "terminal_id", "distance")
 
 
+@job
 def terminals_per_customer(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:
     """Each customer's list and count of terminals within reach; an empty list if there are none."""
     customers = CUSTOMERS.read(spark, data_dir, "customer_id", *HOME)
     return with_terminal_lists(customers, TERMINALS.read(spark, data_dir), radius).drop(*HOME)
 
 
+@job
 def nearest_terminals(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each customer's nearest terminals, however far away, ranked by distance and then by id."""
     customers = CUSTOMERS.read(spark, data_dir, "customer_id", *HOME)

@@ -4,6 +4,7 @@ Such data lets a team rehearse the whole chain, at any size, without real card n
 a keyed draw, so the data is the same on every run and on every cluster.
 """
 
+import math
 from datetime import date
 from typing import NamedTuple
 
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import BATCH_DAYS, midnight
-from swipewatch.functions.draws import MAX_POISSON_RATE, Draws, poisson_cumulative
+from swipewatch.functions.draws import MAX_POISSON_RATE, Draws
 from swipewatch.functions.entities import CUSTOMER, TERMINAL
 from swipewatch.functions.numbers import all_finite
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.ordering import number_from_zero
 from swipewatch.operators.sampling import draw_distinct
@@ -35,11 +37,14 @@ from swipewatch.sources.tables import (
 )
 
 # The distributions of synthetic data: uniform ranges, then the normal time of day in seconds.
-COORDINATE_RANGE = (0.0, 100.0)
 MEAN_AMOUNT_RANGE = (5.0, 100.0)
 DAILY_RATE_RANGE = (0.0, 4.0)
 SECOND_MEAN, SECOND_DEVIATION = 43_200.0, 20_000.0
 
+# Positions are uniform on a square of this side, which grows if it would have to hold more terminals than this.
+PLANE_SIDE = 100.0
+TERMINALS_PER_PLANE = 1_000
+
 CUSTOMER_SEED = 0
 TERMINAL_SEED = 1
 FIRST_DAY = date(2018, 4, 1)
@@ -54,24 +59,24 @@ class Dataset(NamedTuple):
     terminals: DataFrame
 
 
-def draw_customers(keys: DataFrame, seed: int = CUSTOMER_SEED) -> DataFrame:
+def draw_customers(keys: DataFrame, seed: int = CUSTOMER_SEED, side: float = PLANE_SIDE) -> DataFrame:
     """A home and a spending profile for each ``customer_id``."""
     draws = Draws(seed, "customer_id")
     mean_amount = draws.uniform("mean amount", *MEAN_AMOUNT_RANGE)
     return keys.select(
         "customer_id",
-        *(draws.uniform(name, *COORDINATE_RANGE).alias(name) for name in HOME),
+        *(draws.uniform(name, 0.0, side).alias(name) for name in HOME),
         mean_amount.alias("mean_amount"),
         (mean_amount / 2).alias("std_amount"),
         draws.uniform("daily rate", *DAILY_RATE_RANGE).alias("mean_nb_tx_per_day"),
     )
 
 
-def draw_terminals(keys: DataFrame, seed: int = TERMINAL_SEED) -> DataFrame:
+def draw_terminals(keys: DataFrame, seed: int = TERMINAL_SEED, side: float = PLANE_SIDE) -> DataFrame:
     """A position for each ``terminal_id``."""
     draws = Draws(seed, "terminal_id")
     return keys.select(
-        "terminal_id", *(draws.uniform(name, *COORDINATE_RANGE).alias(name) for name in TERMINAL_POSITION)
+        "terminal_id", *(draws.uniform(name, 0.0, side).alias(name) for name in TERMINAL_POSITION)
     )
 
 
@@ -84,12 +89,11 @@ def _draw_attempts(customers: DataFrame, first_day: date, days: int, seed: int)
     daily = (
         customers.withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
         .repartition("customer_id", "share")
-        .withColumn("odds", poisson_cumulative(F.col("mean_nb_tx_per_day") / shares))
         .withColumn("tx_time_days", F.explode(F.lit(list(range(days))).cast("array<int>")))
         .withColumn("start_date", F.lit(first_day))
     )
     keys = ("customer_id", "share", purchase_day())
-    count = Draws(seed, *keys).from_distribution("attempts", "odds")
+    count = Draws(seed, *keys).poisson("attempts", F.col("mean_nb_tx_per_day") / shares)
     attempts = daily.select("*", F.posexplode(F.array_repeat(F.lit(0), count)))
     return attempts.select(*customers.columns, "start_date", "tx_time_days", F.xxhash64(*keys, "pos").alias("attempt"))
 
@@ -152,8 +156,13 @@ def schedule_as_reports(schedule: DataFrame) -> DataFrame:
 def draw_dataset(
     customer_keys: DataFrame, terminal_keys: DataFrame, first_day: date, days: int, radius: float = REACH, seed: int = 0
 ) -> Dataset:
-    """Profiles for the given keys, and their labelled transactions. ``seed`` varies all but the profiles."""
-    customers, terminals = materialize(draw_customers(customer_keys)), materialize(draw_terminals(terminal_keys))
+    """Profiles for the given keys, and their labelled transactions. ``seed`` varies all but the profiles.
+
+    The plane grows with the terminals. On a fixed one, the pairs within reach would grow with the square of the keys.
+    """
+    side = PLANE_SIDE * math.sqrt(max(terminal_keys.count() / TERMINALS_PER_PLANE, 1))
+    customers = materialize(draw_customers(customer_keys, side=side))
+    terminals = materialize(draw_terminals(terminal_keys, side=side))
     purchases = draw_transactions(customers, terminals, first_day, days, radius, seed)
     purchases = materialize(purchases.withColumnRenamed("transaction_id", "purchase_id"))
     reports = materialize(schedule_as_reports(draw_schedule(purchases, customers, terminals, seed)))
@@ -161,6 +170,7 @@ def draw_dataset(
     return Dataset(labelled.select(*TRANSACTIONS_CSV.columns), customers, terminals)
 
 
+@job
 def generate_batch(
     spark: SparkSession,
     landing_dir: str,
@@ -183,16 +193,19 @@ def _keys(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TRANSACTIONS.delivered(spark, data_dir).select(name).dropna().distinct()
 
 
+@job
 def customer_profiles(spark: SparkSession, data_dir: str, seed: int = CUSTOMER_SEED) -> DataFrame:
     """A synthetic home and spending profile for every customer who has a transaction."""
     return draw_customers(_keys(spark, data_dir, "customer_id"), seed)
 
 
+@job
 def terminal_profiles(spark: SparkSession, data_dir: str, seed: int = TERMINAL_SEED) -> DataFrame:
     """A synthetic position for every terminal that has a transaction."""
     return draw_terminals(_keys(spark, data_dir, "terminal_id"), seed)
 
 
+@job
 def assign_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic profiles of customers and terminals in one table. Each depends on its id alone."""
     return union_all(
@@ -204,6 +217,7 @@ def assign_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def expand_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -219,12 +233,14 @@ def expand_transactions(
     return drawn.select("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount")
 
 
+@job
 def daily_entity_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A compromise schedule: two terminals and three customers for each day of the purchases but the last."""
     profiles = CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir)
     return draw_schedule(PURCHASES.delivered(spark, data_dir), *profiles, seed)
 
 
+@job
 def synthesize_dataset(
     spark: SparkSession,
     data_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.dates import date_of
 from swipewatch.functions.labels import is_genuine
 from swipewatch.functions.numbers import all_finite, deviation_if_varying, distance, finite
+from swipewatch.jobs import job
 from swipewatch.operators.quantiles import medians
 from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.preparation.reach import sites
@@ -33,6 +34,7 @@ def median_positions(transactions: DataFrame, terminals: DataFrame) -> DataFrame
     )
 
 
+@job
 def estimate_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's home and spending profile, as their genuine transactions show them."""
     genuine = TRANSACTIONS.read(
@@ -60,6 +62,7 @@ def _standardize(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", *scores)
 
 
+@job
 def segment_customers(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 42) -> DataFrame:
     """Cluster customers by usual amount and payment rate, with k-means on the standardized values.
 

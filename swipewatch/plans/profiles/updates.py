@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import distance, finite, holds
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.ordering import OrderedGroups, Previous, RunningSum, last_per_key
 from swipewatch.operators.spatial import pairs_within
@@ -25,6 +26,7 @@ def winning_states(states: DataFrame) -> DataFrame:
     return last_per_key(states, ["customer_id"], ["valid_from", "update_id"])
 
 
+@job
 def upsert_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge a delivery of updates into the table ``customers``, and return the customers who remain.
 
@@ -66,6 +68,7 @@ def profile_versions(states: DataFrame) -> DataFrame:
     )
 
 
+@job
 def customer_profile_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table ``history``: every version of each profile with the period in which it was valid."""
     states = profile_states(CUSTOMERS.read(spark, data_dir), PROFILE_UPDATES.delivered(spark, data_dir))
@@ -74,6 +77,7 @@ def customer_profile_history(spark: SparkSession, data_dir: str, output_dir: str
     return history.read()
 
 
+@job
 def refresh_terminal_reach(spark: SparkSession, data_dir: str, radius: float = REACH) -> DataFrame:
     """The terminals that enter or leave each customer's reach once the updates are applied.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import is_alert, squared_error
+from swipewatch.jobs import job
 from swipewatch.ml.inputs import INPUTS, is_scorable, read_inputs, read_usable
 from swipewatch.ml.registry import Registry
 from swipewatch.operators.sampling import with_permuted
@@ -14,6 +15,7 @@ from swipewatch.sources.storage import materialize
 PROBE_AMOUNTS = range(20, 421, 40)
 
 
+@job
 def explain_alerts(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """How much each input contributed to each alert, along the paths that it took through the trees.
 
@@ -37,6 +39,7 @@ def explain_alerts(spark: SparkSession, data_dir: str, registry_dir: str | None
     )
 
 
+@job
 def amount_partial_dependence(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None, amounts: Sequence[int] = PROBE_AMOUNTS
 ) -> DataFrame:
@@ -60,6 +63,7 @@ def amount_partial_dependence(
     )
 
 
+@job
 def permutation_importance(
     spark: SparkSession, data_dir: str, registry_dir: str | None = None, seed: int = 0
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The scoring service's JSON requests: checking their records, scoring them and writing the answers."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from swipewatch.functions.dates import hour_start
 from swipewatch.functions.labels import prediction
 from swipewatch.functions.numbers import is_finite
 from swipewatch.functions.payloads import LIST_ENDPOINT, RECORD_KEYS, SINGLE_ENDPOINT, decode_payload
+from swipewatch.jobs import job
 from swipewatch.ml.forest import Forest
 from swipewatch.ml.inputs import INPUTS, LAST_CODE
 from swipewatch.ml.registry import Registry
@@ -36,31 +39,32 @@ def is_accepted() -> Column:
     return F.col("verdict") == OK
 
 
-def _has_its_type(place: int, key: str) -> Column:
-    value = F.col("values")[place]
-    return is_finite(value) & (value == F.rint(value)) if key in LAST_CODE else is_finite(value)
-
+def _has_its_type(name: str) -> Column:
+    return is_finite(name) & (F.col(name) == F.rint(name)) if name in LAST_CODE else is_finite(name)
 
-def _fault(place: int, key: str) -> Column:
-    def fault(verdict: str) -> Column:
-        return F.struct(F.lit(verdict).alias("verdict"), F.lit(key).alias("bad_field"))
 
-    value = F.col("values")[place]
-    checks = F.when(value.isNull(), fault(MISSING)).when(~_has_its_type(place, key), fault(WRONG_TYPE))
-    return checks.when(~value.between(0, LAST_CODE[key]), fault(OUT_OF_RANGE)) if key in LAST_CODE else checks
+def _faults() -> Iterator[tuple[str, str, Column]]:
+    """The verdict, field and condition of everything that can be wrong with a field, in the order of checking."""
+    for name, key in zip(INPUTS, RECORD_KEYS, strict=True):
+        yield MISSING, key, F.isnull(name)
+        yield WRONG_TYPE, key, ~_has_its_type(name)
+        if name in LAST_CODE:
+            yield OUT_OF_RANGE, key, ~F.col(name).between(0, LAST_CODE[name])
 
 
 def split_into_records(requests: DataFrame) -> DataFrame:
-    """A row per record, with the request's other columns, ``record_no`` from 0 and the decoded ``values``.
+    """A row per record, with the request's other columns, ``record_no`` from 0, ``is_object`` and the ten values.
 
     A request without records keeps one row: its ``record_no`` is -1 for a bad payload and null for an empty list.
     """
     kept = requests.drop("payload").columns
-    decoded = requests.select(*kept, decode_payload().alias("records"))
-    records = decoded.withColumn("is_bad", F.isnull("records")).select(
-        *kept, "is_bad", F.posexplode_outer("records").alias("place", "values")
+    decoded = requests.select(*kept, decode_payload().alias("records")).withColumn("is_bad", F.isnull("records"))
+    return decoded.select(*kept, "is_bad", F.posexplode_outer("records").alias("place", "values")).select(
+        *kept,
+        F.when(F.col("is_bad"), -1).otherwise(F.col("place")).alias("record_no"),
+        F.isnotnull("values").alias("is_object"),
+        *(F.col("values")[place].alias(name) for place, name in enumerate(INPUTS)),
     )
-    return records.select(*kept, F.when(F.col("is_bad"), -1).otherwise(F.col("place")).alias("record_no"), "values")
 
 
 def check_records(requests: DataFrame) -> DataFrame:
@@ -70,21 +74,24 @@ def check_records(requests: DataFrame) -> DataFrame:
     field but perhaps its range. The row of an empty list has no verdict.
     """
     records = split_into_records(requests)
-    kept = records.drop("values").columns
-    faulted = records.withColumn(
-        "fault", F.when(F.isnotnull("values"), F.coalesce(*(_fault(*field) for field in enumerate(RECORD_KEYS))))
-    )
+    verdicts, fields, conditions = map(list, zip(*_faults(), strict=True))
+    first_fault = F.coalesce(*(F.when(condition, place) for place, condition in enumerate(conditions)))
     verdict = (
         F.when(F.col("record_no") < 0, BAD_PAYLOAD)
-        .when(F.isnotnull("values"), F.coalesce("fault.verdict", F.lit(OK)))
+        .when(F.col("is_object"), F.coalesce(F.get(F.lit(verdicts), "fault"), F.lit(OK)))
         .when(F.isnotnull("record_no"), NOT_AN_OBJECT)
     )
     inputs = (
-        F.when(F.isnull("fault"), F.col("values")[place]).cast("int" if name in LAST_CODE else "double").alias(name)
-        for place, name in enumerate(INPUTS)
+        F.when(F.isnull("fault"), F.col(name)).cast("int" if name in LAST_CODE else "double").alias(name)
+        for name in INPUTS
+    )
+    return records.withColumn("fault", first_fault).select(
+        *records.drop("is_object", *INPUTS).columns,
+        verdict.alias("verdict"),
+        F.when(F.col("is_object"), F.get(F.lit(fields), "fault")).alias("bad_field"),
+        *inputs,
+        F.least(*map(_has_its_type, INPUTS)).alias("is_well_typed"),
     )
-    is_well_typed = F.least(*(_has_its_type(*field) for field in enumerate(RECORD_KEYS))).alias("is_well_typed")
-    return faulted.select(*kept, verdict.alias("verdict"), "fault.bad_field", *inputs, is_well_typed)
 
 
 def read_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -123,6 +130,7 @@ def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+@job
 def answer_scoring_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
@@ -145,19 +153,21 @@ def answer_scoring_requests(
     return stored.read().drop("reason")
 
 
+@job
 def encode_responses(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Lenient answers, in which a rejected record gets null and its neighbours are still scored."""
     forest = Registry(spark, registry_dir or data_dir).current_forest()
     return answer_records(read_records(spark, data_dir, "endpoint"), forest).select("request_id", "response")
 
 
+@job
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's ten values, unchecked: null where one is absent, NaN where it is no number."""
     requests = REQUESTS.read(spark, data_dir, "endpoint", "payload").where(is_scoring_request())
-    values = (F.col("values")[place].alias(name) for place, name in enumerate(INPUTS))
-    return split_into_records(requests).where(F.col("record_no") >= 0).select("request_id", "record_no", *values)
+    return split_into_records(requests).where(F.col("record_no") >= 0).select("request_id", "record_no", *INPUTS)
 
 
+@job
 def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every record a verdict, and store it in the table ``accepted`` or ``rejected``."""
     folder = work_folder(spark, output_dir)
@@ -168,6 +178,7 @@ def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None
     return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)
 
 
+@job
 def request_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring service's load, retries and bad input, by hour and endpoint."""
     calls = REQUESTS.delivered(spark, data_dir).where(is_scoring_request())

@@ -9,30 +9,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import prediction
+from swipewatch.jobs import job
 from swipewatch.ml.forest import probability_by_model
-from swipewatch.ml.inputs import INPUTS, is_scorable, read_inputs, why_unscorable
+from swipewatch.ml.inputs import is_scorable, read_inputs, why_unscorable
 from swipewatch.ml.registry import Registry, Release
-from swipewatch.sources.storage import cached, work_folder
+from swipewatch.sources.storage import work_folder
 from swipewatch.sources.stored_table import StoredTable
 
+SCORED = "scored"
+UNSCORABLE = "unscorable"
 
+
+@job
 def score_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Score every transaction with the current model into the table ``predictions``.
+    """Score every transaction with the current model, and return those that could be scored.
 
-    Those with an input that is not finite go to the table ``unscorable`` with the reason.
+    The table ``predictions`` has the partition ``scored``, and ``unscorable`` for the transactions with an input
+    that is not finite, with the ``reason``. Both are written in one pass.
     """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    folder = work_folder(spark, output_dir)
-    predictions = StoredTable(spark, f"{folder}/predictions")
-    with cached(read_inputs(spark, data_dir).select("transaction_id", *INPUTS)) as inputs:
-        scored = inputs.where(is_scorable()).withColumns({"model_id": forest.id_column(), "verdict": forest.verdict()})
-        predictions.replace(scored.select("transaction_id", "model_id", "verdict.*", prediction("verdict.probability")))
-        StoredTable(spark, f"{folder}/unscorable").replace(
-            inputs.where(~is_scorable()).withColumn("reason", why_unscorable())
-        )
-    return predictions.read()
+    verdicts = read_inputs(spark, data_dir).select(
+        "transaction_id",
+        forest.id_column().alias("model_id"),
+        F.when(is_scorable(), forest.verdict()).alias("verdict"),
+        F.when(is_scorable(), SCORED).otherwise(UNSCORABLE).alias("outcome"),
+        why_unscorable().alias("reason"),
+    )
+    predictions = StoredTable(spark, f"{work_folder(spark, output_dir)}/predictions", partition_by="outcome")
+    predictions.replace(verdicts.select("*", "verdict.*", prediction("verdict.probability")).drop("verdict"))
+    return predictions.read([SCORED]).drop("outcome", "reason")
 
 
 def live_model_id(releases: Sequence[Release], time: str = "tx_datetime") -> Column:
@@ -44,6 +51,7 @@ def live_model_id(releases: Sequence[Release], time: str = "tx_datetime") -> Col
     return F.coalesce(*live, F.lit(None)).cast("bigint")
 
 
+@job
 def replay_with_live_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Score each transaction with the model that was being served when it happened, in one pass."""
     registry = Registry(spark, registry_dir or data_dir)

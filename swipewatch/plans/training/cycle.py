@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import BATCH_DAYS
 from swipewatch.functions.numbers import finite
+from swipewatch.jobs import job
 from swipewatch.ml.registry import Registry
 from swipewatch.plans.features.table import read_feature_table
 from swipewatch.plans.landing.inbound import LANDED_FEATURES, store_landed_features
@@ -137,6 +138,7 @@ class WeeklyCycle:
         self._cursor.set({"finished": str(batch.start), "next_start": str(batch.start + timedelta(BATCH_DAYS))})
 
 
+@job
 def weekly_cycle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, radius: float = REACH, until: date | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import confusion_counts, hard_pr_area, is_alert, is_fraud, is_labelled, prediction
+from swipewatch.jobs import job
 from swipewatch.ml.fitting import fit_model, fraud_forest, with_probability
 from swipewatch.ml.inputs import is_usable, read_usable, why_unscorable
 from swipewatch.ml.registry import Registry
@@ -99,6 +100,7 @@ def export_validation_pairs(scored: DataFrame, path: str, *partition_by: str) ->
     return export
 
 
+@job
 def train_valid_split(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
@@ -107,6 +109,7 @@ def train_valid_split(
     return labelled.withColumn("split_name", split_name(train_share=train_share, seed=seed))
 
 
+@job
 def train_model(
     spark: SparkSession,
     feature_table: str,
@@ -120,6 +123,7 @@ def train_model(
     return _train_and_publish(features, feature_table, output_dir, model_name, maxDepth=max_depth, maxBins=max_bins)
 
 
+@job
 def train_and_evaluate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = MODEL_NAME
 ) -> DataFrame:
@@ -152,6 +156,7 @@ def _fit_on_all(usable: DataFrame, registry: Registry, model_name: str) -> tuple
     return run_id, model
 
 
+@job
 def fit_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = MODEL_NAME
 ) -> DataFrame:
@@ -163,6 +168,7 @@ def fit_random_forest(
     )
 
 
+@job
 def model_save_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = MODEL_NAME
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import BATCH_DAYS
 from swipewatch.functions.labels import prediction
+from swipewatch.jobs import job
 from swipewatch.ml.fitting import fit_model, fraud_forest, training_set, with_probability
 from swipewatch.ml.inputs import read_usable
 from swipewatch.ml.registry import Registry
@@ -21,6 +22,7 @@ from swipewatch.sources.storage import materialize, work_folder
 from swipewatch.sources.tables import literal_table
 
 
+@job
 def tune_forest(
     spark: SparkSession,
     data_dir: str,
@@ -72,6 +74,7 @@ def tune_forest(
     )
 
 
+@job
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each batch with a forest fitted on the batch before it alone, as weekly retraining would have."""
     usable = materialize(read_usable(spark, data_dir), "batch_start")

@@ -1,7 +1,7 @@
 """Shared storage: work folders, intermediate tables and write-once batch folders.
 
 Paths go through Hadoop's file system API, so they can be any URI that the cluster can write to.
-Nothing is ever overwritten in place, and the only folders removed are scratch folders made here.
+Nothing is ever overwritten in place, and the only folders removed are ones that the same run made.
 """
 
 import tempfile
@@ -12,6 +12,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.sources.tables import read_folders
+
 
 class Files:
     """File operations on the session's file systems."""
@@ -20,6 +22,7 @@ class Files:
         self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
+        self._made: set[str] = set()
 
     def _locate(self, path: str):
         location = self._path(path)
@@ -73,22 +76,33 @@ class Files:
             if not system.rename(self._path(source), location):
                 raise OSError(f"could not move {source} to {target}")
 
+    def new_folder(self, prefix: str) -> str:
+        """Make a folder whose path is ``prefix`` followed by a random name."""
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        self._made.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this object made with ``new_folder``. Any other path raises ``KeyError``."""
+        self._made.remove(folder)
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new folder, hidden from readers of ``parent``, that is removed when the block ends."""
-        stage = f"{parent}/_staging-{uuid.uuid4().hex}"
-        system, location = self._locate(stage)
-        system.mkdirs(location)
+        stage = self.new_folder(f"{parent}/_staging-")
         try:
             yield stage
         finally:
-            system.delete(location, True)
+            self.discard(stage)
 
     def scratch(self, parent: str) -> str:
         """A new folder that is removed when the application ends."""
-        folder = f"{parent}/swipewatch-{uuid.uuid4().hex}"
+        folder = self.new_folder(f"{parent}/swipewatch-")
         system, location = self._locate(folder)
-        system.mkdirs(location)
         system.deleteOnExit(location)
         return folder
 
@@ -154,5 +168,5 @@ def add_batches(rows: DataFrame, table: str, batch_column: str, keep_existing: b
         folders = files.names(f"{stage}/rows")
         skipped = files.names(table) if keep_existing else []
         files.move({f"{stage}/rows/{name}": f"{table}/{name}" for name in folders if name not in skipped})
-    reader = spark.read.schema(rows.schema).option("basePath", table)
-    return reader.parquet(*(f"{table}/{name}" for name in folders)).select(*rows.columns)
+    paths = (f"{table}/{name}" for name in folders)
+    return read_folders(spark, rows.schema, paths, basePath=table).select(*rows.columns)

@@ -8,12 +8,16 @@ that lists the current folders. Readers follow the newest such file.
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipewatch.sources.storage import Files
+from swipewatch.sources.tables import as_struct, read_folders
+
+KEPT_VERSIONS = 10
 
 # The data folders of each partition, relative to the table.
 Folders = dict[str, list[str]]
@@ -25,6 +29,9 @@ class StoredTable:
 
     ``partition_by`` names a column without nulls and with few values, such as a batch or a run.
     A change may record an ``epoch``, the number of the micro-batch that made it.
+
+    So that a long stream does not pile up old versions, a writer removes the files that it wrote itself once
+    they have been out of date for ``KEPT_VERSIONS`` changes. It never removes those of an earlier run.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -33,6 +40,7 @@ class StoredTable:
         self._path = path
         self._partition_by = partition_by
         self._versions = Pointer(spark, f"{path}/versions")
+        self._unlisted_for: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -44,19 +52,19 @@ class StoredTable:
         return version is not None and version["epoch"] is not None and version["epoch"] >= epoch
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones. Later changes do not affect the result."""
+        """The current rows, of all partitions or of the given ones. The next changes do not affect the result."""
         version = self._versions.get()
         if version is None:
             raise FileNotFoundError(f"no table at {self._path}")
         folders = version["folders"]
         wanted = folders if partitions is None else folders.keys() & map(str, partitions)
-        reader = self._spark.read.schema(StructType.fromJson(version["schema"]))
-        return reader.parquet(*(f"{self._path}/{folder}" for value in sorted(wanted) for folder in folders[value]))
+        paths = (f"{self._path}/{folder}" for value in sorted(wanted) for folder in folders[value])
+        return read_folders(self._spark, StructType.fromJson(version["schema"]), paths)
 
     def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless it exists."""
         if not self.exists():
-            self._commit(StructType.fromDDL(schema) if isinstance(schema, str) else schema, {})
+            self._commit(as_struct(schema), {})
 
     def replace(self, rows: DataFrame, epoch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -92,8 +100,10 @@ class StoredTable:
         return (self._versions.get() or {"folders": {}})["folders"]
 
     def _write(self, rows: DataFrame) -> Folders:
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self._path}/{folder}"
+        made = self._files.new_folder(f"{self._path}/data/")
+        self._unlisted_for[made] = 0
+        target = f"{made}/rows"
+        folder = target.removeprefix(f"{self._path}/")
         if self._partition_by is None:
             rows.write.parquet(target)
             return {_UNPARTITIONED: [folder]}
@@ -102,6 +112,12 @@ class StoredTable:
 
     def _commit(self, schema: StructType, folders: Folders, epoch: int | None = None) -> None:
         self._versions.set({"epoch": epoch, "folders": folders, "schema": schema.jsonValue()})
+        listed = {f"{self._path}/{folder.partition('/rows')[0]}" for folder in chain(*folders.values())}
+        for folder in self._unlisted_for.keys() - listed:
+            self._unlisted_for[folder] += 1
+            if self._unlisted_for[folder] > KEPT_VERSIONS:
+                del self._unlisted_for[folder]
+                self._files.discard(folder)
 
 
 class Pointer:
@@ -110,17 +126,24 @@ class Pointer:
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Files(spark)
         self._folder = folder
+        self._count = max((int(name.removesuffix(".json")) + 1 for name in self._files.names(folder)), default=0)
 
     def get(self) -> dict | None:
         """The value last set, if any."""
-        names = self._files.names(self._folder)
-        return json.loads(self._files.first_line(f"{self._folder}/{names[-1]}")) if names else None
+        count = self._count_values()
+        return json.loads(self._files.first_line(self._file(count - 1))) if count else None
 
     def set(self, value: dict) -> None:
         """Set a new value. Earlier ones stay in the folder as its history."""
-        names = self._files.names(self._folder)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        self._files.write_line(f"{self._folder}/{number:012d}.json", json.dumps(value))
+        self._files.write_line(self._file(self._count_values()), json.dumps(value))
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
+    def _count_values(self) -> int:
+        while self._files.exists(self._file(self._count)):
+            self._count += 1
+        return self._count
 
 
 class CsvExport:

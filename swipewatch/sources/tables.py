@@ -1,6 +1,6 @@
 """The input tables. Each is ``NAME.parquet``, a file or a folder, in the data folder given to a job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -110,8 +110,21 @@ INPUT_TABLES = (
 )
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def as_struct(schema: StructType | str) -> StructType:
+    """Accept a schema or its DDL text, as Spark's readers do."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def read_folders(spark: SparkSession, schema: StructType | str, folders: Iterable[str], **options: str) -> DataFrame:
+    """The Parquet files of any number of folders; without folders, a relation that the optimizer knows is empty."""
+    folders = list(folders)
+    return spark.read.schema(schema).options(**options).parquet(*folders) if folders else literal_table(
+        spark, [], schema
+    )
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows as a relation whose size the optimizer knows and that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = as_struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

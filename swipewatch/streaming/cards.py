@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import batch_start
 from swipewatch.functions.numbers import finite, finite_sum, holds
+from swipewatch.jobs import job
 from swipewatch.operators.sessions import events_in_sessions
 from swipewatch.operators.skew import join_lookup
 from swipewatch.sources.storage import cached, work_folder
@@ -24,6 +25,7 @@ _BURST_SCHEMA = (
 )
 
 
+@job
 def stream_customer_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each card's spending profile and latest transaction in the table ``cards``, ready for online scoring."""
     amount = finite("tx_amount")
@@ -44,6 +46,7 @@ def stream_customer_state(spark: SparkSession, data_dir: str, output_dir: str |
     return keep_up_to_date(cards, work_folder(spark, output_dir), "cards", ["customer_id"])
 
 
+@job
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a row in ``velocity_alerts`` for each card and sliding day in which it was used unusually often.
 
@@ -146,6 +149,7 @@ class BurstTracker:
         return nearby.where(F.col("tx_datetime").between(F.col("since"), F.col("until"))).drop("since", "until")
 
 
+@job
 def stream_card_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_seconds: int = 300, min_payments: int = 3
 ) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from swipewatch.functions.dates import BATCH_DAYS, batch_name, batch_start, missed_its_batch
 from swipewatch.functions.labels import is_fraud
 from swipewatch.functions.numbers import finite_sum, is_finite
+from swipewatch.jobs import job
 from swipewatch.sources.storage import work_folder
 from swipewatch.sources.tables import TRANSACTIONS
 from swipewatch.streaming.feeds import append_to_table, arrivals, keep_up_to_date
 
 
+@job
 def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each transaction once in the folder of its batch, however late it comes, and return the valid ones.
 
@@ -35,6 +37,7 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: s
     return stored.where(F.col("status") == "valid").drop("status", "reason")
 
 
+@job
 def stream_tumbling_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each weekly batch's name, cursor and totals up to date in the table ``batches``."""
     totals = (

@@ -7,6 +7,7 @@ from swipewatch.functions.dates import date_of
 from swipewatch.functions.entities import CUSTOMER, TERMINAL, named_entities
 from swipewatch.functions.labels import confusion_counts, is_alert, is_labelled
 from swipewatch.functions.numbers import holds
+from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.evaluation.runs import is_proper_score
@@ -59,6 +60,7 @@ def match_reports(payments: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_compromise_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each match of a transaction and a compromise report once to ``matches``, as soon as both have arrived.
 
@@ -97,6 +99,7 @@ def _count_events(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each run's daily alert and error counts in ``monitor``. A score is ``pending`` until its label arrives.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.jobs import job
 from swipewatch.ml.inputs import is_usable, with_inputs
 from swipewatch.ml.registry import Registry
 from swipewatch.plans.features.table import FEATURE_COLUMNS
@@ -63,6 +64,7 @@ class Retrainer:
         )
 
 
+@job
 def incremental_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a forest for each weekly batch on that batch alone, again whenever it gains late rows.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import is_alert, is_large, prediction
+from swipewatch.jobs import job
 from swipewatch.ml.inputs import with_inputs
 from swipewatch.ml.registry import Registry
 from swipewatch.plans.scoring.requests import check_records, is_accepted, is_scoring_request
@@ -12,6 +13,7 @@ from swipewatch.sources.tables import CUSTOMERS, REQUESTS, TERMINALS, TRANSACTIO
 from swipewatch.streaming.feeds import append_to_table, arrivals
 
 
+@job
 def stream_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +34,7 @@ def stream_scoring(
     return stored.where(F.col("record_no") >= 0).drop("verdict", "bad_field")
 
 
+@job
 def stream_fraud_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:

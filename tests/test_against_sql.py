@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import swipewatch
-from swipewatch.cli import find_jobs
+from swipewatch.jobs import find_jobs
 from tests.support import assert_matches_sql
 
 STATED = {path.stem for path in Path(swipewatch.__file__).parent.rglob("*.sql")}

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from swipewatch import cli
+from swipewatch.jobs import find_jobs
 from tests.support import assert_matches_sql
 
 
@@ -31,4 +32,4 @@ def test_a_result_can_be_saved(spark, tiny_dir, output_dir):
 
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []

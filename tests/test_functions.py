@@ -9,7 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from swipewatch.functions import csv_fields, dates
-from swipewatch.functions.draws import Draws, poisson_cumulative
+from swipewatch.functions.draws import Draws
 from swipewatch.functions.labels import confusion_counts, hard_pr_area, is_alert, is_large
 from swipewatch.functions.numbers import round_to_cents
 from swipewatch.sources.tables import literal_table
@@ -112,7 +112,7 @@ def test_draws_follow_their_distributions_and_are_independent(spark):
         draws.uniform("b"),
         Draws(2, "id").uniform("a"),
         draws.normal("c", 10, 3),
-        draws.from_distribution("d", poisson_cumulative(F.lit(3.5))),
+        draws.poisson("d", F.lit(3.5)),
     )
     drawn = np.array(spark.range(100_000).select(*columns).toArrow().columns, float)
     assert drawn.mean(axis=1) == pytest.approx([3, 0.5, 0.5, 10, 3.5], rel=0.01)

@@ -9,7 +9,7 @@ import pytest
 from swipewatch.plain_sql import statement
 from swipewatch.plans.investigation.anomalies import anomaly_scores
 from swipewatch.plans.monitoring.distributions import feature_correlations, feature_quantile_bins
-from swipewatch.plans.monitoring.volumes import distinct_cards_per_terminal
+from swipewatch.plans.monitoring.volumes import distinct_cards_per_terminal, heavy_hitters
 from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
 from tests.support import (
     NO_COALESCING,
@@ -84,6 +84,33 @@ def test_a_terminal_with_very_many_cards_is_estimated_closely(spark, data_dir):
     assert_cards_are_close(distinct_cards_per_terminal(spark, data_dir), data_dir)
 
 
+def assert_heavy_hitters_are_close(spark, data_dir):
+    listed = {row[:4]: row[4] for row in tuples(heavy_hitters(spark, data_dir))}
+    exact = {row[:4]: row[4] for row in tuples(query(data_dir, statement("entity_counts")))}
+    assert listed.keys() >= {entity for entity, count in exact.items() if count >= 0.005 * entity[3]}
+    for entity, estimate in listed.items():
+        assert 0.004 * entity[3] <= exact[entity] <= estimate <= exact[entity] + 0.001 * entity[3]
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir", "larger_dir"])
+def test_heavy_hitters_are_complete_and_close(spark, request, folder):
+    assert_heavy_hitters_are_close(spark, request.getfixturevalue(folder))
+
+
+def test_heavy_hitters_stand_out_from_more_entities_than_a_sketch_holds(spark, data_dir):
+    rows = [
+        {
+            "transaction_id": key,
+            "tx_datetime": datetime(2025, 1, 1),
+            "customer_id": key % 100 if key < 50_000 else key,
+            "terminal_id": key % 100 if key < 39_000 else key,
+        }
+        for key in range(100_000)
+    ]
+    deliver(data_dir, TRANSACTIONS, rows)
+    assert_heavy_hitters_are_close(spark, data_dir)
+
+
 def test_the_most_unusual_percent_is_rich_in_fraud_although_no_label_is_used(spark, sample_dir):
     shares = f"""
         SELECT avg(tx_fraud) FILTER (anomaly_rank <= 200), avg(tx_fraud)

@@ -58,7 +58,7 @@ def test_only_large_groups_are_sliced_and_their_slices_are_small(spark, skewed):
     with settings(spark, {SLICE_ROWS_SETTING: "100"}):
         sliced = ordering.OrderedGroups(skewed, ["key"], ["time", "id"]).with_slice(skewed)
     sizes = tuples(sliced.groupBy("key", ordering.SLICE).count())
-    assert {key for key, number, _ in sizes if number is not None} == {0, None}
+    assert {key for key, slices in Counter(key for key, *_ in sizes).items() if slices > 1} == {0, None}
     assert max(size for *_, size in sizes) < 300
 
 

@@ -17,7 +17,7 @@ from swipewatch.plans.scoring.transactions import replay_with_live_model, score_
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import FOREST_NODES, MODEL_RELEASES, REQUESTS
 from swipewatch.streaming.scoring import stream_fraud_alerts, stream_scoring
-from tests.support import deliver, first_row, tuples
+from tests.support import deliver, first_row, query, tuples
 
 
 def publish_amount_rule(data_dir, model_id, limit):
@@ -117,13 +117,12 @@ def test_a_long_list_is_answered_in_order(spark, data_dir):
 
 def test_unscorable_transactions_are_set_aside_with_the_reason(spark, awkward_dir, output_dir):
     score_transactions(spark, awkward_dir, output_dir)
-    set_aside = StoredTable(spark, f"{output_dir}/unscorable").read().collect()
-    assert (len(set_aside),) == first_row(
-        awkward_dir, f"SELECT count(*) FROM ({statement('model_inputs')}) WHERE NOT is_scorable"
-    )
-    for row in set_aside:
-        named = row[row.reason.split()[0]]
+    set_aside = StoredTable(spark, f"{output_dir}/predictions").read(["unscorable"])
+    reasons = dict(set_aside.select("transaction_id", "reason").collect())
+    for row in query(awkward_dir, f"FROM ({statement('model_inputs')}) WHERE NOT is_scorable").to_pylist():
+        named = row[reasons.pop(row["transaction_id"]).split()[0]]
         assert named is None or not math.isfinite(named)
+    assert not reasons
 
 
 @pytest.mark.parametrize("job", [score_transactions, answer_scoring_requests, stream_scoring, stream_fraud_alerts])

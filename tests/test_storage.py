@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from swipewatch.sources.storage import add_batches, materialize, shared_folder
-from swipewatch.sources.stored_table import CsvExport, StoredTable
+from swipewatch.sources.stored_table import KEPT_VERSIONS, CsvExport, StoredTable
 from swipewatch.sources.tables import literal_table
 from tests.support import tuples
 
@@ -71,6 +71,18 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, rows, output_dir):
     assert tuples(table.read()) == [("a", 1, 1)]
 
 
+def test_a_writer_removes_only_its_own_outdated_files(spark, rows, output_dir):
+    earlier_run, this_run = StoredTable(spark, output_dir, "batch"), StoredTable(spark, output_dir, "batch")
+    earlier_run.replace(rows(("a", 0, 0)))
+    first_version = earlier_run.read()
+    this_run.replace_partitions(rows(("a", 0, 1), ("b", 1, 1)))
+    for value in range(KEPT_VERSIONS + 3):
+        this_run.replace_partitions(rows(("a", 0, value)))
+    assert tuples(this_run.read()) == [("a", 0, KEPT_VERSIONS + 2), ("b", 1, 1)]
+    assert tuples(first_version) == [("a", 0, 0)]
+    assert len(list(Path(output_dir, "data").iterdir())) == KEPT_VERSIONS + 3
+
+
 def test_reading_what_was_never_written_fails(spark, output_dir):
     for missing in (StoredTable(spark, output_dir), CsvExport(spark, output_dir)):
         with pytest.raises(FileNotFoundError):
