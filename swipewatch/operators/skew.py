@@ -7,7 +7,7 @@ a row; it never affects a result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions import ColumnOrName
@@ -16,9 +16,6 @@ SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 8_192
 
-# A stream cannot be sampled ahead, so each of its keys is spread over this many tasks.
-STREAM_SALTS = 8
-
 _SPLITTABLE_BYTES = 8 << 20
 
 
@@ -53,7 +50,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Before work that is costly per row: deal an input too small to be split over all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _estimated_bytes(rows) > cores * _SPLITTABLE_BYTES:
+    if _estimated_bytes(rows) > cores * _SPLITTABLE_BYTES:
         return rows
     return rows.repartition(cores)
 
@@ -70,16 +67,16 @@ def join_lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
-    if facts.isStreaming:
-        return salted_join(facts, lookup, keys, row_id, F.lit(STREAM_SALTS), how)
     sampled = sample_for_slicing(facts, [row_id], *keys).groupBy(*keys)
     counted = sampled.agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")).where("_salts > 1")
     hot_keys = counted.toArrow()
     if not hot_keys.num_rows:
         return facts.join(lookup, keys, how)
     hot = facts.sparkSession.createDataFrame(hot_keys, counted.schema)
-    salted = (_with_salts(side, hot, keys) for side in (facts, lookup))
-    return salted_join(*salted, keys, row_id, F.coalesce("_salts", F.lit(1)), how).drop("_salts")
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = _with_salts(facts, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
+    copied = _with_salts(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,12 +84,3 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     renamed = {key: f"_hot_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), same_key, "left").drop(*renamed.values())
-
-
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: ColumnOrName, salts: Column, how: str
-) -> DataFrame:
-    """Deal each key's facts to ``salts`` tasks and copy its lookup rows to all of them."""
-    dealt = facts.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -73,7 +73,7 @@ def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name:
     """
     split, counts = split_features(features)
     model = fit_model(split.where(F.col("split_name") == TRAIN), counts["train_rows"], fraud_forest(**forest_settings))
-    scored = materialize(score_splits(split, model))
+    scored = score_splits(split, model)
     areas = dict(
         scored.groupBy("split_name").agg(*confusion_counts(is_alert())).select("split_name", hard_pr_area()).collect()
     )

@@ -18,6 +18,7 @@ from swipewatch.sources.storage import Files
 from swipewatch.sources.tables import as_struct, read_folders
 
 KEPT_VERSIONS = 10
+MAX_FOLDERS = 64
 
 # The data folders of each partition, relative to the table.
 Folders = dict[str, list[str]]
@@ -77,12 +78,19 @@ class StoredTable:
         self._commit(rows.schema, kept | self._write(rows))
 
     def append(self, rows: DataFrame, epoch: int) -> None:
-        """Add the rows of a micro-batch, unless it has been added before."""
-        if not self.has_epoch(epoch):
-            folders = self._folders()
-            for value, added in self._write(rows).items():
-                folders.setdefault(value, []).extend(added)
-            self._commit(rows.schema, folders, epoch)
+        """Add the rows of a micro-batch, unless it has been added before.
+
+        A partition that has grown to ``MAX_FOLDERS`` folders is rewritten along with them, as one.
+        """
+        if self.has_epoch(epoch):
+            return
+        folders = self._folders()
+        if scattered := [value for value, own in folders.items() if len(own) >= MAX_FOLDERS]:
+            rows = rows.unionByName(self.read(scattered))
+            folders = {value: own for value, own in folders.items() if value not in scattered}
+        for value, added in self._write(rows).items():
+            folders.setdefault(value, []).extend(added)
+        self._commit(rows.schema, folders, epoch)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that rows belong to."""

@@ -9,10 +9,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swipewatch.functions import ColumnOrName
 from swipewatch.functions.dates import BATCH_DAYS, batch_start
 from swipewatch.sources.stored_table import StoredTable
+from swipewatch.sources.tables import as_struct
 
 
 def weeks_between(rows: DataFrame, since: ColumnOrName, until: ColumnOrName) -> list[date]:
@@ -25,27 +27,28 @@ class FeedHistory:
     """The distinct rows of a feed, each with its ``batch_start`` by ``time`` and the ``epoch`` that brought it."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, time: str):
-        self._table = StoredTable(spark, path, partition_by="batch_start")
         self._key = key
         self._time = time
+        self._table = StoredTable(spark, path, partition_by="batch_start")
+
+    def create(self, schema: StructType | str) -> None:
+        """Start an empty history for rows of this schema, unless it exists."""
+        self._table.create(StructType([*as_struct(schema), *as_struct("batch_start date, epoch bigint")]))
 
     def admit(self, delivered: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of a micro-batch that were not seen before, and return them; the same ones on a replay.
 
         A copy lies in the same week as its original, so only the weeks of the micro-batch are searched.
         """
-        rows = delivered.distinct().withColumns(
-            {"batch_start": batch_start(self._time), "epoch": F.lit(epoch).cast("bigint")}
-        )
-        weeks = None
-        if self._table.exists():
-            weeks = weeks_between(delivered, self._time, self._time)
-            rows = rows.join(self._table.read(weeks), self._key, "left_anti").select(*rows.columns)
-        self._table.append(rows, epoch)
-        return self._table.read(weeks).where(arrived_in(epoch))
-
-    def read(self, weeks: Iterable[date]) -> DataFrame:
-        """All rows of the given weeks, including those just admitted."""
+        self.create(delivered.schema)
+        weeks = weeks_between(delivered, self._time, self._time) if epoch else None
+        unseen = delivered.distinct().join(self.read(weeks), self._key, "left_anti").select(*delivered.columns)
+        origin = {"batch_start": batch_start(self._time), "epoch": F.lit(epoch).cast("bigint")}
+        self._table.append(unseen.withColumns(origin), epoch)
+        return self.read(weeks).where(arrived_in(epoch))
+
+    def read(self, weeks: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given weeks or of all, including those just admitted."""
         return self._table.read(weeks)
 
 

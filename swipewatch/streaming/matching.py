@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.dates import date_of
+from swipewatch.functions.dates import batch_start, date_of
 from swipewatch.functions.entities import CUSTOMER, TERMINAL, named_entities
 from swipewatch.functions.labels import confusion_counts, is_alert, is_labelled
 from swipewatch.functions.numbers import holds
@@ -71,7 +71,7 @@ def stream_compromise_matches(spark: SparkSession, data_dir: str, output_dir: st
     report_feed = deliveries(spark, REPORTS, data_dir, *REPORT_COLUMNS).where(F.isnotnull("start_date"))
     payments = FeedHistory(spark, f"{folder}/match_payments", "transaction_id", "tx_datetime")
     reports = FeedHistory(spark, f"{folder}/match_reports", "report_id", "start_date")
-    matches = StoredTable(spark, f"{folder}/matches")
+    matches = StoredTable(spark, f"{folder}/matches", partition_by="week_known")
     matches.create(_MATCH_SCHEMA)
     longest = max(WINDOW_DAYS.values()) - 1
 
@@ -81,10 +81,10 @@ def stream_compromise_matches(spark: SparkSession, data_dir: str, output_dir: st
         covered = payments.read(weeks_between(new_reports, "start_date", F.date_add("start_date", longest)))
         covering = reports.read(weeks_between(new_payments, F.date_sub(date_of(), longest), date_of()))
         found = match_reports(covered, new_reports), match_reports(new_payments, covering.where(~arrived_in(epoch)))
-        matches.append(union_all(found), epoch)
+        matches.append(union_all(found).withColumn("week_known", batch_start("known_at")), epoch)
 
     for_each_micro_batch(union_all([payment_feed, report_feed]), folder, "matches", match_new_rows)
-    return matches.read()
+    return matches.read().drop("week_known")
 
 
 def _count_events(events: DataFrame) -> DataFrame:

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.labels import is_alert, is_large, prediction
 from swipewatch.jobs import job
+from swipewatch.ml.forest import Forest
 from swipewatch.ml.inputs import with_inputs
 from swipewatch.ml.registry import Registry
 from swipewatch.plans.scoring.requests import check_records, is_accepted, is_scoring_request
-from swipewatch.sources.storage import work_folder
+from swipewatch.sources.storage import cached, work_folder
 from swipewatch.sources.tables import CUSTOMERS, REQUESTS, TERMINALS, TRANSACTIONS
-from swipewatch.streaming.feeds import append_to_table, arrivals
+from swipewatch.streaming.feeds import append_to_table, arrivals, deliveries, for_each_micro_batch
+from swipewatch.streaming.history import FeedHistory
+
+_ALERT_SCHEMA = (
+    "transaction_id bigint, customer_id bigint, tx_datetime timestamp_ntz, tx_amount double, probability double, "
+    "reason string"
+)
 
 
 @job
@@ -34,17 +41,32 @@ def stream_scoring(
     return stored.where(F.col("record_no") >= 0).drop("verdict", "bad_field")
 
 
+def find_alerts(inputs: DataFrame, forest: Forest) -> DataFrame:
+    """The suspect transactions with the ``reason``. The rule also fires on those that the model cannot score."""
+    reason = F.when(is_alert() & is_large(), "both").when(is_alert(), "model").when(is_large(), "amount")
+    kept = ("transaction_id", "customer_id", "tx_datetime", "tx_amount")
+    scored = inputs.select(*kept, forest.probability().alias("probability"))
+    return scored.withColumn("reason", reason).where(F.isnotnull("reason"))
+
+
 @job
 def stream_fraud_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
 ) -> DataFrame:
-    """Write one row to ``alerts`` for each transaction that the model, the large-amount rule or both suspect."""
+    """Write one row to ``alerts`` for each transaction that the model, the large-amount rule or both suspect.
+
+    Copies are removed from the few alerts, against those already stored, rather than from all transactions.
+    """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    payments = arrivals(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount")
-    inputs = with_inputs(payments, CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir))
-    reason = F.when(is_alert() & is_large(), "both").when(is_alert(), "model").when(is_large(), "amount")
-    scored = inputs.select(
-        "transaction_id", "customer_id", "tx_datetime", "tx_amount", forest.probability().alias("probability")
-    )
-    alerts = scored.withColumn("reason", reason).where(F.isnotnull("reason"))
-    return append_to_table(alerts, work_folder(spark, output_dir), "alerts")
+    folder = work_folder(spark, output_dir)
+    profiles = CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir)
+    alerts = FeedHistory(spark, f"{folder}/alerts", "transaction_id", "tx_datetime")
+    alerts.create(_ALERT_SCHEMA)
+
+    def raise_alerts(payments: DataFrame, epoch: int) -> None:
+        with cached(find_alerts(with_inputs(payments, *profiles), forest)) as found:
+            alerts.admit(found, epoch)
+
+    feed = deliveries(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount")
+    for_each_micro_batch(feed, folder, "alerts", raise_alerts)
+    return alerts.read().drop("batch_start", "epoch")

@@ -56,11 +56,13 @@ def test_a_listed_partition_without_rows_is_emptied(spark, rows, output_dir):
     assert tuples(table.read()) == [("b", 2, 2)]
 
 
-def test_a_replayed_append_is_skipped(spark, rows, output_dir):
+def test_appends_are_compacted_and_a_replayed_one_is_skipped(spark, rows, output_dir, monkeypatch):
+    monkeypatch.setattr("swipewatch.sources.stored_table.MAX_FOLDERS", 2)
     table = StoredTable(spark, output_dir, partition_by="batch")
-    for epoch in (0, 1, 1):
+    for epoch in (0, 1, 1, 2, 2):
         table.append(rows(("a", epoch, 0)), epoch)
-    assert tuples(table.read()) == [("a", 0, 0), ("a", 1, 0)]
+    assert tuples(table.read()) == [("a", 0, 0), ("a", 1, 0), ("a", 2, 0)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, rows, output_dir):
