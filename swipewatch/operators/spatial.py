@@ -7,7 +7,7 @@ the boxes that it can neither rule out nor take whole.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,7 @@ DEFAULT_BOX_POINTS = 128
 _PARTS = 4
 # Cells further out than this are merged, which keeps their numbers within 64 bits.
 _LAST_CELL = 2.0**62
+_BOUNDS = ("_x_low", "_x_high", "_y_low", "_y_high")
 
 Totals = Mapping[str, Callable[[str], Column]]
 
@@ -53,13 +54,13 @@ def pairs_within(probes: Points, points: Points, radius: float) -> DataFrame:
     return _Search(probes, points, radius).run()
 
 
-def totals_within(probes: Points, points: Points, radius: float, totals: Totals) -> DataFrame:
-    """Like ``pairs_within``, for callers that go on to aggregate the columns named in ``totals`` per probe.
+def totals_within(probes: Points, points: Points, radius: float, totals: Totals, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``pairs_within``, for callers that go on to aggregate per probe and per value of the ``by`` columns.
 
-    One row may stand for many points, all within the radius of the probe and of each other. It holds
-    their ``totals``, each taken with the given function, such as ``sum`` or ``min``.
+    One row may stand for many points that agree in ``by``. It holds their ``totals``: each named column,
+    aggregated with the given function, such as ``sum`` or ``min``.
     """
-    return _Search(probes, points, radius, totals=totals).run().select(*probes.rows.columns, *totals)
+    return _TotalsSearch(probes, points, radius, totals, by).run().select(*probes.rows.columns, *by, *totals)
 
 
 def nearest(probes: Points, points: Points, count: int, first_radius: float) -> DataFrame:
@@ -72,7 +73,7 @@ def nearest(probes: Points, points: Points, count: int, first_radius: float) ->
     points = replace(points, rows=materialize(contenders))
     settled = []
     for radius in (first_radius, 8 * first_radius, math.inf):
-        candidates = _Search(probes, points, radius, count=count).run()
+        candidates = _NearestSearch(probes, points, radius, count).run()
         ranked = first_per_key(candidates, [probes.id], ["distance", points.id], count, "near_rank")
         if math.isinf(radius):
             settled.append(ranked)
@@ -88,13 +89,11 @@ def nearest(probes: Points, points: Points, count: int, first_radius: float) ->
 
 @dataclass(frozen=True)
 class _Search:
-    """One search. ``totals`` allows boxes to be taken whole; ``count`` rules out those beyond the nearest points."""
+    """A search for all pairs. A *visit* is a probe with a ``_box`` to look in, a *member* a point with its own."""
 
     probes: Points
     points: Points
     radius: float
-    totals: Totals | None = None
-    count: int | None = None
 
     def run(self) -> DataFrame:
         if not self.radius > 0:
@@ -108,45 +107,42 @@ class _Search:
         found = []
         while True:
             boxes = materialize(self._boxes(members))
-            visits = self._rule_out(join_lookup(visits, boxes, "_box", self.probes.id, "inner"))
-            visits = materialize(self._take_whole(visits))
-            members = join_lookup(members, boxes.drop(*self.totals or ()), "_box", self.points.id, "inner")
-            members = materialize(members.select(*self.points.rows.columns, "_box", "_size", self._part_of_box()))
-            opened = visits.where(F.isnotnull("_box")).drop(*self.totals or ())
-            found.append(self._compare(spread(opened.where(~crowded)), members.where(~crowded)))
-            if self.totals:
-                found.append(visits.where(F.isnull("_box")).drop("_box", "_size"))
-            if boxes.where(crowded).isEmpty():
+            visits = join_lookup(visits, boxes, "_box", self.probes.id, "inner")
+            visits, taken_whole = self._decide(visits.where(self._in_reach(self._to_nearest_edge())))
+            members = join_lookup(members, boxes.select("_box", "_size", *_BOUNDS), "_box", self.points.id, "inner")
+            members = materialize(members.withColumn("_part", self._part_of_box()).drop(*_BOUNDS))
+            found += [*taken_whole, self._compare(spread(visits.where(~crowded)), members.where(~crowded))]
+            if visits.where(crowded).isEmpty():
                 return union_all(found)
-            every_part = F.explode(F.sequence(F.lit(0), F.lit(_PARTS**2 - 1)))
-            visits = _descend(spread(opened.where(crowded)).withColumn("_part", every_part))
+            every_part = F.explode(F.lit(list(range(_PARTS**2))))
+            visits = _descend(spread(visits.where(crowded)).withColumn("_part", every_part))
             members = _descend(members.where(crowded))
 
+    def _summaries(self) -> list[Column]:
+        """What ``_decide`` needs to know about a box, besides its size and bounds."""
+        return []
+
+    def _decide(self, visits: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """Of the visits to boxes within reach: those whose box must be opened, and results that settle the others."""
+        return materialize(visits.select(*self.probes.rows.columns, "_box", "_size")), []
+
     def _file_in_grid(self) -> tuple[DataFrame, DataFrame]:
-        """The probes with each ``_box`` that they visit, and the points with the one they lie in."""
-        visits, members = spread(self.probes.located()), self.points.located()
+        """The first visits and members. With an infinite radius, the whole plane is one cell."""
+        visits = spread(self.probes.located())
+        reach = 0.0 if math.isinf(self.radius) else self.radius
         for axis, name in zip(("_column", "_row"), self.probes.position, strict=True):
-            reach = 0.0 if math.isinf(self.radius) else self.radius
-            touched = F.sequence(
-                grid_cell(F.col(name) - reach, self.radius), grid_cell(F.col(name) + reach, self.radius)
-            )
-            visits = visits.withColumn(axis, F.explode(touched))
+            first, last = (grid_cell(F.col(name) + offset, self.radius) for offset in (-reach, reach))
+            visits = visits.withColumn(axis, F.explode(F.sequence(first, last)))
         own_cell = (grid_cell(F.col(name), self.radius) for name in self.points.position)
         return (
             visits.select(*self.probes.rows.columns, F.xxhash64("_column", "_row").alias("_box")),
-            members.withColumn("_box", F.xxhash64(*own_cell)),
+            self.points.located().withColumn("_box", F.xxhash64(*own_cell)),
         )
 
     def _boxes(self, members: DataFrame) -> DataFrame:
-        x, y = self.points.position
-        return members.groupBy("_box").agg(
-            F.count("*").alias("_size"),
-            F.min(x).alias("_x_low"),
-            F.max(x).alias("_x_high"),
-            F.min(y).alias("_y_low"),
-            F.max(y).alias("_y_high"),
-            *(total(name).alias(name) for name, total in (self.totals or {}).items()),
-        )
+        extremes = (extreme(name) for name in self.points.position for extreme in (F.min, F.max))
+        bounds = (extreme.alias(name) for extreme, name in zip(extremes, _BOUNDS, strict=True))
+        return members.groupBy("_box").agg(F.count("*").alias("_size"), *bounds, *self._summaries())
 
     def _compare(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         pairs = join_lookup(visits.drop("_size"), members.drop("_size", "_part"), "_box", self.probes.id, "inner")
@@ -162,42 +158,52 @@ class _Search:
     def _to_farthest_corner(self) -> Column:
         return length(*(F.greatest(at - low, high - at) for at, low, high in _axes(self.probes)))
 
-    def _rule_out(self, visits: DataFrame) -> DataFrame:
-        visits = visits.where(self._in_reach(self._to_nearest_edge()))
-        if self.count is None:
-            return visits
-        holds_enough = F.when(F.col("_size") >= self.count, self._to_farthest_corner()).otherwise(math.inf)
-        bounded = visits.withColumn("_bound", F.min(holds_enough).over(Window.partitionBy(self.probes.id)))
-        return bounded.where(self._to_nearest_edge() <= F.col("_bound"))
-
-    def _take_whole(self, visits: DataFrame) -> DataFrame:
-        """Sum up the boxes that a probe can take whole in a single row, whose ``_box`` is null."""
-        probe = self.probes.rows.columns
-        if not self.totals:
-            return visits.select(*probe, "_box", "_size")
-        diagonal = length(*(high - low for _, low, high in _axes(self.points)))
-        to_open = ~self._in_reach(F.greatest(self._to_farthest_corner(), diagonal))
-        grouped = visits.groupBy(*probe, *(F.when(to_open, F.col(name)).alias(name) for name in ("_box", "_size")))
-        return grouped.agg(*(total(name).alias(name) for name, total in self.totals.items()))
-
     def _part_of_box(self) -> Column:
-        """The ``_part`` of its box that a point falls in. Points that all share one position are dealt out by id."""
-        across, up = (
-            F.floor(F.try_divide(at / 2 - low / 2, high / 2 - low / 2) * (_PARTS - 1e-9))
-            for at, low, high in _axes(self.points)
-        )
-        by_position = F.coalesce(across * _PARTS + up, across, up)
-        return F.coalesce(
-            by_position, F.pmod(F.xxhash64("_box", self.points.id), F.lit(_PARTS**2))
-        ).cast("int").alias("_part")
+        """The part of its box that a point falls in. Points that all share one position are dealt out by id."""
+        # Halving first keeps the differences finite, and the far edge belongs to the last part.
+        shares = (F.try_divide(at / 2 - low / 2, high / 2 - low / 2) for at, low, high in _axes(self.points))
+        across, up = (F.floor(share * math.nextafter(_PARTS, 0)) for share in shares)
+        by_id = F.pmod(F.xxhash64("_box", self.points.id), F.lit(_PARTS**2))
+        return F.coalesce(across * _PARTS + up, across, up, by_id).cast("int")
+
+
+@dataclass(frozen=True)
+class _NearestSearch(_Search):
+    """Skips a box if another, with enough points, lies wholly nearer."""
+
+    count: int
+
+    def _decide(self, visits: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        enough_within = F.when(F.col("_size") >= self.count, self._to_farthest_corner()).otherwise(math.inf)
+        bounded = visits.withColumn("_bound", F.min(enough_within).over(Window.partitionBy(self.probes.id)))
+        return super()._decide(bounded.where(self._to_nearest_edge() <= F.col("_bound")))
+
+
+@dataclass(frozen=True)
+class _TotalsSearch(_Search):
+    """Takes the totals of a box that lies wholly within reach instead of its points."""
+
+    totals: Totals
+    by: Sequence[str]
+
+    def _added_up(self) -> list[Column]:
+        return [total(name).alias(name) for name, total in self.totals.items()]
+
+    def _summaries(self) -> list[Column]:
+        first, last = (extreme(F.struct(*self.by)) for extreme in (F.min, F.max))
+        agree = (first == last) if self.by else F.lit(True)
+        return [*self._added_up(), *(first[name].alias(name) for name in self.by), agree.alias("_agree")]
+
+    def _decide(self, visits: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        is_whole = F.col("_agree") & self._in_reach(self._to_farthest_corner())
+        merged = visits.groupBy(*self.probes.rows.columns, *self.by, F.when(~is_whole, F.col("_box")).alias("_box"))
+        decided = materialize(merged.agg(F.sum("_size").alias("_size"), *self._added_up()))
+        return decided.where(F.isnotnull("_box")).drop(*self.by, *self.totals), [decided.where(F.isnull("_box"))]
 
 
-def _axes(side: Points) -> list[tuple[Column, Column, Column]]:
+def _axes(side: Points) -> list[tuple[Column, ...]]:
     """For x and for y: the side's coordinate and the bounds of the box."""
-    return [
-        (F.col(name), F.col(f"_{axis}_low"), F.col(f"_{axis}_high"))
-        for axis, name in zip("xy", side.position, strict=True)
-    ]
+    return [tuple(map(F.col, names)) for names in zip(side.position, _BOUNDS[::2], _BOUNDS[1::2], strict=True)]
 
 
 def _descend(rows: DataFrame) -> DataFrame:

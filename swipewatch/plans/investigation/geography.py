@@ -7,24 +7,22 @@ from swipewatch.functions.labels import is_fraud, is_labelled
 from swipewatch.jobs import job
 from swipewatch.operators.graph import connected_components
 from swipewatch.operators.skew import join_lookup
-from swipewatch.operators.spatial import Points, Totals, grid_cell, totals_within
+from swipewatch.operators.spatial import Points, grid_cell, totals_within
 from swipewatch.plans.preparation.reach import REACH, sites
 from swipewatch.sources.storage import materialize
 from swipewatch.sources.tables import TERMINAL_POSITION, TERMINALS, TRANSACTIONS
 
 
-def _around(
-    probes: DataFrame, others: DataFrame, radius: float, values: dict[str, Column], totals: Totals
-) -> DataFrame:
-    """``totals_within`` between two sets of terminals, for ``values`` computed on the second."""
+def _as_others(terminals: DataFrame, **values: Column) -> Points:
+    """Terminals as the other side of a search among terminals, with the given values."""
     names = ("_other_id", "_other_x", "_other_y")
-    renamed = others.select("terminal_id", *TERMINAL_POSITION, *values.values()).toDF(*names, *values)
-    return totals_within(sites(probes), Points(renamed, names[0], names[1:]), radius, totals)
+    renamed = terminals.select("terminal_id", *TERMINAL_POSITION, *values.values()).toDF(*names, *values)
+    return Points(renamed, names[0], names[1:])
 
 
 def with_neighbour_sums(terminals: DataFrame, radius: float, **values: Column) -> DataFrame:
     """The located terminals, with each value summed over the other terminals within the radius."""
-    found = _around(terminals, terminals, radius, values, dict.fromkeys(values, F.sum))
+    found = totals_within(sites(terminals), _as_others(terminals, **values), radius, dict.fromkeys(values, F.sum))
     return found.groupBy(*terminals.columns).agg(*((F.sum(name) - own).alias(name) for name, own in values.items()))
 
 
@@ -58,7 +56,7 @@ def _with_cluster_id(cores: DataFrame, radius: float) -> DataFrame:
         is_remote.alias("is_remote"),
     )
     cores = cores.withColumn("node", patch)
-    edges = _around(cores, cores, radius, {"target": F.col("node")}, {"target": F.min})
+    edges = totals_within(sites(cores), _as_others(cores, target=F.col("node")), radius, {}, by=["target"])
     components = connected_components(materialize(edges.select(F.col("node").alias("source"), "target").distinct()))
     members = materialize(join_lookup(cores, components, "node", "terminal_id", "inner").drop("node"))
     names = members.groupBy("component").agg(F.min("terminal_id").alias("cluster_id"))
@@ -75,9 +73,8 @@ def terminal_clusters(spark: SparkSession, data_dir: str, radius: float = REACH,
     terminals = materialize(with_neighbour_sums(TERMINALS.read(spark, data_dir), radius, neighbours=F.lit(1)))
     is_core = F.col("neighbours") >= min_neighbours
     cores = materialize(_with_cluster_id(terminals.where(is_core), radius))
-    near_cores = _around(
-        terminals.where(~is_core), cores, radius, {"cluster_id": F.col("cluster_id")}, {"cluster_id": F.min}
-    )
+    in_clusters = _as_others(cores, cluster_id=F.col("cluster_id"))
+    near_cores = totals_within(sites(terminals.where(~is_core)), in_clusters, radius, {"cluster_id": F.min})
     borders = near_cores.groupBy("terminal_id").agg(F.min("cluster_id").alias("cluster_id"))
     clustered = cores.unionByName(terminals.where(~is_core).join(borders, "terminal_id", "left"))
     point_kind = F.when(is_core, "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")

@@ -4,6 +4,7 @@
 With ``batch_name``, a job reads that batch only. Unsound lines go to ``quarantine/<table>`` in ``output_dir``.
 """
 
+import logging
 from collections.abc import Sequence
 from contextlib import ExitStack
 
@@ -27,6 +28,8 @@ from swipewatch.sources.storage import add_batches, cached, work_folder
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import PROFILE_NUMBERS, TERMINAL_POSITION
 
+logger = logging.getLogger(__name__)
+
 LANDED_FEATURES = "landed_features"
 
 _MASTER_FIELDS = (*PROFILE_NUMBERS, "available_terminals")
@@ -43,9 +46,15 @@ def _quarantine(folder: str, table: str, *parsed: DataFrame) -> DataFrame:
 
 def complete_batches(lines: DataFrame) -> list[str]:
     """The names of the batches that have lines of all three files."""
-    files = lines.where(F.col("file_name").isin([table.file_name for table in BATCH_FILES]))
-    batches = files.groupBy("batch_name").agg(F.size(F.collect_set("file_name")).alias("files"))
-    return [row.batch_name for row in batches.where(F.col("files") == len(BATCH_FILES)).collect()]
+    expected = {table.file_name for table in BATCH_FILES}
+    landed = lines.where(F.col("file_name").isin(expected)).groupBy("batch_name").agg(F.collect_set("file_name"))
+    complete = []
+    for name, files in landed.collect():
+        if missing := expected.difference(files):
+            logger.warning("skipping batch %s, which lacks %s", name, ", ".join(sorted(missing)))
+        else:
+            complete.append(name)
+    return complete
 
 
 def join_batch_files(transactions: DataFrame, customers: DataFrame, terminals: DataFrame) -> DataFrame:

@@ -94,10 +94,10 @@ def check_records(requests: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The checked records of each stored scoring request, once, with the request's id and ``columns``."""
-    requests = REQUESTS.delivered(spark, data_dir).where(is_scoring_request()).dropDuplicates(["request_id"])
-    return check_records(requests).drop(*{"received_at", "endpoint"}.difference(columns))
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked records of each stored scoring request, once, with the request's id and endpoint."""
+    calls = REQUESTS.delivered(spark, data_dir).where(is_scoring_request())
+    return check_records(calls.drop("received_at").dropDuplicates(["request_id"]))
 
 
 def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
@@ -105,21 +105,22 @@ def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
 
     A single record's answer is 0 or 1, and a list's a list of floats. A rejected record's answer is null.
     """
-    scored = records.withColumn("probability", forest.probability()).select("*", prediction())
-    answer = F.when(F.col("endpoint") == SINGLE_ENDPOINT, F.col("prediction").cast("int").cast("string")).otherwise(
-        F.col("prediction").cast("string")
-    )
-    numbered = F.when(F.col("record_no") >= 0, F.struct("record_no", F.coalesce(answer, F.lit("null")).alias("text")))
-    problem = F.when(F.col("verdict") == BAD_PAYLOAD, "the payload does not have the shape of its endpoint").otherwise(
-        F.concat_ws(" ", F.format_string("record %d:", "record_no"), "verdict", "bad_field")
+    is_single, record_no = F.col("endpoint") == SINGLE_ENDPOINT, F.col("record_no")
+    as_int, as_float = (prediction().cast(kind).cast("string") for kind in ("int", "double"))
+    answer = F.coalesce(F.when(is_single, as_int).otherwise(as_float), F.lit("null"))
+    numbered = F.when(record_no >= 0, F.struct(record_no, answer.alias("text")))
+    in_record = F.concat_ws(" ", F.format_string("record %d:", record_no), "verdict", "bad_field")
+    problem = F.when(record_no < 0, "the payload does not have the shape of its endpoint").when(
+        ~is_accepted(), in_record
     )
+    scored = records.withColumn("probability", forest.probability())
     requests = scored.groupBy("request_id", "endpoint").agg(
         F.array_join(F.sort_array(F.collect_list(numbered))["text"], ",").alias("answers"),
-        F.min("record_no").alias("first_record"),
-        F.min_by(problem, F.when(~F.col("is_well_typed"), F.col("record_no"))).alias("type_problem"),
-        F.min_by(problem, F.when(F.col("verdict") == OUT_OF_RANGE, F.col("record_no"))).alias("range_problem"),
+        F.min(record_no).alias("first_record"),
+        F.min_by(problem, F.when(~F.col("is_well_typed"), record_no)).alias("type_problem"),
+        F.min_by(problem, F.when(F.col("verdict") == OUT_OF_RANGE, record_no)).alias("range_problem"),
     )
-    value = F.when(F.col("endpoint") == SINGLE_ENDPOINT, F.col("answers")).otherwise(F.format_string("[%s]", "answers"))
+    value = F.when(is_single, F.col("answers")).otherwise(F.format_string("[%s]", "answers"))
     response = F.when(~F.col("first_record").eqNullSafe(-1), F.format_string(f'{{"{RESPONSE_KEY}":%s}}', value))
     return requests.select(
         "request_id",
@@ -142,7 +143,7 @@ def answer_scoring_requests(
     forest = Registry(spark, registry_dir or data_dir).current_forest()
     reason = F.coalesce("type_problem", "range_problem", F.when(F.col("is_empty"), "the list is empty"))
     outcome = F.when(F.isnotnull("type_problem"), "invalid").when(reason.isNotNull(), "unscorable").otherwise(OK)
-    answers = answer_records(read_records(spark, data_dir, "endpoint"), forest).select(
+    answers = answer_records(read_records(spark, data_dir), forest).select(
         "request_id",
         outcome.alias("outcome"),
         F.when(reason.isNull(), F.col("response")).alias("response"),
@@ -157,7 +158,7 @@ def answer_scoring_requests(
 def encode_responses(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Lenient answers, in which a rejected record gets null and its neighbours are still scored."""
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    return answer_records(read_records(spark, data_dir, "endpoint"), forest).select("request_id", "response")
+    return answer_records(read_records(spark, data_dir), forest).select("request_id", "response")
 
 
 @job
@@ -172,7 +173,7 @@ def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None
     """Give every record a verdict, and store it in the table ``accepted`` or ``rejected``."""
     folder = work_folder(spark, output_dir)
     accepted, rejected = StoredTable(spark, f"{folder}/accepted"), StoredTable(spark, f"{folder}/rejected")
-    with cached(read_records(spark, data_dir).drop("is_well_typed")) as records:
+    with cached(read_records(spark, data_dir).drop("endpoint", "is_well_typed")) as records:
         accepted.replace(records.where(is_accepted()))
         rejected.replace(records.where(~is_accepted()).drop(*INPUTS))
     return accepted.read().unionByName(rejected.read(), allowMissingColumns=True)

@@ -85,9 +85,8 @@ class WeeklyCycle:
         listed = materialize(with_terminal_lists(customers, terminals, radius))
 
         def prepare(start: date) -> _TrainedBatch:
-            return self._train(
-                start, self._land(start, labelled.where(F.col("start_date") == start), listed, terminals)
-            )
+            transactions = labelled.where(F.col("start_date") == start)
+            return self._train(start, self._land(start, transactions, listed, terminals))
 
         starts = sorted(start for (start,) in labelled.select("start_date").distinct().collect())
         for batch in side_by_side(self._spark, prepare, starts):
@@ -96,11 +95,9 @@ class WeeklyCycle:
     def summary(self) -> DataFrame:
         """One row per finished batch, from what its run recorded."""
         last = _RUN_PREFIX + (self._cursor.get() or {"finished": ""})["finished"]
-        runs = run_summaries(
-            self._registry.metrics([run for run in self._registry.run_ids(_RUN_PREFIX) if run <= last])
-        )
+        finished = [run_id for run_id in self._registry.run_ids(_RUN_PREFIX) if run_id <= last]
         start = F.substr("run_id", F.lit(len(_RUN_PREFIX) + 1)).cast("date")
-        return runs.select(
+        return run_summaries(self._registry.metrics(finished)).select(
             start.alias("start_date"),
             F.substring_index("run_name", " ", -1).alias("batch_name"),
             F.date_add(start, BATCH_DAYS).alias("next_start"),

@@ -79,7 +79,7 @@ class CsvTable:
         return [F.col(header.lower()).cast("string").alias(header) for header in self.types]
 
     def read_back(self, spark: SparkSession, landing_dir: str, batch_names: Iterable[str]) -> DataFrame:
-        """Batches written by ``land_batches``, with ``batch_name``; any line that does not fit fails the read.
+        """Batches written by ``land_batches``, with ``batch_name``, through Spark's CSV reader.
 
         Unlike ``parse``, this restores every value that can be written, such as NaN or a fraction of a second.
         """
@@ -175,7 +175,8 @@ def land_batches(
 def read_lines(spark: SparkSession, source_dir: str, batch_names: Sequence[str] | None = None) -> DataFrame:
     """The data lines of landed batches, of all or of those named, each with the header of its file.
 
-    ``source_dir`` is either a data folder with the ``csv_lines`` table or a landing folder.
+    ``source_dir`` is either a data folder with the ``csv_lines`` table or a landing folder. There, every
+    part file repeats the header, so no line that equals it counts as data.
     """
     files = Files(spark)
     if files.exists(CSV_LINES.path(source_dir)):
@@ -187,9 +188,8 @@ def read_lines(spark: SparkSession, source_dir: str, batch_names: Sequence[str]
             path = f"{source_dir}/{name}/{table.file_name}"
             if files.exists(path) and (header := files.first_line(path)):
                 origin = {"batch_name": F.lit(name), "file_name": F.lit(table.file_name), "header_text": F.lit(header)}
-                parts.append(
-                    spark.read.text(path).where(F.col("value") != header).toDF("line_text").withColumns(origin)
-                )
+                data_lines = spark.read.text(path).toDF("line_text").where(F.col("line_text") != header)
+                parts.append(data_lines.withColumns(origin))
     return union_all(parts).withColumn("line_id", F.monotonically_increasing_id())
 
 

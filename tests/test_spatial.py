@@ -47,3 +47,10 @@ def test_the_radius_must_be_positive(spark, tiny_dir):
 def test_dividing_crowded_cells_does_not_change_results(spark, awkward_dir, job):
     with settings(spark, {BOX_POINTS_SETTING: "3"}):
         assert_matches_sql(job(spark, awkward_dir), awkward_dir, job.__name__)
+
+
+def test_boxes_taken_whole_keep_every_link_of_a_cluster(spark, data_dir):
+    horseshoe = [(3, 3), (7, 3), (7, 7.5), (3, 9)]
+    place(data_dir, homes=[], terminals=horseshoe * 50)
+    with settings(spark, {BOX_POINTS_SETTING: "3"}):
+        assert tuples(terminal_clusters(spark, data_dir).select("cluster_id").distinct()) == [(0,)]
