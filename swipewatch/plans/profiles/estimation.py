@@ -69,7 +69,8 @@ def segment_customers(spark: SparkSession, data_dir: str, segments: int = 5, see
     Segments are numbered by their smallest customer id, and ``centre_distance`` is measured to the segment's mean.
     """
     points = _standardize(CUSTOMERS.read(spark, data_dir).where(all_finite(_STANDARDIZED.values())))
-    if points.isEmpty():
+    segments = points.select(*_STANDARDIZED).distinct().limit(segments).count()
+    if segments < 2:
         return points.withColumns({"segment_no": F.lit(0), "centre_distance": F.lit(0.0)})
     vectors = points.withColumn("features", array_to_vector(F.array(*_STANDARDIZED)))
     # Each seeding step finds at least one new centre with high probability, even beside extreme outliers.

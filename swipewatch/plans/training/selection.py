@@ -85,11 +85,10 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         trained_on = F.date_sub("batch_start", BATCH_DAYS).alias("trained_on")
         return scored.select("transaction_id", "batch_start", trained_on, "tx_fraud", "probability", prediction())
 
-    def score_next_week(start: date) -> DataFrame:
-        model = fit_model(usable.where(F.col("batch_start") == start), sizes[start], fraud_forest())
-        return materialize(report(with_probability(usable.where(F.col("batch_start") == start + week), model)))
+    def score_week(start: date) -> DataFrame:
+        model = fit_model(usable.where(F.col("batch_start") == start - week), sizes[start - week], fraud_forest())
+        return materialize(report(with_probability(usable.where(F.col("batch_start") == start), model)))
 
     no_rows = report(with_probability(usable, None))
-    return union_all(
-        [no_rows, *side_by_side(spark, score_next_week, [start for start in sizes if start + week in sizes])]
-    )
+    followers = [start for start in sizes if start - week in sizes]
+    return union_all([no_rows, *side_by_side(spark, score_week, followers)])

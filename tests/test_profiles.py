@@ -31,11 +31,9 @@ def test_segments_are_tight_and_numbered_by_their_first_customer(spark, request,
     assert (rows.centre_distance**2).sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
-def test_few_distinct_customers_give_few_segments(spark, data_dir):
-    deliver(
-        data_dir,
-        CUSTOMERS,
-        [{"customer_id": key, "mean_amount": key % 2, "mean_nb_tx_per_day": 0.1} for key in range(6)],
-    )
+@pytest.mark.parametrize("kinds", [1, 2, 5])
+def test_few_distinct_customers_give_few_segments(spark, data_dir, kinds):
+    rows = [{"customer_id": key, "mean_amount": key % kinds, "mean_nb_tx_per_day": 0.1} for key in range(12)]
+    deliver(data_dir, CUSTOMERS, rows)
     segments = segment_customers(spark, data_dir).select("customer_id", "segment_no", "rate_z")
-    assert tuples(segments) == [(key, key % 2, 0.0) for key in range(6)]
+    assert tuples(segments) == [(key, key % kinds, 0.0) for key in range(12)]
