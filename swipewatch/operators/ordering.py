@@ -7,7 +7,7 @@ row that stands for the rest of its group. An ordinary window over each slice th
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -135,18 +135,15 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = [as_column(column) for column in order]
         # Without keys there is one group. Its id is no literal, or Spark would warn of windows that are in fact small.
-        self._group = group = F.xxhash64(*keys) if keys else F.xxhash64(*self._order).bitwiseAND(0)
-        self._position = F.struct(
-            group.alias("group"), *(column.alias(f"by_{place}") for place, column in enumerate(self._order))
-        )
+        self._group = F.xxhash64(*keys) if keys else F.xxhash64(*self._order).bitwiseAND(0)
+        order_fields = (column.alias(f"by_{place}") for place, column in enumerate(self._order))
+        self._position = F.struct(self._group.alias("group"), *order_fields)
+
         sample = sample_for_slicing(rows, row_id or [*keys, *order], self._position.alias("cut"))
-        place = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
-        cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
-        (as_json,) = cuts.agg(F.to_json(F.sort_array(F.collect_set("cut")), _EXACT_TIMES)).first()
-        self._cuts = json.loads(as_json)
-        self._cuts_type = ArrayType(sample.schema["cut"].dataType)
+        self._position_type = sample.schema["cut"].dataType.toNullable()
+        self._cuts = _choose_cuts(sample)
         self.is_sliced = bool(self._cuts)
-        self.in_sliced_group = group.isin(sorted({cut["group"] for cut in self._cuts})) if keys else F.lit(True)
+        self.in_sliced_group = self._group.isin(sorted({cut["group"] for cut in self._cuts})) if keys else F.lit(True)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises along the order and is constant in a group that is not cut.
@@ -154,11 +151,13 @@ class OrderedGroups:
         It counts the cuts below the row by binary search, with one constant array per level of the search.
         Spark folds the JSON into that constant, which is far cheaper to plan than thousands of literals.
         """
-        rows = rows.withColumns({"_position": self._position, SLICE: F.lit(0)})
+        rows = rows.withColumns({"_position": self._position.cast(self._position_type), SLICE: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
             pivots = json.dumps(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            pivot = F.get(F.from_json(F.lit(pivots), self._cuts_type, _EXACT_TIMES), SLICE)
-            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + holds(pivot < F.col("_position")).cast("int"))
+            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._position_type), _EXACT_TIMES), SLICE)
+            is_beyond = holds(pivot < F.col("_position")).cast("int")
+            # Bit operations spare every row the overflow checks of arithmetic, which would dominate the search.
+            rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(is_beyond))
         return rows.drop("_position")
 
     def measure(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:
@@ -169,26 +168,31 @@ class OrderedGroups:
         keys = [*self._keys, *within]
         if not keys:
             return self.measure(rows.withColumn("_group", self._group), ["_group"], **measures).drop("_group")
-        inputs = {name: f"_value_of_{name}" for name in measures}
-        valued = self.with_slice(rows).withColumns({inputs[name]: measure.value for name, measure in measures.items()})
-        valued = valued.withColumn("_is_row", F.lit(True))
+        inputs = {f"_value_of_{name}": measure for name, measure in measures.items()}
+        values = {column: measure.value for column, measure in inputs.items()}
+        valued = self.with_slice(rows).withColumns({**values, "_is_row": F.lit(True)})
         if self.is_sliced:
-            summaries = (
-                valued.where(self.in_sliced_group)
-                .groupBy(*keys, SLICE)
-                .agg(
-                    *(
-                        measure.of_slice(F.col(inputs[name]), self._position).alias(name)
-                        for name, measure in measures.items()
-                    )
-                )
-            )
-            slices = Window.partitionBy(*keys).orderBy(SLICE)
-            carried = [measure.carried(F.col(name), slices).alias(inputs[name]) for name, measure in measures.items()]
-            valued = union_all([valued, summaries.select(*keys, SLICE, *carried, F.lit(False).alias("_is_row"))])
+            valued = union_all([valued, self._carried_rows(valued, keys, inputs)])
         in_slice = Window.partitionBy(*keys, SLICE).orderBy("_is_row", *self._order)
-        results = {name: measure.of_row(F.col(inputs[name]), in_slice) for name, measure in measures.items()}
-        return valued.withColumns(results).where("_is_row").drop("_is_row", SLICE, *inputs.values())
+        results = (measure.of_row(F.col(column), in_slice) for column, measure in inputs.items())
+        measured = valued.withColumns(dict(zip(measures, results, strict=True)))
+        return measured.where("_is_row").drop("_is_row", SLICE, *inputs)
+
+    def _carried_rows(self, valued: DataFrame, keys: Sequence[str], inputs: Mapping[str, Measure]) -> DataFrame:
+        """For each slice of a large group, the extra row whose ``inputs`` columns stand for the other slices."""
+        summaries = (measure.of_slice(F.col(name), self._position).alias(name) for name, measure in inputs.items())
+        slices = valued.where(self.in_sliced_group).groupBy(*keys, SLICE).agg(*summaries)
+        in_order = Window.partitionBy(*keys).orderBy(SLICE)
+        carried = (measure.carried(F.col(name), in_order).alias(name) for name, measure in inputs.items())
+        return slices.select(*keys, SLICE, *carried, F.lit(False).alias("_is_row"))
+
+
+def _choose_cuts(sample: DataFrame) -> list[dict]:
+    """One sampled position per slice of each group, sorted. There are at most ``MAX_SLICES`` in all."""
+    place = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
+    cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
+    (as_json,) = cuts.agg(F.to_json(F.sort_array(F.collect_set("cut")), _EXACT_TIMES)).first()
+    return json.loads(as_json)
 
 
 def measure_in_order(
