@@ -69,19 +69,6 @@ class GroupSum(Measure):
         return F.sum(value).over(rows.rowsBetween(_START, _END))
 
 
-class GroupMax(Measure):
-    """The largest value of the entire group."""
-
-    def of_slice(self, value, position):
-        return F.max(value)
-
-    def carried(self, summary, slices):
-        return self.of_row(summary, slices)
-
-    def of_row(self, value, rows):
-        return F.max(value).over(rows.rowsBetween(_START, _END))
-
-
 class Previous(Measure):
     """The value in the row before; null in a group's first row."""
 

@@ -1,8 +1,8 @@
 """Finding hot keys, and joining on them.
 
 An online gateway or a fleet card can hold a third of all payments. Such keys are found in a sample and
-cut into slices of about ``spark.swipewatch.sliceRows`` rows. The sample only decides which task handles
-a row; it never affects a result.
+cut into slices of ``spark.swipewatch.sliceRows`` rows or more. The sample only decides which task
+handles a row; it never affects a result.
 """
 
 from collections.abc import Sequence
@@ -16,15 +16,22 @@ SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 8_192
 
+_SLICES_PER_TASK = 8
 _SPLITTABLE_BYTES = 8 << 20
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key a task should get. The default grows with the cluster, as its tables do."""
+    """About how many rows the smallest slice has. The default grows with the cluster, as its tables do."""
     default = max(25_000, 100 * spark.sparkContext.defaultParallelism)
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
 
 
+def _slice_count(spark: SparkSession) -> int:
+    """The most slices worth cutting a table into: several per task, so that they even out."""
+    tasks = max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
+    return min(_SLICES_PER_TASK * tasks, MAX_SLICES)
+
+
 def sample_for_slicing(rows: DataFrame, row_id: Sequence[ColumnOrName], *columns: ColumnOrName) -> DataFrame:
     """The given columns of about ``SAMPLES_PER_SLICE`` rows per slice, for at most ``MAX_SLICES`` slices.
 
@@ -34,7 +41,7 @@ def sample_for_slicing(rows: DataFrame, row_id: Sequence[ColumnOrName], *columns
     one_in = max(slice_rows(rows.sparkSession) // SAMPLES_PER_SLICE, 1)
     luck = F.xxhash64(F.lit("sample"), *row_id)
     picked = rows.where(luck % one_in == 0).select(*columns, luck.alias("_luck"))
-    return picked.orderBy("_luck").limit(SAMPLES_PER_SLICE * MAX_SLICES).drop("_luck")
+    return picked.orderBy("_luck").limit(SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)).drop("_luck")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from swipewatch.functions.labels import is_fraud
 from swipewatch.jobs import job
 from swipewatch.operators.isotonic import with_isotonic_fit
-from swipewatch.operators.ordering import GroupMax, GroupSum, OrderedGroups, RunningSum
+from swipewatch.operators.ordering import GroupSum, RunningSum, measure_in_order
 from swipewatch.operators.sampling import VALID
+from swipewatch.operators.skew import join_lookup
 from swipewatch.plans.evaluation.runs import RUN_AND_SPLIT, read_labelled_scores
 from swipewatch.sources.storage import materialize
 
@@ -22,19 +23,18 @@ def count_by_score(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(counts)
 
 
-def _from_the_top(counts: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-    return OrderedGroups(counts, keys, [-F.col("fraud_score")])
+def _from_the_top(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``count_by_score`` with the ``alerts`` and ``caught`` frauds at or above each score, and ``all_frauds``."""
+    totals = {"alerts": RunningSum("row_count"), "caught": RunningSum("frauds"), "all_frauds": GroupSum("frauds")}
+    return measure_in_order(count_by_score(scores, keys), keys, [-F.col("fraud_score")], **totals)
 
 
 def precision_recall_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's precision and recall with every distinct score as the threshold, and where F1 is highest."""
-    counts = count_by_score(scores, keys)
-    groups = _from_the_top(counts, keys)
-    curve = groups.measure(
-        counts, alerts=RunningSum("row_count"), caught=RunningSum("frauds"), all_frauds=GroupSum("frauds")
-    )
+    curve = materialize(_from_the_top(scores, keys))
     f1 = 2 * F.col("caught") / (F.col("alerts") + F.col("all_frauds"))
-    marked = groups.measure(curve, best=GroupMax(F.struct(f1.alias("f1"), "fraud_score")))
+    best = curve.groupBy(*keys).agg(F.max_by("fraud_score", F.struct(f1, "fraud_score")).alias("best_threshold"))
+    marked = join_lookup(curve, materialize(best), keys, "fraud_score")
     return marked.select(
         *keys,
         F.col("fraud_score").alias("threshold"),
@@ -42,14 +42,13 @@ def precision_recall_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         "caught",
         (F.col("caught") / F.col("alerts")).alias("alert_precision"),
         F.try_divide("caught", "all_frauds").alias("alert_recall"),
-        (F.col("fraud_score") == F.col("best.fraud_score")).alias("is_best_f1"),
+        (F.col("fraud_score") == F.col("best_threshold")).alias("is_best_f1"),
     )
 
 
 def rank_quality(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ROC area, in which a tie counts half, its average precision and its Brier score."""
-    counts = count_by_score(scores, keys)
-    curve = _from_the_top(counts, keys).measure(counts, alerts=RunningSum("row_count"), caught=RunningSum("frauds"))
+    curve = _from_the_top(scores, keys)
     score, frauds, caught = F.col("fraud_score"), F.col("frauds").cast("double"), F.col("caught")
     genuine = F.col("row_count") - frauds
     return curve.groupBy(*keys).agg(

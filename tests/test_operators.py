@@ -43,7 +43,6 @@ def test_measures_equal_plain_windows_however_groups_are_sliced(spark, skewed, k
         "number": (ordering.row_number(), F.row_number().over(so_far).cast("bigint")),
         "running": (ordering.RunningSum("value"), F.sum("value").over(so_far)),
         "total": (ordering.GroupSum("value"), F.sum("value").over(whole)),
-        "largest": (ordering.GroupMax("id"), F.max("id").over(whole)),
         "previous": (ordering.Previous("value"), F.lag("value").over(so_far)),
         "latest": (ordering.Latest("value"), F.last("value", ignorenulls=True).over(so_far)),
     }
