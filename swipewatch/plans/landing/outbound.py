@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.dates import BATCH_DAYS, BATCH_ORIGIN, batch_name, batch_start
+from swipewatch.functions.dates import BATCH_DAYS, BATCH_ORIGIN, batch_name, batch_start, in_batch
 from swipewatch.functions.numbers import finite_sum
 from swipewatch.jobs import job
 from swipewatch.operators import union_all
@@ -57,9 +57,17 @@ def csv_batch_sink(
 
 
 @job
-def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive each transaction once under ``archive``, in a Parquet folder per batch that is never overwritten."""
-    transactions = TRANSACTIONS.read(spark, data_dir).withColumn("batch_start", batch_start())
+def parquet_scan(spark: SparkSession, data_dir: str, batch: date | None = None) -> DataFrame:
+    """Each delivered transaction once; with ``batch``, a Sunday, only the row groups that hold that week are read."""
+    return TRANSACTIONS.read(spark, data_dir).where(in_batch(batch))
+
+
+@job
+def parquet_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: date | None = None
+) -> DataFrame:
+    """Archive the rows of ``parquet_scan`` under ``archive``, in a folder per batch that is never overwritten."""
+    transactions = parquet_scan(spark, data_dir, batch).withColumn("batch_start", batch_start())
     return add_batches(transactions, f"{work_folder(spark, output_dir)}/archive", "batch_start")
 
 

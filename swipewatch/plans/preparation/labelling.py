@@ -28,7 +28,7 @@ from swipewatch.plans.preparation.compromises import (
     with_open_windows,
     with_terminal_cover,
 )
-from swipewatch.sources.storage import add_batches, work_folder
+from swipewatch.sources.storage import add_batches, materialize, work_folder
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import PURCHASES, REPORTS, TRANSACTIONS, literal_table
 
@@ -193,13 +193,16 @@ def relabel(transactions: DataFrame, reports: DataFrame) -> DataFrame:
 def relabel_from_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge terminal reports into the stored labels, and list the batches that need retraining.
 
-    The table ``transactions`` starts as a copy of the delivered transactions. Only batches whose labels
-    change are rewritten; the table ``changed_batches`` lists them. Running it again changes nothing.
+    The table ``transactions`` first gains the delivered transactions that it lacks. Only batches whose labels
+    change are then rewritten; the table ``changed_batches`` lists them. Running it again changes nothing.
     """
     folder = work_folder(spark, output_dir)
     stored = StoredTable(spark, f"{folder}/transactions", partition_by="batch_start")
-    if not stored.exists():
-        stored.replace(TRANSACTIONS.read(spark, data_dir).withColumn("batch_start", batch_start()))
+    delivered = TRANSACTIONS.read(spark, data_dir).withColumn("batch_start", batch_start())
+    if stored.exists():
+        stored.upsert(materialize(delivered.join(stored.read(), "transaction_id", "left_anti")), ["transaction_id"])
+    else:
+        stored.replace(delivered)
     reports = REPORTS.delivered(spark, data_dir)
     relabelled = relabel(stored.read(), reports)
     batches = stored.partitions_of(relabelled.where("changed"))

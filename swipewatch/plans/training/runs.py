@@ -15,7 +15,7 @@ from swipewatch.ml.fitting import fit_model, fraud_forest, with_probability
 from swipewatch.ml.inputs import is_usable, read_usable, why_unscorable
 from swipewatch.ml.registry import Registry
 from swipewatch.operators.sampling import SPLIT_SEED, TRAIN, TRAIN_SHARE, VALID, split_name
-from swipewatch.plans.features.table import parquet_scan, read_feature_table
+from swipewatch.plans.features.table import build_features, read_feature_table
 from swipewatch.sources.storage import materialize, work_folder
 from swipewatch.sources.stored_table import CsvExport
 from swipewatch.sources.tables import FOREST_NODES, TRANSACTIONS, literal_table
@@ -129,11 +129,10 @@ def train_and_evaluate(
 ) -> DataFrame:
     """Train, evaluate, save and publish the forest, and return each usable transaction's score.
 
-    ``output_dir`` is the registry. Training reads its feature table, which is built first if there is none.
+    ``output_dir`` is the registry. The feature table is built afresh; ``train_model`` takes a stored one instead.
     The rows that it cannot use go to ``unusable`` and its validation pairs to ``validation_predictions``.
     """
-    folder = work_folder(spark, output_dir)
-    return _train_and_publish(parquet_scan(spark, data_dir, folder), data_dir, folder, model_name)
+    return _train_and_publish(build_features(spark, data_dir), data_dir, work_folder(spark, output_dir), model_name)
 
 
 def _train_and_publish(features: DataFrame, source: str, folder: str, model_name: str, **forest_settings) -> DataFrame:

@@ -6,7 +6,10 @@ therefore no watermark, and no state expires. It is kept in RocksDB, on disk rat
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +30,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def deliveries(spark: SparkSession, table: Table, data_dir: str, *columns: str) -> DataFrame:
@@ -38,9 +42,26 @@ def deliveries(spark: SparkSession, table: Table, data_dir: str, *columns: str)
     return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet").select(*table.copy_key, *columns)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row only the first time that its key arrives. The state holds keys alone.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` sends every copy to the task that owns the key. Copies
+    are therefore thinned out before the shuffle, so that a sender stuck in a retry loop cannot swamp that task.
+    """
+    key = list(key)
+
+    def one_per_arrow_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(one_per_arrow_batch, stream.schema).dropDuplicates(key)
+
+
 def arrivals(spark: SparkSession, table: Table, data_dir: str, *columns: str) -> DataFrame:
-    """Like ``deliveries``, with each row only the first time that it arrives. The state holds keys alone."""
-    return deliveries(spark, table, data_dir, *columns).dropDuplicates(list(table.copy_key))
+    """Like ``deliveries``, without the copies."""
+    return first_arrivals(deliveries(spark, table, data_dir, *columns), table.copy_key)
 
 
 def append_to_table(stream: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
@@ -88,7 +109,7 @@ def keep_up_to_date(aggregates: DataFrame, folder: str, name: str, key: Sequence
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, name: str) -> None:
     interval = spark.conf.get(TRIGGER_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     try:
         query.awaitTermination()

@@ -108,9 +108,7 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = work_folder(spark, output_dir)
     scores = arrivals(spark, RUN_SCORES, data_dir, "fraud_score", "scored_at")
     scores = scores.withColumn("score_date", date_of("scored_at")).drop("scored_at")
-    labels = deliveries(spark, TRANSACTIONS, data_dir, "tx_fraud").where(is_labelled()).dropDuplicates(
-        ["transaction_id"]
-    )
+    labels = arrivals(spark, TRANSACTIONS, data_dir, "tx_fraud").where(is_labelled())
     events = union_all([scores, scores.where(is_proper_score()).join(labels, "transaction_id")]).drop("transaction_id")
     monitor = StoredTable(spark, f"{folder}/monitor")
     monitor.create(_count_events(events).schema)

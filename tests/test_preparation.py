@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from fractions import Fraction
 from pathlib import Path
 
@@ -135,3 +135,8 @@ def test_relabelling_rewrites_and_lists_only_changed_batches(spark, sample_dir,
 
     assert labelling.relabel_from_reports(spark, data_dir, output_dir).where("changed").isEmpty()
     assert listed.read().isEmpty()
+
+    late = {"transaction_id": -1, "tx_datetime": datetime(2025, 1, 21), "customer_id": 1, "terminal_id": gateway}
+    deliver(data_dir, TRANSACTIONS, [late])
+    changed = labelling.relabel_from_reports(spark, data_dir, output_dir).where("changed")
+    assert tuples(changed) == [(-1, date(2025, 1, 19), 1, 2, True)]
