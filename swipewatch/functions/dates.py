@@ -68,9 +68,8 @@ def in_batch(start: date | None, time: ColumnOrName = "tx_datetime") -> Column:
         return F.lit(True)
     if (start - BATCH_ORIGIN).days % BATCH_DAYS:
         raise ValueError(f"a batch starts on a Sunday, which {start} is not")
-    return (as_column(time) >= midnight(F.lit(start))) & (
-        as_column(time) < midnight(F.lit(start + timedelta(BATCH_DAYS)))
-    )
+    begins, ends = (midnight(F.lit(day)) for day in (start, start + timedelta(BATCH_DAYS)))
+    return (as_column(time) >= begins) & (as_column(time) < ends)
 
 
 def missed_its_batch(arrival: ColumnOrName = "received_at", time: ColumnOrName = "tx_datetime") -> Column:

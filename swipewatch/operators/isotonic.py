@@ -36,9 +36,8 @@ def with_isotonic_fit(points: DataFrame, keys: Sequence[str], at: str, hits: str
     have distinct rates, of which n trials allow only about n^(2/3), so the later steps are small.
     """
     groups = OrderedGroups(points, keys, [at])
-    pools = groups.with_slice(points).select(*keys, SLICE, at, hits, trials).toDF(
-        *keys, SLICE, "_at", "_hits", "_trials"
-    )
+    sliced = groups.with_slice(points).select(*keys, SLICE, at, hits, trials)
+    pools = sliced.withColumnsRenamed({at: "_at", hits: "_hits", trials: "_trials"})
     stages = [[F.col(SLICE)], [F.floor(F.col(SLICE) / _SLICES_PER_MERGE)], []] if groups.is_sliced else [[]]
     for stretch in stages:
         pools = pools.groupBy(*keys, *stretch).applyInPandas(_pool_adjacent, pools.schema)

@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from swipewatch.functions import ColumnOrName, as_column
 from swipewatch.functions.numbers import holds
 from swipewatch.operators import union_all
-from swipewatch.operators.skew import SAMPLES_PER_SLICE, sample_for_slicing
+from swipewatch.operators.skew import SAMPLES_PER_SLICE, sample_for_slicing, slices_to_even_out
 
 SLICE = "_slice"
 
@@ -126,7 +126,9 @@ class OrderedGroups:
         order_fields = (column.alias(f"by_{place}") for place, column in enumerate(self._order))
         self._position = F.struct(self._group.alias("group"), *order_fields)
 
-        sample = sample_for_slicing(rows, row_id or [*keys, *order], self._position.alias("cut"))
+        # Every row searches the cuts, so there should be no more of them than balance needs.
+        slices = slices_to_even_out(rows.sparkSession)
+        sample = sample_for_slicing(rows, row_id or [*keys, *order], [self._position.alias("cut")], slices)
         self._position_type = sample.schema["cut"].dataType.toNullable()
         self._cuts = _choose_cuts(sample)
         self.is_sliced = bool(self._cuts)

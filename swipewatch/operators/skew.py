@@ -26,14 +26,16 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
 
 
-def _slice_count(spark: SparkSession) -> int:
-    """The most slices worth cutting a table into: several per task, so that they even out."""
+def slices_to_even_out(spark: SparkSession) -> int:
+    """Enough slices of a table for every task to get several."""
     tasks = max(spark._jconf.numShufflePartitions(), spark.sparkContext.defaultParallelism)
     return min(_SLICES_PER_TASK * tasks, MAX_SLICES)
 
 
-def sample_for_slicing(rows: DataFrame, row_id: Sequence[ColumnOrName], *columns: ColumnOrName) -> DataFrame:
-    """The given columns of about ``SAMPLES_PER_SLICE`` rows per slice, for at most ``MAX_SLICES`` slices.
+def sample_for_slicing(
+    rows: DataFrame, row_id: Sequence[ColumnOrName], columns: Sequence[ColumnOrName], slices: int
+) -> DataFrame:
+    """The given columns of about ``SAMPLES_PER_SLICE`` rows per slice, for at most ``slices`` slices.
 
     Rows are picked by a hash of their id. Unlike ``DataFrame.sample``, such a filter is pushed below
     joins and aggregations, so sampling usually costs a narrow scan and no large shuffle.
@@ -41,7 +43,7 @@ def sample_for_slicing(rows: DataFrame, row_id: Sequence[ColumnOrName], *columns
     one_in = max(slice_rows(rows.sparkSession) // SAMPLES_PER_SLICE, 1)
     luck = F.xxhash64(F.lit("sample"), *row_id)
     picked = rows.where(luck % one_in == 0).select(*columns, luck.alias("_luck"))
-    return picked.orderBy("_luck").limit(SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)).drop("_luck")
+    return picked.orderBy("_luck").limit(SAMPLES_PER_SLICE * slices).drop("_luck")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -74,7 +76,7 @@ def join_lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
         return facts.join(lookup, keys, how)
-    sampled = sample_for_slicing(facts, [row_id], *keys).groupBy(*keys)
+    sampled = sample_for_slicing(facts, [row_id], keys, MAX_SLICES).groupBy(*keys)
     counted = sampled.agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")).where("_salts > 1")
     hot_keys = counted.toArrow()
     if not hot_keys.num_rows:

@@ -56,6 +56,5 @@ def release_disagreements(spark: SparkSession, data_dir: str, registry_dir: str
     )
     alerts_now = is_alert("current_probability")
     effect = F.when(~is_labelled(), "unlabelled").when(alerts_now == is_fraud(), "fixed").otherwise("broken")
-    return scored.where(is_alert("previous_probability") != alerts_now).select(
-        "transaction_id", "previous_probability", "current_probability", effect.alias("effect")
-    )
+    disputed = scored.where(is_alert("previous_probability") != alerts_now)
+    return disputed.select("transaction_id", "previous_probability", "current_probability", effect.alias("effect"))

@@ -46,9 +46,8 @@ def run_metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Recording a run again replaces its rows and leaves the other runs alone.
     """
-    counts = read_labelled_scores(spark, data_dir).groupBy(*RUN_AND_SPLIT).agg(
-        *confusion_counts(is_alert("fraud_score"))
-    )
+    scores = read_labelled_scores(spark, data_dir)
+    counts = scores.groupBy(*RUN_AND_SPLIT).agg(*confusion_counts(is_alert("fraud_score")))
     metric_name = F.concat("split_name", F.lit(AREA_SUFFIX)).alias("metric_name")
     stored = StoredTable(spark, f"{work_folder(spark, output_dir)}/run_metrics", partition_by="run_id")
     stored.replace_partitions(counts.select(*RUN_AND_SPLIT, metric_name, *CONFUSION_CELLS, hard_pr_area()))

@@ -44,9 +44,8 @@ def learn_surprise(binned: DataFrame, signals: list[str]) -> DataFrame:
     counts = binned.unpivot([], signals, "signal", "bin").dropna().groupBy("signal", "bin").count()
     signal = Window.partitionBy("signal")
     tail_share = F.sum("count").over(signal.orderBy(F.desc("bin"))) / F.sum("count").over(signal)
-    share = F.when(
-        F.col("signal").isin(*_UNORDERED), F.col("count") / F.max("count").over(signal)
-    ).otherwise(tail_share)
+    share_of_commonest = F.col("count") / F.max("count").over(signal)
+    share = F.when(F.col("signal").isin(*_UNORDERED), share_of_commonest).otherwise(tail_share)
     return counts.select("signal", "bin", F.log(1 / share).alias("surprise"))
 
 

@@ -55,12 +55,10 @@ def detect_compromised_customers(
     payments = TRANSACTIONS.delivered(spark, data_dir).select(
         "transaction_id", "tx_datetime", "customer_id", "tx_amount"
     )
-    unusual = join_lookup(payments, limits, "customer_id", "transaction_id", "inner").where(
-        finite("tx_amount") > F.col("limit")
-    )
-    loads = with_trailing_totals(
-        unusual.drop("limit").distinct(), "customer_id", "tx_datetime", "transaction_id", {"load": F.lit(1)}, [days]
-    )
+    limited = join_lookup(payments, limits, "customer_id", "transaction_id", "inner")
+    # Few payments are unusual, so their copies are removed only now.
+    unusual = limited.where(finite("tx_amount") > F.col("limit")).drop("limit").distinct()
+    loads = with_trailing_totals(unusual, "customer_id", "tx_datetime", "transaction_id", {"load": F.lit(1)}, [days])
     load = F.col(f"load_{days}d")
     customers = loads.groupBy("customer_id").agg(
         F.min(F.when(load >= min_load, F.col("tx_datetime"))).alias("flagged_at"),
@@ -85,9 +83,7 @@ def common_point_of_purchase(spark: SparkSession, data_dir: str, days: int = 14,
     )
     overall_share = customers.agg(F.try_divide(F.count("misused_at"), F.count("*"))).scalar()
 
-    uses = payments.select("transaction_id", "tx_datetime", "customer_id", "terminal_id").where(
-        F.isnotnull("terminal_id")
-    )
+    uses = payments.select("transaction_id", "tx_datetime", "customer_id", "terminal_id").dropna(subset="terminal_id")
     time, misused_at = F.col("tx_datetime"), F.col("misused_at")
     shortly_before = (time < misused_at) & (time >= misused_at - F.make_dt_interval(F.lit(days)))
     terminals = (
@@ -98,6 +94,5 @@ def common_point_of_purchase(spark: SparkSession, data_dir: str, days: int = 14,
         .agg(F.count_if("points_here").alias("victims"), F.count("*").alias("customers"))
     )
     share = F.col("victims") / F.col("customers")
-    return terminals.where(F.col("victims") >= min_victims).withColumns(
-        {"victim_share": share, "lift": F.try_divide(share, overall_share)}
-    )
+    suspects = terminals.where(F.col("victims") >= min_victims)
+    return suspects.withColumns({"victim_share": share, "lift": F.try_divide(share, overall_share)})

@@ -18,11 +18,10 @@ ALL = -1
 def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fraud rate and losses by weekday and hour, with all subtotals, in which -1 stands for all."""
     calendar = calendar_fields()
-    payments = TRANSACTIONS.read(
-        spark, data_dir, "tx_datetime", "customer_id", "tx_amount", "tx_fraud"
-    ).withColumns(calendar)
+    payments = TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "tx_amount", "tx_fraud")
     return (
-        payments.cube(*calendar)
+        payments.withColumns(calendar)
+        .cube(*calendar)
         .agg(
             F.count("*").alias("transactions"),
             F.count_distinct("customer_id").alias("customers"),

@@ -40,10 +40,8 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     label_group = F.when(is_fraud(), "fraud").when(is_genuine(), "genuine").otherwise("unlabelled").alias("label_group")
-    groups = read_inputs(spark, data_dir, "tx_fraud").groupBy(label_group).agg(
-        F.array(*map(summary, INPUTS)).alias("inputs")
-    )
-    return groups.select("label_group", F.inline("inputs"))
+    groups = read_inputs(spark, data_dir, "tx_fraud").groupBy(label_group)
+    return groups.agg(F.array(*map(summary, INPUTS)).alias("inputs")).select("label_group", F.inline("inputs"))
 
 
 @job
@@ -102,16 +100,11 @@ def feature_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = quantile_edges(baseline_counts, ["input_name"], DRIFT_BINS)
 
     bin_no = sum((F.col("edges")[edge] < F.col("value")).cast("int") for edge in range(DRIFT_BINS - 1))
-    counts = values.join(F.broadcast(edges), "input_name").groupBy(
-        "batch_start", "input_name", bin_no.alias("bin_no")
-    ).count()
+    binned = values.join(F.broadcast(edges), "input_name").withColumn("bin_no", bin_no)
+    counts = binned.groupBy("batch_start", "input_name", "bin_no").count()
+    in_bins = (F.sum(F.when(F.col("bin_no") == number, F.col("count")).otherwise(0)) for number in range(DRIFT_BINS))
     # Half a value is added to every bin, so that an empty one has a logarithm.
-    shares = (
-        (F.sum(F.when(F.col("bin_no") == number, F.col("count")).otherwise(0)) + 0.5) / (
-            F.sum("count") + DRIFT_BINS / 2
-        )
-        for number in range(DRIFT_BINS)
-    )
+    shares = ((in_bin + 0.5) / (F.sum("count") + DRIFT_BINS / 2) for in_bin in in_bins)
     histograms = counts.groupBy("batch_start", "input_name").agg(
         F.sum("count").alias("value_count"), F.array(*shares).alias("shares")
     )

@@ -25,9 +25,8 @@ def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's repeated, incomplete, unmatched, inconsistent and late transactions."""
     delivered = TRANSACTIONS.delivered(spark, data_dir)
     start = batch_start()
-    offsets_agree = (F.col("tx_time_days") == F.datediff(date_of(), start)) & (
-        F.col("tx_time_seconds") == (F.col("tx_datetime") - midnight(start)).cast("long")
-    )
+    days, seconds = F.datediff(date_of(), start), (F.col("tx_datetime") - midnight(start)).cast("long")
+    offsets_agree = (F.col("tx_time_days") == days) & (F.col("tx_time_seconds") == seconds)
     flags = {
         "bad_amount": ~holds(finite("tx_amount") >= 0),
         "unlabelled": ~is_labelled(),

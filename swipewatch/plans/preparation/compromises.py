@@ -38,9 +38,8 @@ def with_open_windows(
         return F.floor(F.unix_date(of) / days)
 
     start = F.col("start_date")
-    starts = reports.dropna(subset=[key, "start_date"]).groupBy(key, start).agg(
-        F.min("reported_at").alias("reported_at")
-    )
+    dated = reports.dropna(subset=[key, "start_date"])
+    starts = dated.groupBy(key, start).agg(F.min("reported_at").alias("reported_at"))
     filed = (
         starts.withColumn("_period", F.explode(F.sequence(period(start), period(F.date_add(start, days - 1)))))
         .groupBy(key, "_period")

@@ -87,9 +87,8 @@ def apply_rules(
     flagged = purchases.withColumn("is_large", is_large(limit=rules.amount_limit))
     for kind, days in ((TERMINAL, rules.terminal_days), (CUSTOMER, rules.customer_days)):
         flagged = with_open_windows(flagged, reports, kind, purchase_day(), "purchase_id", days)
-    base_scenario = F.when(in_window(TERMINAL), COMPROMISED_TERMINAL).when(
-        F.col("is_large"), LARGE_AMOUNT
-    ).otherwise(GENUINE)
+    by_amount = F.when(F.col("is_large"), LARGE_AMOUNT).otherwise(GENUINE)
+    base_scenario = F.when(in_window(TERMINAL), COMPROMISED_TERMINAL).otherwise(by_amount)
     flagged = flagged.select(
         *purchases.columns,
         "is_large",
@@ -155,9 +154,8 @@ def label_compromised_terminals(spark: SparkSession, data_dir: str, days: int =
 def compromised_customer_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each compromise start date, the purchases that its customers made in the following 14 days."""
     days_in = F.datediff(purchase_day(), "window_start").alias("days_in")
-    return customer_pools(*_read(spark, data_dir, "customer_id")).select(
-        "window_start", "purchase_id", "customer_id", days_in
-    )
+    pools = customer_pools(*_read(spark, data_dir, "customer_id"))
+    return pools.select("window_start", "purchase_id", "customer_id", days_in)
 
 
 @job
@@ -181,9 +179,8 @@ def relabel(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """
     covered, stored_scenario = F.col("is_covered"), F.col("tx_fraud_scenario")
     fraud = F.when(covered, 1).otherwise(F.col("tx_fraud"))
-    scenario = F.when(
-        covered & ~stored_scenario.eqNullSafe(COMPROMISED_CUSTOMER), COMPROMISED_TERMINAL
-    ).otherwise(stored_scenario)
+    overridden = covered & ~stored_scenario.eqNullSafe(COMPROMISED_CUSTOMER)
+    scenario = F.when(overridden, COMPROMISED_TERMINAL).otherwise(stored_scenario)
     changed = ~(fraud.eqNullSafe(F.col("tx_fraud")) & scenario.eqNullSafe(stored_scenario))
     labels = {"tx_fraud": fraud, "tx_fraud_scenario": scenario, "changed": changed}
     return with_terminal_cover(transactions, reports).withColumns(labels).drop("is_covered")

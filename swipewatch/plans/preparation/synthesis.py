@@ -133,9 +133,8 @@ def draw_transactions(
 def draw_schedule(purchases: DataFrame, customers: DataFrame, terminals: DataFrame, seed: int = 0) -> DataFrame:
     """The terminals and customers whose compromise starts on each day that the purchases span, but the last."""
     span = purchases.agg(F.min(purchase_day()).alias("first"), F.max(purchase_day()).alias("last"))
-    days = span.where(F.col("first") < F.col("last")).select(
-        F.explode(F.sequence("first", F.date_sub("last", 1))).alias("draw_date")
-    )
+    each_day = F.explode(F.sequence("first", F.date_sub("last", 1)))
+    days = span.where(F.col("first") < F.col("last")).select(each_day.alias("draw_date"))
     return union_all(
         draw_distinct(
             days, profiles.select(F.col(f"{kind}_id").alias("entity_id")), COMPROMISED_PER_DAY[kind], kind, seed

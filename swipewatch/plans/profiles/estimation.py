@@ -37,9 +37,8 @@ def median_positions(transactions: DataFrame, terminals: DataFrame) -> DataFrame
 @job
 def estimate_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's home and spending profile, as their genuine transactions show them."""
-    genuine = TRANSACTIONS.read(
-        spark, data_dir, "customer_id", "terminal_id", "tx_amount", "tx_fraud"
-    ).where(is_genuine())
+    transactions = TRANSACTIONS.read(spark, data_dir, "customer_id", "terminal_id", "tx_amount", "tx_fraud")
+    genuine = transactions.where(is_genuine())
     observed_days = TRANSACTIONS.delivered(spark, data_dir).agg(F.datediff(F.max(date_of()), F.min(date_of())) + 1)
     spending = genuine.groupBy("customer_id").agg(
         F.count("*").alias("transactions"),
@@ -74,10 +73,8 @@ def segment_customers(spark: SparkSession, data_dir: str, segments: int = 5, see
         return points.withColumns({"segment_no": F.lit(0), "centre_distance": F.lit(0.0)})
     vectors = points.withColumn("features", array_to_vector(F.array(*_STANDARDIZED)))
     # Each seeding step finds at least one new centre with high probability, even beside extreme outliers.
-    model = KMeans(
-        k=segments, seed=seed, initSteps=segments, tol=1e-2, maxIter=100, predictionCol="cluster"
-    ).fit(vectors)
-    clustered = model.transform(vectors)
+    k_means = KMeans(k=segments, seed=seed, initSteps=segments, tol=1e-2, maxIter=100, predictionCol="cluster")
+    clustered = k_means.fit(vectors).transform(vectors)
     means = clustered.groupBy("cluster").agg(F.min("customer_id"), *map(F.avg, _STANDARDIZED)).collect()
     centres = literal_table(
         spark,

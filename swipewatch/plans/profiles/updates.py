@@ -35,9 +35,10 @@ def upsert_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str
     """
     stored = StoredTable(spark, f"{work_folder(spark, output_dir)}/customers")
     delivery = PROFILE_UPDATES.delivered(spark, data_dir).select(*_STATE_COLUMNS)
-    states = stored.read().unionByName(delivery) if stored.exists() else profile_states(
-        CUSTOMERS.read(spark, data_dir), delivery
-    )
+    if stored.exists():
+        states = stored.read().unionByName(delivery)
+    else:
+        states = profile_states(CUSTOMERS.read(spark, data_dir), delivery)
     stored.replace(winning_states(states))
     return stored.read().where(~F.col("is_closed")).drop("is_closed")
 

@@ -23,9 +23,8 @@ def explain_alerts(spark: SparkSession, data_dir: str, registry_dir: str | None
     determined by its leaf, so the credits are worked out once per leaf, not once per transaction.
     """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    scored = read_inputs(spark, data_dir).where(is_scorable()).select(
-        "transaction_id", forest.verdict().alias("verdict")
-    )
+    scorable = read_inputs(spark, data_dir).where(is_scorable())
+    scored = scorable.select("transaction_id", forest.verdict().alias("verdict"))
     alerted_leaves = F.posexplode(F.when(is_alert("verdict.probability"), F.col("verdict.leaf_nodes")))
     leaves = scored.select("transaction_id", "verdict.probability", alerted_leaves.alias("tree_place", "node_no"))
     return (

@@ -110,9 +110,7 @@ def answer_records(records: DataFrame, forest: Forest) -> DataFrame:
     answer = F.coalesce(F.when(is_single, as_int).otherwise(as_float), F.lit("null"))
     numbered = F.when(record_no >= 0, F.struct(record_no, answer.alias("text")))
     in_record = F.concat_ws(" ", F.format_string("record %d:", record_no), "verdict", "bad_field")
-    problem = F.when(record_no < 0, "the payload does not have the shape of its endpoint").when(
-        ~is_accepted(), in_record
-    )
+    problem = F.when(record_no < 0, "the payload does not have the shape of its endpoint").otherwise(in_record)
     scored = records.withColumn("probability", forest.probability())
     requests = scored.groupBy("request_id", "endpoint").agg(
         F.array_join(F.sort_array(F.collect_list(numbered))["text"], ",").alias("answers"),

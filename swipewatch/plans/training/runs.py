@@ -85,9 +85,8 @@ def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name:
 
 def run_summaries(metrics: DataFrame) -> DataFrame:
     """The recorded metrics of ``train_forest`` with one row per run: its counts, ``train_area`` and ``valid_area``."""
-    wide = metrics.groupBy("run_id", "run_name").pivot(
-        "metric_name", [*ROW_COUNTS, TRAIN_AREA, VALID_AREA]
-    ).max("value")
+    recorded = [*ROW_COUNTS, TRAIN_AREA, VALID_AREA]
+    wide = metrics.groupBy("run_id", "run_name").pivot("metric_name", recorded).max("value")
     counts = {name: F.col(name).cast("bigint") for name in ROW_COUNTS}
     return wide.withColumns(counts).withColumnsRenamed({TRAIN_AREA: "train_area", VALID_AREA: "valid_area"})
 
@@ -162,9 +161,9 @@ def fit_random_forest(
     """Fit the forest on all usable transactions, holding none out, publish it and return its tree nodes."""
     registry = Registry(spark, work_folder(spark, output_dir))
     run_id, model = _fit_on_all(materialize(read_usable(spark, data_dir)), registry, model_name)
-    return registry.nodes(registry.publish(run_id, model_name)) if model else literal_table(
-        spark, [], FOREST_NODES.schema
-    )
+    if model is None:
+        return literal_table(spark, [], FOREST_NODES.schema)
+    return registry.nodes(registry.publish(run_id, model_name))
 
 
 @job

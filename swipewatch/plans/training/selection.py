@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import product
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,32 @@ from swipewatch.sources.storage import materialize, work_folder
 from swipewatch.sources.tables import literal_table
 
 
+class Trial(NamedTuple):
+    """One setting of the forest and how it did. Without training rows it has no model."""
+
+    max_depth: int
+    max_bins: int
+    average_precision: float = 0.0
+    model: PipelineModel | None = None
+
+
+def run_trials(trials: Sequence[Trial], train: DataFrame, train_rows: int, valid: DataFrame) -> list[Trial]:
+    """Fit all settings on one cached training set, and rank their validation scores in one job."""
+    with training_set(train, train_rows) as training:
+        forests = [fraud_forest(maxDepth=trial.max_depth, maxBins=trial.max_bins) for trial in trials]
+        models = list(side_by_side(train.sparkSession, training.fit, forests))
+    scored = union_all(
+        with_probability(valid, model, "fraud_score").withColumn("trial", F.lit(number))
+        for number, model in enumerate(models)
+    )
+    quality = rank_quality(scored, ["trial"]).select("trial", "average_precision")
+    precision = dict(quality.dropna().collect())
+    return [
+        trial._replace(average_precision=precision.get(number, 0.0), model=models[number])
+        for number, trial in enumerate(trials)
+    ]
+
+
 @job
 def tune_forest(
     spark: SparkSession,
@@ -38,38 +66,22 @@ def tune_forest(
     usable = materialize(read_usable(spark, data_dir))
     in_train = split_name() == TRAIN
     usable_rows, train_rows = usable.agg(F.count("*"), F.count_if(in_train)).first()
-    settings = sorted(product(depths, bins))
-    models, precision = {}, dict.fromkeys(settings, 0.0)
+    trials = [Trial(*setting) for setting in sorted(product(depths, bins))]
     if train_rows:
-        with training_set(usable.where(in_train), train_rows) as training:
-            forests = [fraud_forest(maxDepth=depth, maxBins=bin_count) for depth, bin_count in settings]
-            models = dict(zip(settings, side_by_side(spark, training.fit, forests), strict=True))
-        scores = union_all(
-            with_probability(usable.where(~in_train), models[setting], "fraud_score").select(
-                F.lit(number).alias("setting"), "tx_fraud", "fraud_score"
-            )
-            for number, setting in enumerate(settings)
-        )
-        for row in rank_quality(materialize(scores), ["setting"]).collect():
-            precision[settings[row.setting]] = row.average_precision or 0.0
-
-    best = max(settings, key=precision.get)
+        trials = run_trials(trials, usable.where(in_train), train_rows, usable.where(~in_train))
+    best = max(trials, key=lambda trial: trial.average_precision)
     registry, search_id = Registry(spark, work_folder(spark, output_dir)), new_run_id("tuning")
 
-    def record(setting: tuple[int, int]) -> tuple:
-        depth, bin_count = setting
-        metrics = {"max_depth": depth, "max_bins": bin_count, "valid_averagePrecision": precision[setting]}
-        registry.save_run(
-            f"{search_id}-depth{depth}-bins{bin_count}",
-            search_id,
-            models.get(setting) if setting == best else None,
-            metrics,
-        )
-        return depth, bin_count, usable_rows, usable_rows - train_rows, precision[setting], setting == best
+    def record(trial: Trial) -> tuple:
+        depth, bin_count, precision, model = trial
+        run_id = f"{search_id}-depth{depth}-bins{bin_count}"
+        metrics = {"max_depth": depth, "max_bins": bin_count, "valid_averagePrecision": precision}
+        registry.save_run(run_id, search_id, model if trial is best else None, metrics)
+        return depth, bin_count, usable_rows, usable_rows - train_rows, precision, trial is best
 
     return literal_table(
         spark,
-        list(side_by_side(spark, record, settings)),
+        list(side_by_side(spark, record, trials)),
         "max_depth int, max_bins int, usable_rows bigint, valid_rows bigint, average_precision double, is_best boolean",
     )
 

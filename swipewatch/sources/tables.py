@@ -118,9 +118,9 @@ def as_struct(schema: StructType | str) -> StructType:
 def read_folders(spark: SparkSession, schema: StructType | str, folders: Iterable[str], **options: str) -> DataFrame:
     """The Parquet files of any number of folders; without folders, a relation that the optimizer knows is empty."""
     folders = list(folders)
-    return spark.read.schema(schema).options(**options).parquet(*folders) if folders else literal_table(
-        spark, [], schema
-    )
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*folders)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

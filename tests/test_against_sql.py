@@ -1,36 +1,70 @@
 """Every job whose result plain SQL can state gives that result."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import swipewatch
 from swipewatch.jobs import find_jobs
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 STATED = {path.stem for path in Path(swipewatch.__file__).parent.rglob("*.sql")}
 JOBS = {name: job for name, job in find_jobs().items() if "data_dir" in inspect.signature(job).parameters}
 EXACT_JOBS = sorted(JOBS.keys() & STATED)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
+def start_jobs(request, spark, data_dir):
+    """Yield the future result of each selected test of a class.
 
+    On so little data a job mostly waits for planning, so several run at once; the streams take turns.
+    """
+    batch_pool, stream_pool = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_data_with_salted_joins_and_sliced_groups(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir).toArrow()
-    assert result.num_rows > 0
-    assert_matches_sql(result, awkward_dir, name)
+    def start(job):
+        pool = stream_pool if ".streaming." in job.__module__ else batch_pool
+        return pool.submit(lambda: job(spark, data_dir).toArrow())
 
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    yield {name: start(JOBS[name]) for name in names}
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert result.count() == (6 if name == "tune_forest" else 0)
+
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, sample_dir):
+        yield from start_jobs(request, spark, sample_dir)
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job(self, results, sample_dir, name):
+        assert_matches_sql(results[name].result(), sample_dir, name)
+
+
+class TestOnAwkwardDataWithSaltedJoinsAndSlicedGroups:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, awkward_dir):
+        with settings(spark, AS_IF_LARGE):
+            yield from start_jobs(request, spark, awkward_dir)
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job(self, results, awkward_dir, name):
+        assert results[name].result().num_rows > 0
+        assert_matches_sql(results[name].result(), awkward_dir, name)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_dir):
+        yield from start_jobs(request, spark, empty_dir)
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, results, empty_dir, name):
+        if name in STATED:
+            assert_matches_sql(results[name].result(), empty_dir, name)
+        else:
+            assert results[name].result().num_rows == (6 if name == "tune_forest" else 0)
