@@ -16,12 +16,11 @@ from pyspark.sql.types import ArrayType
 from swipewatch.functions import ColumnOrName, as_column
 from swipewatch.functions.numbers import holds
 from swipewatch.operators import union_all
-from swipewatch.operators.skew import SAMPLES_PER_SLICE, sample_for_slicing, slices_to_even_out
+from swipewatch.operators.skew import EXACT_TIMES, SAMPLES_PER_SLICE, sample_for_slicing, slices_to_even_out
 
 SLICE = "_slice"
 
 _START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Measure(ABC):
@@ -143,7 +142,7 @@ class OrderedGroups:
         rows = rows.withColumns({"_position": self._position.cast(self._position_type), SLICE: F.lit(0)})
         for level in reversed(range(len(self._cuts).bit_length())):
             pivots = json.dumps(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._position_type), _EXACT_TIMES), SLICE)
+            pivot = F.get(F.from_json(F.lit(pivots), ArrayType(self._position_type), EXACT_TIMES), SLICE)
             is_beyond = holds(pivot < F.col("_position")).cast("int")
             # Bit operations spare every row the overflow checks of arithmetic, which would dominate the search.
             rows = rows.withColumn(SLICE, F.shiftleft(SLICE, 1).bitwiseOR(is_beyond))
@@ -180,7 +179,7 @@ def _choose_cuts(sample: DataFrame) -> list[dict]:
     """One sampled position per slice of each group, sorted. There are at most ``MAX_SLICES`` in all."""
     place = F.row_number().over(Window.partitionBy("cut.group").orderBy("cut"))
     cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLES_PER_SLICE == 0)
-    (as_json,) = cuts.agg(F.to_json(F.sort_array(F.collect_set("cut")), _EXACT_TIMES)).first()
+    (as_json,) = cuts.agg(F.to_json(F.sort_array(F.collect_set("cut")), EXACT_TIMES)).first()
     return json.loads(as_json)
 
 

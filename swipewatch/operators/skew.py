@@ -9,12 +9,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from swipewatch.functions import ColumnOrName
 
 SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
 SAMPLES_PER_SLICE = 8
 MAX_SLICES = 8_192
+# Sampled keys reach a plan as one JSON constant, which must not round their times.
+EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 _SLICES_PER_TASK = 8
 _SPLITTABLE_BYTES = 8 << 20
@@ -78,10 +81,11 @@ def join_lookup(
         return facts.join(lookup, keys, how)
     sampled = sample_for_slicing(facts, [row_id], keys, MAX_SLICES).groupBy(*keys)
     counted = sampled.agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts")).where("_salts > 1")
-    hot_keys = counted.toArrow()
-    if not hot_keys.num_rows:
+    (hot_keys,) = counted.agg(F.to_json(F.collect_list(F.struct("*")), EXACT_TIMES)).first()
+    if hot_keys == "[]":
         return facts.join(lookup, keys, how)
-    hot = facts.sparkSession.createDataFrame(hot_keys, counted.schema)
+    as_rows = F.inline(F.from_json(F.lit(hot_keys), ArrayType(counted.schema), EXACT_TIMES))
+    hot = facts.sparkSession.range(1, numPartitions=1).select(as_rows)
     salts = F.coalesce("_salts", F.lit(1))
     dealt = _with_salts(facts, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = _with_salts(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
