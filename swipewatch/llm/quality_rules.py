@@ -4,9 +4,9 @@ Everything that touches the corpus is a Spark SQL expression, evaluated row by r
 Only the statistics of a bounded labelled sample are collected, to learn from.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,45 +20,60 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 
 # What a learned rule may test: each signal is one statistic divided by another.
+# The mean word length is left out on purpose, since it tells languages apart rather than quality.
 SIGNALS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeat_share": ("n_repeat_words", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "echo_share": ("n_echoes", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "mean_word_length": ("word_chars", "n_words"),
 }
 
+# When rules compete, rejecting a good document counts as much as missing this many bad ones.
+_COST_OF_LOSING_GOOD = 6
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = r"[#*$%&|<>]"
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key occurs more than once. The key must lead their order."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + by)) for by in (-1, 1))))
+
+    return let(F.sort_array(items), twins)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more.
 
-    Sorting brings equal windows together. Most texts are spared that, since no two of their windows hash alike.
+    Sorting brings equal windows together: first their hashes, and then the words of the few that hash alike.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + offset) for offset in range(WINDOW_WORDS)]
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            return item["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(2**32 - 1).cast("int")
+        text = F.concat_ws(" ", *(words[start + offset] for offset in range(WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
+    def by_window(word_hashes: Column) -> Column:
+        def combined(first: Column, start: Column) -> Column:
+            later = (F.shiftleft(F.get(word_hashes, start + offset), offset) for offset in range(1, WINDOW_WORDS))
+            return reduce(lambda bits, more: bits.bitwiseXOR(more), later, first)
+
+        return F.transform(F.slice(word_hashes, 1, count), combined)
+
+    def from_hashes(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32).bitwiseOR(start))
+        suspects = F.transform(_with_twins(tagged, lambda item: F.shiftright(item, 32)), spelled_out)
+        starts = F.sort_array(_with_twins(suspects, lambda window: window["text"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(let(starts, covered))
+
     count = F.size(words) - (WINDOW_WORDS - 1)
-    places = F.sequence(F.lit(0), count - 1)
-    shifted = F.arrays_zip(*(F.slice(words, offset + 1, count) for offset in range(WINDOW_WORDS)))
-    hashes = F.transform(shifted, lambda item: F.xxhash64(item))
-    windows = F.transform(places, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(exact)
+    return F.when(count < 2, 0).otherwise(let(let(F.transform(words, lambda word: F.hash(word)), by_window), from_hashes))
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
@@ -163,16 +178,10 @@ def _grow(examples: np.ndarray, first_signal: str) -> Rule:
     return tuple(rule)
 
 
-def _worth(rule: Rule, examples: np.ndarray) -> int:
-    """The bad examples that the rule covers, less the good ones."""
-    covered = examples["bad"][_covers(rule, examples)]
-    return 2 * int(covered.sum()) - len(covered)
-
-
-def _precision(rule: Rule, examples: np.ndarray) -> float:
-    """The share of bad examples among those covered, by Laplace's estimate, which distrusts small numbers."""
-    covered = examples["bad"][_covers(rule, examples)]
-    return (covered.sum() + 1) / (len(covered) + 2)
+def _worth(rule: Rule, examples: np.ndarray, cost: int = 1) -> int:
+    """The bad examples that the rule covers, less a cost for each good one."""
+    is_bad = examples["bad"][_covers(rule, examples)]
+    return int(is_bad.sum()) - cost * int((~is_bad).sum())
 
 
 def _prune(rule: Rule, examples: np.ndarray) -> Rule:
@@ -182,7 +191,7 @@ def _prune(rule: Rule, examples: np.ndarray) -> Rule:
 
 
 def cover_sequentially(examples: np.ndarray, min_worth: int) -> DecisionList:
-    """Learn from records of the ``SIGNALS`` and ``bad``: take the most precise rule, remove what it covers, repeat.
+    """Learn from records of the ``SIGNALS`` and ``bad``: take the best rule, remove what it covers, repeat.
 
     A candidate is grown from each signal on two thirds of each class, and pruned on the rest. Growing only the
     most gainful one would favour a signal that is loosely tied to several faults, at the cost of good documents.
@@ -192,18 +201,19 @@ def cover_sequentially(examples: np.ndarray, min_worth: int) -> DecisionList:
     while True:
         growing, pruning = np.delete(examples, np.s_[2::3]), examples[2::3]
         candidates = (_prune(rule, pruning) for signal in SIGNALS if (rule := _grow(growing, signal)))
-        sound = [rule for rule in candidates if _worth(rule, pruning) >= 0 and _worth(rule, examples) >= min_worth]
+        held_up = (rule for rule in candidates if _worth(rule, pruning) >= 0)
+        sound = [rule for rule in held_up if _worth(rule, examples) >= min_worth * len(rule)]
         if not sound:
             return DecisionList(tuple(rules))
-        rules.append(max(sound, key=partial(_precision, examples=examples)))
+        rules.append(max(sound, key=partial(_worth, examples=examples, cost=_COST_OF_LOSING_GOOD)))
         examples = examples[~_covers(rules[-1], examples)]
 
 
 def learn_rules(documents: DataFrame, labels: DataFrame, max_rows: int = 10_000, min_worth: int = 3) -> DecisionList:
     """Learn rules that reject documents whose ``quality`` label is 0, from at most ``max_rows`` labelled ones.
 
-    A rule must reject at least ``min_worth`` more bad documents than good ones. Unless both labels occur
-    there is nothing to tell apart, and the list is empty. Of equally good conditions the first signal's wins.
+    For each of its conditions, a rule must reject ``min_worth`` more bad documents than good ones. Unless both labels
+    occur there is nothing to tell apart, and the list is empty. Of equally good rules the first signal's wins.
     """
     sample = with_statistics(labelled_sample(documents, labels, max_rows))
     rows = sorted(sample.select("draw", F.col("quality") == 0, *map(_signal, SIGNALS)).collect())
