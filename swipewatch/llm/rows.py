@@ -20,11 +20,16 @@ def set_aside(rows: DataFrame, *inputs: ColumnOrName) -> DataFrame:
     return rows.select(F.struct("*").alias(_ROW), *inputs)
 
 
+def aside(name: str) -> Column:
+    """A column of the row that was set aside."""
+    return F.col(_ROW)[name]
+
+
 def restore(rows: DataFrame, *names: str, **outputs: ColumnOrName) -> DataFrame:
     """The columns that were set aside and the outputs, each of which takes the place of a column of its name."""
     # In one projection, Spark could take a working column's name for that of a restored column beside it.
     computed = rows.select(_ROW, *names, *(as_column(value).alias(name) for name, value in outputs.items()))
-    columns = {name.lower(): F.col(_ROW)[name].alias(name) for name in rows.schema[_ROW].dataType.names}
+    columns = {name.lower(): aside(name).alias(name) for name in rows.schema[_ROW].dataType.names}
     return computed.select(*(columns | {name: name for name in (*names, *outputs)}).values())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import GOLDEN, as_binaries, as_lists, mix, ranges, run_starts, starts_of
 from swipewatch.llm.blocks import Blocks, Frames, rank_records, unpack
-from swipewatch.llm.rows import DOCUMENT_KEY, document_key, let, restore, set_aside
+from swipewatch.llm.rows import DOCUMENT_KEY, aside, document_key, let, restore, set_aside
 from swipewatch.llm.suffix_array import rank_suffixes
 from swipewatch.llm.workspace import Workspace
 from swipewatch.session import ship_with_tasks
@@ -202,10 +202,10 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 50) -> DataFr
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     data, spans = F.col("data"), F.col("removed_spans")
-    as_bytes = F.coalesce("text", F.lit("")).cast("binary")
-    rows = set_aside(documents, *document_key(), as_bytes.alias("data"), F.isnotnull("text").alias("has_text"))
-    rows = rows.join(_removed_spans(documents, min_bytes).hint("shuffle_hash"), DOCUMENT_KEY, "left")
-    rows = rows.withColumn("removed_spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    removed = _removed_spans(documents, min_bytes).hint("shuffle_hash")
+    rows = set_aside(documents, *document_key()).join(removed, DOCUMENT_KEY, "left")
+    as_bytes = F.coalesce(aside("text"), F.lit("")).cast("binary")
+    rows = rows.withColumns({"data": as_bytes, "removed_spans": F.coalesce("spans", F.array().cast(_SPANS))})
 
     def between(start: Column, end: Column) -> Column:
         return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
@@ -214,7 +214,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 50) -> DataFr
     mended = F.array_join(F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�"))), "")
     return restore(
         rows,
-        text=F.when(F.size(spans) > 0, mended).when(F.col("has_text"), data.cast("string")),
+        text=F.when(F.size(spans) > 0, mended).otherwise(aside("text")),
         n_bytes=F.length(data).cast("long"),
         n_removed=F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
         removed_spans=spans,
