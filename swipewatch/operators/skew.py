@@ -15,12 +15,15 @@ from swipewatch.functions import ColumnOrName
 
 SLICE_ROWS_SETTING = "spark.swipewatch.sliceRows"
 SAMPLES_PER_SLICE = 8
-MAX_SLICES = 8_192
+MAX_SLICES = 32_768
 # Sampled keys reach a plan as one JSON constant, which must not round their times.
 EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 _SLICES_PER_TASK = 8
 _SPLITTABLE_BYTES = 8 << 20
+# More than a stored row takes, so that a rate derived from it samples too many rows rather than too few.
+_GENEROUS_ROW_BYTES = 512
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -41,14 +44,22 @@ def sample_for_slicing(
     """The given columns of about ``SAMPLES_PER_SLICE`` rows per slice, for at most ``slices`` slices.
 
     Rows are picked by a hash of their id. Unlike ``DataFrame.sample``, such a filter is pushed below
-    joins and aggregations, so sampling usually costs a narrow scan and no large shuffle.
+    joins and aggregations, so sampling usually costs a narrow scan and no large shuffle. The rate falls as the
+    input grows, so the task that trims the sample reads a bounded multiple of it.
     """
-    one_in = max(slice_rows(rows.sparkSession) // SAMPLES_PER_SLICE, 1)
+    even_slice = _largest_input_bytes(rows) // (_GENEROUS_ROW_BYTES * slices)
+    one_in = max(max(slice_rows(rows.sparkSession), even_slice) // SAMPLES_PER_SLICE, 1)
     luck = F.xxhash64(F.lit("sample"), *row_id)
     picked = rows.where(luck % one_in == 0).select(*columns, luck.alias("_luck"))
     return picked.orderBy("_luck").limit(SAMPLES_PER_SLICE * slices).drop("_luck")
 
 
+def _largest_input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+    return max((size for size in sizes if size < _UNKNOWN_BYTES), default=0)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows and that Spark chooses its joins by."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -11,6 +11,7 @@ from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.sources.tables import read_folders
 
@@ -46,10 +47,8 @@ class Files:
         return {unquote(name.partition("=")[2]): name for name in self.names(table) if "=" in name}
 
     def first_line(self, path: str) -> str | None:
-        """The first line of a text file, or of the first part file of a folder that has one."""
+        """The first line of a text file."""
         system, location = self._locate(path)
-        if system.getFileStatus(location).isDirectory():
-            return next(filter(None, (self.first_line(f"{path}/{name}") for name in self.names(path))), None)
         text = self._jvm.java.io.InputStreamReader(system.open(location), "UTF-8")
         with closing(self._jvm.java.io.BufferedReader(text)) as reader:
             return reader.readLine()
@@ -126,9 +125,17 @@ def work_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or Files(spark).scratch(shared_folder(spark))
 
 
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Bring the rows of each output folder together, so that not every task writes a file into every folder.
+
+    Unlike ``repartition``, rebalancing splits a large folder over as many tasks as its size needs.
+    """
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. Fails if the path exists."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    clustered(rows, *partition_by).write.partitionBy(*partition_by).parquet(path)
     return read_like(rows, path)
 
 
@@ -158,13 +165,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def add_batches(rows: DataFrame, table: str, batch_column: str, keep_existing: bool = False) -> DataFrame:
     """Add one Parquet folder per batch to a table and return those batches as stored.
 
-    A batch folder appears whole or not at all. If one exists already, nothing is added, unless
+    A batch folder appears whole or not at all. If one exists already, nothing is written, unless
     ``keep_existing`` says that this is a resumed job, which then adds only what is missing.
     """
     spark = rows.sparkSession
     files = Files(spark)
+    if not keep_existing and (stored := files.partitions(table)):
+        batch = F.col(batch_column).cast("string")
+        clashes = rows.select(batch).where(batch.isin(list(stored))).take(1)
+        files.refuse_existing(*(f"{table}/{stored[value]}" for (value,) in clashes))
     with files.staging(table) as stage:
-        rows.write.partitionBy(batch_column).parquet(f"{stage}/rows")
+        clustered(rows, batch_column).write.partitionBy(batch_column).parquet(f"{stage}/rows")
         folders = files.names(f"{stage}/rows")
         skipped = files.names(table) if keep_existing else []
         files.move({f"{stage}/rows/{name}": f"{table}/{name}" for name in folders if name not in skipped})

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipewatch.sources.storage import Files
+from swipewatch.operators.ordering import last_per_key
+from swipewatch.sources.storage import Files, clustered
 from swipewatch.sources.tables import as_struct, read_folders
 
 KEPT_VERSIONS = 10
@@ -23,23 +24,26 @@ MAX_FOLDERS = 64
 # The data folders of each partition, relative to the table.
 Folders = dict[str, list[str]]
 _UNPARTITIONED = ""
+_WRITTEN_IN = "_written_in"
 
 
 class StoredTable:
     """A Parquet table with atomic changes, for one writer at a time.
 
-    ``partition_by`` names a column without nulls and with few values, such as a batch or a run.
+    ``partition_by`` names a column without nulls and with few values, such as a batch or a run. Rows are
+    shuffled by it before they are written, unless ``cluster`` is false because it has only two or three.
     A change may record an ``epoch``, the number of the micro-batch that made it.
 
     So that a long stream does not pile up old versions, a writer removes the files that it wrote itself once
     they have been out of date for ``KEPT_VERSIONS`` changes. It never removes those of an earlier run.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, cluster: bool = True):
         self._spark = spark
         self._files = Files(spark)
         self._path = path
         self._partition_by = partition_by
+        self._cluster = cluster
         self._versions = Pointer(spark, f"{path}/versions")
         self._unlisted_for: dict[str, int] = {}
 
@@ -47,10 +51,14 @@ class StoredTable:
         """Whether anything has been committed."""
         return self._versions.get() is not None
 
+    def next_epoch(self) -> int:
+        """The epoch after the one that the last change recorded, or 0."""
+        version = self._versions.get()
+        return 0 if version is None or version["epoch"] is None else version["epoch"] + 1
+
     def has_epoch(self, epoch: int) -> bool:
         """Whether a micro-batch is already in the table, so that its replay must be skipped."""
-        version = self._versions.get()
-        return version is not None and version["epoch"] is not None and version["epoch"] >= epoch
+        return epoch < self.next_epoch()
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones. The next changes do not affect the result."""
@@ -60,7 +68,10 @@ class StoredTable:
         folders = version["folders"]
         wanted = folders if partitions is None else folders.keys() & map(str, partitions)
         paths = (f"{self._path}/{folder}" for value in sorted(wanted) for folder in folders[value])
-        return read_folders(self._spark, StructType.fromJson(version["schema"]), paths)
+        rows = read_folders(self._spark, StructType.fromJson(version["schema"]), paths)
+        if version.get("key") and any(len(folders[value]) > 1 for value in wanted):
+            rows = last_per_key(rows, version["key"], [_WRITTEN_IN])
+        return rows.drop(_WRITTEN_IN)
 
     def create(self, schema: StructType | str) -> None:
         """Start an empty table, unless it exists."""
@@ -71,26 +82,30 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(rows.schema, self._write(rows), epoch)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable = (), epoch: int | None = None) -> None:
         """Replace the partitions that occur in ``rows`` or are listed, and leave the others untouched."""
         replaced = set(map(str, partitions))
         kept = {value: folders for value, folders in self._folders().items() if value not in replaced}
-        self._commit(rows.schema, kept | self._write(rows))
+        self._commit(rows.schema, kept | self._write(rows), epoch)
 
-    def append(self, rows: DataFrame, epoch: int) -> None:
+    def append(self, rows: DataFrame, epoch: int, key: Sequence[str] = ()) -> None:
         """Add the rows of a micro-batch, unless it has been added before.
 
+        With a ``key``, they supersede the earlier rows of their keys, which readers then no longer see.
         A partition that has grown to ``MAX_FOLDERS`` folders is rewritten along with them, as one.
         """
         if self.has_epoch(epoch):
             return
+        if key:
+            rows = rows.withColumn(_WRITTEN_IN, F.lit(epoch).cast("bigint"))
         folders = self._folders()
         if scattered := [value for value, own in folders.items() if len(own) >= MAX_FOLDERS]:
-            rows = rows.unionByName(self.read(scattered))
+            rows = rows.unionByName(self.read(scattered), allowMissingColumns=bool(key))
+            rows = last_per_key(rows, key, [_WRITTEN_IN]) if key else rows
             folders = {value: own for value, own in folders.items() if value not in scattered}
         for value, added in self._write(rows).items():
             folders.setdefault(value, []).extend(added)
-        self._commit(rows.schema, folders, epoch)
+        self._commit(rows.schema, folders, epoch, key)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that rows belong to."""
@@ -115,11 +130,12 @@ class StoredTable:
         if self._partition_by is None:
             rows.write.parquet(target)
             return {_UNPARTITIONED: [folder]}
+        rows = clustered(rows, self._partition_by) if self._cluster else rows
         rows.withColumn("part", F.col(self._partition_by)).write.partitionBy("part").parquet(target)
         return {value: [f"{folder}/{name}"] for value, name in self._files.partitions(target).items()}
 
-    def _commit(self, schema: StructType, folders: Folders, epoch: int | None = None) -> None:
-        self._versions.set({"epoch": epoch, "folders": folders, "schema": schema.jsonValue()})
+    def _commit(self, schema: StructType, folders: Folders, epoch: int | None = None, key: Sequence[str] = ()) -> None:
+        self._versions.set({"epoch": epoch, "key": list(key), "folders": folders, "schema": schema.jsonValue()})
         listed = {f"{self._path}/{folder.partition('/rows')[0]}" for folder in chain(*folders.values())}
         for folder in self._unlisted_for.keys() - listed:
             self._unlisted_for[folder] += 1
@@ -165,7 +181,8 @@ class CsvExport:
     def replace(self, rows: DataFrame, *partition_by: str) -> None:
         """Export rows, in one folder per value of the ``partition_by`` columns."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).csv(f"{self._path}/{folder}", header=True)
+        writer = clustered(rows, *partition_by).write.partitionBy(*partition_by)
+        writer.csv(f"{self._path}/{folder}", header=True)
         self._versions.set({"folder": folder, "schema": rows.schema.jsonValue()})
 
     def folder(self) -> str:

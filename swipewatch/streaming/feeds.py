@@ -11,6 +11,7 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from swipewatch.sources.storage import Files, read_like
@@ -31,6 +32,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+# A full micro-batch for one folder then makes files of 256 MB.
+_MAX_WRITERS_PER_FOLDER = DEFAULT_TRIGGER_BYTES >> 28
 
 
 def deliveries(spark: SparkSession, table: Table, data_dir: str, *columns: str) -> DataFrame:
@@ -64,6 +67,12 @@ def arrivals(spark: SparkSession, table: Table, data_dir: str, *columns: str) ->
     return first_arrivals(deliveries(spark, table, data_dir, *columns), table.copy_key)
 
 
+def dealt_by_folder(stream: DataFrame, row_id: str, *partition_by: str) -> DataFrame:
+    """Let a bounded number of tasks share each output folder. A stream with state cannot rebalance by size."""
+    writers = min(stream.sparkSession.sparkContext.defaultParallelism, _MAX_WRITERS_PER_FOLDER)
+    return stream.repartition(*partition_by, F.pmod(F.xxhash64(row_id), F.lit(writers)))
+
+
 def append_to_table(stream: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Append a stream exactly once to the Parquet table ``name`` in ``folder``, and return that table."""
     path = f"{folder}/{name}"
@@ -97,12 +106,15 @@ def staged(spark: SparkSession, folder: str, apply: MicroBatchJob) -> MicroBatch
 
 
 def keep_up_to_date(aggregates: DataFrame, folder: str, name: str, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key of a streaming aggregation in the table ``name`` in ``folder``, and return that table."""
+    """Keep one row per key of a streaming aggregation in the table ``name`` in ``folder``, and return that table.
+
+    A micro-batch writes only the rows that it changed. Now and then one also drops those that were superseded.
+    """
     spark = aggregates.sparkSession
     table = StoredTable(spark, f"{folder}/{name}")
     table.create(aggregates.schema)
-    upsert = staged(spark, folder, lambda rows, _: table.upsert(rows, key))
-    for_each_micro_batch(aggregates, folder, name, upsert, mode="update")
+    supersede = staged(spark, folder, lambda rows, epoch: table.append(rows, epoch, key))
+    for_each_micro_batch(aggregates, folder, name, supersede, mode="update")
     return table.read()
 
 

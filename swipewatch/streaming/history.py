@@ -35,6 +35,10 @@ class FeedHistory:
         """Start an empty history for rows of this schema, unless it exists."""
         self._table.create(StructType([*as_struct(schema), *as_struct("batch_start date, epoch bigint")]))
 
+    def next_epoch(self) -> int:
+        """The epoch for a delivery that no stream has numbered."""
+        return self._table.next_epoch()
+
     def admit(self, delivered: DataFrame, epoch: int) -> DataFrame:
         """Store the rows of a micro-batch that were not seen before, and return them; the same ones on a replay.
 

@@ -9,7 +9,7 @@ from swipewatch.functions.numbers import finite_sum, is_finite
 from swipewatch.jobs import job
 from swipewatch.sources.storage import work_folder
 from swipewatch.sources.tables import TRANSACTIONS
-from swipewatch.streaming.feeds import append_to_table, arrivals, keep_up_to_date
+from swipewatch.streaming.feeds import append_to_table, arrivals, dealt_by_folder, keep_up_to_date
 
 
 @job
@@ -33,7 +33,9 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: s
         F.when(reason.isNull(), "valid").otherwise("quarantined").alias("status"),
         reason.alias("reason"),
     )
-    stored = append_to_table(checked, work_folder(spark, output_dir), "ingested", "status", "batch_start")
+    folders = "status", "batch_start"
+    dealt = dealt_by_folder(checked, "transaction_id", *folders)
+    stored = append_to_table(dealt, work_folder(spark, output_dir), "ingested", *folders)
     return stored.where(F.col("status") == "valid").drop("status", "reason")
 
 

@@ -11,7 +11,7 @@ from swipewatch.ml.registry import Registry
 from swipewatch.plans.scoring.requests import check_records, is_accepted, is_scoring_request
 from swipewatch.sources.storage import cached, work_folder
 from swipewatch.sources.tables import CUSTOMERS, REQUESTS, TERMINALS, TRANSACTIONS
-from swipewatch.streaming.feeds import append_to_table, arrivals, deliveries, for_each_micro_batch
+from swipewatch.streaming.feeds import append_to_table, deliveries, first_arrivals, for_each_micro_batch
 from swipewatch.streaming.history import FeedHistory
 
 _ALERT_SCHEMA = (
@@ -30,9 +30,9 @@ def stream_scoring(
     ``records/accepted=false``, with their ``verdict`` and ``bad_field``.
     """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    requests = arrivals(spark, REQUESTS, data_dir, "endpoint", "payload").where(is_scoring_request())
+    calls = deliveries(spark, REQUESTS, data_dir, "endpoint", "payload").where(is_scoring_request())
     scored = (
-        check_records(requests)
+        check_records(first_arrivals(calls, REQUESTS.copy_key))
         .where(F.isnotnull("record_no"))
         .withColumns({"accepted": is_accepted(), "model_id": forest.id_column(), "probability": forest.probability()})
         .select("request_id", "record_no", "accepted", "model_id", "probability", prediction(), "verdict", "bad_field")

@@ -65,6 +65,25 @@ def test_appends_are_compacted_and_a_replayed_one_is_skipped(spark, rows, output
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_an_existing_batch_is_refused_before_any_row_is_computed(spark, rows, output_dir):
+    add_batches(rows(("a", 1, 1)), output_dir, "batch")
+    costly = materialize(rows(("a", 2, 2))).withColumn("value", F.raise_error("computed").cast("int"))
+    with pytest.raises(FileExistsError):
+        add_batches(costly, output_dir, "batch")
+
+
+def test_keyed_appends_write_only_changed_rows_until_they_are_compacted(spark, rows, output_dir, monkeypatch):
+    monkeypatch.setattr("swipewatch.sources.stored_table.MAX_FOLDERS", 3)
+    table = StoredTable(spark, output_dir)
+    table.append(rows(("a", 1, 0), ("a", 2, 0), ("a", 3, 0)), 0, ["id"])
+    stored_rows = []
+    for epoch in (1, 2, 3):
+        table.append(rows(("a", 2, epoch)), epoch, ["id"])
+        assert tuples(StoredTable(spark, output_dir).read()) == [("a", 1, 0), ("a", 2, epoch), ("a", 3, 0)]
+        stored_rows.append(spark.read.parquet(*table.read().inputFiles()).count())
+    assert stored_rows == [4, 5, 4]
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(spark, rows, output_dir):
     table = StoredTable(spark, output_dir)
     table.replace(rows(("a", 1, 1)))
