@@ -4,6 +4,8 @@ Several built-ins (``date_trunc``, ``unix_micros``, ``timestamp_diff``) convert
 time zone, which moves the times inside a daylight-saving gap. Nothing here does.
 """
 
+import re
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -19,6 +21,7 @@ MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 BATCH_ORIGIN = date(2018, 6, 17)
 BATCH_DAYS = 7
 BATCH_DATE_FORMAT = "dd_MM_yyyy"
+_DAY_FIRST = r"^([0-9]{2})_([0-9]{2})_([0-9]{4})"
 
 
 def date_of(time: ColumnOrName = "tx_datetime") -> Column:
@@ -86,5 +89,12 @@ def batch_name(time: ColumnOrName = "tx_datetime") -> Column:
 def first_day_of(name: ColumnOrName) -> Column:
     """The date that a batch name begins with, or null if it begins with none."""
     text = as_column(name).substr(1, 10)
-    day_first = r"^([0-9]{2})_([0-9]{2})_([0-9]{4})"
-    return F.when(text.rlike(day_first), F.regexp_replace(text, day_first, "$3-$2-$1").try_cast("date"))
+    return F.when(text.rlike(_DAY_FIRST), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1").try_cast("date"))
+
+
+def batch_order(name: str) -> tuple[int, str]:
+    """Sorts batch names by the date that they begin with, those without one first, and then by name."""
+    if parts := re.match(_DAY_FIRST, name):
+        with suppress(ValueError):
+            return date(*map(int, reversed(parts.groups()))).toordinal(), name
+    return 0, name

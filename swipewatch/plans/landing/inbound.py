@@ -21,10 +21,11 @@ from swipewatch.sources.landing import (
     CUSTOMERS_CSV,
     TRANSACTIONS_CSV,
     is_sound,
+    landed_batches,
     read_lines,
     unsound_lines,
 )
-from swipewatch.sources.storage import add_batches, cached, work_folder
+from swipewatch.sources.storage import Files, add_batches, cached, work_folder
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import PROFILE_NUMBERS, TERMINAL_POSITION
 
@@ -79,13 +80,27 @@ def store_landed_features(lines: DataFrame, folder: str) -> DataFrame:
         return add_batches(features, f"{folder}/{LANDED_FEATURES}", "batch_name")
 
 
+def add_new_batches(spark: SparkSession, data_dir: str, folder: str, batch_name: str | None = None) -> str:
+    """Give a feature table to each complete batch that has none yet, and return the path of them all.
+
+    The files of a batch that has one are not read again.
+    """
+    table, files = f"{folder}/{LANDED_FEATURES}", Files(spark)
+    wanted = landed_batches(spark, data_dir) if batch_name is None else [batch_name]
+    lines = read_lines(spark, data_dir, sorted(set(wanted) - files.partitions(table).keys()))
+    if complete := complete_batches(lines):
+        store_landed_features(lines.where(F.col("batch_name").isin(complete)), folder)
+    return table
+
+
 @job
 def process_landed_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_name: str | None = None
 ) -> DataFrame:
     """Turn each batch that has all three files into a table under ``landed_features``, never overwritten."""
-    lines = read_lines(spark, data_dir, complete_batches(_lines(spark, data_dir, batch_name)))
-    return store_landed_features(lines, work_folder(spark, output_dir))
+    lines = _lines(spark, data_dir, batch_name)
+    complete = lines.where(F.col("batch_name").isin(complete_batches(lines)))
+    return store_landed_features(complete, work_folder(spark, output_dir))
 
 
 @job

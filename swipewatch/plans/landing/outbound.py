@@ -11,14 +11,14 @@ from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.plans.preparation.reach import REACH, with_terminal_lists
 from swipewatch.sources.landing import BATCH_FILES, CUSTOMERS_CSV, TERMINALS_CSV, TRANSACTIONS_CSV, land_batches
-from swipewatch.sources.storage import add_batches, work_folder
+from swipewatch.sources.storage import add_batches, materialize, work_folder
 from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS, literal_table
 
 
 def _land_weeks(spark: SparkSession, data_dir: str, landing_dir: str, radius: float) -> dict[date, str]:
     transactions = TRANSACTIONS.read(spark, data_dir, *TRANSACTIONS_CSV.columns[1:])
     terminals = TERMINALS.read(spark, data_dir)
-    customers = with_terminal_lists(CUSTOMERS.read(spark, data_dir), terminals, radius)
+    customers = materialize(with_terminal_lists(CUSTOMERS.read(spark, data_dir), terminals, radius))
     return land_batches(transactions, customers, terminals, landing_dir, batch_start())
 
 
@@ -29,6 +29,8 @@ def land_batch_files(
     """Land each week as a named folder of three CSV tables, and describe the folders as they are read back.
 
     ``output_dir`` is the landing folder. The returned ``batch_name`` is what ``process_landed_batches`` takes.
+    Times are cut to whole seconds and numbers that are not finite are left empty, so that it accepts every line;
+    the rows that this changes are kept exactly under ``_originals``.
     """
     landing_dir = work_folder(spark, output_dir)
     names = _land_weeks(spark, data_dir, landing_dir, radius)

@@ -4,24 +4,31 @@
                                            customers.csv
                                            terminals.csv
 
-A table is one file or a folder of part files that share a header.
+A table is one file or a folder of part files, each of which starts with its header.
 """
 
+import logging
+import operator
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.csv_fields import FIELD_READERS, split_fields
-from swipewatch.functions.dates import batch_name
+from swipewatch.functions.dates import batch_name, batch_order
+from swipewatch.functions.numbers import finite, is_finite
 from swipewatch.operators import union_all
 from swipewatch.operators.skew import spread
 from swipewatch.session import side_by_side
-from swipewatch.sources.storage import Files
+from swipewatch.sources.storage import Files, add_batches, clustered, materialize
 from swipewatch.sources.tables import CSV_LINES, PROFILE_NUMBERS, TERMINAL_POSITION, literal_table
 
+logger = logging.getLogger(__name__)
+
 # The verdicts on a line.
 SOUND = "ok"
 WRONG_FIELD_COUNT = "field_count"
@@ -29,6 +36,12 @@ BAD_VALUE = "bad_value"
 
 LINE_COLUMNS = ("line_id", "batch_name", "file_name", "line_text")
 
+# Beside the batches, hidden from their readers: the exact form of every row that landing had to change.
+ORIGINALS = "_originals"
+
+# A line's id is its batch's number followed by this many bits for its place in the batch.
+_LINE_BITS = 44
+
 
 @dataclass(frozen=True)
 class CsvTable:
@@ -75,14 +88,25 @@ class CsvTable:
         return self.parse(lines).where(is_sound()).select("line_id", "batch_name", *self.columns)
 
     def as_text(self) -> list[Column]:
-        """The columns under their header names, as they are written. A list becomes text such as ``[4, 17]``."""
-        return [F.col(header.lower()).cast("string").alias(header) for header in self.types]
-
-    def read_back(self, spark: SparkSession, landing_dir: str, batch_names: Iterable[str]) -> DataFrame:
-        """Batches written by ``land_batches``, with ``batch_name``, through Spark's CSV reader.
+        """The columns under their header names, written so that every line is sound.
 
-        Unlike ``parse``, this restores every value that can be written, such as NaN or a fraction of a second.
+        Times are cut to whole seconds, numbers that are not finite are left empty, and a list reads ``[4, 17]``.
         """
+
+        def text(name: str, kind: str) -> Column:
+            written = (finite(name) if kind == "double" else F.col(name)).cast("string")
+            return F.substring_index(written, ".", 1) if kind == "timestamp_ntz" else written
+
+        return [text(header.lower(), kind).alias(header) for header, kind in self.types.items()]
+
+    def changed_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``as_text`` does not write exactly."""
+        tests = {"double": lambda value: ~is_finite(value), "timestamp_ntz": lambda at: at.cast("string").contains(".")}
+        tested = ((F.col(header.lower()), tests[kind]) for header, kind in self.types.items() if kind in tests)
+        return rows.where(F.greatest(*(value.isNotNull() & test(value) for value, test in tested)))
+
+    def read_back(self, spark: SparkSession, landing_dir: str, batch_names: Iterable[str]) -> DataFrame:
+        """Batches written by ``land_batches``, with ``batch_name``. Being sound, they suit Spark's faster reader."""
         paths = [f"{landing_dir}/{name}/{self.file_name}" for name in batch_names]
         if not paths:
             return self.sound_rows(_no_lines(spark)).drop("line_id")
@@ -142,7 +166,8 @@ def land_batches(
     """Write a folder for each value of ``batch``, with its transactions and all customers and terminals.
 
     Returns each batch's name, in date order. A folder appears only when its three tables are whole, and
-    if one of the folders exists already, none is written.
+    if one of the folders exists already, none is written. Rows that cannot be written exactly are counted in the log
+    and kept as they were, in a Parquet table for each file under ``ORIGINALS``.
     """
     spark = transactions.sparkSession
     files = Files(spark)
@@ -160,37 +185,87 @@ def land_batches(
         def write(content: tuple[CsvTable, DataFrame, Column]) -> None:
             table, rows, batches = content
             written = f"{stage}/{table.file_name}"
-            rows.select(*table.as_text(), batches.alias("batch")).write.partitionBy("batch").csv(written, header=True)
+            texts = rows.select(*table.as_text(), batches.alias("batch"))
+            clustered(texts, "batch").write.partitionBy("batch").csv(written, header=True)
             for start, name in names.items():
                 if files.exists(f"{written}/batch={start}"):
                     files.move({f"{written}/batch={start}": f"{stage}/{name}/{table.file_name}"})
                 else:
                     files.write_line(f"{stage}/{name}/{table.file_name}/header.csv", ",".join(table.types))
 
-        list(side_by_side(spark, write, contents))
+        def keep_originals(content: tuple[CsvTable, DataFrame, Column]) -> None:
+            table, rows, batches = content
+            changed = table.changed_rows(rows)
+            count = changed.count()
+            logger.log(logging.WARNING if count else logging.INFO, "landing changes %d rows of %s", count, table.file_name)
+            if count:
+                path = f"{landing_dir}/{ORIGINALS}/{table.file_name.removesuffix('.csv')}"
+                add_batches(changed.select(*table.columns, batches.alias("batch")), path, "batch", keep_existing=True)
+
+        steps = [partial(step, content) for step in (write, keep_originals) for content in contents]
+        list(side_by_side(spark, operator.call, steps))
         files.move({f"{stage}/{name}": f"{landing_dir}/{name}" for name in names.values()})
     return names
 
 
+def landed_batches(spark: SparkSession, source_dir: str) -> list[str]:
+    """The names of the batches in a landing folder, or in a data folder's ``csv_lines``."""
+    files = Files(spark)
+    if files.exists(CSV_LINES.path(source_dir)):
+        return [name for (name,) in CSV_LINES.read(spark, source_dir, "batch_name").distinct().collect()]
+    return files.names(source_dir)
+
+
 def read_lines(spark: SparkSession, source_dir: str, batch_names: Sequence[str] | None = None) -> DataFrame:
     """The data lines of landed batches, of all or of those named, each with the header of its file.
 
-    ``source_dir`` is either a data folder with the ``csv_lines`` table or a landing folder. There, every
-    part file repeats the header, so no line that equals it counts as data.
+    ``source_dir`` is either a data folder with the ``csv_lines`` table or a landing folder. There, the first line
+    of each physical file is its header and every other line is data. Line ids follow the batches' dates, the
+    files' paths and the order within a file, whichever batches are read and however the files are split.
     """
     files = Files(spark)
     if files.exists(CSV_LINES.path(source_dir)):
         lines = CSV_LINES.read(spark, source_dir, *LINE_COLUMNS, "header_text")
         return lines if batch_names is None else lines.where(F.col("batch_name").isin(list(batch_names)))
-    parts = [_no_lines(spark)]
-    for name in files.names(source_dir) if batch_names is None else batch_names:
-        for table in BATCH_FILES:
-            path = f"{source_dir}/{name}/{table.file_name}"
-            if files.exists(path) and (header := files.first_line(path)):
-                origin = {"batch_name": F.lit(name), "file_name": F.lit(table.file_name), "header_text": F.lit(header)}
-                data_lines = spark.read.text(path).toDF("line_text").where(F.col("line_text") != header)
-                parts.append(data_lines.withColumns(origin))
-    return union_all(parts).withColumn("line_id", F.monotonically_increasing_id())
+    numbered = enumerate(sorted(files.names(source_dir), key=batch_order))
+    batches = [(name, number << _LINE_BITS) for number, name in numbered if batch_names is None or name in batch_names]
+    paths = [f"{source_dir}/{name}/{table.file_name}" for name, _ in batches for table in BATCH_FILES]
+    if not (paths := list(filter(files.exists, paths))):
+        return _no_lines(spark)
+    return _number_lines(_scan(spark, paths), literal_table(spark, batches, "batch_name string, first_id bigint"))
+
+
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """All lines of the files in one scan. ``place`` counts along a split, and is stored so that it cannot change."""
+    file_names = "|".join(re.escape(table.file_name) for table in BATCH_FILES)
+    path = F.col("_metadata.file_path")
+    batch, file_name = (F.regexp_extract(path, f"/([^/]+)/({file_names})(?:/[^/]+)?$", group) for group in (1, 2))
+    lines = spark.read.text(paths).select(
+        F.url_decode(F.replace(batch, F.lit("+"), F.lit("%2B"))).alias("batch_name"),
+        file_name.alias("file_name"),
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line_text"),
+    )
+    return materialize(lines.withColumn("place", F.monotonically_increasing_id()))
+
+
+def _number_lines(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """Give lines their ids and headers, from a small table with one row per split of a file."""
+    splits = lines.groupBy("batch_name", "path", "split").agg(
+        F.count("*").alias("lines"), F.min("place").alias("first_place"), F.min_by("line_text", "place").alias("first")
+    )
+    in_file = Window.partitionBy("batch_name", "path").orderBy("split")
+    lines_before = F.sum("lines").over(Window.partitionBy("batch_name").orderBy("path", "split")) - F.col("lines")
+    splits = splits.join(batches, "batch_name").select(
+        "path",
+        "split",
+        (F.col("first_id") + lines_before - F.col("first_place")).alias("shift"),
+        F.first("first").over(in_file).alias("header_text"),
+        F.when(F.row_number().over(in_file) == 1, F.col("first_place")).otherwise(-1).alias("header_place"),
+    )
+    data = lines.join(materialize(splits), ["path", "split"]).where("place != header_place")
+    return data.withColumn("line_id", F.col("place") + F.col("shift")).select(*LINE_COLUMNS, "header_text")
 
 
 def _no_lines(spark: SparkSession) -> DataFrame:

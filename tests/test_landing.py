@@ -1,5 +1,7 @@
 """Landed batches as real folders of CSV files."""
 
+import math
+from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -8,30 +10,81 @@ import pytest
 
 from swipewatch.plain_sql import statement
 from swipewatch.plans.features.table import prune_columns
-from swipewatch.plans.landing.inbound import merge_landed_customers, process_landed_batches, scan_landed_transactions
+from swipewatch.plans.landing.audit import landed_file_audit, unlisted_terminal_use
+from swipewatch.plans.landing.inbound import (
+    csv_scan,
+    merge_landed_customers,
+    process_landed_batches,
+    scan_landed_transactions,
+)
 from swipewatch.plans.landing.outbound import land_batch_files
+from swipewatch.sources.landing import ORIGINALS, read_lines
 from swipewatch.sources.tables import CSV_LINES, CUSTOMERS, TERMINALS, TRANSACTIONS
-from tests.support import assert_matches_sql, assert_same_rows, copy_tables, deliver, load, query, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    copy_tables,
+    deliver,
+    final_plan,
+    load,
+    query,
+    settings,
+    tuples,
+)
 
 FIRST_BATCH = "02_02_2025-08_02_2025"
 
 
 @pytest.fixture(scope="module")
 def landing_dir(sample_dir, tmp_path_factory):
-    """The sample's lines as the single files that a sender would have landed."""
+    """The sample's lines as a sender would have landed them: in single files, or in uneven parts."""
     folder = tmp_path_factory.mktemp("landing")
     origin = itemgetter("batch_name", "file_name", "header_text")
     lines = sorted(load(sample_dir, CSV_LINES).to_pylist(), key=lambda line: (origin(line), line["line_id"]))
     for (batch, file_name, header), own in groupby(lines, origin):
-        (folder / batch).mkdir(exist_ok=True)
-        (folder / batch / file_name).write_text(
-            "".join(f"{text}\n" for text in (header, *map(itemgetter("line_text"), own)))
-        )
+        texts = [line["line_text"] for line in own]
+        parts = {"": texts} if batch == FIRST_BATCH else {"part-0": texts[:5], "part-1": texts[5:]}
+        for name, part in parts.items():
+            path = folder / batch / file_name / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("".join(f"{text}\n" for text in (header, *part)))
     return str(folder)
 
 
-def test_folders_give_the_same_features_as_the_table_of_lines(spark, sample_dir, landing_dir):
-    assert_matches_sql(process_landed_batches(spark, landing_dir), sample_dir, "process_landed_batches")
+@pytest.mark.parametrize(
+    "job", [process_landed_batches, scan_landed_transactions, csv_scan, landed_file_audit, unlisted_terminal_use]
+)
+def test_folders_give_the_same_rows_as_the_table_of_lines(spark, sample_dir, landing_dir, job):
+    rows = job(spark, landing_dir).drop("line_id")
+    assert_same_rows(rows, query(sample_dir, statement(job.__name__)).select(rows.columns))
+
+
+def test_lines_keep_their_order_and_their_own_header_however_files_are_split(spark, tmp_path):
+    parts = {"part-0": ["a,b", "1,2", "a,b", ""], "part-1": ["b,a", *(f"{n},0" for n in range(300))], "part-2": ["a,b"]}
+    for batch in ("01_02_2025", "odd + name %", *(f"{day}_01_2025" for day in range(10, 20))):
+        (tmp_path / batch / "customers.csv").mkdir(parents=True)
+        for name, lines in parts.items():
+            (tmp_path / batch / "customers.csv" / name).write_text("".join(f"{line}\n" for line in lines))
+    everything = read_lines(spark, str(tmp_path))
+    assert final_plan(everything).count("FileScan") == 2
+    assert everything.select("line_id").distinct().count() == 12 * 303
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        alone = tuples(read_lines(spark, str(tmp_path), ["odd + name %"]))
+    assert [row[3:] for row in alone] == [(line, lines[0]) for lines in parts.values() for line in lines[1:]]
+    assert set(alone) <= set(tuples(everything))
+
+
+def test_landing_makes_every_line_sound_and_keeps_the_originals(spark, tiny_dir, data_dir, output_dir, caplog):
+    copy_tables(tiny_dir, data_dir, CUSTOMERS, TERMINALS)
+    noon = datetime(2025, 1, 6, 12)
+    rows = [(0, noon, 1.0), (1, noon.replace(microsecond=5), 2.0), (2, noon, math.inf)]
+    names = "transaction_id", "tx_datetime", "tx_amount"
+    deliver(data_dir, TRANSACTIONS, [dict(zip(names, row, strict=True), customer_id=1) for row in rows])
+    land_batch_files(spark, data_dir, output_dir)
+    landed = scan_landed_transactions(spark, output_dir).select(*names)
+    assert tuples(landed) == [(0, noon, 1.0), (1, noon, 2.0), (2, noon, None)]
+    assert tuples(spark.read.parquet(f"{output_dir}/{ORIGINALS}/transactions").select(*names)) == rows[1:]
+    assert "landing changes 2 rows of transactions.csv" in caplog.text
 
 
 def test_one_batch_is_processed_alone_and_only_once(spark, landing_dir, output_dir):
