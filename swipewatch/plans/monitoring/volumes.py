@@ -15,6 +15,7 @@ from swipewatch.operators.skew import join_lookup
 from swipewatch.sources.storage import work_folder
 from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
+from swipewatch.streaming.history import FeedHistory
 
 # A sketch has 2^14 registers: at most about 8 KB, with a standard error below 1%.
 SKETCH_BITS = 14
@@ -79,16 +80,28 @@ def distinct_cards_per_terminal(
 ) -> DataFrame:
     """Estimate each terminal's distinct cards per batch and to date, from HyperLogLog sketches.
 
-    The table ``card_sketches`` keeps one sketch per terminal and batch. With ``batch``, a Sunday, only that
-    week's transactions are read; earlier weeks contribute their stored sketches.
+    The table ``card_sketches`` keeps one sketch and one count per terminal and batch, and each delivery is merged
+    into it, late rows too. The ledger ``counted`` makes copies and replays count once; only the weeks that a
+    delivery touches are looked up there. With ``batch``, a Sunday, only that week of the delivery is taken.
     """
-    transactions = TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "terminal_id")
-    sketches = StoredTable(spark, f"{work_folder(spark, output_dir)}/card_sketches", partition_by="batch_start")
-    sketches.replace_partitions(
-        transactions.where(F.isnotnull("terminal_id") & in_batch(batch))
-        .groupBy("terminal_id", batch_start().alias("batch_start"))
-        .agg(F.count("*").alias("transactions"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("cards"))
-    )
+    folder = work_folder(spark, output_dir)
+    sketches = StoredTable(spark, f"{folder}/card_sketches", partition_by="batch_start")
+    ledger = FeedHistory(spark, f"{folder}/counted", "transaction_id", "week")
+    delivered = TRANSACTIONS.delivered(spark, data_dir).where(F.isnotnull("terminal_id") & in_batch(batch))
+    delivered = delivered.select("transaction_id", "customer_id", "terminal_id", batch_start().alias("week"))
+    epoch = ledger.next_epoch()
+    fresh = ledger.admit(delivered, epoch)
+    if sketches.next_epoch() < epoch:
+        # An earlier run stopped between its two commits, so its rows are still to be merged.
+        fresh = ledger.read().where(F.col("epoch") >= sketches.next_epoch())
+
+    key = ["terminal_id", "batch_start"]
+    cards = F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("cards")
+    added = fresh.groupBy(key).agg(F.count("*").alias("transactions"), cards)
+    sketches.create(added.schema)
+    touched = added.unionByName(sketches.read(sketches.partitions_of(fresh))).groupBy(key)
+    merged = touched.agg(F.sum("transactions").alias("transactions"), F.hll_union_agg("cards").alias("cards"))
+    sketches.replace_partitions(merged, epoch=epoch)
     to_date = Window.partitionBy("terminal_id").orderBy("batch_start")
     return sketches.read().select(
         "terminal_id",

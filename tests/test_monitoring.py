@@ -10,6 +10,7 @@ from swipewatch.plain_sql import statement
 from swipewatch.plans.investigation.anomalies import anomaly_scores
 from swipewatch.plans.monitoring.distributions import feature_correlations, feature_quantile_bins
 from swipewatch.plans.monitoring.volumes import distinct_cards_per_terminal, heavy_hitters
+from swipewatch.sources.stored_table import StoredTable
 from swipewatch.sources.tables import CUSTOMERS, TERMINALS, TRANSACTIONS
 from tests.support import (
     NO_COALESCING,
@@ -70,6 +71,20 @@ def test_a_new_batch_extends_the_sketches_without_the_older_transactions(spark,
     )
 
 
+def test_late_rows_replays_and_a_stop_leave_the_counts_exact(spark, sample_dir, tmp_path, output_dir, monkeypatch):
+    transactions, is_later = load(sample_dir, TRANSACTIONS), pc.field("received_at") >= datetime(2025, 1, 26)
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    deliver(first, TRANSACTIONS, transactions.filter(~is_later))
+    deliver(second, TRANSACTIONS, transactions.filter(is_later))
+    deliver(second, TRANSACTIONS, transactions.slice(0, 500))
+    distinct_cards_per_terminal(spark, first, output_dir)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "replace_partitions", lambda *_, **__: 1 / 0)
+        distinct_cards_per_terminal(spark, second, output_dir)
+    for delivery in (first, second):
+        assert_cards_are_close(distinct_cards_per_terminal(spark, delivery, output_dir), sample_dir)
+
+
 def test_a_terminal_with_very_many_cards_is_estimated_closely(spark, data_dir):
     rows = [
         {
