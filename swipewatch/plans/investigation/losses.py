@@ -13,6 +13,8 @@ from swipewatch.sources.tables import TRANSACTIONS
 # Stands for every weekday or every hour in a subtotal.
 ALL = -1
 
+_WIDE = "decimal(38, 0)"
+
 
 @job
 def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +38,24 @@ def fraud_rate_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_loss_terminals(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Each batch's terminals with the largest fraud losses. Losses are whole cents, so their ranking is exact."""
+    """Each batch's terminals with the largest fraud losses. Losses are whole cents, so their ranking is exact.
+
+    A loss too large for 64 bits keeps its rank, but its ``loss_cents`` is null rather than a part of it.
+    """
     payments = TRANSACTIONS.read(spark, data_dir, "tx_datetime", "customer_id", "terminal_id", "tx_amount", "tx_fraud")
-    cents = F.rint(F.col("tx_amount") * 100).try_cast("bigint")
+    rounded = F.rint(F.col("tx_amount") * 100)
+    cents = F.coalesce(rounded.try_cast("bigint").cast(_WIDE), rounded.try_cast(_WIDE))
     losses = (
         payments.where(is_fraud() & F.isnotnull("terminal_id") & is_finite("tx_amount"))
         .groupBy(batch_start().alias("batch_start"), "terminal_id")
         .agg(
             F.count("*").alias("frauds"),
             F.count_distinct("customer_id").alias("victims"),
-            F.try_sum(cents).alias("loss_cents"),
+            F.when(F.count(cents) == F.count("*"), F.try_sum(cents)).alias("exact"),
+            F.sum("tx_amount").alias("roughly"),
         )
+        .withColumn("loss_cents", F.col("exact").try_cast("bigint"))
     )
-    top = first_per_key(losses, ["batch_start"], [F.desc("loss_cents"), "terminal_id"], count, "loss_rank")
+    order = [F.coalesce(F.col("exact").cast("double") / 100, "roughly").desc(), F.desc("exact"), "terminal_id"]
+    top = first_per_key(losses, ["batch_start"], order, count, "loss_rank")
     return top.select("batch_start", "loss_rank", "terminal_id", "frauds", "victims", "loss_cents")

@@ -1,6 +1,7 @@
 """The feature table's storage, its plan and its encoding."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from swipewatch.ml.inputs import encoder, is_scorable, read_inputs
+from swipewatch.plans.features.history import WINDOW_SPANS, customer_spending_windows
 from swipewatch.plans.features.table import build_features, calendar_features
 from swipewatch.plans.investigation.losses import top_loss_terminals
-from tests.support import assert_matches_sql, final_plan
+from swipewatch.sources.tables import TRANSACTIONS
+from tests.support import AS_IF_LARGE, NO_COALESCING, assert_matches_sql, deliver, final_plan, settings, tuples
 
 
 def test_weeks_are_added_one_by_one_and_never_overwritten(spark, tiny_dir, output_dir):
@@ -36,3 +39,35 @@ def test_removing_copies_does_not_widen_the_scan(spark, tiny_dir):
 
 def test_filters_pass_the_removal_of_copies(spark, tiny_dir):
     assert "tx_fraud,1" in final_plan(top_loss_terminals(spark, tiny_dir)).partition("PushedFilters")[2]
+
+
+def test_files_per_week_follow_its_size_and_not_the_number_of_tasks(spark, sample_dir):
+    many_tasks = NO_COALESCING | {"spark.sql.shuffle.partitions": "32"}
+    with settings(spark, many_tasks):
+        assert len(build_features(spark, sample_dir).inputFiles()) == 9
+    with settings(spark, many_tasks | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        assert 1 < len(build_features(spark, sample_dir, batch=date(2024, 12, 8)).inputFiles()) < 32
+
+
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE])
+def test_a_spending_window_depends_only_on_its_own_amounts(spark, data_dir, plan):
+    extremes = [(0, 1e30), (60, 2e12), (100, 1e308), (100.5, 1e308), (200, 10.0), (300, 4e-13)]
+    amounts = [*extremes, *((step * 0.37, 3.3) for step in range(120)), *((400 + step * 0.37, 0.1) for step in range(120))]
+    payments = [(datetime(2025, 1, 1) + timedelta(day), amount) for day, amount in amounts]
+    rows = [{"tx_datetime": time, "tx_amount": amount, "customer_id": 1} for time, amount in payments]
+    deliver(data_dir, TRANSACTIONS, [{**row, "transaction_id": key} for key, row in enumerate(rows)])
+    with settings(spark, plan):
+        found = tuples(customer_spending_windows(spark, data_dir))
+    for row, (now, _) in zip(found, payments, strict=True):
+        windows = [[Fraction(paid) for time, paid in payments if now - timedelta(days) < time <= now] for days in WINDOW_SPANS]
+        assert list(row[1:4]) == list(map(len, windows))
+        assert row[4:] == pytest.approx([float(sum(window) / len(window)) for window in windows], rel=1e-12, abs=0)
+
+
+def test_a_loss_beyond_64_bits_keeps_its_rank_and_shows_no_partial_sum(spark, data_dir):
+    fraud = {"tx_datetime": datetime(2025, 1, 6), "customer_id": 1, "tx_fraud": 1}
+    losses = enumerate([(1, 1e17), (1, 1.0), (2, 50.0), (3, 1e300), (3, 1.0), (4, 1e17), (4, -1e17), (4, 2.0)])
+    rows = [{**fraud, "transaction_id": key, "terminal_id": at, "tx_amount": amount} for key, (at, amount) in losses]
+    deliver(data_dir, TRANSACTIONS, rows)
+    ranked = top_loss_terminals(spark, data_dir).select("loss_rank", "terminal_id", "loss_cents")
+    assert tuples(ranked) == [(1, 3, None), (2, 1, None), (3, 2, 5000), (4, 4, 200)]
