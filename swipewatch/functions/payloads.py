@@ -7,6 +7,7 @@ or keep the neighbours of a bad record. A scoring service must, so payloads go t
 import json
 import math
 import re
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -37,6 +38,9 @@ RECORD_KEYS = (
 )
 
 _QUOTED_NUMBER = re.compile(JSON_NUMBER)
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"?|[^"\[\]{}]+|.', re.DOTALL)
+# A body, its list and a record. What is nested deeper must be well formed, but its content never matters.
+_USED_DEPTH = 3
 
 
 def _refuse_constant(name: str) -> None:
@@ -49,10 +53,28 @@ def _as_number(value: object) -> float | None:
     return float(value) if isinstance(value, str) and _QUOTED_NUMBER.fullmatch(value) else math.nan
 
 
+def _decode(decoder: json.JSONDecoder, payload: str) -> object:
+    """Decode JSON of any depth. Where it exceeds Python's stack, inner values are checked and emptied one by one."""
+    with suppress(RecursionError):
+        return decoder.decode(payload)
+    levels = [[]]
+    for token in _TOKEN.findall(payload):
+        if token in ("[", "{"):
+            levels.append([])
+        levels[-1].append(token)
+        if token in ("]", "}") and len(levels) > 1:
+            value = "".join(levels.pop())
+            decoder.decode(value)
+            levels[-1].append(value if len(levels) <= _USED_DEPTH else "[]")
+    if len(levels) > 1:
+        raise ValueError("a bracket is not closed")
+    return decoder.decode("".join(levels[0]))
+
+
 def _records(decoder: json.JSONDecoder, endpoint: str, payload: str | None) -> list | None:
     try:
-        body = decoder.decode(payload or "")
-    except (ValueError, RecursionError):
+        body = _decode(decoder, payload or "")
+    except ValueError:
         return None
     if not isinstance(body, dict):
         return None

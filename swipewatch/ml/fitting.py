@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from swipewatch.ml.inputs import encoder
 from swipewatch.sources.storage import cached
 
-_MAX_PARTITION_ROWS = 2_000_000
+# Lower the setting to fit on more cores. Like a seed, it changes which bootstrap samples are drawn.
+PARTITION_ROWS_SETTING = "spark.swipewatch.trainingPartitionRows"
+DEFAULT_PARTITION_ROWS = 2_000_000
 
 
 def fraud_forest(**settings) -> RandomForestClassifier:
@@ -55,7 +57,8 @@ def training_set(
     ``transaction_id`` in a number of partitions that depends on ``row_count`` alone, so that the same rows
     give the same model on any cluster, and a lost partition is rebuilt exactly as it was.
     """
-    partitions = max(math.ceil(math.sqrt(row_count) / 50), math.ceil(row_count / _MAX_PARTITION_ROWS), 1)
+    most_rows = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
+    partitions = max(math.ceil(math.sqrt(row_count) / 50), math.ceil(row_count / most_rows), 1)
     laid_out = rows.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id")
     encoding = encoder(rows.sparkSession, extra_inputs)
     target = F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
@@ -67,7 +70,7 @@ def training_set(
 
 
 def fit_model(rows: DataFrame, row_count: int, classifier: Estimator, **layout) -> PipelineModel | None:
-    """Fit one classifier on ``row_count`` rows, if there are any; ``layout`` is passed to ``training_set``."""
+    """Fit one classifier on about ``row_count`` rows, if there are any; ``layout`` goes to ``training_set``."""
     if not row_count:
         return None
     with training_set(rows, row_count, **layout) as training:

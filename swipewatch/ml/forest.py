@@ -5,7 +5,9 @@ scored in Arrow batches where they lie, with no shuffle. As one SQL expression,
 exceed the size of method that the JVM compiles.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from swipewatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# About 200 MB. Ten full trees of depth 15 have 655,350 nodes.
+# The most that is broadcast at once, about 200 MB. Ten full trees of depth 15 have 655,350 nodes.
 MAX_FOREST_NODES = 4_000_000
 
 Arrays = Mapping[str, np.ndarray]
@@ -46,22 +48,55 @@ def _link_nodes(nodes: pa.Table) -> Arrays:
 
 
 def _encode(inputs: Sequence[pa.Array]) -> np.ndarray:
-    """A batch's slots, one row per slot; a null input becomes NaN."""
+    """A batch's slots, one row per slot."""
     values = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(INPUTS, inputs, strict=True)}
     return np.array([values[name] if code is None else values[name] == code for name, code in SLOTS], np.float64)
 
 
-def _reach_leaves(forest: Arrays, slots: np.ndarray) -> np.ndarray:
-    """The position of the leaf that each row reaches, one row per tree. All rows step down together."""
+def _walk(forest: Arrays, root: int, slots: np.ndarray) -> Iterator[np.ndarray]:
+    """The position of every row at each depth of one tree, from the root on. All rows step down together."""
     rows = np.arange(slots.shape[1])
-    leaves = []
+    yield (at := np.full(len(rows), root))
+    while not forest["is_leaf"].take(at).all():
+        goes_right = slots.take(forest["slot"].take(at) * len(rows) + rows) > forest["threshold"].take(at)
+        yield (at := forest["children"].take(2 * at + goes_right))
+
+
+def _reach_leaves(forest: Arrays, slots: np.ndarray) -> np.ndarray:
+    """The position of the leaf that each row reaches, one row per tree."""
+    return np.array([deque(_walk(forest, root, slots), maxlen=1)[0] for root in forest["roots"]])
+
+
+def _credits(forest: Arrays, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By row and input: the steps that split on it, and their change in fraud share as a mean over the trees."""
+    input_of_slot = np.array([INPUTS.index(name) for name, _ in SLOTS])
+    splits = np.zeros((slots.shape[1], len(INPUTS)), np.int32)
+    credits = np.zeros(splits.shape)
     for root in forest["roots"]:
-        at = np.full(len(rows), root)
-        while not forest["is_leaf"].take(at).all():
-            goes_right = slots.take(forest["slot"].take(at) * len(rows) + rows) > forest["threshold"].take(at)
-            at = forest["children"].take(2 * at + goes_right)
-        leaves.append(at)
-    return np.array(leaves)
+        for parent, child in pairwise(_walk(forest, root, slots)):
+            cells = np.arange(len(splits)), input_of_slot[forest["slot"][parent]]
+            splits[cells] += parent != child
+            credits[cells] += forest["share"][child] - forest["share"][parent]
+    return splits, credits / len(forest["roots"])
+
+
+def check_size(model: object, nodes: int) -> None:
+    """Raise ``ValueError`` unless a forest of so many nodes can be broadcast."""
+    if not 0 < nodes <= MAX_FOREST_NODES:
+        raise ValueError(f"model {model} must have between 1 and {MAX_FOREST_NODES} nodes")
+
+
+def in_bounded_groups(nodes_by_model: Mapping[int, int]) -> list[list[int]]:
+    """The models in groups that can be broadcast together. There is always at least one group."""
+    groups, room = [[]], MAX_FOREST_NODES
+    for model_id, nodes in nodes_by_model.items():
+        check_size(model_id, nodes)
+        if nodes > room:
+            groups.append([])
+            room = MAX_FOREST_NODES
+        groups[-1].append(model_id)
+        room -= nodes
+    return groups
 
 
 def _mean_share(forest: Arrays, leaves: np.ndarray) -> np.ndarray:
@@ -74,11 +109,13 @@ class Forest:
 
     def __init__(self, model_id: int, nodes: DataFrame):
         table = nodes.limit(MAX_FOREST_NODES + 1).toArrow()
-        if not 0 < table.num_rows <= MAX_FOREST_NODES:
-            raise ValueError(f"model {model_id} must have between 1 and {MAX_FOREST_NODES} nodes")
+        check_size(model_id, table.num_rows)
         self.model_id = model_id
-        self._spark = nodes.sparkSession
-        self._arrays = self._spark.sparkContext.broadcast(_link_nodes(table))
+        self._arrays = nodes.sparkSession.sparkContext.broadcast(_link_nodes(table))
+
+    def unload(self) -> None:
+        """Free the model's memory on every machine. Its columns cannot be computed afterwards."""
+        self._arrays.destroy()
 
     def id_column(self) -> Column:
         """The model's id, to store beside its scores."""
@@ -106,32 +143,22 @@ class Forest:
 
         return forest_verdict(*INPUTS)
 
-    def leaf_credits(self) -> DataFrame:
-        """What the path to each leaf owes to each input: ``tree_place, node_no, input_name, splits, credit``.
+    def explanation(self, above: float) -> Column:
+        """For scorable rows whose probability is ``above`` a value: what each input on their paths contributed."""
+        shared = self._arrays
 
-        A step credits the change in fraud share, divided by the number of trees, to the input it split on.
-        ``tree_place`` is the tree's place in ``leaf_nodes``.
-        """
-        forest = self._arrays.value
-        splits = np.flatnonzero(~forest["is_leaf"])
-        parents = np.full(len(forest["share"]), -1)
-        parents[forest["children"].reshape(-1, 2)[splits]] = splits[:, None]
-        input_of_slot = np.array([name for name, _ in SLOTS])
-        leaf = child = np.flatnonzero(forest["is_leaf"])
-        steps = []
-        while len(leaf):
-            leaf, child = leaf[parents[child] >= 0], child[parents[child] >= 0]
-            parent = parents[child]
-            step = {
-                "tree_place": np.searchsorted(forest["roots"], leaf, side="right") - 1,
-                "node_no": forest["node_no"][leaf],
-                "input_name": input_of_slot[forest["slot"][parent]],
-                "credit": (forest["share"][child] - forest["share"][parent]) / len(forest["roots"]),
-            }
-            steps.append(pa.table(step))
-            child = parent
-        by_input = self._spark.createDataFrame(pa.concat_tables(steps)).groupBy("tree_place", "node_no", "input_name")
-        return by_input.agg(F.count("*").alias("splits"), F.sum("credit").alias("credit"))
+        @F.arrow_udf("array<struct<input_name: string, splits: int, contribution: double, probability: double>>")
+        def forest_explanation(*inputs: pa.Array) -> pa.Array:
+            slots = _encode(inputs)
+            probability = _mean_share(shared.value, _reach_leaves(shared.value, slots))
+            chosen = np.flatnonzero(probability > above)
+            splits, credits = _credits(shared.value, slots.take(chosen, axis=1))
+            rows, names = used = splits.nonzero()
+            fields = pa.array(INPUTS).take(names), splits[used], credits[used], probability[chosen[rows]]
+            entries = pa.StructArray.from_arrays(fields, ["input_name", "splits", "contribution", "probability"])
+            return pa.ListArray.from_arrays(np.searchsorted(chosen[rows], np.arange(len(probability) + 1)), entries)
+
+        return forest_explanation(*INPUTS)
 
 
 def probability_by_model(forests: Sequence[Forest], model_id: Column, **replaced: Column) -> Column:
@@ -141,7 +168,8 @@ def probability_by_model(forests: Sequence[Forest], model_id: Column, **replaced
     @F.arrow_udf("double")
     def forest_probability(places: pa.Array, *inputs: pa.Array) -> pa.Array:
         slots = _encode(inputs)
-        chosen = np.where(np.isfinite(slots).all(axis=0), places.fill_null(0).to_numpy(), 0)
+        is_scorable = np.all([np.isfinite(values.to_numpy(zero_copy_only=False)) for values in inputs], axis=0)
+        chosen = np.where(is_scorable, places.fill_null(0).to_numpy(), 0)
         result = np.zeros(len(chosen))
         for place in np.unique(chosen[chosen > 0]):
             forest, rows = shared[place - 1].value, chosen == place

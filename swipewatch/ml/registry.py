@@ -4,6 +4,7 @@ A registry is a folder:
 
     runs/<run id>/model/        the fitted Spark ML pipeline, with its encoding
     runs/<run id>/metrics/      the run's name and metrics
+    runs/<run id>/releases/     a file named after each ``model_id`` under which the run was published
     forest_nodes.parquet/       the trees of the published models
     model_releases.parquet/     one row per publication; the latest is the current model
 
@@ -11,7 +12,7 @@ Scoring needs only the last two, so any data folder that has these tables serves
 """
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -19,11 +20,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.ml.forest import Forest
+from swipewatch.ml.forest import Forest, check_size, in_bounded_groups
 from swipewatch.ml.inputs import SLOTS
+from swipewatch.operators import union_all
 from swipewatch.session import side_by_side
-from swipewatch.sources.storage import Files
-from swipewatch.sources.tables import FOREST_NODES, MODEL_RELEASES, literal_table, read_folders
+from swipewatch.sources.storage import Files, materialize
+from swipewatch.sources.tables import FOREST_NODES, MODEL_RELEASES, Table, literal_table, read_folders
 
 METRICS_SCHEMA = "run_id string, run_name string, metric_name string, value double"
 
@@ -40,6 +42,11 @@ class Release(NamedTuple):
     run_name: str
 
 
+def numeric_id(name: str) -> int:
+    """A non-negative 64-bit number that stands for a name."""
+    return int.from_bytes(hashlib.sha256(name.encode()).digest()[:8]) >> 1
+
+
 class Registry:
     """The training runs and published models under one folder."""
 
@@ -84,25 +91,50 @@ class Registry:
         """Make a finished run's forest the current model, and return its ``model_id``.
 
         The trees are written before the release that points to them, so scoring never finds half a model.
-        Publishing the current model again changes nothing, and publishing an earlier one rolls back to it.
+        Publishing the current model again changes nothing. Publishing an earlier one rolls back to it, under a
+        new id. A forest too large to be scored raises ``ValueError``, and the current model stays.
         """
-        model_id = int.from_bytes(hashlib.sha256(run_id.encode()).digest()[:8]) >> 1
-        if any(release.model_id == model_id for release in self.releases(last=1)):
-            return model_id
+        current = next((release.model_id for release in self.releases(last=1)), None)
+        if current in self.model_ids(run_id):
+            return current
+        model_id = numeric_id(f"{run_id} after {current}")
         nodes = _saved_nodes(self._spark, f"{self._run_folder(run_id)}/model")
-        nodes = nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*")
-        release = literal_table(
-            self._spark, [(model_id, datetime.now(UTC).replace(tzinfo=None), run_name)], MODEL_RELEASES.schema
-        )
-        for table, rows in ((FOREST_NODES, nodes), (MODEL_RELEASES, release)):
-            rows.coalesce(1).write.mode("append").parquet(table.path(self._folder))
+        check_size(run_id, nodes.count())
+        if model_id not in self.model_ids(run_id):
+            self._files.write_line(f"{self._run_folder(run_id)}/releases/{model_id}", run_name)
+        release = [(model_id, datetime.now(UTC).replace(tzinfo=None), run_name)]
+        self._add_new(FOREST_NODES, nodes.select(F.lit(model_id).cast("bigint").alias("model_id"), "*"))
+        self._add_new(MODEL_RELEASES, literal_table(self._spark, release, MODEL_RELEASES.schema))
         return model_id
 
+    def adopt_releases(self, source_dir: str) -> None:
+        """Add the published models of another registry or data folder, as far as they are new here."""
+        for table in (FOREST_NODES, MODEL_RELEASES):
+            self._add_new(table, table.read(self._spark, source_dir))
+
+    def _add_new(self, table: Table, rows: DataFrame) -> None:
+        """Append the rows of the models that the table lacks, as one file that appears whole or not at all."""
+        new = rows.join(self._read(table), "model_id", "left_anti")
+        new.repartition(1).write.mode("append").parquet(table.path(self._folder))
+
+    def _read(self, table: Table) -> DataFrame:
+        return read_folders(self._spark, table.schema, filter(self._files.exists, [table.path(self._folder)]))
+
+    def model_ids(self, run_id: str) -> list[int]:
+        """The ids that were given to a run for publishing it."""
+        return [int(name) for name in self._files.names(f"{self._run_folder(run_id)}/releases")]
+
+    def was_published(self, run_id: str) -> bool:
+        """Whether a run has ever been the current model."""
+        return not self.release_table().where(F.col("model_id").isin(self.model_ids(run_id))).isEmpty()
+
+    def release_table(self) -> DataFrame:
+        """One row per publication."""
+        return self._read(MODEL_RELEASES)
+
     def releases(self, last: int | None = None) -> list[Release]:
-        """The publications, or the ``last`` few, oldest first. There is one per training run at most."""
-        if not self._files.exists(MODEL_RELEASES.path(self._folder)):
-            return []
-        rows = MODEL_RELEASES.read(self._spark, self._folder)
+        """The publications, or the ``last`` few, oldest first."""
+        rows = self.release_table()
         if last is not None:
             rows = rows.orderBy(F.desc("published_at"), F.desc("model_id")).limit(last)
         return sorted(
@@ -121,6 +153,18 @@ class Registry:
         """The distinct models of the given releases, in their order."""
         return list(side_by_side(self._spark, self.forest, dict.fromkeys(release.model_id for release in releases)))
 
+    def score_in_groups(self, releases: Iterable[Release], score: Callable[[list[Forest]], DataFrame]) -> DataFrame:
+        """The rows of ``score(forests)`` for any number of releases, of which only a bounded group is ever loaded."""
+        sizes = dict(self._read(FOREST_NODES).groupBy("model_id").count().collect())
+        *earlier, last = in_bounded_groups({release.model_id: sizes.get(release.model_id, 0) for release in releases})
+        parts = []
+        for group in earlier:
+            forests = list(side_by_side(self._spark, self.forest, group))
+            parts.append(materialize(score(forests)))
+            for forest in forests:
+                forest.unload()
+        return union_all([*parts, score(list(side_by_side(self._spark, self.forest, last)))])
+
     def current_forest(self) -> Forest:
         """The model published last. Raises ``NoModelError`` if there is none."""
         for release in self.releases(last=1):

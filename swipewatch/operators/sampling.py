@@ -17,9 +17,14 @@ SPLIT_SEED = 26
 _ROWS_PER_CYCLE = 20_000
 
 
+def split_draw(row_id: str = "transaction_id", seed: int = SPLIT_SEED) -> Column:
+    """The uniform draw that decides a row's side: low ones train."""
+    return Draws(seed, row_id).uniform("split")
+
+
 def split_name(row_id: str = "transaction_id", train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> Column:
     """``train`` or ``valid``, decided by the row's id alone: neither stratified nor chronological."""
-    return F.when(Draws(seed, row_id).uniform("split") < train_share, TRAIN).otherwise(VALID)
+    return F.when(split_draw(row_id, seed) < train_share, TRAIN).otherwise(VALID)
 
 
 def exact_fraction(rows: DataFrame, keys: Sequence[str], row_id: str, fraction: Fraction, draws: Draws) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Sessions: runs of a key's events with no long pause between them."""
+"""Sessions: runs of a key's events with no long pause between them, and periods of fixed length."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.dates import MICROS_PER_SECOND, epoch_micros
-from swipewatch.operators.skew import join_lookup
+from swipewatch.operators import union_all
+from swipewatch.operators.skew import join_lookup, slice_rows
+from swipewatch.sources.storage import materialize
 
 
 def events_in_sessions(
@@ -30,3 +32,29 @@ def events_in_sessions(
         .select(key, "_slot", "session_no")
     )
     return join_lookup(slotted, sessions, [key, "_slot"], row_id, "inner").drop("_instant", "_slot")
+
+
+def period_openings(events: DataFrame, key: str, time: str, length: Column) -> DataFrame:
+    """``key, time`` of the events that open a period: a key's first, then its first at or after each period's end.
+
+    Each opening depends on the one before. A key with few events is walked as one short array. The others advance
+    together, one period per round, by aggregations that are shared among tasks.
+    """
+
+    def open_if_free(opened: Column, at: Column) -> Column:
+        return F.when(at < F.try_element_at(opened, F.lit(-1)) + length, opened).otherwise(F.array_append(opened, at))
+
+    row_id = F.xxhash64(key, time)
+    events = materialize(events.select(key, time).distinct())
+    busy = materialize(events.groupBy(key).count().where(F.col("count") > slice_rows(events.sparkSession)).select(key))
+    short = join_lookup(events, busy, key, row_id, "left_anti").groupBy(key)
+    short = short.agg(F.sort_array(F.collect_list(time)).alias("_times"))
+    none = F.array().cast(f"array<{events.schema[time].dataType.simpleString()}>")
+    openings = [short.select(key, F.explode(F.aggregate("_times", none, open_if_free)).alias(time))]
+    waiting = join_lookup(events, busy, key, row_id, "left_semi")
+    while not waiting.isEmpty():
+        openings.append(materialize(waiting.groupBy(key).agg(F.min(time).alias(time))))
+        ends = openings[-1].select(key, (F.col(time) + length).alias("_end"))
+        later = join_lookup(waiting, ends, key, row_id, "inner").where(F.col(time) >= F.col("_end"))
+        waiting = materialize(later.drop("_end"))
+    return union_all(openings)

@@ -8,14 +8,14 @@ the boxes that it can neither rule out nor take whole.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import all_finite, distance, length
 from swipewatch.operators import union_all
-from swipewatch.operators.ordering import first_per_key
+from swipewatch.operators.ordering import first_per_key, number_from_zero
 from swipewatch.operators.skew import join_lookup, spread
 from swipewatch.sources.storage import materialize
 
@@ -24,6 +24,8 @@ DEFAULT_BOX_POINTS = 128
 
 # A box is divided into this many parts along each axis.
 _PARTS = 4
+# A draw treats a box with more points than this as one choice. It is fixed, so that no setting changes a draw.
+_DRAWN_BOX_POINTS = 256
 # Cells further out than this are merged, which keeps their numbers within 64 bits.
 _LAST_CELL = 2.0**62
 _BOUNDS = ("_x_low", "_x_high", "_y_low", "_y_high")
@@ -87,6 +89,51 @@ def nearest(probes: Points, points: Points, count: int, first_radius: float) ->
     return union_all(settled)
 
 
+class Neighbourhoods:
+    """The points within reach of each probe, ready for uniform draws.
+
+    ``choices`` has one row for each probe that reaches any. It lists single points, and crowded boxes with their
+    sizes. A draw that falls into a box looks up its place among the box's points, which are numbered once.
+    """
+
+    def __init__(self, probes: Points, points: Points, radius: float):
+        self._search = _DrawSearch(probes, points, radius)
+        found = self._search.run()
+        if not self._search.crowded_members:
+            found = found.withColumns(dict.fromkeys(("_box", "_size"), F.lit(None).cast("bigint")))
+        lists = found.groupBy(probes.id).agg(
+            F.sort_array(F.collect_list(points.id)).alias("_singles"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("_box"), F.struct("_box", "_size")))).alias("_boxes"),
+            F.sum(F.coalesce("_size", F.lit(1))).alias("_reached"),
+        )
+        self.choices = materialize(lists)
+
+    def draw(self, occasions: DataFrame, luck: Column, row_id: str) -> DataFrame:
+        """Add a point's id, picked by the random integer ``luck``, to each row whose probe reaches any."""
+
+        def skip_or_enter(state: Column, box: Column) -> Column:
+            is_inside = state["_place"] < box["_size"]
+            place = F.when(is_inside, state["_place"]).otherwise(state["_place"] - box["_size"])
+            moved = F.struct(F.when(is_inside, box["_box"]).alias("_box"), place.alias("_place"))
+            return F.when(state["_box"].isNull(), moved).otherwise(state)
+
+        choice = F.pmod(luck, "_reached")
+        beyond_singles = choice - F.size("_singles")
+        start = F.struct(F.lit(None).cast("bigint").alias("_box"), beyond_singles.alias("_place"))
+        point_id = self._search.points.id
+        drawn = join_lookup(occasions, self.choices, self._search.probes.id, row_id, "inner").select(
+            *occasions.columns,
+            F.when(beyond_singles < 0, F.get("_singles", choice.cast("int"))).alias(point_id),
+            F.when(beyond_singles >= 0, F.aggregate("_boxes", start, skip_or_enter)).alias("_in_box"),
+        )
+        if not self._search.crowded_members:
+            return drawn.drop("_in_box")
+        members = number_from_zero(union_all(self._search.crowded_members), ["_box"], ["_member"], "_place")
+        members = members.select(F.struct("_box", "_place").alias("_in_box"), "_member")
+        placed = join_lookup(materialize(drawn), members, "_in_box", row_id)
+        return placed.select(*occasions.columns, F.coalesce(point_id, "_member").alias(point_id))
+
+
 @dataclass(frozen=True)
 class _Search:
     """A search for all pairs. A *visit* is a probe with a ``_box`` to look in, a *member* a point with its own."""
@@ -98,9 +145,9 @@ class _Search:
     def run(self) -> DataFrame:
         if not self.radius > 0:
             raise ValueError(f"the radius must be positive, not {self.radius}")
-        box_points = int(self.points.rows.sparkSession.conf.get(BOX_POINTS_SETTING, str(DEFAULT_BOX_POINTS)))
+        cell_points, box_points = self._limits()
         visits, members = self._file_in_grid()
-        if self._boxes(members).where(F.col("_size") > box_points * _PARTS**2).isEmpty():
+        if self._boxes(members).where(F.col("_size") > cell_points).isEmpty():
             return self._compare(visits, members)
 
         crowded = F.col("_size") > box_points
@@ -111,6 +158,7 @@ class _Search:
             visits, taken_whole = self._decide(visits.where(self._in_reach(self._to_nearest_edge())))
             members = join_lookup(members, boxes.select("_box", "_size", *_BOUNDS), "_box", self.points.id, "inner")
             members = materialize(members.withColumn("_part", self._part_of_box()).drop(*_BOUNDS))
+            self._note_crowded(members.where(crowded))
             found += [*taken_whole, self._compare(spread(visits.where(~crowded)), members.where(~crowded))]
             if visits.where(crowded).isEmpty():
                 return union_all(found)
@@ -118,6 +166,14 @@ class _Search:
             visits = _descend(spread(visits.where(crowded)).withColumn("_part", every_part))
             members = _descend(members.where(crowded))
 
+    def _limits(self) -> tuple[int, int]:
+        """The points that some cell must exceed for dividing to pay, and those of a box that is then not divided."""
+        box_points = int(self.points.rows.sparkSession.conf.get(BOX_POINTS_SETTING, str(DEFAULT_BOX_POINTS)))
+        return box_points * _PARTS**2, box_points
+
+    def _note_crowded(self, members: DataFrame) -> None:
+        """Called with the members of the crowded boxes of each level."""
+
     def _summaries(self) -> list[Column]:
         """What ``_decide`` needs to know about a box, besides its size and bounds."""
         return []
@@ -201,6 +257,24 @@ class _TotalsSearch(_Search):
         return decided.where(F.isnotnull("_box")).drop(*self.by, *self.totals), [decided.where(F.isnull("_box"))]
 
 
+@dataclass(frozen=True)
+class _DrawSearch(_Search):
+    """Gives the ``_box`` and ``_size`` of a crowded box that lies wholly within reach instead of its points."""
+
+    crowded_members: list[DataFrame] = field(default_factory=list)
+
+    def _limits(self) -> tuple[int, int]:
+        return _DRAWN_BOX_POINTS, _DRAWN_BOX_POINTS
+
+    def _note_crowded(self, members: DataFrame) -> None:
+        self.crowded_members.append(members.select("_box", F.col(self.points.id).alias("_member")))
+
+    def _decide(self, visits: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        is_whole = (F.col("_size") > _DRAWN_BOX_POINTS) & self._in_reach(self._to_farthest_corner())
+        decided = materialize(visits.select(*self.probes.rows.columns, "_box", "_size", is_whole.alias("_whole")))
+        return decided.where("not _whole").drop("_whole"), [decided.where("_whole")]
+
+
 def _axes(side: Points) -> list[tuple[Column, ...]]:
     """For x and for y: the side's coordinate and the bounds of the box."""
     return [tuple(map(F.col, names)) for names in zip(side.position, _BOUNDS[::2], _BOUNDS[1::2], strict=True)]

@@ -13,7 +13,7 @@ from swipewatch.functions.labels import (
     squared_error,
 )
 from swipewatch.jobs import job
-from swipewatch.ml.forest import probability_by_model
+from swipewatch.ml.forest import Forest, probability_by_model
 from swipewatch.ml.inputs import is_scorable, read_inputs, read_usable
 from swipewatch.ml.registry import Registry
 from swipewatch.operators.sampling import split_name
@@ -31,16 +31,19 @@ def area_under_pr(spark: SparkSession, data_dir: str, registry_dir: str | None =
 def model_decay_by_batch(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """Every released model on every batch, to see how models age and whether retraining pays."""
     registry = Registry(spark, registry_dir or data_dir)
-    forests = registry.forests(registry.releases())
-    every_model = F.explode(F.lit([forest.model_id for forest in forests]).cast("array<bigint>"))
-    return (
-        read_usable(spark, data_dir)
-        .withColumn("model_id", every_model)
-        .withColumn("probability", probability_by_model(forests, F.col("model_id")))
-        .groupBy("model_id", "batch_start")
-        .agg(*confusion_counts(is_alert()), F.avg(squared_error()).alias("brier"))
-        .select("model_id", "batch_start", *CONFUSION_CELLS, hard_pr_area(), "brier")
-    )
+    usable = read_usable(spark, data_dir)
+
+    def measure(forests: list[Forest]) -> DataFrame:
+        every_model = F.explode(F.lit([forest.model_id for forest in forests]).cast("array<bigint>"))
+        return (
+            usable.withColumn("model_id", every_model)
+            .withColumn("probability", probability_by_model(forests, F.col("model_id")))
+            .groupBy("model_id", "batch_start")
+            .agg(*confusion_counts(is_alert()), F.avg(squared_error()).alias("brier"))
+            .select("model_id", "batch_start", *CONFUSION_CELLS, hard_pr_area(), "brier")
+        )
+
+    return registry.score_in_groups(registry.releases(), measure)
 
 
 @job

@@ -1,5 +1,6 @@
 """The feature table: each transaction's label and ten model inputs."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,25 @@ from swipewatch.functions.dates import calendar_fields, in_batch
 from swipewatch.jobs import job
 from swipewatch.ml.inputs import LAST_CODE, is_scorable, read_inputs, slot_values
 from swipewatch.operators.skew import join_lookup
-from swipewatch.sources.storage import add_batches, work_folder
-from swipewatch.sources.tables import CUSTOMERS, PROFILE_NUMBERS, TERMINAL_POSITION, TERMINALS, TRANSACTIONS
+from swipewatch.sources.storage import Files, add_batches, work_folder
+from swipewatch.sources.tables import (
+    CUSTOMERS,
+    PROFILE_NUMBERS,
+    TERMINAL_POSITION,
+    TERMINALS,
+    TRANSACTIONS,
+    literal_table,
+    read_folders,
+)
 
 # No keys, times or scenario: the scenario would give the label away.
 FEATURE_COLUMNS = ("tx_amount", "tx_fraud", *PROFILE_NUMBERS, *TERMINAL_POSITION, "day_of_week", "hour")
 
+_WHOLE_NUMBERS = {"tx_fraud": "bigint", "day_of_week": "int", "hour": "int"}
+LANDED_FEATURE_SCHEMA = ", ".join(
+    ["batch_name string", *(f"{name} {_WHOLE_NUMBERS.get(name, 'double')}" for name in FEATURE_COLUMNS)]
+)
+
 
 @job
 def build_features(
@@ -30,6 +44,27 @@ def build_features(
     return add_batches(features, f"{work_folder(spark, output_dir)}/features", "batch_start")
 
 
+def read_feature_batches(spark: SparkSession, path: str, batch: str | None = None) -> DataFrame:
+    """One batch of a stored feature table or all of them, with the column that names the batch first, as text.
+
+    A table without batch folders is one batch, named after its own folder. One that does not exist has no rows.
+    """
+    files = Files(spark)
+    if folders := files.partitions(path):
+        some_folder = next(iter(folders.values()))
+        column, stored = some_folder.partition("=")[0], spark.read.parquet(f"{path}/{some_folder}")
+        schema = stored.withColumn(column, F.lit(None).cast("string")).schema
+        chosen = (f"{path}/{name}" for value, name in folders.items() if batch in (None, value))
+        return read_folders(spark, schema, chosen, basePath=path).select(column, *stored.columns)
+    if not files.names(path):
+        return literal_table(spark, [], LANDED_FEATURE_SCHEMA)
+    rows = spark.read.parquet(path)
+    if "batch_name" not in rows.columns:
+        rows = rows.withColumn("batch_name", F.lit(re.split("[/=]", path.rstrip("/"))[-1]))
+    rows = rows.select("batch_name", *rows.drop("batch_name").columns)
+    return rows if batch is None else rows.where(F.col("batch_name") == batch)
+
+
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored feature table, or one batch folder of it, with a ``transaction_id`` to split it by.
 

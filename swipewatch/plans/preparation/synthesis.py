@@ -4,14 +4,12 @@ Such data lets a team rehearse the whole chain, at any size, without real card n
 a keyed draw, so the data is the same on every run and on every cluster.
 """
 
-import math
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.dates import BATCH_DAYS, midnight
+from swipewatch.functions.dates import BATCH_DAYS
 from swipewatch.functions.draws import MAX_POISSON_RATE, Draws
 from swipewatch.functions.entities import CUSTOMER, TERMINAL
 from swipewatch.functions.numbers import all_finite
@@ -19,12 +17,10 @@ from swipewatch.jobs import job
 from swipewatch.operators import union_all
 from swipewatch.operators.ordering import number_from_zero
 from swipewatch.operators.sampling import draw_distinct
-from swipewatch.operators.skew import join_lookup
-from swipewatch.operators.spatial import pairs_within
-from swipewatch.plans.preparation.labelling import FraudRules, apply_rules, purchase_day
+from swipewatch.operators.spatial import Neighbourhoods
+from swipewatch.plans.preparation.labelling import purchase_day
 from swipewatch.plans.preparation.purchases import is_within_day, with_repaired_amount, with_timestamp
-from swipewatch.plans.preparation.reach import REACH, homes, sites, with_terminal_lists
-from swipewatch.sources.landing import TRANSACTIONS_CSV, land_batches
+from swipewatch.plans.preparation.reach import REACH, homes, sites
 from swipewatch.sources.storage import materialize
 from swipewatch.sources.tables import (
     CUSTOMERS,
@@ -41,9 +37,8 @@ MEAN_AMOUNT_RANGE = (5.0, 100.0)
 DAILY_RATE_RANGE = (0.0, 4.0)
 SECOND_MEAN, SECOND_DEVIATION = 43_200.0, 20_000.0
 
-# Positions are uniform on a square of this side, which grows if it would have to hold more terminals than this.
+# Positions are uniform on a square of this side.
 PLANE_SIDE = 100.0
-TERMINALS_PER_PLANE = 1_000
 
 CUSTOMER_SEED = 0
 TERMINAL_SEED = 1
@@ -51,32 +46,24 @@ FIRST_DAY = date(2018, 4, 1)
 COMPROMISED_PER_DAY = {TERMINAL: 2, CUSTOMER: 3}
 
 
-class Dataset(NamedTuple):
-    """The three related tables of a batch."""
-
-    transactions: DataFrame
-    customers: DataFrame
-    terminals: DataFrame
-
-
-def draw_customers(keys: DataFrame, seed: int = CUSTOMER_SEED, side: float = PLANE_SIDE) -> DataFrame:
+def draw_customers(keys: DataFrame, seed: int = CUSTOMER_SEED) -> DataFrame:
     """A home and a spending profile for each ``customer_id``."""
     draws = Draws(seed, "customer_id")
     mean_amount = draws.uniform("mean amount", *MEAN_AMOUNT_RANGE)
     return keys.select(
         "customer_id",
-        *(draws.uniform(name, 0.0, side).alias(name) for name in HOME),
+        *(draws.uniform(name, 0.0, PLANE_SIDE).alias(name) for name in HOME),
         mean_amount.alias("mean_amount"),
         (mean_amount / 2).alias("std_amount"),
         draws.uniform("daily rate", *DAILY_RATE_RANGE).alias("mean_nb_tx_per_day"),
     )
 
 
-def draw_terminals(keys: DataFrame, seed: int = TERMINAL_SEED, side: float = PLANE_SIDE) -> DataFrame:
+def draw_terminals(keys: DataFrame, seed: int = TERMINAL_SEED) -> DataFrame:
     """A position for each ``terminal_id``."""
     draws = Draws(seed, "terminal_id")
     return keys.select(
-        "terminal_id", *(draws.uniform(name, 0.0, side).alias(name) for name in TERMINAL_POSITION)
+        "terminal_id", *(draws.uniform(name, 0.0, PLANE_SIDE).alias(name) for name in TERMINAL_POSITION)
     )
 
 
@@ -101,33 +88,25 @@ def _draw_attempts(customers: DataFrame, first_day: date, days: int, seed: int)
 def draw_transactions(
     customers: DataFrame, terminals: DataFrame, first_day: date, days: int, radius: float = REACH, seed: int = 0
 ) -> DataFrame:
-    """Transactions that follow each customer's profile, at terminals within reach, numbered in time order.
-
-    An attempt draws a place in its customer's sorted terminals and looks it up, so no row holds a list.
-    """
+    """Transactions that follow each customer's profile, at terminals within reach, numbered in time order."""
     plausible = (F.least("mean_amount", "std_amount") >= 0) & (F.col("mean_nb_tx_per_day") > 0)
     payers = customers.select("customer_id", *PROFILE_NUMBERS).where(all_finite(PROFILE_NUMBERS) & plausible)
-    pairs = pairs_within(homes(payers.select("customer_id", *HOME)), sites(terminals), radius)
-    choices = materialize(
-        number_from_zero(pairs.select("customer_id", "terminal_id"), ["customer_id"], ["terminal_id"], "choice")
-    )
-    payers = payers.drop(*HOME).join(choices.groupBy("customer_id").agg(F.count("*").alias("choices")), "customer_id")
+    in_reach = Neighbourhoods(homes(payers.select("customer_id", *HOME)), sites(terminals), radius)
+    payers = payers.drop(*HOME).join(in_reach.choices, "customer_id", "left_semi")
 
     draws = Draws(seed, "attempt")
     attempts = _draw_attempts(payers, first_day, days, seed).withColumns(
         {
             "second_of_day": draws.normal("second", SECOND_MEAN, SECOND_DEVIATION).cast("int"),
             "tx_amount": draws.normal("amount", F.col("mean_amount"), F.col("std_amount")),
-            "choice": draws.index("terminal", F.col("choices")),
         }
     )
     kept = with_timestamp(with_repaired_amount(attempts.where(is_within_day()), draws))
     columns = ("start_date", "tx_time_days", "tx_time_seconds", "tx_datetime", "customer_id", "tx_amount")
-    placed = join_lookup(
-        materialize(kept.select(*columns, "choice", "attempt")), choices, ["customer_id", "choice"], "attempt", "inner"
-    )
+    kept = materialize(kept.select(*columns, "attempt"))
+    placed = materialize(in_reach.draw(kept, draws.bits("terminal"), "attempt").drop("attempt"))
     order = ["tx_datetime", "customer_id", "terminal_id", "tx_amount"]
-    return number_from_zero(placed.select(*columns, "terminal_id"), [], order, "transaction_id")
+    return number_from_zero(placed, [], order, "transaction_id")
 
 
 def draw_schedule(purchases: DataFrame, customers: DataFrame, terminals: DataFrame, seed: int = 0) -> DataFrame:
@@ -144,50 +123,6 @@ def draw_schedule(purchases: DataFrame, customers: DataFrame, terminals: DataFra
     )
 
 
-def schedule_as_reports(schedule: DataFrame) -> DataFrame:
-    """A drawn schedule in the form of compromise reports, each known from its first day."""
-    named = (
-        F.when(F.col("entity_kind") == kind, F.col("entity_id")).alias(f"{kind}_id") for kind in (TERMINAL, CUSTOMER)
-    )
-    return schedule.select(F.col("draw_date").alias("start_date"), *named, midnight("draw_date").alias("reported_at"))
-
-
-def draw_dataset(
-    customer_keys: DataFrame, terminal_keys: DataFrame, first_day: date, days: int, radius: float = REACH, seed: int = 0
-) -> Dataset:
-    """Profiles for the given keys, and their labelled transactions. ``seed`` varies all but the profiles.
-
-    The plane grows with the terminals. On a fixed one, the pairs within reach would grow with the square of the keys.
-    """
-    side = PLANE_SIDE * math.sqrt(max(terminal_keys.count() / TERMINALS_PER_PLANE, 1))
-    customers = materialize(draw_customers(customer_keys, side=side))
-    terminals = materialize(draw_terminals(terminal_keys, side=side))
-    purchases = draw_transactions(customers, terminals, first_day, days, radius, seed)
-    purchases = materialize(purchases.withColumnRenamed("transaction_id", "purchase_id"))
-    reports = materialize(schedule_as_reports(draw_schedule(purchases, customers, terminals, seed)))
-    labelled = apply_rules(purchases, reports, FraudRules(seed=seed)).withColumnRenamed("purchase_id", "transaction_id")
-    return Dataset(labelled.select(*TRANSACTIONS_CSV.columns), customers, terminals)
-
-
-@job
-def generate_batch(
-    spark: SparkSession,
-    landing_dir: str,
-    customers: int = 500,
-    terminals: int = 100,
-    first_day: date = FIRST_DAY,
-    days: int = BATCH_DAYS,
-    radius: float = REACH,
-    seed: int = 0,
-) -> DataFrame:
-    """Land one wholly synthetic batch for numbered customers and terminals, and return its transactions."""
-    keys = spark.range(customers).toDF("customer_id"), spark.range(terminals).toDF("terminal_id")
-    drawn = draw_dataset(*keys, first_day, days, radius, seed)
-    listed = with_terminal_lists(drawn.customers, drawn.terminals, radius)
-    names = land_batches(materialize(drawn.transactions), listed, drawn.terminals, landing_dir, F.lit(first_day))
-    return TRANSACTIONS_CSV.read_back(spark, landing_dir, names.values())
-
-
 def _keys(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return TRANSACTIONS.delivered(spark, data_dir).select(name).dropna().distinct()
 
@@ -237,17 +172,3 @@ def daily_entity_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> Da
     """A compromise schedule: two terminals and three customers for each day of the purchases but the last."""
     profiles = CUSTOMERS.read(spark, data_dir), TERMINALS.read(spark, data_dir)
     return draw_schedule(PURCHASES.delivered(spark, data_dir), *profiles, seed)
-
-
-@job
-def synthesize_dataset(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = FIRST_DAY,
-    days: int = BATCH_DAYS,
-    radius: float = REACH,
-    seed: int = 0,
-) -> DataFrame:
-    """A labelled synthetic twin of the transaction table, which shares only its customer and terminal ids."""
-    keys = _keys(spark, data_dir, "customer_id"), _keys(spark, data_dir, "terminal_id")
-    return draw_dataset(*keys, first_day, days, radius, seed).transactions

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.labels import is_alert, squared_error
+from swipewatch.functions.labels import ALERT_THRESHOLD, is_alert, squared_error
 from swipewatch.jobs import job
 from swipewatch.ml.inputs import INPUTS, is_scorable, read_inputs, read_usable
 from swipewatch.ml.registry import Registry
@@ -19,23 +19,12 @@ PROBE_AMOUNTS = range(20, 421, 40)
 def explain_alerts(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """How much each input contributed to each alert, along the paths that it took through the trees.
 
-    An alert's contributions and the mean fraud share of the roots add up to its probability. A path is
-    determined by its leaf, so the credits are worked out once per leaf, not once per transaction.
+    An alert's contributions and the mean fraud share of the roots add up to its probability. They are summed
+    while the trees are walked, so explaining needs no shuffle of its own.
     """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
     scorable = read_inputs(spark, data_dir).where(is_scorable())
-    scored = scorable.select("transaction_id", forest.verdict().alias("verdict"))
-    alerted_leaves = F.posexplode(F.when(is_alert("verdict.probability"), F.col("verdict.leaf_nodes")))
-    leaves = scored.select("transaction_id", "verdict.probability", alerted_leaves.alias("tree_place", "node_no"))
-    return (
-        leaves.join(F.broadcast(forest.leaf_credits()), ["tree_place", "node_no"])
-        .groupBy("transaction_id", "input_name")
-        .agg(
-            F.sum("splits").cast("int").alias("splits"),
-            F.sum("credit").alias("contribution"),
-            F.max("probability").alias("probability"),
-        )
-    )
+    return scorable.select("transaction_id", F.inline(forest.explanation(above=ALERT_THRESHOLD)))
 
 
 @job

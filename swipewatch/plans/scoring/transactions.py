@@ -1,20 +1,25 @@
-"""Scoring the transaction table.
+"""Scoring the transaction table, and stored feature tables.
 
 The models come from ``registry_dir``, by default from the model tables in the data folder.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.functions.dates import in_batch
 from swipewatch.functions.labels import prediction
 from swipewatch.jobs import job
-from swipewatch.ml.forest import probability_by_model
+from swipewatch.ml.forest import Forest, probability_by_model
 from swipewatch.ml.inputs import is_scorable, read_inputs, why_unscorable
 from swipewatch.ml.registry import Registry, Release
-from swipewatch.sources.storage import work_folder
+from swipewatch.plans.features.table import read_feature_batches
+from swipewatch.plans.landing.inbound import add_new_batches
+from swipewatch.sources.storage import Files, work_folder
 from swipewatch.sources.stored_table import StoredTable
+from swipewatch.sources.tables import TRANSACTIONS
 
 SCORED = "scored"
 UNSCORABLE = "unscorable"
@@ -22,26 +27,57 @@ UNSCORABLE = "unscorable"
 
 @job
 def score_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    batch: date | None = None,
 ) -> DataFrame:
     """Score every transaction with the current model, and return those that could be scored.
 
     The table ``predictions`` has the partition ``scored``, and ``unscorable`` for the transactions with an input
-    that is not finite, with the ``reason``. Both are written in one pass.
+    that is not finite, with the ``reason``. Both are written in one pass. ``batch``, a Sunday, picks one week.
     """
     forest = Registry(spark, registry_dir or data_dir).current_forest()
-    verdicts = read_inputs(spark, data_dir).select(
+    verdicts = read_inputs(spark, data_dir).where(in_batch(batch)).select(
         "transaction_id",
         forest.id_column().alias("model_id"),
         F.when(is_scorable(), forest.verdict()).alias("verdict"),
         F.when(is_scorable(), SCORED).otherwise(UNSCORABLE).alias("outcome"),
         why_unscorable().alias("reason"),
     )
-    predictions = StoredTable(spark, f"{work_folder(spark, output_dir)}/predictions", partition_by="outcome")
+    predictions = StoredTable(spark, f"{work_folder(spark, output_dir)}/predictions", "outcome", cluster=False)
     predictions.replace(verdicts.select("*", "verdict.*", prediction("verdict.probability")).drop("verdict"))
     return predictions.read([SCORED]).drop("outcome", "reason")
 
 
+@job
+def score_landed_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    feature_table: str | None = None,
+    batch_name: str | None = None,
+) -> DataFrame:
+    """Score a stored feature table with the current model: all of its batches, or the one named.
+
+    Without ``feature_table``, it is that of the batches landed in ``data_dir``, brought up to date first. Neither
+    ids nor labels are needed, and a row with an input that is not finite gets no score. The table
+    ``batch_predictions`` has a folder per batch, which scoring that batch again replaces.
+    """
+    forest = Registry(spark, registry_dir or data_dir).current_forest()
+    folder = work_folder(spark, output_dir)
+    if feature_table and not Files(spark).exists(feature_table):
+        raise FileNotFoundError(f"no feature table at {feature_table}")
+    table = feature_table or add_new_batches(spark, data_dir, folder, batch_name)
+    features = read_feature_batches(spark, table, batch_name)
+    scored = features.withColumns({"model_id": forest.id_column(), "probability": forest.probability()})
+    predictions = StoredTable(spark, f"{folder}/batch_predictions", partition_by=features.columns[0])
+    predictions.replace_partitions(scored.select("*", prediction()))
+    return predictions.read(predictions.partitions_of(features))
+
+
 def live_model_id(releases: Sequence[Release], time: str = "tx_datetime") -> Column:
     """The model that was being served at a time, given the releases oldest first; null before the first."""
     live = (
@@ -51,11 +87,29 @@ def live_model_id(releases: Sequence[Release], time: str = "tx_datetime") -> Col
     return F.coalesce(*live, F.lit(None)).cast("bigint")
 
 
+def with_live_scores(spark: SparkSession, data_dir: str, registry: Registry, *also: str) -> DataFrame:
+    """The scorable transactions with the ``model_id`` that was being served then, and its ``probability``.
+
+    Only the models that some transaction met are loaded.
+    """
+    releases = registry.releases()
+    served = TRANSACTIONS.delivered(spark, data_dir).select(live_model_id(releases)).distinct()
+    met = {model_id for (model_id,) in served.collect()}
+    live = [release for release in releases if release.model_id in met]
+    inputs = read_inputs(spark, data_dir, *also).where(is_scorable()).withColumn("model_id", live_model_id(live))
+
+    def score(forests: list[Forest]) -> DataFrame:
+        own = inputs
+        if forests:
+            # The rows from before the first release go with that release's group.
+            own = own.where(F.coalesce("model_id", F.lit(live[0].model_id)).isin([one.model_id for one in forests]))
+        return own.withColumn("probability", probability_by_model(forests, F.col("model_id")))
+
+    return registry.score_in_groups(live, score)
+
+
 @job
 def replay_with_live_model(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
-    """Score each transaction with the model that was being served when it happened, in one pass."""
-    registry = Registry(spark, registry_dir or data_dir)
-    releases = registry.releases()
-    inputs = read_inputs(spark, data_dir).where(is_scorable()).withColumn("model_id", live_model_id(releases))
-    scored = inputs.withColumn("probability", probability_by_model(registry.forests(releases), F.col("model_id")))
+    """Score each transaction with the model that was being served when it happened."""
+    scored = with_live_scores(spark, data_dir, Registry(spark, registry_dir or data_dir))
     return scored.select("transaction_id", "model_id", "probability", prediction())

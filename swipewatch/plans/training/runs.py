@@ -1,7 +1,9 @@
 """A training run: split a feature table, fit the forest, measure it and keep everything."""
 
 import logging
+import math
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,9 +16,9 @@ from swipewatch.jobs import job
 from swipewatch.ml.fitting import fit_model, fraud_forest, with_probability
 from swipewatch.ml.inputs import is_usable, read_usable, why_unscorable
 from swipewatch.ml.registry import Registry
-from swipewatch.operators.sampling import SPLIT_SEED, TRAIN, TRAIN_SHARE, VALID, split_name
+from swipewatch.operators.sampling import SPLIT_SEED, TRAIN, TRAIN_SHARE, VALID, split_draw, split_name
 from swipewatch.plans.features.table import build_features, read_feature_table
-from swipewatch.sources.storage import materialize, work_folder
+from swipewatch.sources.storage import Files, materialize, work_folder
 from swipewatch.sources.stored_table import CsvExport
 from swipewatch.sources.tables import FOREST_NODES, TRANSACTIONS, literal_table
 
@@ -27,7 +29,10 @@ MODEL_NAME = "fraud_forest"
 # A split's metric is recorded under its name followed by this.
 AREA_SUFFIX = "_areaUnderPR"
 TRAIN_AREA, VALID_AREA = TRAIN + AREA_SUFFIX, VALID + AREA_SUFFIX
-ROW_COUNTS = ("feature_rows", "feature_frauds", "unusable_rows", "usable_frauds", "train_rows", "valid_rows")
+_TABLE_COUNTS = ("feature_rows", "feature_frauds", "unusable_rows", "usable_frauds")
+ROW_COUNTS = (*_TABLE_COUNTS, "train_rows", "valid_rows")
+
+_KEPT = ("transaction_id", "tx_fraud")
 
 
 @dataclass(frozen=True)
@@ -45,39 +50,38 @@ def new_run_id(model_name: str) -> str:
 
 
 def split_features(features: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The usable rows with their ``split_name``, and the ``ROW_COUNTS``.
+    """The usable rows with their ``split_name``, and the counts of the table's rows and frauds.
 
-    If there are so few rows that none falls on the training side, all of them are trained on.
+    The row with the lowest draw always trains, so the training side is never empty.
     """
-    usable, in_train = is_usable(), split_name() == TRAIN
-    counted = (F.lit(True), is_fraud(), ~usable, usable & is_fraud(), usable & in_train, usable & ~in_train)
-    counts = dict(zip(ROW_COUNTS, features.agg(*map(F.count_if, counted)).first(), strict=True))
-    side = split_name()
-    if not counts["train_rows"]:
-        side = F.lit(TRAIN)
-        counts.update(train_rows=counts["valid_rows"], valid_rows=0)
-    return features.where(usable).withColumn("split_name", side), counts
+    usable = is_usable()
+    counted = map(F.count_if, (F.lit(True), is_fraud(), ~usable, usable & is_fraud()))
+    lowest, *counts = features.agg(F.min(F.when(usable, split_draw())), *counted).first()
+    side = F.when(split_draw() == lowest, TRAIN).otherwise(split_name())
+    return features.where(usable).withColumn("split_name", side), dict(zip(_TABLE_COUNTS, counts, strict=True))
 
 
-def score_splits(split: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The label, side, probability and prediction of each row of a split."""
-    return with_probability(split, model).select(
-        "transaction_id", "tx_fraud", "split_name", "probability", prediction()
-    )
+def score_splits(split: DataFrame, model: PipelineModel | None, keep: Sequence[str] = _KEPT) -> DataFrame:
+    """The columns to ``keep`` of each row of a split, with its side, probability and prediction."""
+    return with_probability(split, model).select(*keep, "split_name", "probability", prediction())
 
 
-def train_forest(features: DataFrame, registry: Registry, run_id: str, run_name: str, **forest_settings) -> TrainingRun:
+def train_forest(
+    features: DataFrame, registry: Registry, run_id: str, run_name: str, keep: Sequence[str] = _KEPT, **forest_settings
+) -> TrainingRun:
     """Fit the forest on the training side of a feature table's usable rows, and save it with its metrics.
 
-    The metrics are the area under the precision-recall curve of each side, and the ``ROW_COUNTS``.
+    The metrics are the area under the precision-recall curve of each side, and the ``ROW_COUNTS``. The rows are
+    scored once and stored, with the columns to ``keep``, which must include the label.
     """
     split, counts = split_features(features)
-    model = fit_model(split.where(F.col("split_name") == TRAIN), counts["train_rows"], fraud_forest(**forest_settings))
-    scored = score_splits(split, model)
-    areas = dict(
-        scored.groupBy("split_name").agg(*confusion_counts(is_alert())).select("split_name", hard_pr_area()).collect()
-    )
-    metrics = {TRAIN_AREA: areas.get(TRAIN), VALID_AREA: areas.get(VALID), **counts}
+    expected_rows = math.ceil(TRAIN_SHARE * (counts["feature_rows"] - counts["unusable_rows"]))
+    model = fit_model(split.where(F.col("split_name") == TRAIN), expected_rows, fraud_forest(**forest_settings))
+    scored = materialize(score_splits(split, model, keep))
+    sides = scored.groupBy("split_name").agg(F.count("*").alias("rows"), *confusion_counts(is_alert()))
+    metrics = {TRAIN_AREA: None, VALID_AREA: None, **dict.fromkeys(ROW_COUNTS, 0), **counts}
+    for side, rows, area in sides.select("split_name", "rows", hard_pr_area()).collect():
+        metrics |= {side + AREA_SUFFIX: area, f"{side}_rows": rows}
     registry.save_run(run_id, run_name, model, metrics)
     logger.info("finished run %s (%s): %s", run_id, run_name, metrics)
     return TrainingRun(model, scored, metrics)
@@ -91,6 +95,16 @@ def run_summaries(metrics: DataFrame) -> DataFrame:
     return wide.withColumns(counts).withColumnsRenamed({TRAIN_AREA: "train_area", VALID_AREA: "valid_area"})
 
 
+def set_unusable_aside(features: DataFrame, folder: str, run_id: str) -> None:
+    """Store the rows that a run cannot use under ``unusable``, with the reason, unless an earlier attempt has."""
+    files, target = Files(features.sparkSession), f"{folder}/unusable/run_id={run_id}"
+    reason = F.coalesce(why_unscorable(), F.lit("tx_fraud is neither 0 nor 1"))
+    if not files.exists(target):
+        with files.staging(f"{folder}/unusable") as stage:
+            features.where(~is_usable()).withColumn("reason", reason).write.parquet(f"{stage}/rows")
+            files.move({f"{stage}/rows": target})
+
+
 def export_validation_pairs(scored: DataFrame, path: str, *partition_by: str) -> CsvExport:
     """Export the validation rows' ``TX_FRAUD,prediction`` pairs in place of the last export."""
     validation = scored.where(F.col("split_name") == VALID)
@@ -137,8 +151,7 @@ def train_and_evaluate(
 def _train_and_publish(features: DataFrame, source: str, folder: str, model_name: str, **forest_settings) -> DataFrame:
     registry = Registry(features.sparkSession, folder)
     run_id, run_name = new_run_id(model_name), f"{model_name} {source.rstrip('/').rpartition('/')[2]}"
-    reason = F.coalesce(why_unscorable(), F.lit("tx_fraud is neither 0 nor 1"))
-    features.where(~is_usable()).withColumn("reason", reason).write.parquet(f"{folder}/unusable/run_id={run_id}")
+    set_unusable_aside(features, folder, run_id)
     run = train_forest(features, registry, run_id, run_name, **forest_settings)
     if run.model:
         export_validation_pairs(run.scored, f"{folder}/validation_predictions")

@@ -15,9 +15,9 @@ from swipewatch.plans.scoring.explanations import permutation_importance
 from swipewatch.plans.scoring.requests import answer_scoring_requests, validate_records
 from swipewatch.plans.scoring.transactions import replay_with_live_model, score_transactions
 from swipewatch.sources.stored_table import StoredTable
-from swipewatch.sources.tables import FOREST_NODES, MODEL_RELEASES, REQUESTS
+from swipewatch.sources.tables import CUSTOMERS, FOREST_NODES, MODEL_RELEASES, REQUESTS, TERMINALS, TRANSACTIONS
 from swipewatch.streaming.scoring import stream_fraud_alerts, stream_scoring
-from tests.support import deliver, first_row, query, tuples
+from tests.support import assert_matches_sql, copy_tables, deliver, first_row, query, tuples
 
 
 def publish_amount_rule(data_dir, model_id, limit):
@@ -176,3 +176,23 @@ def test_a_new_model_takes_effect_when_the_stream_restarts(spark, data_dir, outp
     assert tuples(scored) == [(0, 0, 1, 0.0), (2, 0, 2, None), (2, 1, 2, 1.0)]
     quarantined = spark.read.parquet(f"{output_dir}/records").where("accepted = 'false'")
     assert tuples(quarantined.select("request_id", "verdict")) == [(1, "payload"), (2, "record")]
+
+
+@pytest.mark.parametrize("job", [model_decay_by_batch, replay_with_live_model])
+def test_many_releases_are_loaded_a_few_at_a_time(spark, tiny_dir, data_dir, monkeypatch, job):
+    copy_tables(tiny_dir, data_dir, TRANSACTIONS, CUSTOMERS, TERMINALS)
+    for model_id in range(1, 13):
+        publish_amount_rule(data_dir, model_id, 10 * model_id)
+    unloaded, unload = [], forest.Forest.unload
+    monkeypatch.setattr(forest, "MAX_FOREST_NODES", 15)
+    monkeypatch.setattr(forest.Forest, "unload", lambda model: unloaded.append(unload(model)))
+    assert_matches_sql(job(spark, data_dir), data_dir, job.__name__)
+    assert len(unloaded) == 10
+
+
+def test_nesting_of_any_depth_is_checked_and_otherwise_ignored(spark, data_dir):
+    start, deep = json.dumps(record(40))[:-1], 20_000
+    notes = ["[" * deep + inner + "]" * closed for inner, closed in (('"]"', deep), ("1,", deep), ("1", deep - 1))]
+    send(data_dir, [("/predict", f'{start}, "note": {note}}}') for note in notes])
+    verdicts = validate_records(spark, data_dir).select("request_id", "verdict")
+    assert tuples(verdicts) == [(0, "ok"), (1, "payload"), (2, "payload")]

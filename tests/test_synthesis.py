@@ -6,10 +6,9 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
+from swipewatch.operators.spatial import Neighbourhoods
 from swipewatch.plain_sql import statement
-from swipewatch.plans.landing.audit import unlisted_terminal_use
-from swipewatch.plans.landing.inbound import process_landed_batches
-from swipewatch.plans.preparation import synthesis
+from swipewatch.plans.preparation import reach, synthesis
 from swipewatch.sources.tables import CUSTOMERS, PURCHASES, TERMINALS
 from tests.support import AS_IF_LARGE, assert_same_rows, copy_tables, deliver, first_row, query, settings, tuples
 
@@ -79,16 +78,15 @@ def test_schedule_covers_every_day_but_the_last_and_ignores_the_other_days(spark
     assert set(schedule) <= set(tuples(synthesis.daily_entity_sample(spark, sample_dir)))
 
 
-def test_a_synthetic_dataset_has_all_three_kinds_of_fraud(spark, sample_dir):
-    rows = synthesis.synthesize_dataset(spark, sample_dir, days=14).toPandas()
-    assert set(rows.tx_fraud_scenario) == {0, 1, 2, 3}
-    assert sorted(rows.transaction_id) == list(range(len(rows)))
-    assert rows[rows.tx_amount > 220].tx_fraud.all()
-    assert (rows.tx_time_seconds // 86_400 == rows.tx_time_days).all()
-
-
-def test_a_generated_batch_can_be_processed(spark, data_dir, output_dir):
-    generated = synthesis.generate_batch(spark, data_dir, customers=200, terminals=100, first_day=date(2018, 6, 17))
-    features = process_landed_batches(spark, data_dir, output_dir, batch_name="17_06_2018-23_06_2018")
-    assert features.dropna().count() == generated.count() > 0
-    assert unlisted_terminal_use(spark, data_dir).isEmpty()
+def test_a_crowded_place_is_drawn_from_uniformly_without_listing_its_pairs(spark, data_dir):
+    profile = {"x_customer_id": 1, "y_customer_id": 1, "mean_amount": 80, "std_amount": 10, "mean_nb_tx_per_day": 3}
+    deliver(data_dir, CUSTOMERS, [{"customer_id": key, **profile} for key in range(2000)])
+    places = [0.5] * 1500 + [5.5] * 450 + [-1.0] * 50 + [9.0] * 1000
+    sites = [{"terminal_id": key, "x_terminal_id": x, "y_terminal_id": 1} for key, x in enumerate(places)]
+    deliver(data_dir, TERMINALS, sites)
+    in_reach = Neighbourhoods(reach.homes(CUSTOMERS.read(spark, data_dir)), reach.sites(TERMINALS.read(spark, data_dir)), 5)
+    assert tuples(in_reach.choices.selectExpr("size(_singles)", "size(_boxes)", "_reached").distinct()) == [(50, 2, 2000)]
+    uses = np.bincount(synthesis.expand_transactions(spark, data_dir).toPandas().terminal_id)
+    assert len(uses) == 2000 and uses.min() > 0
+    assert uses.var() == pytest.approx(uses.mean(), rel=0.15)
+    assert [part.mean() for part in np.split(uses, [1500, 1950])] == pytest.approx([7 * KEPT * 3] * 3, rel=0.1)

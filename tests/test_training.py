@@ -9,7 +9,10 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from swipewatch.ml.registry import Registry
+from swipewatch.operators.sampling import split_name
 from swipewatch.plain_sql import statement
+from swipewatch.plans.evaluation.history import list_runs, run_history
+from swipewatch.plans.features.table import build_features
 from swipewatch.plans.landing.inbound import process_landed_batches
 from swipewatch.plans.preparation.labelling import apply_rules
 from swipewatch.plans.preparation.purchases import finalize
@@ -17,8 +20,19 @@ from swipewatch.plans.scoring.transactions import score_transactions
 from swipewatch.plans.training import runs
 from swipewatch.plans.training.cycle import weekly_cycle
 from swipewatch.sources.stored_table import CsvExport, Pointer
-from swipewatch.sources.tables import CUSTOMERS, PURCHASES, REPORTS, TERMINALS, TRANSACTIONS
-from tests.support import AS_IF_LARGE, assert_same_rows, copy_tables, deliver, first_row, load, query, settings, tuples
+from swipewatch.sources.tables import CUSTOMERS, FOREST_NODES, PURCHASES, REPORTS, TERMINALS, TRANSACTIONS
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    copy_tables,
+    deliver,
+    first_row,
+    load,
+    query,
+    settings,
+    tuples,
+)
 
 
 def test_the_split_is_even_within_every_label_and_day(spark, sample_dir):
@@ -106,7 +120,25 @@ def test_a_later_run_becomes_current_and_an_earlier_one_can_be_restored(spark, t
     assert second.run_name.endswith("09_02_2025-15_02_2025")
     for _ in range(2):
         registry.publish(registry.run_ids("a")[0], first.run_name)
-    assert [release.model_id for release in registry.releases()] == [first.model_id, second.model_id, first.model_id]
+    *earlier, restored = registry.releases()
+    assert earlier == [first, second] and restored.model_id not in (first.model_id, second.model_id)
+    assert_same_rows(*(registry.nodes(release.model_id).drop("model_id") for release in (first, restored)))
+    assert FOREST_NODES.delivered(spark, output_dir).count() == FOREST_NODES.read(spark, output_dir).count()
+    history = list_runs(spark, output_dir).orderBy("published_at").collect()
+    assert [(run.run_id, run.is_current) for run in history] == [(one.model_id, one == restored) for one in (*earlier, restored)]
+    assert history[0].train_area == history[2].train_area is not None
+
+
+def test_only_the_lowest_draw_is_moved_to_an_empty_training_side(spark, sample_dir):
+    features = build_features(spark, sample_dir).where(split_name() == "valid")
+    assert dict(runs.split_features(features)[0].groupBy("split_name").count().collect())["train"] == 1
+
+
+def test_recording_runs_again_adds_no_row(spark, tiny_dir, output_dir):
+    run_history(spark, tiny_dir, output_dir)
+    history = run_history(spark, tiny_dir, output_dir)
+    assert_matches_sql(history, tiny_dir, "run_history")
+    assert history.where("is_current").first().run_id == Registry(spark, output_dir).current_forest().model_id
 
 
 def test_a_cycle_that_fails_midway_resumes_without_skipping_or_repeating(spark, awkward_dir, output_dir, monkeypatch):
