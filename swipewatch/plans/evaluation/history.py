@@ -35,7 +35,8 @@ def _training_runs(spark: SparkSession, registry: Registry) -> DataFrame:
     """The name and areas of each training run, under every id that it was published by, or else one of its own."""
     run_ids = registry.run_ids()
     ids = [(run_id, number) for run_id in run_ids for number in registry.model_ids(run_id) or [numeric_id(run_id)]]
-    runs = run_summaries(registry.metrics(run_ids)).join(literal_table(spark, ids, "run_id string, model_id bigint"), "run_id")
+    numbered = literal_table(spark, ids, "run_id string, model_id bigint")
+    runs = run_summaries(registry.metrics(run_ids)).join(numbered, "run_id")
     return runs.select("model_id", "run_name", "train_area", "valid_area")
 
 
@@ -66,7 +67,8 @@ def list_runs(spark: SparkSession, registry_dir: str) -> DataFrame:
 def _record_trials(spark: SparkSession, data_dir: str, folder: str) -> None:
     """Record the logged runs' metrics, and their ids, since a run without labelled scores has no metric."""
     run_metrics_table(spark, data_dir, folder)
-    StoredTable(spark, f"{folder}/trials").upsert(RUN_SCORES.delivered(spark, data_dir).select("run_id").distinct(), ["run_id"])
+    logged = RUN_SCORES.delivered(spark, data_dir).select("run_id").distinct()
+    StoredTable(spark, f"{folder}/trials").upsert(logged, ["run_id"])
 
 
 def _record_releases(spark: SparkSession, data_dir: str, folder: str) -> None:

@@ -35,7 +35,9 @@ from swipewatch.session import side_by_side
 from swipewatch.sources.storage import Files, add_batches, work_folder
 from swipewatch.sources.tables import as_struct, read_folders
 
-_SCORES_SCHEMA = f"{LANDED_FEATURE_SCHEMA}, split_name string, probability double, prediction double, area_under_pr double"
+_SCORES_SCHEMA = (
+    f"{LANDED_FEATURE_SCHEMA}, split_name string, probability double, prediction double, area_under_pr double"
+)
 
 
 def _run_of(batch_name: str) -> tuple[str, str]:

@@ -197,7 +197,8 @@ def land_batches(
             table, rows, batches = content
             changed = table.changed_rows(rows)
             count = changed.count()
-            logger.log(logging.WARNING if count else logging.INFO, "landing changes %d rows of %s", count, table.file_name)
+            report = logger.warning if count else logger.info
+            report("landing changes %d rows of %s", count, table.file_name)
             if count:
                 path = f"{landing_dir}/{ORIGINALS}/{table.file_name.removesuffix('.csv')}"
                 add_batches(changed.select(*table.columns, batches.alias("batch")), path, "batch", keep_existing=True)

@@ -52,14 +52,16 @@ def test_files_per_week_follow_its_size_and_not_the_number_of_tasks(spark, sampl
 @pytest.mark.parametrize("plan", [{}, AS_IF_LARGE])
 def test_a_spending_window_depends_only_on_its_own_amounts(spark, data_dir, plan):
     extremes = [(0, 1e30), (60, 2e12), (100, 1e308), (100.5, 1e308), (200, 10.0), (300, 4e-13)]
-    amounts = [*extremes, *((step * 0.37, 3.3) for step in range(120)), *((400 + step * 0.37, 0.1) for step in range(120))]
+    amounts = [*extremes, *((step * 0.37, 3.3) for step in range(120))]
+    amounts += [(400 + step * 0.37, 0.1) for step in range(120)]
     payments = [(datetime(2025, 1, 1) + timedelta(day), amount) for day, amount in amounts]
     rows = [{"tx_datetime": time, "tx_amount": amount, "customer_id": 1} for time, amount in payments]
     deliver(data_dir, TRANSACTIONS, [{**row, "transaction_id": key} for key, row in enumerate(rows)])
     with settings(spark, plan):
         found = tuples(customer_spending_windows(spark, data_dir))
     for row, (now, _) in zip(found, payments, strict=True):
-        windows = [[Fraction(paid) for time, paid in payments if now - timedelta(days) < time <= now] for days in WINDOW_SPANS]
+        starts = (now - timedelta(days) for days in WINDOW_SPANS)
+        windows = [[Fraction(paid) for time, paid in payments if start < time <= now] for start in starts]
         assert list(row[1:4]) == list(map(len, windows))
         assert row[4:] == pytest.approx([float(sum(window) / len(window)) for window in windows], rel=1e-12, abs=0)
 

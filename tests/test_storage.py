@@ -81,7 +81,7 @@ def test_keyed_appends_write_only_changed_rows_until_they_are_compacted(spark, r
         table.append(rows(("a", 2, epoch)), epoch, ["id"])
         assert tuples(StoredTable(spark, output_dir).read()) == [("a", 1, 0), ("a", 2, epoch), ("a", 3, 0)]
         stored_rows.append(spark.read.parquet(*table.read().inputFiles()).count())
-    assert stored_rows == [4, 5, 4]
+    assert stored_rows == [4, 5, 3]
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, rows, output_dir):

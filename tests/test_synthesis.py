@@ -84,8 +84,9 @@ def test_a_crowded_place_is_drawn_from_uniformly_without_listing_its_pairs(spark
     places = [0.5] * 1500 + [5.5] * 450 + [-1.0] * 50 + [9.0] * 1000
     sites = [{"terminal_id": key, "x_terminal_id": x, "y_terminal_id": 1} for key, x in enumerate(places)]
     deliver(data_dir, TERMINALS, sites)
-    in_reach = Neighbourhoods(reach.homes(CUSTOMERS.read(spark, data_dir)), reach.sites(TERMINALS.read(spark, data_dir)), 5)
-    assert tuples(in_reach.choices.selectExpr("size(_singles)", "size(_boxes)", "_reached").distinct()) == [(50, 2, 2000)]
+    homes = reach.homes(CUSTOMERS.read(spark, data_dir))
+    choices = Neighbourhoods(homes, reach.sites(TERMINALS.read(spark, data_dir)), 5).choices
+    assert tuples(choices.selectExpr("size(_singles)", "size(_boxes)", "_reached").distinct()) == [(50, 2, 2000)]
     uses = np.bincount(synthesis.expand_transactions(spark, data_dir).toPandas().terminal_id)
     assert len(uses) == 2000 and uses.min() > 0
     assert uses.var() == pytest.approx(uses.mean(), rel=0.15)

@@ -125,7 +125,8 @@ def test_a_later_run_becomes_current_and_an_earlier_one_can_be_restored(spark, t
     assert_same_rows(*(registry.nodes(release.model_id).drop("model_id") for release in (first, restored)))
     assert FOREST_NODES.delivered(spark, output_dir).count() == FOREST_NODES.read(spark, output_dir).count()
     history = list_runs(spark, output_dir).orderBy("published_at").collect()
-    assert [(run.run_id, run.is_current) for run in history] == [(one.model_id, one == restored) for one in (*earlier, restored)]
+    served = [(first.model_id, False), (second.model_id, False), (restored.model_id, True)]
+    assert [(run.run_id, run.is_current) for run in history] == served
     assert history[0].train_area == history[2].train_area is not None
 
 
