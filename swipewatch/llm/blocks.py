@@ -162,7 +162,7 @@ class Blocks:
             received = {}
             for kind, data in zip(messages["kind"].to_pylist(), messages["data"], strict=True):
                 received.setdefault(kind, []).append(unpack(data.as_py()))
-            cuts = {kind: np.cumsum([len(part[0]) for part in parts[:-1]], dtype=int) for kind, parts in received.items()}
+            cuts = {kind: np.cumsum([len(part[0]) for part in parts])[:-1] for kind, parts in received.items()}
             answers = answer({kind: list(map(np.concatenate, zip(*received.pop(kind), strict=True))) for kind in cuts})
             data = [pack(part) for kind in cuts for part in np.split(answers[kind], cuts[kind])]
             highest = [max(int(values.max()) for values in answers.values()), *[None] * (len(data) - 1)]

@@ -59,7 +59,8 @@ def cut_chunks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def _windows(network: Network, chunks: np.ndarray) -> np.ndarray:
     """The filters' inputs by place, weight and chunk. Neighbouring places share memory, so nothing is copied."""
     embedded = np.ascontiguousarray(network.embedding.take(chunks.T, axis=0).transpose(0, 2, 1))
-    return np.lib.stride_tricks.as_strided(embedded, (_PLACES, _FILTER_BYTES * _EMBEDDING, len(chunks)), embedded.strides)
+    shape = _PLACES, _FILTER_BYTES * _EMBEDDING, len(chunks)
+    return np.lib.stride_tricks.as_strided(embedded, shape, embedded.strides)
 
 
 def _head(network: Network, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,7 +43,9 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_NAME = re.compile(r"(?<![\w-])(?:main|article|story|(?:main|article|entry|post|story)[-_]?(?:body|content))(?![\w-])")
+_ARTICLE_NAME = re.compile(
+    r"(?<![\w-])(?:main|article|story|(?:main|article|entry|post|story)[-_]?(?:body|content))(?![\w-])"
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -165,6 +167,7 @@ def text_blocks(source: str | None) -> tuple[list[str], np.ndarray]:
             edges[region.role][end] -= 1
     in_furniture, in_article = (steps.cumsum()[:-1] > 0 for steps in edges.values())
     features = np.zeros((len(words), len(FEATURES)))
-    features[:, :4] = np.column_stack([in_furniture, (2 * in_article - 1) * (in_article & ~in_furniture).any(), link_density, words])
+    article_side = (2 * in_article - 1) * (in_article & ~in_furniture).any()
+    features[:, :4] = np.column_stack([in_furniture, article_side, link_density, words])
     features[1:, 4:6], features[:-1, 6:8], features[:, 8] = features[:-1, 2:4], features[1:, 2:4], is_heading
     return page.texts, features

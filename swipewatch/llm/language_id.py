@@ -127,7 +127,8 @@ def fit_language_filters(documents: DataFrame, slot_bits: int = 21) -> LanguageF
         if len(totals) > max_languages:
             raise ValueError(f"filters of {slot_bits} slot bits hold at most {max_languages} languages")
         numbered = [(number, *row) for number, row in enumerate(totals)]
-        shares = counts.join(F.broadcast(literal_table(spark, numbered, "language int, lang string, total long")), "lang")
+        languages = literal_table(spark, numbered, "language int, lang string, total long")
+        shares = counts.join(F.broadcast(languages), "lang")
         share = F.col("uses") / F.col("total")
         shares = shares.withColumn("relative_use", share / F.max(share).over(Window.partitionBy("gram")))
         words = _filter_words(shares.where(F.col("relative_use") >= _MIN_RELATIVE_USE), slot_bits)

@@ -73,7 +73,8 @@ def _repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) == count, 0).otherwise(let(starts, covered))
 
     count = F.size(words) - (WINDOW_WORDS - 1)
-    return F.when(count < 2, 0).otherwise(let(let(F.transform(words, lambda word: F.hash(word)), by_window), from_hashes))
+    window_hashes = let(F.transform(words, lambda word: F.hash(word)), by_window)
+    return F.when(count < 2, 0).otherwise(let(window_hashes, from_hashes))
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:

@@ -26,7 +26,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 # The crawl's rules as verdict, host and path, and the words in a domain's name that get it blocked.
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 BLOCKED_TERMS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra", "xxx")
 
 

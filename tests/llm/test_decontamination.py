@@ -37,8 +37,8 @@ def test_filter_loses_no_match(edit_share, monkeypatch):
         for number, passage in enumerate(passages)
         if (edits := edit_distance(passage, text, anywhere=True)) <= len(passage) * edit_share + 1e-9
     }
-    found = {}
-    for owner, number, start, end, edits in zip(*PassageIndex(passages, edit_share).search(pa.array(texts)), strict=True):
+    found, matches = {}, PassageIndex(passages, edit_share).search(pa.array(texts))
+    for owner, number, start, end, edits in zip(*matches, strict=True):
         assert edit_distance(passages[number], texts[owner][start:end]) <= edits
         found[owner, number] = min(edits, found.get((owner, number), edits))
     assert found == expected and len(expected) > 15

@@ -20,8 +20,12 @@ LAYOUTS = {
     None: "",
     "": "",
     MENU: "",
-    f"<header>Site</header>{MENU}<article><h1>Head</h1><p>Hi.<p>Hi.<p>{LONG}<p>End.</article>": f"Head|Hi.|Hi.|{LONG}|End.",
-    f'<main><p>{LONG}<div class="ad-slot">{OTHER}</div><p>Last.</main><div id="comments">{OTHER}</div>': f"{LONG}|Last.",
+    f"<header>Site</header>{MENU}<article><h1>Head</h1><p>Hi.<p>Hi.<p>{LONG}<p>End.</article>": (
+        f"Head|Hi.|Hi.|{LONG}|End."
+    ),
+    f'<main><p>{LONG}<div class="ad-slot">{OTHER}</div><p>Last.</main><div id="comments">{OTHER}</div>': (
+        f"{LONG}|Last."
+    ),
     f"{MENU}<div><h1>Head</h1><p>{LONG}<p>{OTHER}</div>{MENU}<footer>{OTHER}</footer>": f"Head|{LONG}|{OTHER}",
     f'<div class="with-sidebar"><article><h1>Head</h1>{LONG}</article><aside>Tip</aside></div>': f"Head|{LONG}",
     f"<div>{OTHER}</div><article>{LONG}<form>Write to us</form></article><div>{OTHER}</div>": LONG,
@@ -45,7 +49,8 @@ def test_blocks(source, blocks):
 
 def test_broken_markup_is_read_in_linear_time():
     draw = random.Random(0)
-    parts = ["<", ">", "</", "<!--", "<a href='", '"', "=", "<p", "<nav>", "</nav>", "<article>", "&#", "x", " ", "<![", "<style "]
+    parts = ["<", ">", "</", "<!--", "<a href='", '"', "=", "<p", "<nav>", "</nav>"]
+    parts += ["<article>", "&#", "x", " ", "<![", "<style "]
     started = time.perf_counter()
     for source in [*("".join(draw.choices(parts, k=40)) for _ in range(500)), *(part * 20_000 for part in parts)]:
         texts, features = text_blocks(source)
@@ -64,7 +69,8 @@ def test_unseen_layouts_and_odd_rows(spark):
 
 
 def test_the_labels_decide(spark):
-    links_only = literal_table(spark, [(f"{MENU}<p>{LONG}", "One\n\nTwo"), (None, None)], "html string, main_text string")
+    rows = [(f"{MENU}<p>{LONG}", "One\n\nTwo"), (None, None)]
+    links_only = literal_table(spark, rows, "html string, main_text string")
     assert with_main_text(links_only, fit_block_tree(links_only)).first().text == "One\n\nTwo"
     assert fit_block_tree(links_only.limit(0)) is True
 

@@ -16,11 +16,13 @@ def simhashes(table):
 
 def test_simhash_is_the_majority_of_the_words_hashes(spark):
     table = documents(spark, [(size, prose(size, size)) for size in (1, 2, 3, 10, 3_000)])
-    features = table.selectExpr("doc_id", "explode(split(text, ' ')) as word").selectExpr("doc_id", "hash(word) & 1048575 as f")
+    words = table.selectExpr("doc_id", "explode(split(text, ' ')) as word")
+    features = words.selectExpr("doc_id", "hash(word) & 1048575 as f")
     hashes = features.distinct().selectExpr("doc_id", "array(xxhash64(0, f), xxhash64(1, f), xxhash64(2, f))").collect()
     for doc_id, simhash in simhashes(table).items():
         parts = zip(*(three for owner, three in hashes if owner == doc_id), strict=True)
-        assert simhash == [sum((2 * sum(h >> bit & 1 for h in part) > len(part)) << bit for bit in range(63)) for part in parts]
+        majorities = ([2 * sum(h >> bit & 1 for h in part) > len(part) for bit in range(63)] for part in parts)
+        assert simhash == [sum(is_one << bit for bit, is_one in enumerate(bits)) for bits in majorities]
 
 
 def test_kept_lines_equal_brute_force(spark):
@@ -32,7 +34,8 @@ def test_kept_lines_equal_brute_force(spark):
 
     def are_linked(one, other):
         differing = [a ^ b for a, b in zip(bits[one], bits[other], strict=True)]
-        if all(part >> 32 and part % 2**32 for part in differing) or sum(map(int.bit_count, differing)) > MAX_DIFFERING_BITS:
+        shares_no_block = all(part >> 32 and part % 2**32 for part in differing)
+        if shares_no_block or sum(map(int.bit_count, differing)) > MAX_DIFFERING_BITS:
             return False
         return 5 * edit_distance(texts[one], texts[other]) <= max(len(texts[one]), len(texts[other]))
 
@@ -46,7 +49,8 @@ def test_kept_lines_equal_brute_force(spark):
 def test_odd_rows(spark):
     long = prose(5, 30_000)
     rows = [(1, "Hello, World!\n\n---\nÉté 1\nhello world\n"), (2, "HELLO  world\r\nété 2\n---"), (3, None), (4, "")]
-    rows += [(5, long), (5, long), (6, reword(long, 5, 20_000)), (None, "été 1\nown"), *((n, "hot") for n in range(7, 40))]
+    rows += [(5, long), (5, long), (6, reword(long, 5, 20_000)), (None, "été 1\nown")]
+    rows += [(n, "hot") for n in range(7, 40)]
     cut = remove_repeated_lines(documents(spark, rows, "lines", "kept", "n_lines"))
     expected = [(1, "Hello, World!\n\n---\nÉté 1\n", 3, 1), (2, "été 2\n---", 2, 1), (3, None, 0, 0), (4, "", 0, 0)]
     expected += [(5, long, 1, 0), (6, "", 1, 1), (7, "hot", 1, 0), *((n, "", 1, 1) for n in range(8, 40))]

@@ -26,7 +26,8 @@ def statistics(text):
 
 def test_statistics_equal_brute_force(spark):
     draw = random.Random(1)
-    texts = [None, "", " \n\t\x0b", "a a a a a", "a a a a a a", "x\n \n \nx\nx \nx\r\nx", "😀 é\u00a0# <|>", prose(1, 50_000)]
+    texts = [None, "", " \n\t\x0b", "a a a a a", "a a a a a a", "x\n \n \nx\nx \nx\r\nx"]
+    texts += ["😀 é\u00a0# <|>", prose(1, 50_000)]
     texts += ["".join(draw.choices(["a ", "b ", "a\n", "# ", "\n"], k=draw.randint(1, 120))) for _ in range(60)]
     texts += [f"v w x y z {prose(2, filler)} v w x y z" for filler in (39, 40)]
     rows = [*enumerate(texts), (None, texts[4]), (4, texts[4])]
@@ -57,7 +58,8 @@ def test_the_first_rule_met_is_named(spark):
 
 
 def test_sample_is_bounded_and_empty_tables_teach_nothing(spark):
-    labels = literal_table(spark, [(None, 1), (1, None), (2, 7), *((n % 200, 1) for n in range(300))], "doc_id long, quality int")
+    rows = [(None, 1), (1, None), (2, 7), *((n % 200, 1) for n in range(300))]
+    labels = literal_table(spark, rows, "doc_id long, quality int")
     texts, nothing = documents(spark, ((n, "text") for n in range(200))), documents(spark, [])
     assert labelled_sample(texts, labels, 30).count() == 30
     assert learn_rules(texts, labels).rules == ()
@@ -67,6 +69,7 @@ def test_sample_is_bounded_and_empty_tables_teach_nothing(spark):
 def test_learned_rules_agree_with_held_out_labels(spark, sample_dir):
     judged = judge_by_rules(spark, sample_dir)
     labels = dict(LABELS.read(spark, sample_dir, "doc_id", "quality").where(in_fold(*QUALITY_HOLD_OUT)).collect())
-    agrees = [row.kept == labels[row.doc_id] for row in judged.collect() if row.doc_id in labels and not row.base_failed]
+    held_out = [row for row in judged.collect() if row.doc_id in labels and not row.base_failed]
+    agrees = [row.kept == labels[row.doc_id] for row in held_out]
     assert np.mean(agrees) > 0.97
     assert not runs_python(judged)

@@ -67,9 +67,11 @@ def test_ranks_are_those_of_the_sorted_suffixes(spark):
 
 def test_odd_rows_equal_brute_force(spark):
     passage, long = prose(0, 60), prose(1, 45_000)
-    texts = [None, "", "short", passage, passage, f"<{passage[:49]}>", f"<{passage[5:55]}>", passage[:50] + passage[99:149]]
+    texts = [None, "", "short", passage, passage, f"<{passage[:49]}>", f"<{passage[5:55]}>"]
+    texts += [passage[:50] + passage[99:149]]
     texts += ["a" * 300, "a" * 50, "ab" * 90, "ba" * 26, "é" * 40 + "ä", "©" + "é" * 30 + "ö", prose(2, 20) * 2]
-    texts += [long, long[262_100:262_200], prose(3, 30)[:30], prose(3, 30)[30:60], prose(3, 30), reword(long, 7, 44_000)]
+    texts += [long, long[262_100:262_200], prose(3, 30)[:30], prose(3, 30)[30:60], prose(3, 30)]
+    texts += [reword(long, 7, 44_000)]
     texts += [reword(passage, n, word=str(n)) for n in range(40)]
     rows = [*enumerate(texts), (3, passage), (4, passage), (None, passage), (-5, prose(4, 30)), (-5, prose(4, 40))]
     with settings(spark, {BLOCK_BYTES_SETTING: "100000"}):

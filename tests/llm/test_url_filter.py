@@ -14,9 +14,12 @@ from swipewatch.sources.tables import literal_table
 from tests.llm.support import runs_python
 from tests.support import assert_same_rows, deliver, final_plan, load, query
 
-ODD_URLS = [None, "", "example.net/en/", "://", "http://a.net", "http://NET/", "x://a.Example.NET/en/?q", "x://É.org/fr/#/"]
-ODD_URLS += ["x://example.net/EN/", "x://badexample.net/en/", "x://a.net:80/", "x://a.net?u=y://org/fr/", "x://a.planet/"]
-ODD_URLS += ["x://free-bets.example.org/fr/", "x://m.free-bets.org/", "x://roads.org/", f"x://{'a.' * 5_000}net/\n{'p' * 50_000}"]
+ODD_URLS = [None, "", "example.net/en/", "://", "http://a.net", "http://NET/"]
+ODD_URLS += ["x://a.Example.NET/en/?q", "x://É.org/fr/#/"]
+ODD_URLS += ["x://example.net/EN/", "x://badexample.net/en/", "x://a.net:80/"]
+ODD_URLS += ["x://a.net?u=y://org/fr/", "x://a.planet/"]
+ODD_URLS += ["x://free-bets.example.org/fr/", "x://m.free-bets.org/", "x://roads.org/"]
+ODD_URLS += [f"x://{'a.' * 5_000}net/\n{'p' * 50_000}"]
 
 
 def test_cascade_is_exact_and_bounded(spark):
@@ -37,7 +40,8 @@ def test_query_equals_sql_without_a_join(spark, sample_dir, data_dir):
 
 
 def test_ties_repeats_and_clashing_columns(spark):
-    rules = [("allow", "A.org", "/"), ("block", "org", "/xy"), ("allow", "com", ""), ("block", "com", ""), ("block", None, "/")]
+    rules = [("allow", "A.org", "/"), ("block", "org", "/xy"), ("allow", "com", ""), ("block", "com", "")]
+    rules += [("block", None, "/")]
     urls = ["x://a.org/xy", "x://a.org/xy", "x://b.com", "x://w.bad.org/", "x://notbad.org/"]
     pages = literal_table(spark, [(url, "old", "extra") for url in urls], "url string, host string, best string")
     domains = literal_table(spark, [("Bad.org",), ("bad.org",), (None,)], "domain string")
