@@ -10,7 +10,7 @@ components of those links, but the pairs inside a group are never listed:
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +20,23 @@ from swipewatch.operators.skew import join_lookup
 
 # A crowded bucket is dealt into tiles of about this many items, which go to different tasks.
 _TILE_ITEMS = 256
+# Up to this size, listing a bucket's pairs costs less than screening it as a whole.
+_SMALL_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class Comparison:
     """How to judge two items. ``may_match`` tests their small sketches, and ``matches`` then their contents.
 
-    ``load`` adds the ``content`` column to some rows of the item table.
+    ``load`` adds the ``content`` column to some rows of the item table. Where sketches would let through
+    many near misses, ``screen_crowds`` takes their place in crowded buckets: given the members with their
+    ``bucket, node, component, main, content``, it returns ``one, other`` pairs that include every match.
     """
 
     load: Callable[[DataFrame], DataFrame]
     may_match: Callable[[Column, Column], Column]
     matches: Callable[[Column, Column], Column]
+    screen_crowds: Callable[[DataFrame], DataFrame] | None = None
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -51,9 +56,9 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     In each round every node takes the first label in its neighbourhood, and nodes with one label become one.
     The order of the ids folds a star around a leader at once; a random order in every third round halves chains.
     """
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("seen")) for a, b in product(links.columns, repeat=2)]
     rounds = []
     for number in count():
-        ends = [F.struct(F.col(node).alias("node"), F.col(seen).alias("seen")) for node in links.columns for seen in links.columns]
         order = F.xxhash64("seen", F.lit(number)) if number % 3 == 2 else F.col("seen")
         nearby = links.select(F.inline(F.array(*ends))).groupBy("node")
         rounds.append(work.store(nearby.agg(F.min_by("seen", order).alias("component"))))
@@ -85,7 +90,7 @@ def _in_mixed_buckets(members: DataFrame, labels: DataFrame, work: Workspace) ->
     shares = labelled.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"),
-        F.ceil(F.sum("count") / _TILE_ITEMS).alias("tiles"),
+        F.sum("count").alias("size"),
         F.count("*").alias("components"),
     )
     mixed = work.store(buckets.where("components > 1").drop("components"))
@@ -94,13 +99,23 @@ def _in_mixed_buckets(members: DataFrame, labels: DataFrame, work: Workspace) ->
 
 def _open_pairs(mixed: DataFrame, comparison: Comparison) -> DataFrame:
     """The likely pairs that share a bucket and lie in different components."""
-    dealt = mixed.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")).alias("one")
-    tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    tiles = F.ceil(F.col("size") / _TILE_ITEMS)
+    dealt = mixed.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)).alias("one")
+    tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     outsiders = mixed.where("component != main").withColumn("tile", tile).alias("other")
     pairs = dealt.join(outsiders, ["bucket", "tile"])
     pairs = pairs.where("one.component = one.main or one.component < other.component")
     pairs = pairs.where(comparison.may_match(F.col("one.sketch"), F.col("other.sketch")))
-    return pairs.selectExpr("one.node as one", "other.node as other", "one.sketch as one_sketch").distinct()
+    return pairs.selectExpr("one.node as one", "other.node as other", "one.sketch as one_sketch")
+
+
+def _remaining_pairs(mixed: DataFrame, details: DataFrame, comparison: Comparison, work: Workspace) -> DataFrame:
+    if comparison.screen_crowds is None:
+        return _open_pairs(mixed, comparison).distinct()
+    is_small = F.col("size") <= _SMALL_BUCKET
+    crowds = work.store(mixed.where(~is_small).drop("sketch").join(details.select("node", "content"), "node"))
+    screened = comparison.screen_crowds(crowds).join(_side(details, "one", "sketch"), "one")
+    return _open_pairs(mixed.where(is_small), comparison).unionByName(screened).distinct()
 
 
 def similar_groups(items: DataFrame, buckets: Column, comparison: Comparison, work: Workspace) -> DataFrame:
@@ -121,7 +136,7 @@ def similar_groups(items: DataFrame, buckets: Column, comparison: Comparison, wo
     with_leaders = members.selectExpr("node as one", "leader as other", "sketch as one_sketch").distinct()
     labels = connected_components(work.store(_links(work.store(with_leaders), details, comparison)), work)
 
-    pairs = work.store(_open_pairs(_in_mixed_buckets(members, labels, work), comparison))
+    pairs = work.store(_remaining_pairs(_in_mixed_buckets(members, labels, work), details, comparison, work))
     if pairs.isEmpty():
         return labels
     links = work.store(_links(pairs, details, comparison))

@@ -23,6 +23,7 @@ from swipewatch.llm.rows import DOCUMENT_KEY, document_key, one_row_per_document
 from swipewatch.llm.workspace import Workspace
 from swipewatch.operators.skew import join_lookup
 from swipewatch.session import ship_with_tasks
+from swipewatch.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
@@ -34,6 +35,9 @@ _SHINGLE_BITS = 54
 _SLICE_BYTES, _SLICE_TEXTS = 2 << 20, 512
 # A sketch has this many bits of each register. It lets a pair pass within so many standard errors.
 _SKETCH_BITS, _SKETCH_ERRORS = 4, 4.5
+# A crowded bucket is screened in tiles with at most about this much on each side.
+_TILE_TEXTS, _TILE_BYTES = 1024, 4 << 20
+_SHINGLES_AT_ONCE = 2048
 
 
 def weighted_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +96,8 @@ def probability_jaccard(ones: pa.Array, others: pa.Array, size: int) -> np.ndarr
 
     In the order of a / b, the maximum is the second term before i and the first from i on, so running sums do.
     """
-    (one_keys, one_weights), (other_keys, other_weights) = weighted_shingles(ones, size), weighted_shingles(others, size)
+    one_keys, one_weights = weighted_shingles(ones, size)
+    other_keys, other_weights = weighted_shingles(others, size)
     keys, in_one, in_other = np.intersect1d(one_keys, other_keys, assume_unique=True, return_indices=True)
     pairs, a, b = _owners(keys), one_weights[in_one], other_weights[in_other]
     order = np.lexsort((a / b, pairs))
@@ -105,6 +110,76 @@ def probability_jaccard(ones: pa.Array, others: pa.Array, size: int) -> np.ndarr
     return total(pairs, 1 / (a_from_here / a + b_until_here / b)).astype(float)
 
 
+def _shingle_shares(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct shingles in the order of their hashes: the hash, the text, and its share of the weight."""
+    parts, done = [], 0
+    for some in slices(texts, _SLICE_BYTES, _SLICE_TEXTS):
+        keys, weights = weighted_shingles(some, size)
+        parts.append((keys & 2**_SHINGLE_BITS - 1, done + _owners(keys), weights))
+        done += len(some)
+    hashes, owners, weights = map(np.concatenate, zip(*parts, strict=True))
+    order = hashes.argsort()
+    return hashes[order], owners[order], (weights / np.bincount(owners, weights)[owners])[order]
+
+
+def similarity_bounds(ones: pa.Array, others: pa.Array, size: int) -> np.ndarray:
+    """An upper bound on the similarity of each of some texts to each of others, by matrix products.
+
+    If their common shingles hold the shares s and t of two texts' weights, the similarity is at most
+    1 / (1 / s + 1 / t - 1), and exactly that where no shingle repeats.
+    """
+    sides = _shingle_shares(ones, size), _shingle_shares(others, size)
+    common = np.intersect1d(*(hashes[run_starts(hashes)] for hashes, _, _ in sides), assume_unique=True)
+
+    def dense(side: tuple[np.ndarray, ...], texts: int, columns: np.ndarray) -> np.ndarray:
+        span = slice(np.searchsorted(side[0], columns[0]), np.searchsorted(side[0], columns[-1], "right"))
+        hashes, owners, shares = (values[span] for values in side)
+        places = np.searchsorted(columns, hashes)
+        is_common = columns[places] == hashes
+        matrix = np.zeros((texts, len(columns)), np.float32)
+        matrix[owners[is_common], places[is_common]] = shares[is_common]
+        return matrix
+
+    s, t = np.zeros((2, len(ones), len(others)), np.float32)
+    for first in range(0, len(common), _SHINGLES_AT_ONCE):
+        columns = common[first : first + _SHINGLES_AT_ONCE]
+        a, b = dense(sides[0], len(ones), columns), dense(sides[1], len(others), columns)
+        s += a @ np.sign(b).T
+        t += np.sign(a) @ b.T
+    rounding = 1e-3
+    return s * t / np.maximum(s + t - s * t, rounding) + rounding
+
+
+def _screen_crowds(crowds: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The pairs of crowded buckets that reach the similarity by its bound. A text travels per tile, not per pair."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        ones, others = tile.filter(pc.invert(tile["is_outsider"])), tile.filter(tile["is_outsider"])
+        rows = columns = np.empty(0, np.int64)
+        if ones and others:
+            own, main, foreign = ones["component"].to_numpy(), ones["main"].to_numpy(), others["component"].to_numpy()
+            bounds = similarity_bounds(ones["content"].combine_chunks(), others["content"].combine_chunks(), size)
+            rows, columns = np.nonzero((bounds >= similarity) & ((own == main)[:, None] | (own[:, None] < foreign)))
+        return pa.table({"one": ones["node"].take(rows), "other": others["node"].take(columns)})
+
+    room = F.greatest(F.octet_length("content") / _TILE_BYTES, F.lit(1 / _TILE_TEXTS))
+    is_outsider = F.col("component") != F.col("main")
+    grids = crowds.groupBy("bucket").agg(
+        F.ceil(F.sum(room)).alias("rows"), F.ceil(F.sum(F.when(is_outsider, room))).alias("columns")
+    )
+
+    def seat(row: Column, column: Column, as_outsider: bool) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), F.lit(as_outsider).alias("is_outsider"))
+
+    own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: seat(own_row, column, False))
+    as_outsider = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: seat(row, own_column, True))
+    seats = F.inline(F.when(is_outsider, F.concat(as_member, as_outsider)).otherwise(as_member))
+    sized = join_lookup(crowds, materialize(grids), "bucket", "node", "inner")
+    seated = sized.select("bucket", "node", "component", "main", "content", seats)
+    return seated.groupBy("bucket", "row", "column").applyInArrow(screen, "one long, other long")
+
+
 def _sign(size: int) -> Column:
     """The ``bands`` of a text's signature as hashes, and its ``sketch``: some bit planes of the registers."""
 
@@ -163,6 +238,7 @@ def _classes(documents: DataFrame, similarity: float, size: int) -> DataFrame:
             partial(_load, texts=texts),
             partial(_may_match, similarity=similarity),
             partial(_matches, similarity=similarity, size=size),
+            partial(_screen_crowds, similarity=similarity, size=size),
         )
         groups = similar_groups(distinct, F.col("bands"), comparison, work)
         grouped = distinct.join(groups, "node", "left")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from swipewatch.llm.corpus import DOCUMENTS
-from swipewatch.llm.near_dedup import probability_jaccard, signatures, with_duplicate_classes
+from swipewatch.llm.near_dedup import probability_jaccard, signatures, similarity_bounds, with_duplicate_classes
 from swipewatch.llm.queries import find_near_duplicates
 from tests.llm.support import components, documents, prose, reword
 
@@ -37,11 +37,13 @@ def test_similarity_is_exact_and_signatures_estimate_it():
     draw = random.Random(0)
 
     def texts():
-        return [" ".join(draw.choices([f"a{n}", f"b{n}", f"c{n}"], [6, 2, 1], k=draw.randint(1, 40))) for n in range(300)]
+        vocabularies = ([f"a{n}", f"b{n}", f"c{n}"] for n in range(300))
+        return [" ".join(draw.choices(words, [6, 2, 1], k=draw.randint(1, 40))) for words in vocabularies]
 
     ones, others = texts(), texts()
     exact = np.array([similarity(shingles(a, 2), shingles(b, 2)) for a, b in zip(ones, others, strict=True)])
     assert probability_jaccard(pa.array(ones), pa.array(others), 2) == pytest.approx(exact)
+    assert (similarity_bounds(pa.array(ones), pa.array(others), 2).diagonal() >= exact).all()
     errors = (signatures(pa.array(ones), 2) == signatures(pa.array(others), 2)).mean(axis=1) - exact
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.04
     assert np.array_equal(signatures(pa.array(ones[7:8]), 2)[0], signatures(pa.array(ones), 2)[7])
@@ -52,6 +54,8 @@ def test_classes_equal_brute_force(spark):
     texts = [reword(base, *range(10, 10 + 20 * steps, 10)) for steps in range(5)]
     texts += [f"{shared} {prose(100 + n, 8 + n)}" for n in range(40)] + [reword(prose(2, 300), n) for n in range(60)]
     texts += [prose(3, 44), prose(3, 54), prose(4, 44), prose(4, 55), "two words", "Two  words", "two others"]
+    crowd = [f"{prose(5, 200)} {prose(200 + n, 30)}" for n in range(80)]
+    texts += crowd + [reword(text, 215) for text in crowd[60:]]
     rows = list(enumerate(texts))
     classed = with_duplicate_classes(documents(spark, rows)).select("doc_id", "class_id", "kept")
     assert sorted(classed.collect()) == expected_classes(rows)
@@ -59,7 +63,8 @@ def test_classes_equal_brute_force(spark):
 
 def test_odd_rows(spark):
     long = prose(5, 100_000)
-    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, long), (5, long), (6, reword(long, 9)), (None, long), (None, "own")]
+    rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, long), (5, long)]
+    rows += [(6, reword(long, 9)), (None, long), (None, "own")]
     rows += [(7, prose(6, 200)), (7, prose(6, 201)), (8, long[:5_000] + prose(7, 5_000))]
     classed = with_duplicate_classes(documents(spark, rows, "first", "kept", "doc_hash")).where("first = 'extra'")
     expected = [(n, n, True) for n in (1, 2, 3, 4, 5, 7, 8, None)] + [(6, 5, False), (None, 5, False), (7, 7, False)]
