@@ -14,32 +14,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.linking import Comparison, similar_groups
-from swipewatch.llm.rows import DOCUMENT_KEY, document_key, let, one_row_per_document, restore, set_aside
+from swipewatch.llm.rows import DOCUMENT_KEY, aside, document_key, let, one_row_per_document, restore, set_aside
 from swipewatch.llm.workspace import Workspace
 
 MAX_DIFFERING_BITS = 48
 
-_WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+# Words consist of letters, digits and combining marks. The look-behind is much faster than a negated class.
+_WORD_CHARACTER, _SEPARATOR = r"[\p{LD}\p{M}]", r"\P{LD}(?<!\p{M})"
 _HASHES = 3
 # One 64-bit sum counts the votes on three bits at once. Words are hashed to few enough features to fit a lane.
 _LANE_BITS = 21
 _LANES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
 _FEATURES = 1 << _LANE_BITS - 1
+# Before that, the votes of seven words are added up in 21 lanes of three bits.
+_PANEL, _NARROW_LANES = 7, int("001" * _LANE_BITS, 2)
 _WORDS_PER_PIECE = 12
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[^a-z{_WORD_CHARACTERS}]"), "")
+    return F.array_remove(F.split(F.lower(line), _SEPARATOR), "")
+
+
+def _panel_votes(number: int, shift: int) -> str:
+    """SQL for how many of a panel's words vote for each third bit of one part of the SimHash."""
+    return " + ".join(f"(shiftright(hash_{number}_{seat}, {shift}) & {_NARROW_LANES})" for seat in range(_PANEL))
 
 
 def _majority(number: int) -> Column:
     """63 bits of the SimHash. The added bias carries into a lane's top bit exactly if most votes are for 1."""
-    bias = (_FEATURES - 1 - F.shiftright("voters", 1)) * _LANES
     carries = (
-        F.shiftright(F.col(f"votes_{number}_{bit}") + bias, _LANE_BITS - 1 - bit).bitwiseAND(_LANES << bit)
+        f"(shiftright(votes_{number}_{bit} + bias, {_LANE_BITS - 1 - bit}) & {_LANES << bit})"
         for bit in range(_LANE_BITS)
     )
-    return reduce(lambda bits, more: bits.bitwiseOR(more), carries)
+    return F.expr(" | ".join(carries))
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
@@ -47,21 +54,33 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
 
     The digest identifies the normalised line, and the sketch holds its ``length`` and ``simhash``.
     """
+    parts = range(_HASHES)
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("words", _words(F.col("line"))).withColumn("line", F.array_join("words", " "))
     features = F.array_distinct(F.transform("words", lambda word: F.hash(word).bitwiseAND(_FEATURES - 1)))
     identity = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line"), "length": F.length("line")}
-    voters = lines.withColumns({**identity, "features": features}).withColumn("feature", F.explode_outer("features"))
-    voters = voters.withColumns({f"hash_{number}": F.xxhash64(F.lit(number), "feature") for number in range(_HASHES)})
+    lines = lines.withColumns({**identity, "features": features}).withColumn("voters", F.size("features"))
+
+    first_seats = F.when(F.col("voters") > 0, F.sequence(F.lit(0), F.col("voters") - 1, F.lit(_PANEL)))
+    seated = {seat: f"get(features, first_seat + {seat})" for seat in range(_PANEL)}
+    hashes = (
+        f"nvl2({word}, xxhash64({part}, {word}), 0L) as hash_{part}_{seat}"
+        for part in parts
+        for seat, word in seated.items()
+    )
+    tallies = (f"{_panel_votes(part, shift)} as tally_{part}_{shift}" for part in parts for shift in range(3))
+    panels = lines.withColumn("first_seat", F.explode(first_seats)).selectExpr("*", *hashes).selectExpr("*", *tallies)
     votes = (
-        F.expr(f"sum(shiftright(hash_{number}, {bit}) & {_LANES}) as votes_{number}_{bit}")
-        for number in range(_HASHES)
+        F.expr(f"sum(shiftright(tally_{part}_{bit % 3}, {bit - bit % 3}) & {_PANEL * _LANES}) as votes_{part}_{bit}")
+        for part in parts
         for bit in range(_LANE_BITS)
     )
-    counted = voters.groupBy(*DOCUMENT_KEY, "line_no", *identity).agg(F.count("feature").alias("voters"), *votes)
-    sketch = F.struct("length", F.array(*map(_majority, range(_HASHES))).alias("simhash"))
-    worded = counted.where("voters > 0")
-    return worded.select(*DOCUMENT_KEY, "line_no", F.struct("high", "low").alias("digest"), sketch.alias("sketch"))
+    counted = panels.groupBy(*DOCUMENT_KEY, "line_no", *identity, "voters").agg(*votes)
+    counted = counted.withColumn("bias", (_FEATURES - 1 - F.shiftright("voters", 1)) * _LANES)
+    # A lambda keeps this projection out of the aggregation's method, which would grow too large for the JVM to compile.
+    length = let(F.col("length"), lambda same: same).alias("length")
+    sketch = F.struct(length, F.array(*map(_majority, parts)).alias("simhash"))
+    return counted.select(*DOCUMENT_KEY, "line_no", F.struct("high", "low").alias("digest"), sketch.alias("sketch"))
 
 
 def _blocks() -> Column:
@@ -122,7 +141,9 @@ def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
         lines = occurrences.groupBy("digest.high", "digest.low").agg(first, F.any_value("sketch").alias("sketch"))
         lines = work.store(lines.select(F.monotonically_increasing_id().alias("node"), "sketch", "first"))
         comparison = Comparison(
-            partial(_load, texts=texts), partial(_may_match, similarity=similarity), partial(_matches, similarity=similarity)
+            partial(_load, texts=texts),
+            partial(_may_match, similarity=similarity),
+            partial(_matches, similarity=similarity),
         )
         groups = similar_groups(lines, _blocks(), comparison, work)
         alone = lines.join(groups, "node", "left_anti").select("first")
@@ -144,10 +165,9 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     and an empty table stays empty.
     """
     kept = _kept_lines(documents.select(*document_key(), "text"), similarity)
-    rows = set_aside(documents, *document_key(), F.split("text", "\n").alias("lines"))
-    rows = one_row_per_document(rows).join(kept, DOCUMENT_KEY, "left")
-    lines = F.col("lines")
-    wordless = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), at)))
+    rows = one_row_per_document(set_aside(documents, *document_key())).join(kept, DOCUMENT_KEY, "left")
+    rows, lines = rows.withColumn("lines", F.split(aside("text"), "\n")), F.col("lines")
+    wordless = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(_WORD_CHARACTER), at)))
     rows = rows.withColumns({"wordless": wordless, "kept": F.coalesce("kept", F.array().cast("array<int>"))})
     n_lines = F.coalesce(F.array_size(lines) - F.array_size("wordless"), F.lit(0)).cast("long")
     text = F.array_join(F.transform(F.sort_array(F.concat("kept", "wordless")), lambda at: lines[at]), "\n")
