@@ -6,7 +6,7 @@ No text or token is shuffled, and only the very last sequence needs padding.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -29,26 +29,45 @@ SEQUENCE_LENGTH = 2048
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 8 << 20
-_MEMORY_BYTES = 80 << 20
-_ENCODED_BYTES_AT_ONCE = 1 << 18
-_PROBE = " It's 12  o'clock,\tsaid\nÉmile .\r\n\x0b́x\x0c's 漢字 "
+_SLICE_BYTES = 4 << 20
+_MEMORY_BYTES = 48 << 20
+_ENCODED_BYTES_AT_ONCE = 1 << 16
+
+# The letters of Latin-1, and marks that often follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?#$%&*"
+_PROBE = f" It's 12  o'clock,\tsaid\nÉmile .\r\n\x0b\u0301x\x0c's 漢字 {_LETTERS}{_MARKS} {' Go'.join(_MARKS)}"
+
+
+def _plain_forms(words: pa.Array) -> pa.Array:
+    """Turn each word of letters followed by marks into its lower-case letters, a space and the marks."""
+    letters, marks = pc.utf8_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    is_simple = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+    return pc.if_else(is_simple, pc.binary_join_element_wise(pc.utf8_lower(letters), marks, " "), words)
+
+
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten().dictionary_encode()
+    by_word = encode_distinct(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
 
 class Encoder:
     """A tokenizer that remembers the ids of the words it has seen, up to a bounded size.
 
-    That is several times faster, but right only for tokenizers that drop white space and never look across it.
-    Any other is recognised by a probe and given whole texts.
+    That is many times faster, but right only for tokenizers that ignore case, drop white space and split words
+    from punctuation. Any other is recognised by a probe and given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        apart, together = (self._encode_each(pa.array(texts)).flatten() for texts in (_PROBE.split(), [_PROBE]))
-        self._goes_by_word = apart == together and all(token.split() == [token] for token in added)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added])
+        parts = pc.ascii_split_whitespace(_plain_forms(pa.array(probe.split()))).flatten()
+        self._goes_by_word = self._encode_each(parts).flatten() == self._encode_each(pa.array([probe])).flatten()
         self._forget()
 
     def _forget(self) -> None:
@@ -77,10 +96,7 @@ class Encoder:
         """The ids of non-null texts, without special tokens added."""
         if not self._goes_by_word:
             return self._encode_each(texts)
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+        return _word_by_word(texts, lambda words: _word_by_word(_plain_forms(words), self._encode_words))
 
 
 def _tokenize(documents: DataFrame, definition: str, end_id: int) -> DataFrame:

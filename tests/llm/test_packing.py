@@ -1,6 +1,7 @@
 """Packed sequences give back exactly the tokenizer's ids."""
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -14,7 +15,8 @@ from swipewatch.llm.packing import ID_TYPE, Encoder, assemble_sequences, pack_do
 from swipewatch.llm.queries import pack_sequences, tokenizer_path
 from tests.llm.support import documents, prose
 
-ODD_TEXTS = ["", " \n ", "It's ΟΔΟΣ İ e\u0301 \u0301x", "a\u00a0b\x1cc\x85d\x00", "12,5€ 漢字😀", "x<|endoftext|>y", "z" * 3_000]
+ODD_TEXTS = ["", " \n ", "It's ΟΔΟΣ İ e\u0301 \u0301x", "a\u00a0b\x1cc\x85d\x00", "12,5€ 漢字😀"]
+ODD_TEXTS += ["x<|endoftext|>y", "z" * 3_000]
 
 
 def ids_of(texts, path=None):
@@ -26,7 +28,9 @@ def ids_of(texts, path=None):
 def test_remembering_words_changes_no_id(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder = Encoder(Tokenizer.from_file(path).to_str())
-    for texts in (ODD_TEXTS, [prose(0, 500), *ODD_TEXTS], [prose(1, 500)], [""]):
+    draw = random.Random(0)
+    jumbled = ["".join(draw.choices("aJsÉßµªÿ'.,!&<1 \n\u030c\u0338İΣ", k=12)) for _ in range(3_000)]
+    for texts in (jumbled, ODD_TEXTS, [prose(0, 500), *ODD_TEXTS], [prose(1, 500)], [""]):
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == ids_of(texts, path)
 
 
