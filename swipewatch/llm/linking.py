@@ -30,7 +30,7 @@ class Comparison:
 
     ``load`` adds the ``content`` column to some rows of the item table. Where sketches would let through
     many near misses, ``screen_crowds`` takes their place in crowded buckets: given the members with their
-    ``bucket, node, component, main, content``, it returns ``one, other`` pairs that include every match.
+    ``bucket, node, component, main, content``, it returns ``one, other`` pairs that connect all that matches do.
     """
 
     load: Callable[[DataFrame], DataFrame]

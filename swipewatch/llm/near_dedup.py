@@ -150,17 +150,49 @@ def similarity_bounds(ones: pa.Array, others: pa.Array, size: int) -> np.ndarray
     return s * t / np.maximum(s + t - s * t, rounding) + rounding
 
 
+def _are_similar(ones: pa.Array, others: pa.Array, similarity: float, size: int) -> np.ndarray:
+    """Whether each pair reaches the similarity, computed exactly and a bounded number of bytes at a time."""
+    found, done = [], 0
+    for some in slices(ones, _SLICE_BYTES, _SLICE_TEXTS):
+        for partners in slices(others.slice(done, len(some)), _SLICE_BYTES):
+            found.append(probability_jaccard(ones.slice(done, len(partners)), partners, size))
+            done += len(partners)
+    return np.concatenate(found) >= similarity - 1e-9
+
+
+def spanning_links(tile: pa.Table, similarity: float, size: int) -> pa.Table:
+    """Just enough ``one, other`` links to connect all that the links between a tile's members and outsiders connect.
+
+    In each round every component tries one of the pairs that the bound leaves open, and pairs inside a merged
+    component are dropped.
+    """
+    members, outsiders = (np.flatnonzero(tile["is_outsider"].to_numpy() == side) for side in (False, True))
+    texts, components = tile["content"].combine_chunks(), tile["component"].to_numpy()
+    ones = others = np.empty(0, np.int64)
+    if len(members) and len(outsiders):
+        own, main = components[members, None], tile["main"][0].as_py()
+        is_open = similarity_bounds(texts.take(members), texts.take(outsiders), size) >= similarity
+        rows, columns = np.nonzero(is_open & ((own == main) | (own < components[outsiders])))
+        ones, others = members[rows], outsiders[columns]
+    links = []
+    while len(ones):
+        tried = np.union1d(*(np.unique(components[ends], return_index=True)[1] for ends in (ones, others)))
+        matched = tried[_are_similar(texts.take(ones[tried]), texts.take(others[tried]), similarity, size)]
+        for one, other in zip(ones[matched], others[matched], strict=True):
+            if components[one] != components[other]:
+                components = np.where(components == components[one], components[other], components)
+                links.append((one, other))
+        still_open = np.setdiff1d(np.flatnonzero(components[ones] != components[others]), tried, assume_unique=True)
+        ones, others = ones[still_open], others[still_open]
+    ones, others = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"one": tile["node"].take(ones), "other": tile["node"].take(others)})
+
+
 def _screen_crowds(crowds: DataFrame, similarity: float, size: int) -> DataFrame:
-    """The pairs of crowded buckets that reach the similarity by its bound. A text travels per tile, not per pair."""
+    """The links that matter in crowded buckets, found in tiles. A text travels once per tile, not once per pair."""
 
     def screen(tile: pa.Table) -> pa.Table:
-        ones, others = tile.filter(pc.invert(tile["is_outsider"])), tile.filter(tile["is_outsider"])
-        rows = columns = np.empty(0, np.int64)
-        if ones and others:
-            own, main, foreign = ones["component"].to_numpy(), ones["main"].to_numpy(), others["component"].to_numpy()
-            bounds = similarity_bounds(ones["content"].combine_chunks(), others["content"].combine_chunks(), size)
-            rows, columns = np.nonzero((bounds >= similarity) & ((own == main)[:, None] | (own[:, None] < foreign)))
-        return pa.table({"one": ones["node"].take(rows), "other": others["node"].take(columns)})
+        return spanning_links(tile, similarity, size)
 
     room = F.greatest(F.octet_length("content") / _TILE_BYTES, F.lit(1 / _TILE_TEXTS))
     is_outsider = F.col("component") != F.col("main")
@@ -207,16 +239,11 @@ def _may_match(one: Column, other: Column, similarity: float) -> Column:
 
 
 def _matches(one: Column, other: Column, similarity: float, size: int) -> Column:
-    @F.arrow_udf("double")
+    @F.arrow_udf("boolean")
     def compare_texts(ones: pa.Array, others: pa.Array) -> pa.Array:
-        found, done = [], 0
-        for some in slices(ones, _SLICE_BYTES, _SLICE_TEXTS):
-            for partners in slices(others.slice(done, len(some)), _SLICE_BYTES):
-                found.append(probability_jaccard(ones.slice(done, len(partners)), partners, size))
-                done += len(partners)
-        return pa.array(np.concatenate(found))
-
-    return compare_texts(one, other) >= similarity - 1e-9
+        return pa.array(_are_similar(ones, others, similarity, size))
+
+    return compare_texts(one, other)
 
 
 def _load(wanted: DataFrame, texts: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from swipewatch.llm.corpus import DOCUMENTS
-from swipewatch.llm.near_dedup import probability_jaccard, signatures, similarity_bounds, with_duplicate_classes
+from swipewatch.llm.near_dedup import (
+    probability_jaccard,
+    signatures,
+    similarity_bounds,
+    spanning_links,
+    with_duplicate_classes,
+)
 from swipewatch.llm.queries import find_near_duplicates
 from tests.llm.support import components, documents, prose, reword
 
@@ -49,6 +55,16 @@ def test_similarity_is_exact_and_signatures_estimate_it():
     assert np.array_equal(signatures(pa.array(ones[7:8]), 2)[0], signatures(pa.array(ones), 2)[7])
 
 
+def test_a_tile_connects_its_groups_without_listing_their_pairs():
+    texts = [reword(prose(n % 2, 300), n, 280 - n) for n in range(70)] + [prose(9, 90)]
+    seats = [(node, text, side) for node, text in enumerate(texts) for side in (False, True) if node or not side]
+    rows = [{"node": n, "component": n, "main": 0, "content": text, "is_outsider": side} for n, text, side in seats]
+    links = [(link["one"], link["other"]) for link in spanning_links(pa.Table.from_pylist(rows), 0.8, 5).to_pylist()]
+    dropped = {(node, first) for node, first, kept in expected_classes(enumerate(texts)) if not kept}
+    assert {(node, min(group)) for group in components(links) for node in group if node != min(group)} == dropped
+    assert len(links) == len(dropped) > 60
+
+
 def test_classes_equal_brute_force(spark):
     base, shared = prose(0, 120), prose(1, 100)
     texts = [reword(base, *range(10, 10 + 20 * steps, 10)) for steps in range(5)]
