@@ -1,14 +1,18 @@
 """Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups, all in Spark SQL.
 
 A line is *normalised* to its lower-case runs of letters and digits, joined by single spaces. Its distinct words
-vote on the 189 bits of a SimHash, which is cut into six blocks. Lines that differ in at most five bits must
-agree in a block, and lines somewhat further apart often do. Blocks of over 30 bits keep chance meetings rare
-among billions of lines. The price is that one changed word is usually noticed in a line of fifty words or
-more, and seldom in one of ten.
+vote on a SimHash of three parts, each of two 30-bit blocks. The hyperplanes are sparse: in each part a word votes
+on one block only, chosen by its hash such that any two words share their block in some part. So replacing, adding
+or dropping a word always leaves a block untouched, and further changes often do.
+
+Short words are frequent, so unrelated lines would meet in blocks that only they vote on. A block therefore needs
+``QUORUM`` voters of at least ``LONG_WORD_BYTES``, or the whole SimHash takes its place. One changed word is then
+noticed in nearly all lines of twenty words, in most of ten, and seldom in those of four.
 """
 
 import operator
 from functools import partial, reduce
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +22,26 @@ from swipewatch.llm.rows import DOCUMENT_KEY, aside, document_key, let, one_row_
 from swipewatch.llm.workspace import Workspace
 
 MAX_DIFFERING_BITS = 48
+QUORUM, LONG_WORD_BYTES = 3, 4
 
 # Words consist of letters, digits and combining marks. The look-behind is much faster than a negated class.
 _WORD_CHARACTER, _SEPARATOR = r"[\p{LD}\p{M}]", r"\P{LD}(?<!\p{M})"
-_HASHES = 3
-# One 64-bit sum counts the votes on three bits at once. Words are hashed to few enough features to fit a lane.
+_PARTS = 3
+# One 64-bit sum counts the votes on three bits at once. Words are hashed to few enough features to fit a lane,
+# the long ones to the upper half.
 _LANE_BITS = 21
 _LANES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
 _FEATURES = 1 << _LANE_BITS - 1
+_LONG_FEATURES = _FEATURES // 2
 # Before that, the votes of seven words are added up in 21 lanes of three bits.
 _PANEL, _NARROW_LANES = 7, int("001" * _LANE_BITS, 2)
+# Each lane has ten bits of either block and then a roll. The three rolls count the second block's voters,
+# its long voters, and the long voters of the first block.
+_BLOCK_BITS = 10
+_ROLL_BIT = 2 * _BLOCK_BITS
+_BLOCK, _ROLLS = (2**_BLOCK_BITS - 1) * _LANES, _LANES << _ROLL_BIT
+_FIRST_SIDE = _BLOCK | 1 << 2 * _LANE_BITS + _ROLL_BIT
+_SECOND_SIDE = 2**63 - 1 - _FIRST_SIDE
 _WORDS_PER_PIECE = 12
 
 
@@ -35,59 +49,98 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), _SEPARATOR), "")
 
 
-def _panel_votes(number: int, shift: int) -> str:
-    """SQL for how many of a panel's words vote for each third bit of one part of the SimHash."""
-    return " + ".join(f"(shiftright(hash_{number}_{seat}, {shift}) & {_NARROW_LANES})" for seat in range(_PANEL))
+def _feature(word: Column) -> Column:
+    offset = F.when(F.octet_length(word) >= LONG_WORD_BYTES, _LONG_FEATURES).otherwise(0)
+    return F.hash(word).bitwiseAND(_LONG_FEATURES - 1).bitwiseOR(offset)
+
 
+def _count_votes(lines: DataFrame) -> DataFrame:
+    """Replace each line's ``features`` by ``voters``, their number, and the sums ``votes_<part>_<bit>``.
 
-def _majority(number: int) -> Column:
-    """63 bits of the SimHash. The added bias carries into a lane's top bit exactly if most votes are for 1."""
-    carries = (
-        f"(shiftright(votes_{number}_{bit} + bias, {_LANE_BITS - 1 - bit}) & {_LANES << bit})"
-        for bit in range(_LANE_BITS)
+    Empty seats are -1 and not null. That keeps the generated method small enough for the JVM to compile.
+    """
+    seats, parts = range(_PANEL), range(_PARTS)
+    first_seats = F.when(F.col("voters") > 0, F.sequence(F.lit(0), F.col("voters") - 1, F.lit(_PANEL)))
+    panels = lines.withColumn("voters", F.size("features")).withColumn("first_seat", F.explode(first_seats))
+
+    def paper(seat: int) -> str:
+        rolls = f"if(word_{seat} < {_LONG_FEATURES}, {1 << _ROLL_BIT}L, {_ROLLS})"
+        return f"if(word_{seat} < 0, 0L, xxhash64(word_{seat}) & {~_ROLLS} | {rolls}) as paper_{seat}"
+
+    def ballot(part: int, seat: int) -> str:
+        side = f"if(bit_count(word_{seat} & {part + 1}) = 1, {_SECOND_SIDE}, {_FIRST_SIDE})"
+        return f"paper_{seat} & {side} as ballot_{part}_{seat}"
+
+    def tally(part: int, shift: int) -> str:
+        thirds = (f"(shiftright(ballot_{part}_{seat}, {shift}) & {_NARROW_LANES})" for seat in seats)
+        return f"{' + '.join(thirds)} as tally_{part}_{shift}"
+
+    def votes(part: int, bit: int) -> Column:
+        wide = f"shiftright(tally_{part}_{bit % 3}, {bit - bit % 3}) & {_PANEL * _LANES}"
+        return F.expr(f"sum({wide}) as votes_{part}_{bit}")
+
+    return (
+        panels.selectExpr("*", *(f"nvl(get(features, first_seat + {seat}), -1) as word_{seat}" for seat in seats))
+        .selectExpr("*", *map(paper, seats))
+        .selectExpr("*", *starmap(ballot, product(parts, seats)))
+        .selectExpr("*", *starmap(tally, product(parts, range(3))))
+        .groupBy(*lines.drop("features").columns, "voters")
+        .agg(*starmap(votes, product(parts, range(_LANE_BITS))))
     )
-    return F.expr(" | ".join(carries))
+
+
+def _roll(part: int, lane: int) -> Column:
+    return F.shiftright(f"votes_{part}_{_ROLL_BIT}", lane * _LANE_BITS).bitwiseAND(2**_LANE_BITS - 1)
+
+
+def _bias(part: int, side: int) -> Column:
+    """Added to a block's votes, this carries into a lane's top bit exactly if most of them are for 1."""
+    turnout = _roll(part, 0) if side else F.col("voters") - _roll(part, 0)
+    return (_FEATURES - 1 - F.shiftright(turnout, 1)) * _LANES
+
+
+def _majority(part: int) -> Column:
+    def carry(bit: int) -> str:
+        biased = f"votes_{part}_{bit} + bias_{part}_{bit // _BLOCK_BITS}"
+        return f"(shiftright({biased}, {_LANE_BITS - 1 - bit}) & {_LANES << bit})"
+
+    return F.expr(" | ".join(map(carry, range(_ROLL_BIT))))
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """``DOCUMENT_KEY, line_no, digest, sketch`` for each line of a keyed ``text`` that has a word.
 
-    The digest identifies the normalised line, and the sketch holds its ``length`` and ``simhash``.
+    The digest identifies the normalised line. The sketch holds its ``length``, its ``simhash`` and ``quorate``,
+    which has one bit for each block with enough voters.
     """
-    parts = range(_HASHES)
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("words", _words(F.col("line"))).withColumn("line", F.array_join("words", " "))
-    features = F.array_distinct(F.transform("words", lambda word: F.hash(word).bitwiseAND(_FEATURES - 1)))
     identity = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line"), "length": F.length("line")}
-    lines = lines.withColumns({**identity, "features": features}).withColumn("voters", F.size("features"))
+    features = F.array_distinct(F.transform("words", _feature))
+    counted = _count_votes(lines.withColumns({**identity, "features": features}).drop("line", "words"))
 
-    first_seats = F.when(F.col("voters") > 0, F.sequence(F.lit(0), F.col("voters") - 1, F.lit(_PANEL)))
-    seated = {seat: f"get(features, first_seat + {seat})" for seat in range(_PANEL)}
-    hashes = (
-        f"nvl2({word}, xxhash64({part}, {word}), 0L) as hash_{part}_{seat}"
-        for part in parts
-        for seat, word in seated.items()
-    )
-    tallies = (f"{_panel_votes(part, shift)} as tally_{part}_{shift}" for part in parts for shift in range(3))
-    panels = lines.withColumn("first_seat", F.explode(first_seats)).selectExpr("*", *hashes).selectExpr("*", *tallies)
-    votes = (
-        F.expr(f"sum(shiftright(tally_{part}_{bit % 3}, {bit - bit % 3}) & {_PANEL * _LANES}) as votes_{part}_{bit}")
-        for part in parts
-        for bit in range(_LANE_BITS)
-    )
-    counted = panels.groupBy(*DOCUMENT_KEY, "line_no", *identity, "voters").agg(*votes)
-    counted = counted.withColumn("bias", (_FEATURES - 1 - F.shiftright("voters", 1)) * _LANES)
+    blocks = list(product(range(_PARTS), range(2)))
+    counted = counted.withColumns({f"bias_{part}_{side}": _bias(part, side) for part, side in blocks})
+    quorums = (F.when(_roll(part, 2 - side) >= QUORUM, 1 << 2 * part + side).otherwise(0) for part, side in blocks)
     # A lambda keeps this projection out of the aggregation's method, which would grow too large for the JVM to compile.
-    length = let(F.col("length"), lambda same: same).alias("length")
-    sketch = F.struct(length, F.array(*map(_majority, parts)).alias("simhash"))
+    sketch = F.struct(
+        let(F.col("length"), lambda same: same).alias("length"),
+        F.array(*map(_majority, range(_PARTS))).alias("simhash"),
+        reduce(operator.add, quorums).alias("quorate"),
+    )
     return counted.select(*DOCUMENT_KEY, "line_no", F.struct("high", "low").alias("digest"), sketch.alias("sketch"))
 
 
 def _blocks() -> Column:
-    """The two halves of each part of the SimHash, each tagged with its place."""
-    parts = [F.col("sketch.simhash")[number] for number in range(_HASHES)]
-    halves = [half for part in parts for half in (F.shiftright(part, 32), part.bitwiseAND(2**32 - 1))]
-    return F.array(*(half.bitwiseOR(place << 32) for place, half in enumerate(halves)))
+    """The buckets of a line: each block tagged with its place, or the whole SimHash for one without a quorum."""
+    simhash, quorate = F.col("sketch.simhash"), F.col("sketch.quorate")
+
+    def bucket(place: int) -> Column:
+        block = F.shiftright(simhash[place // 2], place % 2 * _BLOCK_BITS).bitwiseAND(_BLOCK)
+        has_quorum = quorate.bitwiseAND(1 << place) != 0
+        return F.when(has_quorum, block.bitwiseOR(place << _BLOCK_BITS)).otherwise(F.xxhash64(simhash))
+
+    return F.array_distinct(F.array(*map(bucket, range(2 * _PARTS))))
 
 
 def _allowed_edits(one_length: Column, other_length: Column, similarity: float) -> Column:
@@ -95,7 +148,7 @@ def _allowed_edits(one_length: Column, other_length: Column, similarity: float)
 
 
 def _may_match(one: Column, other: Column, similarity: float) -> Column:
-    differing = (F.bit_count(one["simhash"][number].bitwiseXOR(other["simhash"][number])) for number in range(_HASHES))
+    differing = (F.bit_count(one["simhash"][number].bitwiseXOR(other["simhash"][number])) for number in range(_PARTS))
     allowed = _allowed_edits(one["length"], other["length"], similarity)
     return (reduce(operator.add, differing) <= MAX_DIFFERING_BITS) & (F.abs(one["length"] - other["length"]) <= allowed)
 
@@ -155,9 +208,9 @@ def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first in the document with the lowest ``doc_id``.
 
-    Lines are linked if they are equal once normalised, or if their SimHashes agree in a block and differ in at
-    most ``MAX_DIFFERING_BITS``, and one less their edit distance over the longer length is at least
-    ``similarity``. A group is all that is connected by links, within or across documents.
+    Lines are linked if they are equal once normalised, or if their SimHashes are equal or agree in a block with a
+    quorum, differ in at most ``MAX_DIFFERING_BITS``, and one less their edit distance over the longer length is at
+    least ``similarity``. A group is all that is connected by links, within or across documents.
 
     ``text`` loses the other occurrences; ``n_lines`` counts its lines that had a word, and ``n_removed_lines``
     those that went. Lines without a letter or digit always stay, so null and empty texts are unchanged.

@@ -1,28 +1,50 @@
 """SimHash against plain voting, and kept lines against comparing all pairs."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
-from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, fingerprint_lines, remove_repeated_lines
+from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, QUORUM, fingerprint_lines, remove_repeated_lines
 from swipewatch.llm.rows import document_key
 from tests.llm.support import components, documents, edit_distance, prose, reword, runs_python
 
+BLOCKS = list(product(range(3), range(2)))
+SIDE_BITS = [[bit for bit in range(63) if bit % 21 // 10 == side] for side in range(2)]
 
-def simhashes(table):
-    lines = fingerprint_lines(table.select(*document_key(), "text")).collect()
-    return {line.doc_order: line.sketch.simhash for line in lines}
+
+def sketches(table):
+    return {line.doc_order: line.sketch for line in fingerprint_lines(table.select(*document_key(), "text")).collect()}
+
+
+def are_candidates(one, other):
+    differing = [a ^ b for a, b in zip(one.simhash, other.simhash, strict=True)]
+    usable = (block for place, block in enumerate(BLOCKS) if (one.quorate & other.quorate) >> place & 1)
+    share_block = any(not any(differing[part] >> bit & 1 for bit in SIDE_BITS[side]) for part, side in usable)
+    return (share_block or not any(differing)) and sum(map(int.bit_count, differing)) <= MAX_DIFFERING_BITS
 
 
 def test_simhash_is_the_majority_of_the_words_hashes(spark):
-    table = documents(spark, [(size, prose(size, size)) for size in (1, 2, 3, 10, 3_000)])
+    table = documents(spark, [(size, prose(size, size)) for size in (1, 2, 3, 7, 10, 14, 3_000)])
     words = table.selectExpr("doc_id", "explode(split(text, ' ')) as word")
-    features = words.selectExpr("doc_id", "hash(word) & 1048575 as f")
-    hashes = features.distinct().selectExpr("doc_id", "array(xxhash64(0, f), xxhash64(1, f), xxhash64(2, f))").collect()
-    for doc_id, simhash in simhashes(table).items():
-        parts = zip(*(three for owner, three in hashes if owner == doc_id), strict=True)
-        majorities = ([2 * sum(h >> bit & 1 for h in part) > len(part) for bit in range(63)] for part in parts)
-        assert simhash == [sum(is_one << bit for bit, is_one in enumerate(bits)) for bits in majorities]
+    features = words.selectExpr("doc_id", "hash(word) & 524287 | if(length(word) > 3, 524288, 0) as f")
+    hashes = features.distinct().selectExpr("doc_id", "f", "xxhash64(f)").collect()
+    for doc_id, sketch in sketches(table).items():
+        simhash, quorate = [0, 0, 0], 0
+        for place, (part, side) in enumerate(BLOCKS):
+            voters = {f: h for owner, f, h in hashes if owner == doc_id and (f & part + 1).bit_count() % 2 == side}
+            won = (bit for bit in SIDE_BITS[side] if 2 * sum(h >> bit & 1 for h in voters.values()) > len(voters))
+            simhash[part] |= sum(1 << bit for bit in won)
+            quorate |= (sum(f >= 524288 for f in voters) >= QUORUM) << place
+        assert (sketch.simhash, sketch.quorate) == (simhash, quorate)
+
+
+def test_one_changed_word_is_noticed(spark):
+    least_found = {10: 140, 20: 194, 50: 200, 200: 200}
+    originals = {2 * (1_000 * size + n): prose(1_000 * size + n, size) for size in least_found for n in range(200)}
+    changed = {at + 1: reword(text, at % 7, word=f"other{at}") for at, text in originals.items()}
+    found = sketches(documents(spark, (originals | changed).items()))
+    for size, least in least_found.items():
+        assert sum(are_candidates(found[at], found[at + 1]) for at in originals if at // 2_000 == size) >= least
 
 
 def test_kept_lines_equal_brute_force(spark):
@@ -30,12 +52,10 @@ def test_kept_lines_equal_brute_force(spark):
     texts = [" ".join(reversed(base.split())), *(reword(base, n, word=f"w{n}") for n in range(14)), prose(1, 90)]
     texts += [prose(2, 200), " ".join(prose(2, 200).split()[:6] * 2) + " " + prose(2, 200), prose(3, 8), prose(4, 8)]
     table = documents(spark, enumerate(texts))
-    bits = simhashes(table)
+    found = sketches(table)
 
     def are_linked(one, other):
-        differing = [a ^ b for a, b in zip(bits[one], bits[other], strict=True)]
-        shares_no_block = all(part >> 32 and part % 2**32 for part in differing)
-        if shares_no_block or sum(map(int.bit_count, differing)) > MAX_DIFFERING_BITS:
+        if not are_candidates(found[one], found[other]):
             return False
         return 5 * edit_distance(texts[one], texts[other]) <= max(len(texts[one]), len(texts[other]))
 
