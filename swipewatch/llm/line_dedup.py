@@ -42,7 +42,6 @@ _ROLL_BIT = 2 * _BLOCK_BITS
 _BLOCK, _ROLLS = (2**_BLOCK_BITS - 1) * _LANES, _LANES << _ROLL_BIT
 _FIRST_SIDE = _BLOCK | 1 << 2 * _LANE_BITS + _ROLL_BIT
 _SECOND_SIDE = 2**63 - 1 - _FIRST_SIDE
-_WORDS_PER_PIECE = 12
 
 
 def _words(line: Column) -> Column:
@@ -153,22 +152,39 @@ def _may_match(one: Column, other: Column, similarity: float) -> Column:
     return (reduce(operator.add, differing) <= MAX_DIFFERING_BITS) & (F.abs(one["length"] - other["length"]) <= allowed)
 
 
-def _matches(one: Column, other: Column, similarity: float) -> Column:
-    """Whether the edit similarity is high enough.
+def _edits_word_by_word(one: Column, other: Column) -> Column:
+    """The cost of turning each word into the one at its place in the other line, which bounds the edit distance."""
 
-    Editing piece by piece takes linear time and bounds the distance from above, which settles most true pairs.
-    Only the others need the quadratic comparison of whole lines.
-    """
+    def edits(left: Column, right: Column) -> Column:
+        return F.when(left == right, 0).otherwise(F.nvl(F.levenshtein(left, right), F.length(F.nvl(left, right)) + 1))
+
+    return F.aggregate(F.zip_with(one, other, edits), F.lit(0), lambda total, more: total + more)
+
+
+def _common_start(one: Column, other: Column) -> Column:
+    """The length of the equal words with which two different lines begin, and of the spaces between them."""
+    equal_words = F.array_position(F.zip_with(one, other, lambda left, right: left.eqNullSafe(right)), False) - 1
+    return F.length(F.array_join(F.slice(one, 1, equal_words.cast("int")), " "))
 
-    def pieces(line: Column) -> Column:
-        return F.regexp_extract_all(F.concat(line, F.lit(" ")), F.lit(f"(?:[^ ]++ ){{1,{_WORDS_PER_PIECE}}}"), 0)
 
-    def distance(left: Column, right: Column) -> Column:
-        return F.when(left == right, 0).otherwise(F.levenshtein(F.nvl(left, F.lit("")), F.nvl(right, F.lit(""))))
+def are_similar(one: Column, other: Column, similarity: float) -> Column:
+    """Whether the edit similarity of two normalised lines is high enough.
 
+    Editing word by word takes linear time and settles most true pairs. The others need the quadratic comparison,
+    but only of what lies between their common start and their common end.
+    """
     allowed = _allowed_edits(F.length(one), F.length(other), similarity)
-    at_most = F.aggregate(F.zip_with(pieces(one), pieces(other), distance), F.lit(0), lambda total, more: total + more)
-    return F.when(at_most <= allowed, True).otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+
+    def middles_match(common: Column) -> Column:
+        start, outside = common[0], F.least(common[0] + common[1], F.length(one), F.length(other))
+        middles = (F.substring(line, start + 1, F.length(line) - outside) for line in (one, other))
+        return F.call_function("levenshtein", *middles, allowed) >= 0
+
+    def words_match(words: Column) -> Column:
+        common = F.array(_common_start(words[0], words[1]), _common_start(F.reverse(words[0]), F.reverse(words[1])))
+        return F.when(_edits_word_by_word(words[0], words[1]) <= allowed, True).otherwise(let(common, middles_match))
+
+    return let(F.array(F.split(one, " "), F.split(other, " ")), words_match)
 
 
 def _load(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -196,7 +212,7 @@ def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
         comparison = Comparison(
             partial(_load, texts=texts),
             partial(_may_match, similarity=similarity),
-            partial(_matches, similarity=similarity),
+            partial(are_similar, similarity=similarity),
         )
         groups = similar_groups(lines, _blocks(), comparison, work)
         alone = lines.join(groups, "node", "left_anti").select("first")

@@ -1,11 +1,13 @@
 """SimHash against plain voting, and kept lines against comparing all pairs."""
 
+import random
 from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
-from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, QUORUM, fingerprint_lines, remove_repeated_lines
+from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, QUORUM, are_similar, fingerprint_lines, remove_repeated_lines
 from swipewatch.llm.rows import document_key
+from swipewatch.sources.tables import literal_table
 from tests.llm.support import components, documents, edit_distance, prose, reword, runs_python
 
 BLOCKS = list(product(range(3), range(2)))
@@ -47,6 +49,22 @@ def test_one_changed_word_is_noticed(spark):
         assert sum(are_candidates(found[at], found[at + 1]) for at in originals if at // 2_000 == size) >= least
 
 
+def test_similarity_equals_plain_edit_distance(spark):
+    draw, pairs = random.Random(0), [("a a a a a a", "a a a a a"), ("été", "été"), ("a", "b"), ("a b", "a b c")]
+    for seed in range(300):
+        words = prose(seed, draw.randint(5, 20), ["a", "é", "ab"]).split()
+        edited = list(words)
+        for _ in range(draw.randint(1, 4)):
+            at = draw.randint(0, len(edited))
+            edited[at : at + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 2))
+        pairs.append((" ".join(words), " ".join(edited)))
+    table = literal_table(spark, pairs, "one string, other string").repartition(2)
+    judged = table.withColumn("similar", are_similar(F.col("one"), F.col("other"), 0.8)).collect()
+    assert 50 < sum(row.similar for row in judged) < 250
+    for one, other, similar in judged:
+        assert similar == (5 * edit_distance(one, other) <= max(len(one), len(other)))
+
+
 def test_kept_lines_equal_brute_force(spark):
     base = prose(0, 90)
     texts = [" ".join(reversed(base.split())), *(reword(base, n, word=f"w{n}") for n in range(14)), prose(1, 90)]
