@@ -161,6 +161,30 @@ def _edits_word_by_word(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, edits), F.lit(0), lambda total, more: total + more)
 
 
+def _edits_greedily(one: Column, other: Column) -> Column:
+    """The cost of a greedy alignment that steps over added and dropped words. It bounds the edit distance."""
+
+    def step(walk: Column, at: Column) -> Column:
+        word, facing = one[at], F.get(other, walk["passed"])
+
+        def moved(words: int, edits: Column | int) -> Column:
+            return F.struct((walk["passed"] + words).alias("passed"), (walk["edits"] + edits).alias("edits"))
+
+        return (
+            F.when(word == facing, moved(1, 0))
+            .when(word == F.get(other, walk["passed"] + 1), moved(2, F.length(facing) + 1))
+            .when(facing.isNull() | (F.get(one, at + 1) == facing), moved(0, F.length(word) + 1))
+            .otherwise(moved(1, F.greatest(F.length(word), F.length(facing))))
+        )
+
+    def with_rest(walk: Column) -> Column:
+        rest = F.slice(other, walk["passed"] + 1, F.size(other))
+        return walk["edits"] + F.length(F.array_join(rest, "")) + F.size(rest)
+
+    start = F.struct(F.lit(0).alias("passed"), F.lit(0).alias("edits"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(one) - 1), start, step, with_rest)
+
+
 def _common_start(one: Column, other: Column) -> Column:
     """The length of the equal words with which two different lines begin, and of the spaces between them."""
     equal_words = F.array_position(F.zip_with(one, other, lambda left, right: left.eqNullSafe(right)), False) - 1
@@ -170,7 +194,7 @@ def _common_start(one: Column, other: Column) -> Column:
 def are_similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether the edit similarity of two normalised lines is high enough.
 
-    Editing word by word takes linear time and settles most true pairs. The others need the quadratic comparison,
+    Two alignments of words take linear time and settle most true pairs. The others need the quadratic comparison,
     but only of what lies between their common start and their common end.
     """
     allowed = _allowed_edits(F.length(one), F.length(other), similarity)
@@ -182,7 +206,11 @@ def are_similar(one: Column, other: Column, similarity: float) -> Column:
 
     def words_match(words: Column) -> Column:
         common = F.array(_common_start(words[0], words[1]), _common_start(F.reverse(words[0]), F.reverse(words[1])))
-        return F.when(_edits_word_by_word(words[0], words[1]) <= allowed, True).otherwise(let(common, middles_match))
+        return (
+            F.when(_edits_greedily(words[0], words[1]) <= allowed, True)
+            .when(_edits_word_by_word(words[0], words[1]) <= allowed, True)
+            .otherwise(let(common, middles_match))
+        )
 
     return let(F.array(F.split(one, " "), F.split(other, " ")), words_match)
 
