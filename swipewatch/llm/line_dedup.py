@@ -1,133 +1,60 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups, all in Spark SQL.
+"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups.
 
-A line is *normalised* to its lower-case runs of letters and digits, joined by single spaces. Its distinct words
-vote on a SimHash of three parts, each of two 30-bit blocks. The hyperplanes are sparse: in each part a word votes
-on one block only, chosen by its hash such that any two words share their block in some part. So replacing, adding
-or dropping a word always leaves a block untouched, and further changes often do.
-
-Short words are frequent, so unrelated lines would meet in blocks that only they vote on. A block therefore needs
-``QUORUM`` voters of at least ``LONG_WORD_BYTES``, or the whole SimHash takes its place. One changed word is then
-noticed in nearly all lines of twenty words, in most of ten, and seldom in those of four.
+Lines are normalised and fingerprinted on Arrow batches (see ``simhash``); the rest is Spark SQL. A block without
+a quorum is replaced by the whole SimHash. One changed word is then noticed in nearly all lines of twenty words, in
+most of ten, and seldom in those of four.
 """
 
 import operator
+from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import product, starmap
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.llm.arrays import ranges, slices
 from swipewatch.llm.linking import Comparison, similar_groups
 from swipewatch.llm.rows import DOCUMENT_KEY, aside, document_key, let, one_row_per_document, restore, set_aside
+from swipewatch.llm.simhash import BLOCK_BITS, PARTS, SKETCH_TYPE, fingerprints, join_words, split_words
 from swipewatch.llm.workspace import Workspace
+from swipewatch.operators.skew import spread
+from swipewatch.session import ship_with_tasks
 
-MAX_DIFFERING_BITS = 48
-QUORUM, LONG_WORD_BYTES = 3, 4
-
-# Words consist of letters, digits and combining marks. The look-behind is much faster than a negated class.
-_WORD_CHARACTER, _SEPARATOR = r"[\p{LD}\p{M}]", r"\P{LD}(?<!\p{M})"
-_PARTS = 3
-# One 64-bit sum counts the votes on three bits at once. Words are hashed to few enough features to fit a lane,
-# the long ones to the upper half.
-_LANE_BITS = 21
-_LANES = 1 | 1 << _LANE_BITS | 1 << 2 * _LANE_BITS
-_FEATURES = 1 << _LANE_BITS - 1
-_LONG_FEATURES = _FEATURES // 2
-# Before that, the votes of seven words are added up in 21 lanes of three bits.
-_PANEL, _NARROW_LANES = 7, int("001" * _LANE_BITS, 2)
-# Each lane has ten bits of either block and then a roll. The three rolls count the second block's voters,
-# its long voters, and the long voters of the first block.
-_BLOCK_BITS = 10
-_ROLL_BIT = 2 * _BLOCK_BITS
-_BLOCK, _ROLLS = (2**_BLOCK_BITS - 1) * _LANES, _LANES << _ROLL_BIT
-_FIRST_SIDE = _BLOCK | 1 << 2 * _LANE_BITS + _ROLL_BIT
-_SECOND_SIDE = 2**63 - 1 - _FIRST_SIDE
-
-
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _SEPARATOR), "")
-
-
-def _feature(word: Column) -> Column:
-    offset = F.when(F.octet_length(word) >= LONG_WORD_BYTES, _LONG_FEATURES).otherwise(0)
-    return F.hash(word).bitwiseAND(_LONG_FEATURES - 1).bitwiseOR(offset)
-
-
-def _count_votes(lines: DataFrame) -> DataFrame:
-    """Replace each line's ``features`` by ``voters``, their number, and the sums ``votes_<part>_<bit>``.
-
-    Empty seats are -1 and not null. That keeps the generated method small enough for the JVM to compile.
-    """
-    seats, parts = range(_PANEL), range(_PARTS)
-    first_seats = F.when(F.col("voters") > 0, F.sequence(F.lit(0), F.col("voters") - 1, F.lit(_PANEL)))
-    panels = lines.withColumn("voters", F.size("features")).withColumn("first_seat", F.explode(first_seats))
-
-    def paper(seat: int) -> str:
-        rolls = f"if(word_{seat} < {_LONG_FEATURES}, {1 << _ROLL_BIT}L, {_ROLLS})"
-        return f"if(word_{seat} < 0, 0L, xxhash64(word_{seat}) & {~_ROLLS} | {rolls}) as paper_{seat}"
-
-    def ballot(part: int, seat: int) -> str:
-        side = f"if(bit_count(word_{seat} & {part + 1}) = 1, {_SECOND_SIDE}, {_FIRST_SIDE})"
-        return f"paper_{seat} & {side} as ballot_{part}_{seat}"
-
-    def tally(part: int, shift: int) -> str:
-        thirds = (f"(shiftright(ballot_{part}_{seat}, {shift}) & {_NARROW_LANES})" for seat in seats)
-        return f"{' + '.join(thirds)} as tally_{part}_{shift}"
-
-    def votes(part: int, bit: int) -> Column:
-        wide = f"shiftright(tally_{part}_{bit % 3}, {bit - bit % 3}) & {_PANEL * _LANES}"
-        return F.expr(f"sum({wide}) as votes_{part}_{bit}")
-
-    return (
-        panels.selectExpr("*", *(f"nvl(get(features, first_seat + {seat}), -1) as word_{seat}" for seat in seats))
-        .selectExpr("*", *map(paper, seats))
-        .selectExpr("*", *starmap(ballot, product(parts, seats)))
-        .selectExpr("*", *starmap(tally, product(parts, range(3))))
-        .groupBy(*lines.drop("features").columns, "voters")
-        .agg(*starmap(votes, product(parts, range(_LANE_BITS))))
-    )
-
+ship_with_tasks(__name__)
 
-def _roll(part: int, lane: int) -> Column:
-    return F.shiftright(f"votes_{part}_{_ROLL_BIT}", lane * _LANE_BITS).bitwiseAND(2**_LANE_BITS - 1)
+MAX_DIFFERING_BITS = 48
 
+_WORD_CHARACTER = r"[\p{LD}\p{M}]"
+_SLICE_BYTES = 1 << 20
 
-def _bias(part: int, side: int) -> Column:
-    """Added to a block's votes, this carries into a lane's top bit exactly if most of them are for 1."""
-    turnout = _roll(part, 0) if side else F.col("voters") - _roll(part, 0)
-    return (_FEATURES - 1 - F.shiftright(turnout, 1)) * _LANES
 
+def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        split = pc.split_pattern(batch["text"].fill_null(""), "\n")
+        places = batch.select(DOCUMENT_KEY).take(pc.list_parent_indices(split))
+        places = places.append_column("line_no", pa.array(ranges(0, split.value_lengths().to_numpy()).astype(np.int32)))
+        for lines in slices(split.flatten(), _SLICE_BYTES):
+            words = split_words(lines)
+            found = {name: places[name][: len(lines)] for name in places.schema.names} | fingerprints(words)
+            yield pa.record_batch(found).filter(pc.greater(words.value_lengths(), 0))
+            places = places.slice(len(lines))
 
-def _majority(part: int) -> Column:
-    def carry(bit: int) -> str:
-        biased = f"votes_{part}_{bit} + bias_{part}_{bit // _BLOCK_BITS}"
-        return f"(shiftright({biased}, {_LANE_BITS - 1 - bit}) & {_LANES << bit})"
 
-    return F.expr(" | ".join(map(carry, range(_ROLL_BIT))))
+def fingerprint_lines(texts: DataFrame) -> DataFrame:
+    """``DOCUMENT_KEY, line_no, digest, sketch`` for each line of a keyed ``text`` that has a word."""
+    schema = f"doc_order long, doc_hash long, line_no int, digest binary, sketch {SKETCH_TYPE}"
+    return texts.select(*DOCUMENT_KEY, F.make_valid_utf8("text").alias("text")).mapInArrow(_fingerprint_batches, schema)
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """``DOCUMENT_KEY, line_no, digest, sketch`` for each line of a keyed ``text`` that has a word.
+def _normalised(line: Column) -> Column:
+    @F.arrow_udf("string")
+    def normalise(lines: pa.Array) -> pa.Array:
+        return pa.concat_arrays([join_words(split_words(part)) for part in slices(lines, _SLICE_BYTES)])
 
-    The digest identifies the normalised line. The sketch holds its ``length``, its ``simhash`` and ``quorate``,
-    which has one bit for each block with enough voters.
-    """
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("words", _words(F.col("line"))).withColumn("line", F.array_join("words", " "))
-    identity = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line"), "length": F.length("line")}
-    features = F.array_distinct(F.transform("words", _feature))
-    counted = _count_votes(lines.withColumns({**identity, "features": features}).drop("line", "words"))
-
-    blocks = list(product(range(_PARTS), range(2)))
-    counted = counted.withColumns({f"bias_{part}_{side}": _bias(part, side) for part, side in blocks})
-    quorums = (F.when(_roll(part, 2 - side) >= QUORUM, 1 << 2 * part + side).otherwise(0) for part, side in blocks)
-    # A lambda keeps this projection out of the aggregation's method, which would grow too large for the JVM to compile.
-    sketch = F.struct(
-        let(F.col("length"), lambda same: same).alias("length"),
-        F.array(*map(_majority, range(_PARTS))).alias("simhash"),
-        reduce(operator.add, quorums).alias("quorate"),
-    )
-    return counted.select(*DOCUMENT_KEY, "line_no", F.struct("high", "low").alias("digest"), sketch.alias("sketch"))
+    return normalise(F.make_valid_utf8(line))
 
 
 def _blocks() -> Column:
@@ -135,11 +62,11 @@ def _blocks() -> Column:
     simhash, quorate = F.col("sketch.simhash"), F.col("sketch.quorate")
 
     def bucket(place: int) -> Column:
-        block = F.shiftright(simhash[place // 2], place % 2 * _BLOCK_BITS).bitwiseAND(_BLOCK)
+        block = F.shiftright(simhash[place // 2], place % 2 * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
         has_quorum = quorate.bitwiseAND(1 << place) != 0
-        return F.when(has_quorum, block.bitwiseOR(place << _BLOCK_BITS)).otherwise(F.xxhash64(simhash))
+        return F.when(has_quorum, block.bitwiseOR(place << BLOCK_BITS)).otherwise(F.xxhash64(simhash))
 
-    return F.array_distinct(F.array(*map(bucket, range(2 * _PARTS))))
+    return F.array_distinct(F.array(*map(bucket, range(2 * PARTS))))
 
 
 def _allowed_edits(one_length: Column, other_length: Column, similarity: float) -> Column:
@@ -147,7 +74,7 @@ def _allowed_edits(one_length: Column, other_length: Column, similarity: float)
 
 
 def _may_match(one: Column, other: Column, similarity: float) -> Column:
-    differing = (F.bit_count(one["simhash"][number].bitwiseXOR(other["simhash"][number])) for number in range(_PARTS))
+    differing = (F.bit_count(one["simhash"][number].bitwiseXOR(other["simhash"][number])) for number in range(PARTS))
     allowed = _allowed_edits(one["length"], other["length"], similarity)
     return (reduce(operator.add, differing) <= MAX_DIFFERING_BITS) & (F.abs(one["length"] - other["length"]) <= allowed)
 
@@ -222,20 +149,17 @@ def _load(lines: DataFrame, texts: DataFrame) -> DataFrame:
     found = one_row_per_document(texts.join(wanted.hint("shuffle_hash"), DOCUMENT_KEY))
 
     def with_contents(split: Column) -> Column:
-        return F.transform(
-            "wanted", lambda line: line.withField("content", F.array_join(_words(split[line["line_no"]]), " "))
-        )
+        return F.transform("wanted", lambda line: line.withField("content", split[line["line_no"]]))
 
-    return found.select(F.inline(let(F.split("text", "\n"), with_contents)))
+    lines = found.select(F.inline(let(F.split("text", "\n"), with_contents)))
+    return lines.withColumn("content", _normalised(F.col("content")))
 
 
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """``DOCUMENT_KEY, kept``: the numbers of a document's lines that are the first of their group."""
     with Workspace(texts.sparkSession) as work:
-        # Once rows are dealt by document, the votes of a line's words are summed without another shuffle.
-        occurrences = fingerprint_lines(one_row_per_document(texts))
         first = F.min(F.struct(*DOCUMENT_KEY, "line_no")).alias("first")
-        lines = occurrences.groupBy("digest.high", "digest.low").agg(first, F.any_value("sketch").alias("sketch"))
+        lines = fingerprint_lines(spread(texts)).groupBy("digest").agg(first, F.any_value("sketch").alias("sketch"))
         lines = work.store(lines.select(F.monotonically_increasing_id().alias("node"), "sketch", "first"))
         comparison = Comparison(
             partial(_load, texts=texts),
@@ -267,5 +191,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     wordless = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(_WORD_CHARACTER), at)))
     rows = rows.withColumns({"wordless": wordless, "kept": F.coalesce("kept", F.array().cast("array<int>"))})
     n_lines = F.coalesce(F.array_size(lines) - F.array_size("wordless"), F.lit(0)).cast("long")
-    text = F.array_join(F.transform(F.sort_array(F.concat("kept", "wordless")), lambda at: lines[at]), "\n")
-    return restore(rows, text=text, n_lines=n_lines, n_removed_lines=n_lines - F.size("kept"))
+    # Python may know letters that the JVM does not. A line with no others is wordless, and must not stay twice.
+    kept = F.coalesce(F.array_except("kept", "wordless"), "kept")
+    text = F.array_join(F.transform(F.sort_array(F.concat(kept, "wordless")), lambda at: lines[at]), "\n")
+    return restore(rows, text=text, n_lines=n_lines, n_removed_lines=n_lines - F.size(kept))

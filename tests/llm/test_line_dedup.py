@@ -3,15 +3,18 @@
 import random
 from itertools import combinations, product
 
+import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
-from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, QUORUM, are_similar, fingerprint_lines, remove_repeated_lines
+from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, are_similar, fingerprint_lines, remove_repeated_lines
 from swipewatch.llm.rows import document_key
+from swipewatch.llm.simhash import QUORUM, join_words, split_words
 from swipewatch.sources.tables import literal_table
 from tests.llm.support import components, documents, edit_distance, prose, reword, runs_python
 
 BLOCKS = list(product(range(3), range(2)))
-SIDE_BITS = [[bit for bit in range(63) if bit % 21 // 10 == side] for side in range(2)]
+SIDE_BITS = [range(30), range(30, 60)]
 
 
 def sketches(table):
@@ -25,19 +28,27 @@ def are_candidates(one, other):
     return (share_block or not any(differing)) and sum(map(int.bit_count, differing)) <= MAX_DIFFERING_BITS
 
 
+def test_lines_are_normalised_as_by_a_regular_expression(spark):
+    draw = random.Random(0)
+    lines = ["".join(draw.choices("aZ09 _-.\t\rÉßя漢字٣²\u0301—😀`{/:", k=size % 40)) for size in range(400)]
+    table = literal_table(spark, [(line,) for line in lines], "line string")
+    words = F.array_remove(F.split(F.lower("line"), r"[^\p{LD}\p{M}]"), "")
+    expected = dict(table.select("line", F.array_join(words, " ")).collect())
+    assert join_words(split_words(pa.array(lines))).to_pylist() == [expected[line] for line in lines]
+
+
 def test_simhash_is_the_majority_of_the_words_hashes(spark):
-    table = documents(spark, [(size, prose(size, size)) for size in (1, 2, 3, 7, 10, 14, 3_000)])
-    words = table.selectExpr("doc_id", "explode(split(text, ' ')) as word")
-    features = words.selectExpr("doc_id", "hash(word) & 524287 | if(length(word) > 3, 524288, 0) as f")
-    hashes = features.distinct().selectExpr("doc_id", "f", "xxhash64(f)").collect()
-    for doc_id, sketch in sketches(table).items():
+    texts = {size: prose(size, size) for size in (1, 2, 3, 7, 10, 14, 3_000)}
+    found = sketches(documents(spark, texts.items()))
+    for doc_id, text in texts.items():
+        hashes = {word: xxhash.xxh3_64_intdigest(word.encode()) for word in text.split()}
         simhash, quorate = [0, 0, 0], 0
         for place, (part, side) in enumerate(BLOCKS):
-            voters = {f: h for owner, f, h in hashes if owner == doc_id and (f & part + 1).bit_count() % 2 == side}
+            voters = {word: h for word, h in hashes.items() if (h >> 62 & part + 1).bit_count() % 2 == side}
             won = (bit for bit in SIDE_BITS[side] if 2 * sum(h >> bit & 1 for h in voters.values()) > len(voters))
             simhash[part] |= sum(1 << bit for bit in won)
-            quorate |= (sum(f >= 524288 for f in voters) >= QUORUM) << place
-        assert (sketch.simhash, sketch.quorate) == (simhash, quorate)
+            quorate |= (sum(len(word) > 3 for word in voters) >= QUORUM) << place
+        assert found[doc_id] == (len(text), simhash, quorate)
 
 
 def test_one_changed_word_is_noticed(spark):
@@ -97,5 +108,13 @@ def test_odd_rows(spark):
     assert not runs_python(cut)
 
 
+def test_broken_bytes_and_recent_letters(spark):
+    # The invalid bytes are made up for the test. U+1E290 has been a letter since Unicode 14.
+    broken = F.concat("text", F.unhex(F.lit("ff")).cast("string"))
+    table = documents(spark, [(1, "\U0001e290\nsame line"), (2, "own\nSame line")]).withColumn("text", broken)
+    cut = remove_repeated_lines(table).select("doc_id", F.make_valid_utf8("text"), "n_removed_lines")
+    assert sorted(cut.collect()) == [(1, "\U0001e290\nsame line\ufffd", 0), (2, "own", 1)]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
