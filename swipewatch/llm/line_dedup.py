@@ -1,60 +1,48 @@
-"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups.
+"""Fuzzy line deduplication: SimHash, pigeonhole blocks, edit similarity and connected groups, all in Spark SQL.
 
-Lines are normalised and fingerprinted on Arrow batches (see ``simhash``); the rest is Spark SQL. A block without
-a quorum is replaced by the whole SimHash. One changed word is then noticed in nearly all lines of twenty words, in
-most of ten, and seldom in those of four.
+A line is *normalised* to its lower-case runs of letters, digits and combining marks, joined by single spaces. Each
+distinct one goes into a bucket for each block of its SimHash, or for the whole SimHash where a block has no quorum.
+One changed word is then noticed in nearly all lines of twenty words, in most of ten, and seldom in those of four.
 """
 
 import operator
-from collections.abc import Iterator
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.arrays import ranges, slices
 from swipewatch.llm.linking import Comparison, similar_groups
 from swipewatch.llm.rows import DOCUMENT_KEY, aside, document_key, let, one_row_per_document, restore, set_aside
-from swipewatch.llm.simhash import BLOCK_BITS, PARTS, SKETCH_TYPE, fingerprints, join_words, split_words
+from swipewatch.llm.simhash import BLOCK_BITS, HALF_BITS, PARTS, with_simhash
 from swipewatch.llm.workspace import Workspace
-from swipewatch.operators.skew import spread
-from swipewatch.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 MAX_DIFFERING_BITS = 48
 
 _WORD_CHARACTER = r"[\p{LD}\p{M}]"
-_SLICE_BYTES = 1 << 20
+# Words and the spaces between them. Java looks listed Latin-1 characters up in a table, far faster than categories.
+_LATIN_1 = "".join(character for character in map(chr, range(256)) if character.isalpha() or character.isdecimal())
+_PHRASE = f"(?! )(?:[ {_LATIN_1}]+|{_WORD_CHARACTER}+)++"
 
 
-def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        split = pc.split_pattern(batch["text"].fill_null(""), "\n")
-        places = batch.select(DOCUMENT_KEY).take(pc.list_parent_indices(split))
-        places = places.append_column("line_no", pa.array(ranges(0, split.value_lengths().to_numpy()).astype(np.int32)))
-        for lines in slices(split.flatten(), _SLICE_BYTES):
-            words = split_words(lines)
-            found = {name: places[name][: len(lines)] for name in places.schema.names} | fingerprints(words)
-            yield pa.record_batch(found).filter(pc.greater(words.value_lengths(), 0))
-            places = places.slice(len(lines))
+def normalise(lines: DataFrame, column: str) -> DataFrame:
+    """Replace the lines in a column by their normalised form, which is empty if they have no word."""
+    line = F.col(column)
+    spaced = lines.withColumn(column, F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " "))
+    single_spaced = F.when(line.contains("  "), F.array_join(F.array_remove(F.split(line, " "), ""), " "))
+    return spaced.withColumn(column, single_spaced.otherwise(F.rtrim(line)))
 
 
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """``DOCUMENT_KEY, line_no, digest, sketch`` for each line of a keyed ``text`` that has a word."""
-    schema = f"doc_order long, doc_hash long, line_no int, digest binary, sketch {SKETCH_TYPE}"
-    return texts.select(*DOCUMENT_KEY, F.make_valid_utf8("text").alias("text")).mapInArrow(_fingerprint_batches, schema)
-
+    """``DOCUMENT_KEY, line_no, sketch`` for the first occurrence of each normalised line with a word in keyed texts.
 
-def _normalised(line: Column) -> Column:
-    @F.arrow_udf("string")
-    def normalise(lines: pa.Array) -> pa.Array:
-        return pa.concat_arrays([join_words(split_words(part)) for part in slices(lines, _SLICE_BYTES)])
-
-    return normalise(F.make_valid_utf8(line))
+    The sketch holds the line's ``length``, its ``simhash`` and ``quorate``, a bit for each block with enough voters.
+    """
+    lines = texts.select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
+    first = F.min(F.struct(*DOCUMENT_KEY, "line_no", "line")).alias("first")
+    distinct = normalise(lines, "line").groupBy(*digest).agg(first).select("high", "low", "first.*")
+    hashed = with_simhash(distinct.withColumn("length", F.length("line")).where("line != ''"))
+    return hashed.select(*DOCUMENT_KEY, "line_no", F.struct("length", "simhash", "quorate").alias("sketch"))
 
 
 def _blocks() -> Column:
@@ -62,7 +50,7 @@ def _blocks() -> Column:
     simhash, quorate = F.col("sketch.simhash"), F.col("sketch.quorate")
 
     def bucket(place: int) -> Column:
-        block = F.shiftright(simhash[place // 2], place % 2 * BLOCK_BITS).bitwiseAND(2**BLOCK_BITS - 1)
+        block = F.shiftright(simhash[place // 2], place % 2 * HALF_BITS).bitwiseAND(2**BLOCK_BITS - 1)
         has_quorum = quorate.bitwiseAND(1 << place) != 0
         return F.when(has_quorum, block.bitwiseOR(place << BLOCK_BITS)).otherwise(F.xxhash64(simhash))
 
@@ -151,22 +139,20 @@ def _load(lines: DataFrame, texts: DataFrame) -> DataFrame:
     def with_contents(split: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("content", split[line["line_no"]]))
 
-    lines = found.select(F.inline(let(F.split("text", "\n"), with_contents)))
-    return lines.withColumn("content", _normalised(F.col("content")))
+    return normalise(found.select(F.inline(let(F.split("text", "\n"), with_contents))), "content")
 
 
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """``DOCUMENT_KEY, kept``: the numbers of a document's lines that are the first of their group."""
     with Workspace(texts.sparkSession) as work:
-        first = F.min(F.struct(*DOCUMENT_KEY, "line_no")).alias("first")
-        lines = fingerprint_lines(spread(texts)).groupBy("digest").agg(first, F.any_value("sketch").alias("sketch"))
-        lines = work.store(lines.select(F.monotonically_increasing_id().alias("node"), "sketch", "first"))
+        node, first = F.monotonically_increasing_id().alias("node"), F.struct(*DOCUMENT_KEY, "line_no").alias("first")
+        lines = work.store(fingerprint_lines(texts).select(node, "sketch", first))
         comparison = Comparison(
             partial(_load, texts=texts),
             partial(_may_match, similarity=similarity),
             partial(are_similar, similarity=similarity),
         )
-        groups = similar_groups(lines, _blocks(), comparison, work)
+        groups = work.store(similar_groups(lines, _blocks(), comparison, work))
         alone = lines.join(groups, "node", "left_anti").select("first")
         leading = lines.join(groups, "node").groupBy("component").agg(F.min("first").alias("first")).select("first")
         kept = alone.union(leading).select("first.*").groupBy(DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
@@ -185,13 +171,13 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     Rows equal in id and text are returned once, and null ids come last. Lines and texts may have any length,
     and an empty table stays empty.
     """
-    kept = _kept_lines(documents.select(*document_key(), "text"), similarity)
-    rows = one_row_per_document(set_aside(documents, *document_key())).join(kept, DOCUMENT_KEY, "left")
-    rows, lines = rows.withColumn("lines", F.split(aside("text"), "\n")), F.col("lines")
-    wordless = F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(_WORD_CHARACTER), at)))
-    rows = rows.withColumns({"wordless": wordless, "kept": F.coalesce("kept", F.array().cast("array<int>"))})
-    n_lines = F.coalesce(F.array_size(lines) - F.array_size("wordless"), F.lit(0)).cast("long")
-    # Python may know letters that the JVM does not. A line with no others is wordless, and must not stay twice.
-    kept = F.coalesce(F.array_except("kept", "wordless"), "kept")
-    text = F.array_join(F.transform(F.sort_array(F.concat(kept, "wordless")), lambda at: lines[at]), "\n")
-    return restore(rows, text=text, n_lines=n_lines, n_removed_lines=n_lines - F.size(kept))
+    decisions = _kept_lines(documents.select(*document_key(), "text"), similarity)
+    rows = one_row_per_document(set_aside(documents, *document_key())).join(decisions, DOCUMENT_KEY, "left")
+    lines, kept, gone = F.col("lines"), F.coalesce("kept", F.array().cast("array<int>")), F.col("gone")
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    rows = rows.withColumn("lines", F.split(F.coalesce(aside("text"), F.lit("")), "\n"))
+    rows = rows.withColumn("gone", F.filter(F.array_except(numbers, kept), lambda at: lines[at].rlike(_WORD_CHARACTER)))
+    n_removed = F.size(gone).cast("long")
+    rest = F.array_join(F.transform(F.array_except(numbers, gone), lambda at: lines[at]), "\n")
+    text = F.when(n_removed > 0, rest).otherwise(aside("text"))
+    return restore(rows, text=text, n_lines=n_removed + F.size(kept), n_removed_lines=n_removed)

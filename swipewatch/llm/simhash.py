@@ -1,109 +1,123 @@
-"""Normalised lines and their SimHashes, computed on Arrow batches.
+"""The SimHash of a line of words, in Spark SQL.
 
-A line is *normalised* to its lower-case runs of letters, digits and combining marks, joined by single spaces. Its
-distinct words vote on a SimHash of three parts, each of two 30-bit blocks. The hyperplanes are sparse: in each part
-a word votes on one block only, chosen by its hash such that any two words share their block in some part. So
-replacing, adding or dropping a word always leaves a block untouched, and further changes often do.
+A line's distinct words vote on three parts, each of two 30-bit blocks. The hyperplanes are sparse: in each part
+a word votes on one block only, chosen by two bits of its hash, its *party*, such that any two words share their
+block in some part. So replacing, adding or dropping a word always leaves a block untouched, and further changes
+often do.
 
 Short words are frequent, so unrelated lines would meet in blocks that only they vote on. A block therefore counts
 only if it has ``QUORUM`` voters of at least ``LONG_WORD_BYTES``.
-"""
 
-import unicodedata
+One 64-bit sum counts the votes on several bits, each in a *lane* of its own. Lanes of a byte suffice for most
+lines. A line with more words has fewer, wider lanes, and takes as many passes as a lane has bytes.
+"""
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
+from itertools import product, starmap
 
-from swipewatch.llm.arrays import as_binaries, as_lists, bytes_of, run_starts
-from swipewatch.session import ship_with_tasks
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-ship_with_tasks(__name__)
+from swipewatch.llm.workspace import setting
 
-PARTS, BLOCK_BITS = 3, 30
+# A part is a 64-bit number with a block at the low end of either half.
+PARTS, BLOCK_BITS, HALF_BITS = 3, 30, 32
 QUORUM, LONG_WORD_BYTES = 3, 4
-SKETCH_TYPE = "struct<length: int, simhash: array<long>, quorate: int>"
-
-# Unicode categories of letters, marks and digits. Unassigned code points may be letters in a later version.
-_WORD_CATEGORIES = ("L", "M", "Nd", "Cn")
-# A word's ballot is its hash, but for two bits that count all voters and the long ones. The top two are its party.
-_VOTER_BIT, _LONG_VOTER_BIT, _PARTY_BIT = 60, 61, 62
-_PARTIES = 4
-# The parties that vote on each block: the three ways to split four of them in halves.
-_ELECTORATES = np.array([(0, 2), (1, 3), (0, 1), (2, 3), (0, 3), (1, 2)])
-_BYTE_LANES, _LANE_CAPACITY = np.uint64(0x0101010101010101), 255
-
-
-def _word_bytes(data: np.ndarray) -> np.ndarray:
-    """Which bytes of lower-case UTF-8 text belong to words."""
-    in_word = (data - ord("a") < 26) | (data - ord("0") < 10)
-    wide = np.flatnonzero(data >= 0x80)
-    points = pa.array(np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")).dictionary_encode()
-    categories = map(unicodedata.category, map(chr, points.dictionary.to_pylist()))
-    is_letter = np.array([category.startswith(_WORD_CATEGORIES) for category in categories], bool)
-    in_word[wide] = is_letter[points.indices.to_numpy()][np.cumsum(data[wide] >= 0xC0) - 1]
-    return in_word
-
-
-def split_words(lines: pa.Array) -> pa.ListArray:
-    """The lower-case words of non-null lines, as bytes."""
-    data, sizes = bytes_of(pc.utf8_lower(pc.binary_join_element_wise(lines.cast(pa.string()), "", " ")))
-    in_word = _word_bytes(data)
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    words = as_binaries(data[in_word], edges[1::2] - edges[::2])
-    return as_lists(words, np.diff(np.searchsorted(edges, np.cumsum(sizes)) // 2, prepend=0))
-
-
-def join_words(words: pa.ListArray) -> pa.Array:
-    """The normalised lines that have these words."""
-    return pc.binary_join(words, pa.scalar(b" ")).view(pa.string())
-
-
-def _count_bits(ballots: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """How many ballots of each group have each of the 64 bits. One sum counts eight bits, each in a byte."""
-    opens_group = run_starts(groups)
-    opens_panel = opens_group.copy()
-    opens_panel[::_LANE_CAPACITY] = True
-    panels = np.flatnonzero(opens_panel)
-    lanes = [np.add.reduceat(ballots >> shift & _BYTE_LANES, panels).view(np.uint8) for shift in range(8)]
-    tallies, is_first = np.stack(lanes, axis=1).reshape(-1, 64), opens_group[panels]
-    counts = np.zeros((n_groups, 64), np.int32)
-    counts[groups[panels[is_first]]] = tallies[is_first]
-    np.add.at(counts, groups[panels[~is_first]], tallies[~is_first].astype(np.int32))
-    return counts
-
-
-def _votes(words: pa.ListArray) -> np.ndarray:
-    """For each line, block and bit, the ballots of the block's voters that have the bit."""
-    coded = words.flatten().dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-    is_long = (pc.binary_length(coded.dictionary).to_numpy() >= LONG_WORD_BYTES).astype(np.uint64)
-    ballots = hashes & ~np.uint64(1 << _LONG_VOTER_BIT) | is_long << _LONG_VOTER_BIT | 1 << _VOTER_BIT
-
-    party_and_word = (hashes >> _PARTY_BIT).view(np.int64) << 32 | np.arange(len(hashes))
-    line = np.repeat(np.arange(len(words)) * _PARTIES << 32, words.value_lengths().to_numpy())
-    voters = np.sort(line | party_and_word[coded.indices.to_numpy()])
-    voters = voters[run_starts(voters)]
-    by_party = _count_bits(ballots[voters & 2**32 - 1], voters >> 32, len(words) * _PARTIES).reshape(-1, _PARTIES, 64)
-    return by_party[:, _ELECTORATES[:, 0]] + by_party[:, _ELECTORATES[:, 1]]
-
-
-def fingerprints(words: pa.ListArray) -> dict[str, pa.Array]:
-    """Each line's ``digest``, which identifies it once normalised, and its ``sketch``.
-
-    The sketch holds the line's ``length``, its ``simhash`` and ``quorate``, a bit for each block with enough voters.
+
+_BOTH_HALVES = 1 | 1 << HALF_BITS
+# The lowest bit of every lane.
+_LANES = f"case lane_bits when 8 then {0x0101010101010101} when 16 then {0x0001000100010001} else {_BOTH_HALVES} end"
+_PARTS, _PARTIES, _BITS_OF_BYTE = range(PARTS), range(4), range(8)
+# Before the sums, the votes of a panel of words are added up in lanes of four bits.
+_SEATS, _NIBBLES = range(6), 0x11111111
+
+
+def _panels(lines: DataFrame) -> DataFrame:
+    """One row per line, pass and panel, with a ``word_<seat>`` for each seat. Empty seats are null."""
+    lane_bits = "case when size(words) < 128 then 8 when size(words) < 32768 then 16 else 32 end"
+    return (
+        lines.withColumn("words", F.array_distinct(F.split("line", " ")))
+        .withColumn("lane_bits", F.expr(lane_bits))
+        .withColumn("first_bit", F.expr("explode(sequence(0, lane_bits - 1, 8))"))
+        .withColumn("first_seat", F.expr(f"explode(sequence(0, size(words) - 1, {len(_SEATS)}))"))
+        .selectExpr("*", *(f"get(words, first_seat + {seat}) as word_{seat}" for seat in _SEATS))
+    )
+
+
+def _count_votes(panels: DataFrame, keys: list[str]) -> DataFrame:
+    """For each line and pass, the lanes ``votes_<part>_<bit>`` and the counts ``voters_<party>_<is long>``.
+
+    Nothing here is nullable, which keeps the generated methods small enough for the JVM to compile.
+    """
+
+    def paper(seat: int) -> str:
+        return f"if(word_{seat} is null, 0L, xxhash64(word_{seat})) as paper_{seat}_0"
+
+    def shifted(seat: int, shift: int) -> str:
+        return f"shiftright(paper_{seat}_0, {shift}) as paper_{seat}_{shift}"
+
+    def block(part: int, seat: int) -> str:
+        # Shifts wrap at 64, so the parity of the party's bits picks the half without a branch.
+        party_bits = f"bit_count(paper_{seat}_0 & {part + 1 << BLOCK_BITS}L)"
+        return f"shiftleft({_NIBBLES}L, shiftleft({party_bits}, 5)) as block_{part}_{seat}"
+
+    def roll_entry(seat: int) -> str:
+        kind = f"if(word_{seat} is null, 0L, if(octet_length(word_{seat}) >= {LONG_WORD_BYTES}, 16L, 1L))"
+        return f"shiftleft({kind}, int(shiftright(paper_{seat}_0, {BLOCK_BITS - 3}) & 24))"
+
+    def tally(part: int, shift: int) -> str:
+        ballots = (f"(paper_{seat}_{shift} & block_{part}_{seat})" for seat in _SEATS)
+        return f"{' + '.join(ballots)} as tally_{part}_{shift}"
+
+    def votes(part: int, bit: int) -> str:
+        widened = f"shiftright(tally_{part}_{bit % 4}, first_bit | {bit & 4}) & nibble_lanes"
+        return f"nvl(sum({widened}), 0) as votes_{part}_{bit}"
+
+    def voters(party: int, is_long: int) -> str:
+        return f"nvl(sum(shiftright(roll, {8 * party + 4 * is_long}) & 15), 0) as voters_{party}_{is_long}"
+
+    sums = *starmap(votes, product(_PARTS, _BITS_OF_BYTE)), *starmap(voters, product(_PARTIES, (0, 1)))
+    return (
+        panels.selectExpr("*", *map(paper, _SEATS), f"15 * {_LANES} as nibble_lanes")
+        .selectExpr("*", *starmap(shifted, product(_SEATS, (1, 2, 3))), *starmap(block, product(_PARTS, _SEATS)))
+        .selectExpr("*", *starmap(tally, product(_PARTS, range(4))), f"{' + '.join(map(roll_entry, _SEATS))} as roll")
+        .groupBy(*keys, "lane_bits", "first_bit")
+        .agg(*map(F.expr, sums))
+    )
+
+
+def _turnout(part: int, side: int, kinds: tuple[int, ...] = (0, 1)) -> str:
+    parties = (party for party in _PARTIES if (party & part + 1).bit_count() % 2 == side)
+    return " + ".join(f"voters_{party}_{is_long}" for party, is_long in product(parties, kinds))
+
+
+def _hurdle(part: int) -> str:
+    """Half the turnout in every lane, under a guard bit or the sign. Taking away a majority's votes flips that."""
+    halves = f"shiftright({_turnout(part, 0)}, 1) | shiftleft(shiftright({_turnout(part, 1)}, 1), {HALF_BITS})"
+    return f"({halves}) * (lanes & {2**HALF_BITS - 1}) | guards as hurdle_{part}"
+
+
+def _majority(part: int) -> str:
+    flipped = (f"shiftright((hurdle_{part} - votes_{part}_{bit}) ^ guards, top_bit)" for bit in _BITS_OF_BYTE)
+    won = " | ".join(f"shiftleft({tops} & lanes, {bit})" for bit, tops in enumerate(flipped))
+    return f"shiftleft({won}, first_bit) & {(2**BLOCK_BITS - 1) * _BOTH_HALVES} as part_{part}"
+
+
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """Replace ``line``, words joined by single spaces, by ``simhash`` and ``quorate``: a bit per block that counts.
+
+    The other columns must tell the rows apart. If the rows are partitioned by some of them, nothing is shuffled.
     """
-    lines, votes = join_words(words), _votes(words)
-    won = np.packbits(votes > votes[..., _VOTER_BIT, None] >> 1, axis=-1, bitorder="little")
-    blocks = np.ascontiguousarray(won).view("<i8").reshape(-1, 2)
-    first_block = 2**BLOCK_BITS - 1
-    simhashes = blocks[:, 0] & first_block | blocks[:, 1] & first_block << BLOCK_BITS
-    quorate = np.packbits(votes[..., _LONG_VOTER_BIT] >= QUORUM, axis=-1, bitorder="little").ravel()
-    sketch = {
-        "length": pc.utf8_length(lines),
-        "simhash": as_lists(simhashes, np.full(len(lines), PARTS)),
-        "quorate": pa.array(quorate, pa.int32()),
-    }
-    digests = pa.array(map(xxhash.xxh3_128_digest, lines.view(pa.binary()).to_numpy(False)), pa.binary())
-    return {"digest": digests, "sketch": pa.record_batch(sketch).to_struct_array()}
+    keys = lines.drop("line").columns
+    blocks = enumerate(product(_PARTS, (0, 1)))
+    quorate = " | ".join(f"if({_turnout(*block, kinds=(1,))} >= {QUORUM}, {1 << place}, 0)" for place, block in blocks)
+    # No lane can overflow, and ANSI mode's checks would cost several times the additions that they guard.
+    with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+        passes = (
+            _count_votes(_panels(lines), keys)
+            .selectExpr("*", f"{_LANES} as lanes", "lane_bits - 1 as top_bit")
+            .selectExpr("*", f"shiftleft(lanes, top_bit) & {2**63 - 1} as guards")
+            .selectExpr("*", *map(_hurdle, _PARTS))
+            .selectExpr(*keys, *map(_majority, _PARTS), f"{quorate} as quorate")
+        )
+    simhash = F.array(*(F.bit_or(f"part_{part}") for part in _PARTS))
+    return passes.groupBy(keys).agg(simhash.alias("simhash"), F.max("quorate").alias("quorate"))

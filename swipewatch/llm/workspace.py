@@ -12,13 +12,14 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 class Workspace:
@@ -42,7 +43,7 @@ class Workspace:
     def store(self, rows: DataFrame, **parquet_options: str) -> DataFrame:
         """Compute the rows once and return them as stored."""
         folder = self._files.new_folder(f"{self._root}/")
-        with _dropping_shuffle_files(rows.sparkSession):
+        with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
             rows.write.options(**{"compression": "zstd", **parquet_options}).parquet(f"{folder}/rows")
         stored = read_like(rows, f"{folder}/rows")
         self._folders[stored] = folder

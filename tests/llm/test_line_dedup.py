@@ -3,18 +3,22 @@
 import random
 from itertools import combinations, product
 
-import pyarrow as pa
-import xxhash
 from pyspark.sql import functions as F
 
-from swipewatch.llm.line_dedup import MAX_DIFFERING_BITS, are_similar, fingerprint_lines, remove_repeated_lines
+from swipewatch.llm.line_dedup import (
+    MAX_DIFFERING_BITS,
+    are_similar,
+    fingerprint_lines,
+    normalise,
+    remove_repeated_lines,
+)
 from swipewatch.llm.rows import document_key
-from swipewatch.llm.simhash import QUORUM, join_words, split_words
+from swipewatch.llm.simhash import QUORUM
 from swipewatch.sources.tables import literal_table
 from tests.llm.support import components, documents, edit_distance, prose, reword, runs_python
 
 BLOCKS = list(product(range(3), range(2)))
-SIDE_BITS = [range(30), range(30, 60)]
+SIDE_BITS = [range(30), range(32, 62)]
 
 
 def sketches(table):
@@ -33,18 +37,21 @@ def test_lines_are_normalised_as_by_a_regular_expression(spark):
     lines = ["".join(draw.choices("aZ09 _-.\t\rÉßя漢字٣²\u0301—😀`{/:", k=size % 40)) for size in range(400)]
     table = literal_table(spark, [(line,) for line in lines], "line string")
     words = F.array_remove(F.split(F.lower("line"), r"[^\p{LD}\p{M}]"), "")
-    expected = dict(table.select("line", F.array_join(words, " ")).collect())
-    assert join_words(split_words(pa.array(lines))).to_pylist() == [expected[line] for line in lines]
+    both = normalise(table.repartition(2).withColumn("expected", F.array_join(words, " ")), "line").collect()
+    assert [row.line for row in both] == [row.expected for row in both]
 
 
 def test_simhash_is_the_majority_of_the_words_hashes(spark):
     texts = {size: prose(size, size) for size in (1, 2, 3, 7, 10, 14, 3_000)}
-    found = sketches(documents(spark, texts.items()))
+    texts |= {size: " ".join(f"w{n}" for n in range(size)) for size in (127, 128, 32_767, 32_768)}
+    table = documents(spark, texts.items())
+    hash_of = dict(table.selectExpr("explode(split(text, ' ')) as word").selectExpr("word", "xxhash64(word)").collect())
+    found = sketches(table)
     for doc_id, text in texts.items():
-        hashes = {word: xxhash.xxh3_64_intdigest(word.encode()) for word in text.split()}
+        hashes = {word: hash_of[word] for word in text.split()}
         simhash, quorate = [0, 0, 0], 0
         for place, (part, side) in enumerate(BLOCKS):
-            voters = {word: h for word, h in hashes.items() if (h >> 62 & part + 1).bit_count() % 2 == side}
+            voters = {word: h for word, h in hashes.items() if (h >> 30 & part + 1).bit_count() % 2 == side}
             won = (bit for bit in SIDE_BITS[side] if 2 * sum(h >> bit & 1 for h in voters.values()) > len(voters))
             simhash[part] |= sum(1 << bit for bit in won)
             quorate |= (sum(len(word) > 3 for word in voters) >= QUORUM) << place
