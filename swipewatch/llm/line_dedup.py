@@ -2,7 +2,8 @@
 
 A line is *normalised* to its lower-case runs of letters, digits and combining marks, joined by single spaces. Each
 distinct one goes into a bucket for each block of its SimHash, or for the whole SimHash where a block has no quorum.
-One changed word is then noticed in nearly all lines of twenty words, in most of ten, and seldom in those of four.
+The buckets connect close copies cheaply. All lines that are still in different groups are then compared through
+lower bounds of their edit distance, so that no similar pair is missed. That pass takes quadratic time.
 """
 
 import operator
@@ -11,10 +12,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.linking import Comparison, similar_groups
+from swipewatch.llm.edit_join import possible_matches
+from swipewatch.llm.linking import Comparison, merge_components, similar_groups
 from swipewatch.llm.rows import DOCUMENT_KEY, aside, document_key, let, one_row_per_document, restore, set_aside
 from swipewatch.llm.simhash import BLOCK_BITS, HALF_BITS, PARTS, with_simhash
 from swipewatch.llm.workspace import Workspace
+from swipewatch.operators.skew import join_lookup
 
 MAX_DIFFERING_BITS = 48
 
@@ -142,6 +145,23 @@ def _load(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return normalise(found.select(F.inline(let(F.split("text", "\n"), with_contents))), "content")
 
 
+def _completed(groups: DataFrame, loaded: DataFrame, similarity: float, work: Workspace) -> DataFrame:
+    """``node, component`` once every similar pair of the loaded lines is linked, whether it shared a bucket or not."""
+    length, component = F.col("sketch.length"), F.coalesce("component", "node").alias("component")
+    budget = _allowed_edits(length, length, similarity).alias("budget")
+    lines = work.store(loaded.join(groups, "node", "left").select("node", component, "content", length, budget))
+    pairs = possible_matches(lines, work)
+    for side in ("one", "other"):
+        details = lines.select(F.col("node").alias(side), F.struct("*").alias(f"{side}_line"))
+        pairs = join_lookup(pairs, details, side, F.xxhash64("one", "other"), "inner")
+    contents = F.col("one_line.content"), F.col("other_line.content")
+    # Lines that share few pieces are seldom similar, and aligning their words first would be wasted.
+    is_within_budget = F.call_function("levenshtein", *contents, F.col("one_line.budget")) >= 0
+    similar = pairs.where(F.when(F.col("shared") > 0.5, are_similar(*contents, similarity)).otherwise(is_within_budget))
+    links = work.store(similar.selectExpr("one_line.component as one", "other_line.component as other").distinct())
+    return groups if links.isEmpty() else work.store(merge_components(groups, links, work))
+
+
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """``DOCUMENT_KEY, kept``: the numbers of a document's lines that are the first of their group."""
     with Workspace(texts.sparkSession) as work:
@@ -153,6 +173,7 @@ def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
             partial(are_similar, similarity=similarity),
         )
         groups = work.store(similar_groups(lines, _blocks(), comparison, work))
+        groups = _completed(groups, _load(lines, texts), similarity, work)
         alone = lines.join(groups, "node", "left_anti").select("first")
         leading = lines.join(groups, "node").groupBy("component").agg(F.min("first").alias("first")).select("first")
         kept = alone.union(leading).select("first.*").groupBy(DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
@@ -162,9 +183,9 @@ def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first in the document with the lowest ``doc_id``.
 
-    Lines are linked if they are equal once normalised, or if their SimHashes are equal or agree in a block with a
-    quorum, differ in at most ``MAX_DIFFERING_BITS``, and one less their edit distance over the longer length is at
-    least ``similarity``. A group is all that is connected by links, within or across documents.
+    Two lines are linked if, once normalised, one less their edit distance over the longer length is at least
+    ``similarity``. A group is all that is connected by links, within or across documents. No link is missed,
+    which takes time quadratic in the number of distinct lines.
 
     ``text`` loses the other occurrences; ``n_lines`` counts its lines that had a word, and ``n_removed_lines``
     those that went. Lines without a letter or digit always stay, so null and empty texts are unchanged.

@@ -71,6 +71,12 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     return labels
 
 
+def merge_components(labels: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """``node, component`` after adding stored links between components. A node without a label is its own."""
+    merged = connected_components(links, work)
+    return _relabel(labels, "component", merged).union(merged.join(labels, "node", "left_anti"))
+
+
 def _side(details: DataFrame, side: str, *columns: str) -> DataFrame:
     return details.select(F.col("node").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in columns))
 
@@ -142,5 +148,4 @@ def similar_groups(items: DataFrame, buckets: Column, comparison: Comparison, wo
     links = work.store(_links(pairs, details, comparison))
     if links.isEmpty():
         return labels
-    merged = connected_components(work.store(_between_components(links, labels)), work)
-    return _relabel(labels, "component", merged).union(merged.join(labels, "node", "left_anti"))
+    return merge_components(labels, work.store(_between_components(links, labels)), work)

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.llm.line_dedup import (
@@ -88,11 +89,8 @@ def test_kept_lines_equal_brute_force(spark):
     texts = [" ".join(reversed(base.split())), *(reword(base, n, word=f"w{n}") for n in range(14)), prose(1, 90)]
     texts += [prose(2, 200), " ".join(prose(2, 200).split()[:6] * 2) + " " + prose(2, 200), prose(3, 8), prose(4, 8)]
     table = documents(spark, enumerate(texts))
-    found = sketches(table)
 
     def are_linked(one, other):
-        if not are_candidates(found[one], found[other]):
-            return False
         return 5 * edit_distance(texts[one], texts[other]) <= max(len(texts[one]), len(texts[other]))
 
     groups = components(pair for pair in combinations(range(len(texts)), 2) if are_linked(*pair))
@@ -102,13 +100,36 @@ def test_kept_lines_equal_brute_force(spark):
     assert cut == {doc_id: "" if doc_id in gone else text for doc_id, text in enumerate(texts)}
 
 
+@pytest.mark.parametrize("percent", [80, 65])
+def test_no_similar_pair_is_missed(spark, percent):
+    # The lines and their damaged copies are made up for the test. The edits use up the budget, or just exceed it.
+    draw, texts = random.Random(percent), []
+    for seed, size in enumerate([1, 4, 5, 6, 9, 10, 15, 24, 40, 75] * 3 + [150]):
+        line = (prose(seed, 60)[: size - 1] + "é").strip()
+        edits = size * (100 - percent) // 100 + (seed % 4 == 3)
+        texts.append(line)
+        for places in (draw.sample(range(size), edits), [n * size // edits for n in range(edits)], range(edits)):
+            change = draw.choice(["", "я", "{}漢", "\U00020000"])
+            copy = "".join(change.format(letter) if at in places else letter for at, letter in enumerate(line))
+            texts.append(" ".join(copy.split()))
+
+    def are_linked(one, other):
+        allowed = max(len(one), len(other)) * (100 - percent) // 100
+        return abs(len(one) - len(other)) <= allowed and edit_distance(one, other) <= allowed
+
+    groups = components((a, b) for a, b in combinations(range(len(texts)), 2) if are_linked(texts[a], texts[b]))
+    gone = {doc_id for group in groups for doc_id in group if doc_id != min(group)}
+    cut = remove_repeated_lines(documents(spark, enumerate(texts)), percent / 100)
+    assert {row.doc_id for row in cut.collect() if row.n_removed_lines} == gone and len(gone) > 60
+
+
 def test_odd_rows(spark):
     long = prose(5, 30_000)
     rows = [(1, "Hello, World!\n\n---\nÉté 1\nhello world\n"), (2, "HELLO  world\r\nété 2\n---"), (3, None), (4, "")]
     rows += [(5, long), (5, long), (6, reword(long, 5, 20_000)), (None, "été 1\nown")]
     rows += [(n, "hot") for n in range(7, 40)]
     cut = remove_repeated_lines(documents(spark, rows, "lines", "kept", "n_lines"))
-    expected = [(1, "Hello, World!\n\n---\nÉté 1\n", 3, 1), (2, "été 2\n---", 2, 1), (3, None, 0, 0), (4, "", 0, 0)]
+    expected = [(1, "Hello, World!\n\n---\nÉté 1\n", 3, 1), (2, "---", 2, 2), (3, None, 0, 0), (4, "", 0, 0)]
     expected += [(5, long, 1, 0), (6, "", 1, 1), (7, "hot", 1, 0), *((n, "", 1, 1) for n in range(8, 40))]
     ordered = cut.where("lines = 'extra' and kept = 'extra'").orderBy(F.asc_nulls_last("doc_id"))
     assert ordered.select("doc_id", "text", "n_lines", "n_removed_lines").collect() == [*expected, (None, "own", 2, 1)]
