@@ -3,6 +3,8 @@
 By the q-gram lemma (Jokinen and Ukkonen, 1991), a passage of m characters and a text within k edits of it share
 at least m + 1 - q (k + 1) strings of q characters, all within a band of k + 1 diagonals. Counting hits per band
 therefore discards nearly all text and loses no match. The bands that remain are verified by banded alignment.
+
+To find partial quotes, m is the length of the shortest quote, and a band is verified at every offset of the passage.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +57,10 @@ def _gram_slots(codes: np.ndarray, size: int, slot_bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tolerance:
-    """What counts as a leak: ``passage_chars`` of an item, or all of a shorter one, with a share of edits.
+    """What counts as a leak: a whole passage of an item, or ``quote_chars`` from any offset, with a share of edits.
 
-    Longer items are cut into passages that overlap by half, so any copied stretch of one and a half passages is
-    found. Items under ``min_chars`` would occur by chance, and prove nothing.
+    Items over ``passage_chars`` are cut into passages that overlap by half, so every quote of half a passage lies
+    within one. Items under ``min_chars`` would occur by chance, and prove nothing.
     """
 
     edit_share: float = 0.1
@@ -68,11 +71,17 @@ class Tolerance:
         if not (0 <= self.edit_share < 1 / 3 and 0 < self.min_chars <= self.passage_chars):
             raise ValueError("edit_share must be under a third, and min_chars from 1 to passage_chars")
 
+    @property
+    def quote_chars(self) -> int:
+        """The length from which a part of an item counts."""
+        return max(self.passage_chars // 2, self.min_chars)
+
     def passages(self, item: str) -> set[str]:
         """The normalised passages of an item."""
         text = _normalise(pa.array([item]), 0)[0].tobytes().decode("utf-32-le").strip(" ")
         last = max(len(text) - self.passage_chars, 0)
-        starts = [*range(0, last, max(self.passage_chars // 2, 1)), last] if len(text) >= self.min_chars else []
+        stride = max(self.passage_chars - self.quote_chars, 1)
+        starts = [*range(0, last, stride), last] if len(text) >= self.min_chars else []
         return {text[start : start + self.passage_chars] for start in starts}
 
 
@@ -107,18 +116,21 @@ class _GramTable:
 
 
 class PassageIndex:
-    """Normalised passages, ready to be searched for."""
+    """Normalised passages, ready to be searched for: whole, or by any ``quote_chars`` consecutive characters."""
 
-    def __init__(self, passages: Sequence[str], edit_share: float):
+    def __init__(self, passages: Sequence[str], edit_share: float, quote_chars: int | None = None):
         self._patterns = np.array(passages).view(np.uint32).reshape(len(passages), -1)
-        self._lengths = np.fromiter(map(len, passages), np.int64)
+        whole_lengths = np.fromiter(map(len, passages), np.int64)
+        self._lengths = whole_lengths.clip(0, quote_chars)
+        self._quote_counts = whole_lengths - self._lengths + 1
+        self._quotes = sliding_window_view(self._patterns, self._lengths.max(), axis=1)
         self._budgets = (self._lengths * edit_share + 1e-9).astype(np.int64)
         self._slack = int(self._budgets.max())
         is_selective = [self._lengths + 1 - size * (self._budgets + 1) >= _WANTED_HITS for size in _GRAM_SIZES]
         sizes = np.select(is_selective, _GRAM_SIZES, 1)
         self._needed = self._lengths + 1 - sizes * (self._budgets + 1)
         self._tables = [
-            _GramTable(size, self._patterns, self._lengths, np.flatnonzero(sizes == size))
+            _GramTable(size, self._patterns, whole_lengths, np.flatnonzero(sizes == size))
             for size in np.unique(sizes).tolist()
         ]
 
@@ -138,14 +150,24 @@ class PassageIndex:
         regions = np.unique(np.concatenate(regions))
         return regions >> 32, (regions & 2**32 - 1) - width - self._slack
 
-    def _align(self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Bounded batches of the passage, the offset in it and the lowest diagonal, for every quote of every band."""
+        passages, lowest = self._bands(codes)
+        step = max(_BANDS_AT_ONCE // int(self._quote_counts.max()), 1)
+        for first in range(0, len(passages), step):
+            batch = slice(first, first + step)
+            counts = self._quote_counts[passages[batch]]
+            offsets = ranges(0, counts)
+            yield np.repeat(passages[batch], counts), offsets, np.repeat(lowest[batch], counts) + offsets
+
+    def _align(self, codes: np.ndarray, passages: np.ndarray, offsets: np.ndarray, lowest: np.ndarray) -> np.ndarray:
         """Rows of passage, start, end and edits: the best alignment in each band, if it is within the budget.
 
         All bands advance together, row by row. A cell holds its edits times the band's width plus the diagonal
         on which its alignment began.
         """
         width = 3 * self._slack + 1
-        patterns, lengths = self._patterns[passages].T, self._lengths[passages]
+        patterns, lengths = self._quotes[passages, offsets].T, self._lengths[passages]
         text = codes.take(lowest + np.arange(len(patterns) + width)[:, None], mode="clip")
         diagonals = np.arange(width, dtype=np.int32)[:, None]
         cells = np.repeat(diagonals, len(passages), axis=1)
@@ -163,9 +185,7 @@ class PassageIndex:
         """Every match in non-null texts: the text's number, the passage's, its start and end there, and its edits."""
         margin = self._slack + 1
         codes, places, lengths = _normalise(texts, margin)
-        passages, lowest = self._bands(codes)
-        batches = (slice(first, first + _BANDS_AT_ONCE) for first in range(0, len(passages), _BANDS_AT_ONCE))
-        found = [self._align(codes, passages[batch], lowest[batch]) for batch in batches]
+        found = [self._align(codes, *batch) for batch in self._candidates(codes)]
         passages, starts, ends, edits = np.concatenate([np.empty((0, 4), np.int64), *found]).T
         owners = np.searchsorted(lengths.cumsum(), places[(starts + ends - 1) // 2], "right")
         origins, sizes = starts_of(lengths)[owners] + margin, lengths[owners] - 2 * margin
@@ -173,19 +193,22 @@ class PassageIndex:
         return owners, passages, *spans, edits
 
 
-def _search(texts: DataFrame, passages: pa.Table, edit_share: float) -> DataFrame:
+def _search(texts: DataFrame, passages: pa.Table, tolerance: Tolerance) -> DataFrame:
     """One pass over all texts for one block of passages."""
     if not passages.num_rows:
         return literal_table(texts.sparkSession, [], _LEAK_SCHEMA)
     shared = texts.sparkSession.sparkContext.broadcast(passages)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(shared.value["passage"].to_pylist(), edit_share)
+        patterns = shared.value["passage"].to_pylist()
+        # A whole passage can match although none of its quotes does, if its edits lie close together.
+        indexes = [PassageIndex(patterns, tolerance.edit_share, chars) for chars in (None, tolerance.quote_chars)]
         item_ids = shared.value["item_id"].combine_chunks()
         for batch in batches:
             done = 0
             for part in slices(batch["text"], _SLICE_BYTES):
-                owners, found, starts, ends, edits = index.search(part)
+                matches = (index.search(part) for index in indexes)
+                owners, found, starts, ends, edits = map(np.concatenate, zip(*matches, strict=True))
                 keys = {name: batch[name].take(done + owners) for name in DOCUMENT_KEY}
                 yield pa.record_batch(
                     {**keys, "item_id": item_ids.take(found), "start": starts, "end": ends, "edits": edits}
@@ -208,7 +231,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_p
         blocks = passages.count() // block_passages + 1
         block = F.pmod(F.xxhash64("item_id", "passage"), F.lit(blocks))
         matches = union_all(
-            work.store(_search(texts, passages.where(block == number).toArrow(), tolerance.edit_share))
+            work.store(_search(texts, passages.where(block == number).toArrow(), tolerance))
             for number in range(blocks)
         )
         extent = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
@@ -219,7 +242,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_p
 def with_leaks(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_passages: int = 10_000
 ) -> DataFrame:
-    """Add ``contaminated`` and ``leaks``, one entry for each benchmark ``item_id`` of which the text has a passage.
+    """Add ``contaminated`` and ``leaks``, one entry for each benchmark ``item_id`` that the text copies or quotes.
 
     An entry holds the ``start`` of the first match and the ``end`` of the last, in characters from 0, and the fewest
     ``edits`` of any. Letter case is ignored, and a run of spaces and control characters counts as one space.

@@ -8,6 +8,7 @@ import pytest
 from swipewatch.llm import decontamination
 from swipewatch.llm.corpus import BENCHMARK, DOCUMENTS
 from swipewatch.llm.decontamination import PassageIndex, with_leaks
+from swipewatch.llm.line_dedup import remove_repeated_lines
 from swipewatch.llm.queries import find_benchmark_leaks
 from swipewatch.sources.tables import literal_table
 from tests.llm.support import documents, edit_distance, prose
@@ -44,6 +45,33 @@ def test_filter_loses_no_match(edit_share, monkeypatch):
     assert found == expected and len(expected) > 15
 
 
+def test_filter_loses_no_quote(monkeypatch):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 100)
+    draw, passage = random.Random(2), prose(1, 40).replace(" ", "_")[:120]
+    quotes = [passage[at : at + 60] for at in range(61)]
+    texts = [damaged(quote, draw.randint(5, 8), draw) for quote in quotes[::2]]
+    fewest = [min(edit_distance(quote, text, anywhere=True) for quote in quotes) for text in texts]
+    owners, *_, edits = PassageIndex([passage], 0.1, 60).search(pa.array(texts))
+    found = {owner: edits[owners == owner].min() for owner in owners}
+    assert found == {owner: least for owner, least in enumerate(fewest) if least <= 6} and 5 < len(found) < len(texts)
+
+
+def test_quotes_are_found_at_every_offset(spark):
+    item, short_item = (prose(size, 100).replace(" ", "_")[:size] for size in (250, 100))
+    texts = [f"### {item[at : at + size]} ###" for size in (60, 80, 140) for at in range(len(item) - size + 1)]
+    texts.append(f"{short_item[:45]}{'é' * 10}{short_item[55:]}")
+    benchmark = literal_table(spark, [(1, item), (2, short_item)], BENCHMARK.schema)
+    searched = with_leaks(documents(spark, enumerate([item[70:110], *texts])), benchmark)
+    assert [row.doc_id for row in searched.collect() if not row.contaminated] == [0]
+
+
+def test_item_is_found_after_losing_a_repeated_line(spark):
+    lines = [prose(seed, 40)[:80].strip() for seed in range(3)]
+    cut = remove_repeated_lines(documents(spark, [(1, lines[1]), (2, "\n".join(lines))]))
+    searched = with_leaks(cut, literal_table(spark, [(1, "\n".join(lines))], BENCHMARK.schema))
+    assert sorted(searched.select("n_removed_lines", "contaminated").collect()) == [(0, True), (1, True)]
+
+
 def test_odd_rows_and_blocks(spark):
     item, long_item, filler = prose(1, 15), prose(2, 200), prose(3, 200_000)
     items = [(1, item), (1, item), (2, long_item), (None, item), (3, None), (4, " "), (5, "ba")]
