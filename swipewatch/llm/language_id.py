@@ -27,6 +27,9 @@ MAX_FILTER_BYTES = 256 << 20
 
 _GRAM_SIZES = (2, 4)
 _PROBES = 2
+_SLOT_BITS = range(21, 33)
+# Filters grow until their false-positive rate is the wanted one. Where memory forbids that, it may reach the worst.
+_WANTED_ERROR_RATE, _WORST_ERROR_RATE = 0.01, 0.1
 # An n-gram counts for a language that uses it at least this often, relative to the language that uses it most.
 # Without such a bar, the foreign lines that any large corpus has would put every n-gram into every filter.
 _MIN_RELATIVE_USE = 0.25
@@ -110,14 +113,24 @@ def _filter_words(typical: DataFrame, slot_bits: int) -> pa.Table:
     return words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) as bits")).toArrow()
 
 
-def fit_language_filters(documents: DataFrame, slot_bits: int = 21) -> LanguageFilters:
+def _slot_bits_for(grams: int, languages: int) -> int:
+    """The size of the filters if the fullest holds so many n-grams."""
+    fitting = [bits for bits in _SLOT_BITS if -(-languages // 8) << bits <= MAX_FILTER_BYTES]
+    rates = {bits: (1 - np.exp(-_PROBES * grams / 2**bits)) ** _PROBES for bits in fitting}
+    if min(rates.values(), default=1) > _WORST_ERROR_RATE:
+        raise ValueError(f"{MAX_FILTER_BYTES} bytes are too few for {languages} languages of up to {grams} n-grams")
+    return next((bits for bits in fitting if rates[bits] <= _WANTED_ERROR_RATE), fitting[-1])
+
+
+def fit_language_filters(documents: DataFrame, slot_bits: int | None = None) -> LanguageFilters:
     """Build the filters from the n-gram counts of every whole ``text`` that has a ``lang``.
 
-    Each filter has ``2 ** slot_bits`` slots whatever the size of the corpus. More languages than fit into
-    ``MAX_FILTER_BYTES``, 1,024 by default, raise ``ValueError``. Texts without a letter teach nothing.
+    Each filter has ``2 ** slot_bits`` slots. Unless that is given, it is sized for 1% false positives in the language
+    with the most typical n-grams, and ``ValueError`` is raised if ``MAX_FILTER_BYTES`` cannot keep them within 10%.
+    So it is for more languages than fit, 1,024 by default. Texts without a letter teach nothing.
     """
     spark = documents.sparkSession
-    max_languages = 8 * MAX_FILTER_BYTES >> slot_bits
+    max_languages = 8 * MAX_FILTER_BYTES >> (slot_bits or _SLOT_BITS[0])
     labelled = documents.select("lang", "text").dropna()
     with Workspace(spark) as work:
         counted = labelled.mapInArrow(_count_grams, "lang string, gram long, uses long")
@@ -131,7 +144,11 @@ def fit_language_filters(documents: DataFrame, slot_bits: int = 21) -> LanguageF
         shares = counts.join(F.broadcast(languages), "lang")
         share = F.col("uses") / F.col("total")
         shares = shares.withColumn("relative_use", share / F.max(share).over(Window.partitionBy("gram")))
-        words = _filter_words(shares.where(F.col("relative_use") >= _MIN_RELATIVE_USE), slot_bits)
+        typical = shares.where(F.col("relative_use") >= _MIN_RELATIVE_USE)
+        if slot_bits is None:
+            most = typical.groupBy("language").count().agg(F.max("count")).first()[0]
+            slot_bits = _slot_bits_for(most or 0, len(totals))
+        words = _filter_words(typical, slot_bits)
 
     filters = np.zeros((len(totals), 2**slot_bits // 64), "<i8")
     filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from swipewatch.llm import language_id
 from swipewatch.llm.corpus import DOCUMENTS
 from swipewatch.llm.language_id import fit_language_filters, with_language
 from swipewatch.llm.queries import identify_languages
@@ -39,6 +40,23 @@ def test_chance_hits_of_a_crowded_filter_are_taken_off(spark, filters):
     assert (row.lang_pred, row.score) == ("l3", pytest.approx(0.2, abs=0.05))
 
 
+@pytest.fixture
+def rich_language(spark):
+    # Random ideographs, made up for the test: nearly all of their 600,000 n-grams differ.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 300_000)))
+    return literal_table(spark, [("rich", text), ("plain", prose(0, 100))], "lang string, text string")
+
+
+def test_filters_grow_with_the_richest_language(rich_language):
+    assert fit_language_filters(rich_language).error_rates.max() <= 0.01
+
+
+def test_filters_that_would_be_too_full_are_refused(rich_language, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_FILTER_BYTES", 2 << 20)
+    with pytest.raises(ValueError, match="too few"):
+        fit_language_filters(rich_language)
+
+
 def test_empty_tables(spark, filters):
     untaught = fit_language_filters(literal_table(spark, [], DOCUMENTS.schema))
     assert with_language(documents(spark, [(1, "text")]), untaught).first().lang_pred == "und"
