@@ -8,6 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from swipewatch.llm import substring_dedup
 from swipewatch.llm.blocks import BLOCK_BYTES_SETTING, Blocks, pack, rank_records, unpack
 from swipewatch.llm.corpus import DOCUMENTS
 from swipewatch.llm.queries import deduplicate_strings
@@ -83,6 +84,21 @@ def test_odd_rows_equal_brute_force(spark):
         assert (row.n_bytes - row.n_removed, row.spans, row.data) == (len(row.kept_bytes), "extra", "extra")
 
 
+def test_near_copies_are_not_sorted_whole(spark, monkeypatch):
+    original, sorted_bytes = prose(6, 3_000), []
+    rows = [(0, original), *((n, reword(original, 400 * n)) for n in range(1, 7))]
+
+    def measured(blocks, depth):
+        sorted_bytes.append(blocks.size)
+        rank_suffixes(blocks, depth)
+
+    monkeypatch.setattr(substring_dedup, "rank_suffixes", measured)
+    cut = remove_repeated_strings(documents(spark, rows)).collect()
+    found = ((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes), row.text) for row in cut)
+    assert Counter(found) == Counter(brute_force(rows))
+    assert 0 < sum(sorted_bytes) < len(original) / 2
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).collect() == []
 
