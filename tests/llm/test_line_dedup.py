@@ -6,6 +6,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.llm import line_dedup
 from swipewatch.llm.line_dedup import (
     MAX_DIFFERING_BITS,
     are_similar,
@@ -144,5 +145,18 @@ def test_broken_bytes_and_recent_letters(spark):
     assert sorted(cut.collect()) == [(1, "\U0001e290\nsame line\ufffd", 0), (2, "own", 1)]
 
 
+def test_first_pass_frees_its_disk_before_the_exact_pass(spark, tmp_path, monkeypatch):
+    tables = []
+
+    def count_tables(groups, *_):
+        tables.append(len(list(tmp_path.glob("*/*/rows"))))
+        return groups
+
+    monkeypatch.setattr(line_dedup, "_completed", count_tables)
+    monkeypatch.setattr("swipewatch.sources.storage.shared_folder", lambda _: str(tmp_path))
+    remove_repeated_lines(documents(spark, [(1, prose(1, 20)), (2, prose(2, 20))]))
+    assert tables == [2]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
