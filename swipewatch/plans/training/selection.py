@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from swipewatch.functions.dates import BATCH_DAYS
 from swipewatch.functions.labels import prediction
 from swipewatch.jobs import job
-from swipewatch.ml.fitting import fit_model, fraud_forest, training_set, with_probability
+from swipewatch.ml.depths import at_depths
+from swipewatch.ml.fitting import fit_model, fits_at_once, fraud_forest, training_set, with_probability
 from swipewatch.ml.inputs import read_usable
 from swipewatch.ml.registry import Registry
 from swipewatch.operators import union_all
@@ -34,10 +35,20 @@ class Trial(NamedTuple):
 
 
 def run_trials(trials: Sequence[Trial], train: DataFrame, train_rows: int, valid: DataFrame) -> list[Trial]:
-    """Fit all settings on one cached training set, and rank their validation scores in one job."""
+    """Fit all settings on one cached training set, and rank their validation scores in one job.
+
+    Settings that differ only in depth share their upper levels, which are grown once.
+    """
+    spark, depths = train.sparkSession, {}
+    for trial in trials:
+        depths.setdefault(trial.max_bins, []).append(trial.max_depth)
     with training_set(train, train_rows) as training:
-        forests = [fraud_forest(maxDepth=trial.max_depth, maxBins=trial.max_bins) for trial in trials]
-        models = list(side_by_side(train.sparkSession, training.fit, forests))
+
+        def grow(bins: int) -> dict[int, PipelineModel]:
+            return at_depths(spark, training.fit(fraud_forest(maxDepth=max(depths[bins]), maxBins=bins)), depths[bins])
+
+        grown = dict(zip(depths, side_by_side(spark, grow, depths, fits_at_once(spark, train_rows)), strict=True))
+    models = [grown[trial.max_bins][trial.max_depth] for trial in trials]
     scored = union_all(
         with_probability(valid, model, "fraud_score").withColumn("trial", F.lit(number))
         for number, model in enumerate(models)
