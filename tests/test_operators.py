@@ -13,8 +13,9 @@ from swipewatch.functions.draws import Draws
 from swipewatch.operators import ordering, sampling
 from swipewatch.operators.graph import connected_components
 from swipewatch.operators.isotonic import with_isotonic_fit
-from swipewatch.operators.skew import SLICE_ROWS_SETTING, join_lookup
+from swipewatch.operators.skew import SLICE_ROWS_SETTING, TASK_BYTES_SETTING, join_lookup
 from swipewatch.operators.trailing import with_trailing_totals
+from swipewatch.sources.storage import materialize
 from swipewatch.sources.tables import literal_table
 from tests.support import AS_IF_LARGE, NO_COALESCING, assert_same_rows, final_plan, settings, tuples
 
@@ -105,6 +106,19 @@ def test_trailing_totals_equal_brute_force(spark, times_of_day):
     assert tuples(totals.select("id", "ids_1d", "ids_3d")) == expected
 
 
+def test_trailing_totals_give_a_task_no_more_rows_as_the_table_grows(spark):
+    def most_rows_of_a_task(size):
+        time = "timestampadd(hour, id % 4, timestamp_ntz'2025-01-01 00:00:00') as time"
+        events = materialize(spark.range(size, numPartitions=2).selectExpr("id", "id div 4 as key", time))
+        totals = with_trailing_totals(events, "key", "time", "id", {"count": F.lit(1)}, [1])
+        tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count_1d")).collect()
+        assert sum(total for *_, total in tasks) == size // 4 * 10
+        return max(rows for _, rows, _ in tasks)
+
+    with settings(spark, {TASK_BYTES_SETTING: "8000"}):
+        assert most_rows_of_a_task(80_000) < 1.5 * most_rows_of_a_task(20_000)
+
+
 def test_exact_fraction_rounds_down_and_ignores_partitioning(spark):
     rows = literal_table(
         spark, [(size, size * 1000 + n) for size in (2, 3, 8, 300) for n in range(size)], "pool int, id bigint"
