@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.jobs import job
 from swipewatch.operators import union_all
-from swipewatch.operators.skew import join_lookup
+from swipewatch.operators.skew import deal, join_lookup, tasks_for
 from swipewatch.sources.landing import BATCH_FILES, CUSTOMERS_CSV, TRANSACTIONS_CSV, is_sound, read_lines
 from swipewatch.sources.storage import materialize
 
@@ -48,12 +48,14 @@ def unlisted_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     customer = ["batch_name", "customer_id"]
     with_list = CUSTOMERS_CSV.sound_rows(lines).dropna(subset=["customer_id", "available_terminals"])
-    listed = materialize(
-        with_list.select(*customer, F.explode_outer("available_terminals").alias("terminal_id")).distinct()
-    )
-    sizes = listed.groupBy(*customer).agg(F.count("terminal_id").cast("int").alias("listed_terminals"))
+    # A line unfolds into a row per terminal, so the tasks must multiply with the input.
+    tasks = tasks_for(lines)
+    lists = deal(with_list.select(*customer, "available_terminals"), [*customer, "available_terminals"], tasks)
+    entries = lists.distinct().select(*customer, F.explode_outer("available_terminals").alias("terminal_id"))
+    listed = materialize(deal(entries, entries.columns, tasks).distinct())
+    sizes = deal(listed, customer, tasks).groupBy(*customer)
+    sizes = sizes.agg(F.count("terminal_id").cast("int").alias("listed_terminals"))
     uses = TRANSACTIONS_CSV.sound_rows(lines).select("line_id", *customer, "terminal_id", "tx_amount")
-    unlisted = join_lookup(
-        uses.dropna(subset=["customer_id", "terminal_id"]), listed, listed.columns, "line_id", "left_anti"
-    )
-    return join_lookup(unlisted, sizes, customer, "line_id", "inner").select(*uses.columns, "listed_terminals")
+    uses = materialize(uses.dropna(subset=["customer_id", "terminal_id"]))
+    unlisted = materialize(join_lookup(uses, listed, listed.columns, "line_id", "left_anti", tasks))
+    return join_lookup(unlisted, sizes, customer, "line_id", "inner", tasks).select(*uses.columns, "listed_terminals")

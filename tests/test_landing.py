@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from swipewatch.operators.skew import TASK_BYTES_SETTING
 from swipewatch.plain_sql import statement
 from swipewatch.plans.features.table import prune_columns
 from swipewatch.plans.landing.audit import landed_file_audit, unlisted_terminal_use
@@ -21,6 +22,7 @@ from swipewatch.plans.landing.outbound import land_batch_files
 from swipewatch.sources.landing import ORIGINALS, read_lines
 from swipewatch.sources.tables import CSV_LINES, CUSTOMERS, TERMINALS, TRANSACTIONS
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
     copy_tables,
@@ -125,3 +127,17 @@ def test_a_table_without_rows_is_landed_as_its_header(spark, tiny_dir, data_dir)
     copy_tables(tiny_dir, data_dir, TRANSACTIONS, CUSTOMERS)
     deliver(data_dir, TERMINALS, [])
     assert_matches_sql(land_batch_files(spark, data_dir), data_dir, "land_batch_files")
+
+
+def test_unlisted_terminals_are_found_by_as_many_tasks_as_the_input_needs(spark, data_dir):
+    lists = ("customers.csv", "CUSTOMER_ID,available_terminals")
+    uses = ("transactions.csv", "CUSTOMER_ID,TERMINAL_ID")
+    lines = [(*uses, f"{n * (n % 2)},{n}") for n in range(200)]
+    lines += [(*lists, f'{n},"[{n}, {extra}]"') for n in range(200) for extra in (-1, -1, -2)]
+    names = ("line_id", "batch_name", "file_name", "header_text", "line_text")
+    deliver(data_dir, CSV_LINES, [dict(zip(names, (n, "week", *line), strict=True)) for n, line in enumerate(lines)])
+    (file,) = Path(CSV_LINES.path(data_dir)).iterdir()
+    with settings(spark, AS_IF_LARGE | {TASK_BYTES_SETTING: str(file.stat().st_size // 20)}):
+        unlisted = unlisted_terminal_use(spark, data_dir)
+        assert unlisted.rdd.getNumPartitions() == 20
+        assert tuples(unlisted) == [(n, "week", 0, n, None, 3) for n in range(2, 200, 2)]
