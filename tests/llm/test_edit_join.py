@@ -38,3 +38,28 @@ def test_waves_are_bounded_and_store_only_links(spark, monkeypatch):
     assert sorted(links) == [(node + 20, node) for node in range(20)]
     assert waves == [2] * 4
     assert max(stored) == len(texts)
+
+
+def links_of(spark, texts):
+    rows = [(node, node, text, len(text), len(text) // 5) for node, text in enumerate(texts)]
+
+    def matches(longer, shorter, _):
+        return F.levenshtein(longer["content"], shorter["content"]) <= longer["budget"]
+
+    with Workspace(spark) as work:
+        lines = literal_table(spark, rows, "node long, component long, content string, length int, budget int")
+        return sorted(edit_join.matching_components(work.store(lines), matches, work).collect())
+
+
+def test_a_wave_reads_only_its_tiles_and_broadcasts_only_its_cells(spark, monkeypatch, capsys):
+    plans, in_cells = [], edit_join._in_cells
+
+    def explaining(*arguments):
+        lines = in_cells(*arguments)
+        lines.explain("formatted")
+        plans.append(capsys.readouterr().out)
+        return lines
+
+    monkeypatch.setattr(edit_join, "_in_cells", explaining)
+    assert links_of(spark, ["one short line", "one short lane", "a quite different and longer line"]) == [(1, 0)]
+    assert plans and all(plan.count(") BroadcastExchange") == 1 and "LessThanOrEqual(tile" in plan for plan in plans)
