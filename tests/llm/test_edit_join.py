@@ -63,3 +63,21 @@ def test_a_wave_reads_only_its_tiles_and_broadcasts_only_its_cells(spark, monkey
     monkeypatch.setattr(edit_join, "_in_cells", explaining)
     assert links_of(spark, ["one short line", "one short lane", "a quite different and longer line"]) == [(1, 0)]
     assert plans and all(plan.count(") BroadcastExchange") == 1 and "LessThanOrEqual(tile" in plan for plan in plans)
+
+
+def test_narrow_shelves_pair_fewer_tiles_and_lose_no_link(spark, monkeypatch):
+    # The lines are made up for the test: each is the start of the longer ones, so their lengths decide.
+    lengths = range(56, 136, 4)
+    texts = [prose(0, 60)[:length] for length in lengths]
+    expected = [(a, b) for a, one in enumerate(lengths) for b in range(a) if one - lengths[b] <= one // 5]
+    waves, in_cells = [], edit_join._in_cells
+
+    def counting(tiled, cells, side, _):
+        waves.append(cells.count())
+        return in_cells(tiled, cells, side, 2)
+
+    for name, value in {"_TILE_LINES": 1, "_LINES_PER_DIVISION": 1, "_CELLS_PER_CORE": 400}.items():
+        monkeypatch.setattr(edit_join, name, value)
+    monkeypatch.setattr(edit_join, "_in_cells", counting)
+    assert links_of(spark, texts) == expected
+    assert waves == [len(expected) + len(texts)] * 2
