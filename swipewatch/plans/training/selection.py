@@ -18,6 +18,7 @@ from swipewatch.ml.inputs import read_usable
 from swipewatch.ml.registry import Registry
 from swipewatch.operators import union_all
 from swipewatch.operators.sampling import TRAIN, split_name
+from swipewatch.operators.skew import spread
 from swipewatch.plans.evaluation.curves import rank_quality
 from swipewatch.plans.training.runs import new_run_id
 from swipewatch.session import side_by_side
@@ -34,6 +35,14 @@ class Trial(NamedTuple):
     model: PipelineModel | None = None
 
 
+def _scores_by_trial(encoded: DataFrame, models: Sequence[PipelineModel]) -> DataFrame:
+    """``tx_fraud, trial, fraud_score`` for each row and model, in one pass over rows that have the models' encoding."""
+    names = [f"score_{number}" for number in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        encoded = with_probability(encoded, PipelineModel(model.stages[-1:]), name)
+    return encoded.select("tx_fraud", F.posexplode(F.array(*names)).alias("trial", "fraud_score"))
+
+
 def run_trials(trials: Sequence[Trial], train: DataFrame, train_rows: int, valid: DataFrame) -> list[Trial]:
     """Fit all settings on one cached training set, and rank their validation scores in one job.
 
@@ -49,10 +58,7 @@ def run_trials(trials: Sequence[Trial], train: DataFrame, train_rows: int, valid
 
         grown = dict(zip(depths, side_by_side(spark, grow, depths, fits_at_once(spark, train_rows)), strict=True))
     models = [grown[trial.max_bins][trial.max_depth] for trial in trials]
-    scored = union_all(
-        with_probability(valid, model, "fraud_score").withColumn("trial", F.lit(number))
-        for number, model in enumerate(models)
-    )
+    scored = _scores_by_trial(training.encoding.transform(spread(valid)), models)
     quality = rank_quality(scored, ["trial"]).select("trial", "average_precision")
     precision = dict(quality.dropna().collect())
     return [

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.ml.fitting import TrainingSet, fit_model, fraud_forest, with_probability
 from swipewatch.ml.inputs import NUMERIC_INPUTS
+from swipewatch.plans.training import selection
 from swipewatch.plans.training.selection import Trial, run_trials
 from tests.support import tuples
 
@@ -26,3 +27,23 @@ def test_depths_share_one_fit_and_equal_their_own(spark, monkeypatch):
     own = fit_model(rows, 1_500, fraud_forest(maxDepth=4))
     assert shallow.model.stages[-1].totalNumNodes == own.stages[-1].totalNumNodes
     assert tuples(with_probability(rows, shallow.model)) == tuples(with_probability(rows, own))
+
+
+def test_all_settings_are_scored_in_one_pass(spark, monkeypatch, capsys):
+    numbers = (f"pmod(xxhash64(id, '{name}'), 1000) / 10 as {name}" for name in NUMERIC_INPUTS)
+    rows = spark.range(200).selectExpr("id as transaction_id", "1 as hour", "1 as day_of_week", *numbers)
+    rows = rows.withColumn("tx_fraud", F.expr("int(tx_amount + pmod(xxhash64(transaction_id), 100) > 130)"))
+    ranked, rank_quality = [], selection.rank_quality
+
+    def recording(scores, keys):
+        ranked.append(scores)
+        return rank_quality(scores, keys)
+
+    monkeypatch.setattr(selection, "rank_quality", recording)
+    trials = run_trials([Trial(2, 4), Trial(2, 32)], rows, 200, rows)
+    (scores,) = ranked
+    scores.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
+    for number, trial in enumerate(trials):
+        own = with_probability(rows, trial.model).select("tx_fraud", "probability")
+        assert tuples(scores.where(F.col("trial") == number).select("tx_fraud", "fraud_score")) == tuples(own)
