@@ -1,5 +1,8 @@
 """The exact join of lines, in waves."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.llm import edit_join
@@ -81,3 +84,35 @@ def test_narrow_shelves_pair_fewer_tiles_and_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(edit_join, "_in_cells", counting)
     assert links_of(spark, texts) == expected
     assert waves == [len(expected) + len(texts)] * 2
+
+
+def judged_pairs(spark, texts, percent=20):
+    rows = [(node, node, text, len(text), len(text) * percent // 100) for node, text in enumerate(texts)]
+    with Workspace(spark) as work:
+        lines = literal_table(spark, rows, "node long, component long, content string, length int, budget int")
+        links = edit_join.matching_components(work.store(lines), lambda *_: F.lit(True), work)
+        return {tuple(sorted(link)) for link in links.collect()}
+
+
+def test_unrelated_long_lines_are_not_compared_in_full(spark):
+    # The lines and the damaged copy are made up for the test.
+    texts = [prose(seed, 400)[:2_000] for seed in range(20)]
+    texts.append("".join("#" if at % 5 == 0 else letter for at, letter in enumerate(texts[0])))
+    assert judged_pairs(spark, texts) == {(0, 20)}
+
+
+@pytest.mark.parametrize(("percent", "sizes"), [(20, [*range(1, 30), 80, 98, 180]), (45, [7, 40]), (70, [4, 12])])
+def test_copies_that_use_up_the_budget_are_compared(spark, percent, sizes):
+    # The lines and their damaged copies are made up for the test. Edits are scattered, even, or crowd at either end.
+    draw, texts, expected = random.Random(percent), [], set()
+    for size in sizes:
+        line, edits = draw.choices("abcdefghijklmnopqrstuvwxyz é漢\U00020000", k=size), size * percent // 100
+        original = len(texts)
+        texts.append("".join(line))
+        even, twos = [n * size // edits for n in range(edits)], [9 * n // 2 for n in range(edits)]
+        for places in (draw.sample(range(size), edits), even, twos, [size - 1 - at for at in twos], range(edits)):
+            for changes in ([""], ["#"], ["#{}"], ["", "#", "#{}"]):
+                copy = (draw.choice(changes).format(old) if at in places else old for at, old in enumerate(line))
+                expected.add((original, len(texts)))
+                texts.append("".join(copy))
+    assert expected <= judged_pairs(spark, texts, percent)
