@@ -4,10 +4,14 @@ import threading
 import time
 from datetime import datetime
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
+
 from swipewatch.ml import fitting
+from swipewatch.ml.inputs import NUMERIC_INPUTS
 from swipewatch.plans.training.challengers import Holdout, train_with_history_features
 from swipewatch.sources.tables import CUSTOMERS, PROFILE_NUMBERS, TERMINAL_POSITION, TERMINALS, TRANSACTIONS
-from tests.support import deliver
+from tests.support import deliver, final_plan
 
 
 def test_only_small_fits_run_side_by_side(spark):
@@ -31,3 +35,15 @@ def test_history_forests_take_turns_when_their_rows_fill_the_cache(spark, data_d
     monkeypatch.setattr(Holdout, "fit", slow_fit)
     train_with_history_features(spark, data_dir)
     assert len(threads) == 2 and len(set(threads)) == 1
+
+
+def test_scoring_unpacks_fewer_vectors_for_the_same_probabilities(spark):
+    rows = spark.range(200).selectExpr("id as transaction_id", "int(id % 24) as hour", "int(id % 7 + 1) as day_of_week")
+    rows = rows.withColumns({name: F.sin(F.col("transaction_id") * n) for n, name in enumerate(NUMERIC_INPUTS, 1)})
+    rows = rows.withColumn("tx_fraud", (F.col("tx_amount") > 0.5).cast("int"))
+    model = fitting.fit_model(rows, 200, fitting.fraud_forest(maxDepth=3))
+    plain = model.transform(rows).select("transaction_id", vector_to_array(F.col("probability")))
+    scored = fitting.with_class_probabilities(rows, model, "shares").select("transaction_id", "shares")
+    assert scored.collect() == plain.collect()
+    assert final_plan(scored).count("UDF(") < final_plan(plain).count("UDF(")
+    assert "rawPrediction" in model.transform(rows).columns
