@@ -1,6 +1,7 @@
 """The exact join of lines, in waves."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,21 @@ def test_copies_that_use_up_the_budget_are_compared(spark, percent, sizes):
                 expected.add((original, len(texts)))
                 texts.append("".join(copy))
     assert expected <= judged_pairs(spark, texts, percent)
+
+
+def test_the_plan_of_a_finished_wave_is_freed(spark, monkeypatch):
+    plans, in_wave, waves = [], edit_join._links_in_wave, edit_join._waves
+
+    def long_wave(*arguments):
+        links = in_wave(*arguments)
+        if not plans:
+            # A plan that has outlived a collection is no longer freed by the quick ones.
+            plans.append(spark._jvm.java.lang.ref.WeakReference(links._jdf))
+            spark._jvm.System.gc()
+        time.sleep(1.5)
+        return links
+
+    monkeypatch.setattr(edit_join, "_links_in_wave", long_wave)
+    monkeypatch.setattr(edit_join, "_waves", lambda *arguments: 3 * list(waves(*arguments)))
+    assert links_of(spark, ["one short line", "one short lane"]) == [(1, 0)]
+    assert plans[0].get() is None
