@@ -119,6 +119,27 @@ def test_copies_that_use_up_the_budget_are_compared(spark, percent, sizes):
     assert expected <= judged_pairs(spark, texts, percent)
 
 
+def test_a_piece_does_not_count_if_nothing_after_it_agrees(spark):
+    # The lines are made up for the test. The first two share one piece, the last two its sequel as well.
+    texts = ["a" * 18 + "0123456789" + "b" * 35, "c" * 18 + "0123456789" + "d" * 35]
+    texts.append("e" * 18 + "0123456789" + "d" * 8 + "f" * 27)
+    assert judged_pairs(spark, texts) == {(1, 2)}
+
+
+def test_copies_are_compared_however_their_edits_fall_on_the_pieces(spark):
+    # The lines and their damaged copies are made up for the test. Each copy has exactly its budget of edits.
+    draw, texts, expected = random.Random(0), [], set()
+    for size in range(10, 110):
+        line, original = draw.choices("abcdefghijklmnopqrstuvwxyz", k=size), len(texts)
+        texts.append("".join(line))
+        for changes in 8 * ([""], ["#"], ["#{}"], ["", "#{}"], ["", "#", "#{}"]):
+            places = draw.sample(range(size), size // 5)
+            copy = (draw.choice(changes).format(old) if at in places else old for at, old in enumerate(line))
+            expected.add((original, len(texts)))
+            texts.append("".join(copy))
+    assert expected <= judged_pairs(spark, texts)
+
+
 def test_the_plan_of_a_finished_wave_is_freed(spark, monkeypatch):
     plans, in_wave, waves = [], edit_join._links_in_wave, edit_join._waves
 
