@@ -87,6 +87,24 @@ def test_narrow_shelves_pair_fewer_tiles_and_lose_no_link(spark, monkeypatch):
     assert waves == [len(expected) + len(texts)] * 2
 
 
+def test_sparse_shelves_share_tiles_and_light_cells_share_a_wave(spark, monkeypatch):
+    # The lines are made up for the test: each is the start of the longer ones, so their lengths decide.
+    lengths = range(90, 330, 6)
+    texts = [prose(0, 120)[:length] for length in lengths]
+    expected = [(a, b) for a, one in enumerate(lengths) for b in range(a) if one - lengths[b] <= one // 5]
+    all_waves = edit_join._waves
+
+    def one_small_wave(*arguments):
+        waves = list(all_waves(*arguments))
+        assert len(waves) == 1 and len(waves[0]) <= 12
+        return waves
+
+    for name, value in {"_LINES_PER_DIVISION": 1, "_TILES_PER_CELL": 1, "_CELLS_PER_CORE": 0}.items():
+        monkeypatch.setattr(edit_join, name, value)
+    monkeypatch.setattr(edit_join, "_waves", one_small_wave)
+    assert links_of(spark, texts) == expected
+
+
 def judged_pairs(spark, texts, percent=20):
     rows = [(node, node, text, len(text), len(text) * percent // 100) for node, text in enumerate(texts)]
     with Workspace(spark) as work:
