@@ -1,5 +1,6 @@
 """The distributed suffix sort and the removal of repeats, against brute force."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from swipewatch.llm import substring_dedup
+from swipewatch.llm import substring_dedup, workspace
 from swipewatch.llm.blocks import BLOCK_BYTES_SETTING, Blocks, pack, rank_records, unpack
 from swipewatch.llm.corpus import DOCUMENTS
 from swipewatch.llm.queries import deduplicate_strings
@@ -17,7 +18,7 @@ from swipewatch.llm.suffix_array import rank_suffixes
 from swipewatch.llm.workspace import Workspace
 from swipewatch.sources.tables import literal_table
 from tests.llm.support import documents, prose, reword
-from tests.support import settings
+from tests.support import final_plan, settings, shuffled
 
 
 def brute_force(rows, size=50):
@@ -66,6 +67,30 @@ def test_ranks_are_those_of_the_sorted_suffixes(spark):
         assert ranks.tolist() == [rank_of[window] for number in numbers for window in windows[number]]
 
 
+def test_blocks_are_shuffled_once_however_many_steps_they_take(spark):
+    strings = [random.Random(n).randbytes(50_000) for n in range(12)]
+    table = literal_table(spark, [(data, n) for n, data in enumerate(strings)], "data binary, number long")
+    with settings(spark, {BLOCK_BYTES_SETTING: "50000"}), Workspace(spark) as work, shuffled(spark) as written:
+        blocks = Blocks(table, work)
+        for _ in range(3):
+            replies = blocks.consult(lambda frames: [(np.zeros(1), unpack(frames[0]))], lambda asked: {0: asked[0][0]})
+            blocks.advance(replies, lambda frames, answers: [pack(answers(0)), frames[1]], np.array([1]))
+        frames = [list(map(unpack, row.frames)) for row in blocks.table.collect()]
+    assert sorted((number[0], data.tobytes()) for (number,), (_, data) in frames) == list(enumerate(strings, 3))
+    assert 0 < written["bytes"] < 1.5 * blocks.size
+
+
+def test_shards_keep_their_layout_under_a_relative_path_and_leave_nothing_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "work_folder", lambda _: os.path.relpath(tmp_path))
+    rows = literal_table(spark, [(key,) for key in (None, None, 1, 2, 2, 3)], "key long")
+    with Workspace(spark) as work:
+        counts = work.store_in_shards(rows.repartition(3, "key"), 3, "key").groupBy("key").count()
+        assert dict(counts.collect()) == {None: 2, 1: 1, 2: 2, 3: 1}
+        assert "Exchange" not in final_plan(counts)
+    assert not list(tmp_path.iterdir())
+    assert not spark.catalog.listTables(pattern="swipewatch_*")
+
+
 def test_odd_rows_equal_brute_force(spark):
     passage, long = prose(0, 60), prose(1, 45_000)
     texts = [None, "", "short", passage, passage, f"<{passage[:49]}>", f"<{passage[5:55]}>"]

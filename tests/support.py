@@ -1,6 +1,7 @@
 """Helpers for the tests: building tables, changing settings and comparing results with SQL."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -81,6 +82,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended: the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, written = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        # A long session soon forgets its skipped stages, which then have no attempts.
+        attempts = context.statusStore().stageData(number, False, None, False, None)
+        for stage in map(attempts.apply, range(attempts.size())):
+            written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows of a result, sorted."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
