stream_model_monitor: match scores and labels outside the join state

Symptom: The monitor spent over 2,200 CPU seconds per GB on a few daily counts.
Evidence: The stage with the stream-stream join took 110 of 129 CPU seconds on 0.06 GB. That join reads and writes RocksDB several times a row, in four stores per partition, and feeding it made the stream deduplicate the scores twice.
Fix: Each feed is deduplicated once and kept in a narrow table. Per micro-batch, new scores join the stored labels and new labels the earlier scores, within the new rows' range of ids and with a bounded build side. The checkpoint's layout changes, so a running monitor needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 594 s, shuffle 0.45 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10427 -> 2669 s, shuffle 7.92 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 6.42 GB, longest task 52 -> 12 s, peak JVM execution memory of a task 101 -> 638 MB; with hot keys, at 1 GB of input CPU 1325 -> 618 s, shuffle 0.45 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.86 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,7 +9,7 @@ from swipewatch.functions.labels import confusion_counts, is_alert, is_labelled
 from swipewatch.functions.numbers import holds
 from swipewatch.jobs import job
 from swipewatch.operators import union_all
-from swipewatch.operators.skew import join_lookup
+from swipewatch.operators.skew import deal, fits_broadcast, join_lookup, tasks_for
 from swipewatch.plans.evaluation.runs import is_proper_score
 from swipewatch.plans.preparation.compromises import REPORT_COLUMNS, WINDOW_DAYS, covers, window_days
 from swipewatch.sources.storage import work_folder
@@ -22,6 +22,7 @@ _MATCH_SCHEMA = (
     "transaction_id bigint, report_id bigint, matched_on string, known_at timestamp_ntz, retroactive boolean"
 )
 _RUN_DAY = ("run_id", "score_date")
+_HASHED_ROWS_PER_TASK = 100_000
 
 
 def _per_entity(rows: DataFrame) -> DataFrame:
@@ -87,6 +88,21 @@ def stream_compromise_matches(spark: SparkSession, data_dir: str, output_dir: st
     return matches.read().drop("week_known")
 
 
+def _match_by_id(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join a micro-batch's rows to the stored rows of the other feed.
+
+    Only the new rows' range of ids is read, so where ids rise with time, the scan skips older files. A task holds
+    a bounded share of the new rows and the stored ones stream past. No id is hot: it has one label and a score per run.
+    """
+    key = "transaction_id"
+    count, lowest, highest = new.agg(F.count(key), F.min(key), F.max(key)).first()
+    nearby = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    if fits_broadcast(new):
+        return nearby.join(new, key)
+    tasks = max(count // _HASHED_ROWS_PER_TASK + 1, tasks_for(stored) or 1)
+    return deal(nearby, [key], tasks).join(deal(new, [key], tasks).hint("shuffle_hash"), key)
+
+
 def _count_events(events: DataFrame) -> DataFrame:
     """What events add to their day's counts. A score arrives without a label, and again once it has found one."""
     arrived, proper = F.isnull("tx_fraud"), holds(is_proper_score())
@@ -103,21 +119,33 @@ def _count_events(events: DataFrame) -> DataFrame:
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each run's daily alert and error counts in ``monitor``. A score is ``pending`` until its label arrives.
 
-    A score does not tell which week its transaction lies in, so the two meet by id in Spark's join state.
+    A score does not tell which week its transaction lies in, so the two meet by id: new scores meet all labels, and
+    new labels the earlier scores. Both are kept in tables, as Spark's join state costs several reads and writes a row.
     """
     folder = work_folder(spark, output_dir)
     scores = arrivals(spark, RUN_SCORES, data_dir, "fraud_score", "scored_at")
     scores = scores.withColumn("score_date", date_of("scored_at")).drop("scored_at")
     labels = arrivals(spark, TRANSACTIONS, data_dir, "tx_fraud").where(is_labelled())
-    events = union_all([scores, scores.where(is_proper_score()).join(labels, "transaction_id")]).drop("transaction_id")
+    events = union_all([scores, labels])
+    stored_scores = StoredTable(spark, f"{folder}/monitor_scores")
+    stored_scores.create(scores.schema)
+    stored_labels = StoredTable(spark, f"{folder}/monitor_labels")
+    stored_labels.create(labels.schema)
     monitor = StoredTable(spark, f"{folder}/monitor")
     monitor.create(_count_events(events).schema)
 
     def add_counts(new_events: DataFrame, epoch: int) -> None:
+        new_scores = new_events.where(F.isnull("tx_fraud")).select(*scores.columns)
+        new_labels = new_events.where(F.isnotnull("tx_fraud")).select(*labels.columns)
+        proper_scores = new_scores.where(is_proper_score())
+        stored_labels.append(new_labels, epoch)
         if not monitor.has_epoch(epoch):
-            counts = monitor.read().unionByName(_count_events(new_events))
+            found = _match_by_id(proper_scores, stored_labels.read()), _match_by_id(new_labels, stored_scores.read())
+            counts = monitor.read().unionByName(_count_events(union_all([new_scores, *found])))
             totals = (F.sum(name).alias(name) for name in counts.columns if name not in _RUN_DAY)
             monitor.replace(counts.groupBy(*_RUN_DAY).agg(*totals), epoch)
+        # Stored only once they are counted, so that a replay cannot take them for earlier scores.
+        stored_scores.append(proper_scores, epoch)
 
     for_each_micro_batch(events, folder, "monitor", staged(spark, folder, add_counts))
     return monitor.read()

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from swipewatch.ml.registry import Registry
 from swipewatch.plain_sql import statement
 from swipewatch.sources import tables
+from swipewatch.sources.stored_table import StoredTable
 from swipewatch.streaming import cards, ingest, matching, scoring
 from swipewatch.streaming.feeds import TRIGGER_BYTES_SETTING
 from swipewatch.streaming.retraining import incremental_retrain
@@ -91,6 +93,45 @@ def test_single_late_payments_update_only_the_bursts_around_them(spark, data_dir
     assert_matches_sql(cards.stream_card_bursts(spark, data_dir, output_dir), data_dir, "stream_card_bursts")
 
 
+def deliver_to_monitor(data_dir, scores, labels):
+    """Deliver one day's scores as run, transaction and score, and labels as transaction and ``tx_fraud``."""
+    day = datetime(2025, 1, 5)
+    logged = [{"run_id": run, "transaction_id": tx, "fraud_score": p, "scored_at": day} for run, tx, p in scores]
+    deliver(data_dir, tables.RUN_SCORES, logged)
+    deliver(data_dir, tables.TRANSACTIONS, [{"transaction_id": tx, "tx_fraud": label} for tx, label in labels])
+
+
+def test_the_monitor_matches_odd_rows_in_either_order_with_only_keys_in_state(spark, as_if_large, data_dir, output_dir):
+    lowest, highest = -(2**63), 2**63 - 1
+    early = [(1, highest, 0.9), (1, highest, 0.9), (1, 5, 0.2), (1, None, 0.9), (1, 6, float("nan")), (1, 7, 0.9)]
+    deliver_to_monitor(data_dir, early, [(lowest, 0), (5, 1), (None, 1), (8, None)])
+    deliver_to_monitor(data_dir, [], [])
+    late = [(1, lowest, 0.9), (1, 5, 0.2), (1, 8, 0.1), (None, lowest, 0.1), (None, 5, None)]
+    deliver_to_monitor(data_dir, late, [(highest, 1), (5, 1), (6, 1), (7, 2)])
+    counts = matching.stream_model_monitor(spark, data_dir, output_dir).drop("score_date")
+    assert tuples(counts) == [(None, 2, 1, 0, 0, 0, 0, 0, 1), (1, 7, 1, 4, 3, 1, 1, 1, 0)]
+    operators = spark.read.format("state-metadata").load(f"{output_dir}/checkpoints/monitor")
+    assert [row.operatorName for row in operators.collect()] == ["dedupe", "dedupe"]
+
+
+@pytest.mark.parametrize("table", ["monitor", "monitor_scores"])
+def test_the_monitor_counts_once_after_a_stop_between_its_writes(spark, data_dir, output_dir, monkeypatch, table):
+    commit = StoredTable._commit
+
+    def fail_once_filled(self, schema, folders, *rest):
+        if folders and self._path == f"{output_dir}/{table}":
+            raise OSError("stopped")
+        commit(self, schema, folders, *rest)
+
+    deliver_to_monitor(data_dir, [(1, 1, 0.9), (1, 2, 0.9)], [(1, 1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(StoredTable, "_commit", fail_once_filled)
+        matching.stream_model_monitor(spark, data_dir, output_dir)
+    deliver_to_monitor(data_dir, [], [(2, 0)])
+    counts = matching.stream_model_monitor(spark, data_dir, output_dir)
+    assert tuples(counts.select("scores", "pending", "tp", "fp")) == [(2, 0, 1, 1)]
+
+
 def test_late_rows_refit_their_batch_but_the_latest_batch_stays_published(spark, tiny_dir, data_dir, output_dir):
     copy_tables(tiny_dir, data_dir, tables.CUSTOMERS, tables.TERMINALS)
     time = pc.field("tx_datetime")
