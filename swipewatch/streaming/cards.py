stream_velocity_alerts: form the sliding windows after the shuffle

Symptom: The job shuffled 3.5 times its input.
Evidence: Each payment was copied into its four windows before the shuffle, where few copies combine: 2.0 million payments became 7.5 million rows, 119 of the 169 MB shuffled on 0.05 GB.
Fix: The stream keeps one row per card and two days, with totals per six hours, and adds up the windows from those. A hot card is still combined before the shuffle, and only changed alerts are written. The checkpoint's layout changes, so a running job needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1717 -> 1188 s, shuffle 2.14 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 126 -> 103 MB; at 6 GB of input CPU 6415 -> 4185 s, shuffle 12.91 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.87 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 1625 -> 1020 s, shuffle 1.86 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 126 -> 103 MB.

@@ -1,5 +1,7 @@
 """Watching each card: its running profile, its pace and its bursts."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from swipewatch.streaming.history import FeedHistory, weeks_between
 MIN_DAILY_LIMIT = 4
 RATE_MULTIPLE = 3
 
+# A window is four slots long. Longer periods would save a few more rows, but each row would take more memory.
+_SLOT = timedelta(hours=6)
+_WINDOW_SLOTS, _PERIOD_SLOTS = 4, 8
+
 _PAYMENT_COLUMNS = ("tx_datetime", "customer_id", "terminal_id", "tx_amount")
 _BURST_SCHEMA = (
     "customer_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, transactions bigint, terminals bigint, "
@@ -46,6 +52,36 @@ def stream_customer_state(spark: SparkSession, data_dir: str, output_dir: str |
     return keep_up_to_date(cards, work_folder(spark, output_dir), "cards", ["customer_id"])
 
 
+def _sliding_days(payments: DataFrame) -> DataFrame:
+    """``customer_id, window_start, transactions, amount_sum`` for all windows with payments, and some without.
+
+    Grouping by window would shuffle and store every payment four times. One row per card and period instead totals
+    the slots of all windows that start in the period, and the windows are added up from those after the shuffle.
+    """
+    slots = range(_PERIOD_SLOTS + _WINDOW_SLOTS - 1)
+    length, slide = (f"{count * _SLOT.seconds} seconds" for count in (len(slots), _PERIOD_SLOTS))
+    placed = payments.withColumn("period_start", F.window("tx_datetime", length, slide)["start"])
+    elapsed = (F.col("tx_datetime") - F.col("period_start")).cast("long")
+    periods = (
+        placed.withColumn("slot", F.floor(elapsed / _SLOT.seconds))
+        .groupBy("customer_id", "period_start")
+        .agg(
+            *(F.count_if(F.col("slot") == slot).alias(f"count_{slot}") for slot in slots),
+            *(finite_sum("tx_amount", F.col("slot") == slot).alias(f"sum_{slot}") for slot in slots),
+        )
+    )
+
+    def window(first: int) -> Column:
+        covered = slots[first : first + _WINDOW_SLOTS]
+        return F.struct(
+            (F.col("period_start") + first * _SLOT).alias("window_start"),
+            sum(F.col(f"count_{slot}") for slot in covered).alias("transactions"),
+            sum(F.col(f"sum_{slot}") for slot in covered).alias("amount_sum"),
+        )
+
+    return periods.select("customer_id", F.inline(F.array(*map(window, range(_PERIOD_SLOTS)))))
+
+
 @job
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a row in ``velocity_alerts`` for each card and sliding day in which it was used unusually often.
@@ -55,10 +91,8 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     folder = work_folder(spark, output_dir)
     busy_windows = (
         arrivals(spark, TRANSACTIONS, data_dir, "tx_datetime", "customer_id", "tx_amount")
-        .groupBy("customer_id", F.window("tx_datetime", "24 hours", "6 hours"))
-        .agg(F.count("*").alias("transactions"), finite_sum("tx_amount").alias("amount_sum"))
+        .transform(_sliding_days)
         .where(F.col("transactions") > MIN_DAILY_LIMIT)
-        .select("customer_id", F.col("window.start").alias("window_start"), "transactions", "amount_sum")
         .withColumn("batch_start", batch_start("window_start"))
     )
     limits = CUSTOMERS.read(spark, data_dir).select(
@@ -69,10 +103,11 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str, output_dir: str |
 
     def raise_alerts(windows: DataFrame, _: int) -> None:
         limited = join_lookup(windows, limits, "customer_id", F.xxhash64("customer_id", "window_start"))
-        alerts.upsert(
-            limited.where(~holds(F.col("transactions") <= F.col("limit"))).drop("limit"),
-            ["customer_id", "window_start"],
-        )
+        raised = limited.where(~holds(F.col("transactions") <= F.col("limit"))).drop("limit")
+        # A new payment brings up all windows of its period, including alerts that are stored as they are.
+        stored = alerts.read(alerts.partitions_of(windows))
+        unchanged = [raised[name].eqNullSafe(stored[name]) for name in ("customer_id", "window_start", "transactions")]
+        alerts.upsert(raised.join(stored, unchanged, "left_anti"), ["customer_id", "window_start"])
 
     for_each_micro_batch(busy_windows, folder, "velocity_alerts", staged(spark, folder, raise_alerts), mode="update")
     return alerts.read().drop("batch_start")

@@ -15,7 +15,17 @@ from swipewatch.sources.stored_table import StoredTable
 from swipewatch.streaming import cards, ingest, matching, scoring
 from swipewatch.streaming.feeds import TRIGGER_BYTES_SETTING
 from swipewatch.streaming.retraining import incremental_retrain
-from tests.support import assert_matches_sql, assert_same_rows, copy_tables, deliver, load, query, settings, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    copy_tables,
+    deliver,
+    load,
+    query,
+    settings,
+    shuffled,
+    tuples,
+)
 
 FEEDS = (tables.TRANSACTIONS, tables.REPORTS, tables.REQUESTS, tables.RUN_SCORES)
 STATIC = (tables.CUSTOMERS, tables.TERMINALS, tables.MODEL_RELEASES, tables.FOREST_NODES)
@@ -93,6 +103,44 @@ def test_single_late_payments_update_only_the_bursts_around_them(spark, data_dir
     assert_matches_sql(cards.stream_card_bursts(spark, data_dir, output_dir), data_dir, "stream_card_bursts")
 
 
+def test_a_payment_is_not_shuffled_once_for_each_of_its_windows(spark, data_dir, output_dir):
+    deliver(data_dir, tables.CUSTOMERS, [])
+    pay(data_dir, [(card, 3600 * card) for card in range(480)])
+    with shuffled(spark) as written:
+        cards.stream_velocity_alerts(spark, data_dir, output_dir)
+    # Each is also shuffled once to drop its copies.
+    assert 480 < written["rows"] < 2.5 * 480
+
+
+def test_velocity_windows_hold_at_their_edges_and_with_odd_amounts(spark, data_dir, output_dir):
+    days = datetime(1969, 12, 30), datetime(2025, 3, 7), datetime(2025, 10, 31)
+    edges = [day + timedelta(hours=hours) for day in days for hours in range(0, 120, 6)]
+    times = [edge + timedelta(microseconds=shift) for edge in edges for shift in (-1, 0, 1)]
+    amounts = [None, float("nan"), float("inf"), -2.5, 0.0, 7.25, 100.0]
+    rows = [
+        {"transaction_id": n, "customer_id": n % 2, "tx_datetime": time, "tx_amount": amounts[n % 7] if n % 2 else None}
+        for n, time in enumerate(times)
+    ]
+    deliver(data_dir, tables.CUSTOMERS, [])
+    deliver(data_dir, tables.TRANSACTIONS, rows + rows[::5])
+    alerts = cards.stream_velocity_alerts(spark, data_dir, output_dir)
+    assert alerts.count() > 100
+    assert_matches_sql(alerts, data_dir, "stream_velocity_alerts")
+
+
+def test_a_later_payment_does_not_repeat_the_alerts_beside_its_windows(spark, data_dir, output_dir):
+    start = datetime(2025, 1, 5, 20)
+    payments = [(card, time) for card in (1, None) for time in (start, None) for _ in range(5)]
+    payments += [(card, start + timedelta(days=1)) for card in (1, None)]
+    rows = [{"transaction_id": n, "customer_id": card, "tx_datetime": time} for n, (card, time) in enumerate(payments)]
+    deliver(data_dir, tables.CUSTOMERS, [])
+    deliver(data_dir, tables.TRANSACTIONS, rows[:-2])
+    deliver(data_dir, tables.TRANSACTIONS, rows[-2:])
+    windows = [datetime(2025, 1, 5, hour) for hour in (0, 6, 12, 18)]
+    expected = [(card, window, 5, 0.0) for card in (None, 1) for window in windows]
+    assert tuples(cards.stream_velocity_alerts(spark, data_dir, output_dir)) == expected
+
+
 def deliver_to_monitor(data_dir, scores, labels):
     """Deliver one day's scores as run, transaction and score, and labels as transaction and ``tx_fraud``."""
     day = datetime(2025, 1, 5)
