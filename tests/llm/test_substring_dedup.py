@@ -124,6 +124,26 @@ def test_near_copies_are_not_sorted_whole(spark, monkeypatch):
     assert 0 < sum(sorted_bytes) < len(original) / 2
 
 
+def test_anchors_are_no_wider_than_the_corpus_needs(spark):
+    size = 100_000
+    rows = [(random.Random(n).randbytes(size), n, n, 0) for n in range(4)]
+    pieces = literal_table(spark, rows, "piece binary, doc_order long, doc_hash long, offset long")
+    with Workspace(spark) as work, shuffled(spark) as written:
+        passages = substring_dedup._sieve(Blocks(pieces, work), 50, substring_dedup._MESHES[0]).collect()
+    assert sum(len(row.passage) for row in passages) < 0.01 * size * len(rows)
+    # The bytes themselves, which do not compress, and about an anchor for every ten of them.
+    assert written["bytes"] < 1.3 * size * len(rows)
+
+
+def test_anchors_that_meet_by_chance_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_MAX_ANCHOR_BITS", 8)
+    rows = [*((n, prose(n, 80)) for n in range(8)), (8, reword(prose(0, 80), 30)), (9, None), (10, "")]
+    rows += [(None, prose(1, 80)), (2, prose(2, 80)), (3, prose(4, 80))]
+    cut = remove_repeated_strings(documents(spark, rows)).collect()
+    found = ((row.doc_id, tuple(map(tuple, row.removed_spans)), bytes(row.kept_bytes), row.text or "") for row in cut)
+    assert Counter(found) == Counter(brute_force(rows))
+
+
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).collect() == []
 
